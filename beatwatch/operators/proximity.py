@@ -1,0 +1,171 @@
+"""Exact sums over "everything near this place at about this time", without listing all pairs.
+
+Positions are points on the sphere in metres, and time is a fourth axis. Space-time is cut into
+boxes. A probe compares itself one by one with the targets of a box only if the box holds few of
+them. A crowded box is halved along every axis, and each part is summarized by its extent and its
+merged measures. A part wholly within reach counts through its summary, a part out of reach is
+skipped, and only a part on the rim is opened in the next pass. So no join key ever has more than
+``leaf_size`` partners, and a probe in a crowd pays for its rim, not for the crowd.
+"""
+
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from beatwatch.functions import geo
+from beatwatch.functions.clock import MICROS_PER_SECOND, epoch_micros
+from beatwatch.scratch import materialize
+
+SPACE = ("x", "y", "z")
+AXES = (*SPACE, "t")
+
+LEAF_SIZE = 256
+
+# A box of this level is so small that any two points in it reach each other.
+CLIQUE_LEVEL = 3
+
+# Boxes of this level are finer than doubles resolve, so halving them again is pointless.
+_DEEPEST_LEVEL = 40
+
+
+@dataclass(frozen=True)
+class Reach:
+    """How far from a probe a target may lie, and how long before and after it. Ends included."""
+
+    metres: float = 200.0
+    seconds_before: int = 600
+    seconds_after: int = 600
+    leaf_size: int = LEAF_SIZE
+
+    @property
+    def chord(self) -> float:
+        """The straight-line distance that equals ``metres`` along the surface."""
+        return 2 * geo.EARTH_RADIUS_M * math.sin(self.metres / (2 * geo.EARTH_RADIUS_M))
+
+    def limits(self, axis: str) -> tuple[Column, Column]:
+        """The lowest and highest coordinate on an axis that the row's probe can reach."""
+        at = F.col(f"probe_{axis}")
+        if axis in SPACE:
+            return at - self.chord, at + self.chord
+        return (
+            at - self.seconds_before * MICROS_PER_SECOND,
+            at + self.seconds_after * MICROS_PER_SECOND,
+        )
+
+    def box_no(self, axis: str, coordinate: Column, level: int) -> Column:
+        """Which box along an axis holds the coordinate."""
+        if axis in SPACE:
+            side = self.chord / math.sqrt(3) * (1 - 1e-9)
+        else:
+            side = max(self.seconds_before, self.seconds_after, 1) * MICROS_PER_SECOND
+        return F.floor(coordinate / (side * 2.0 ** (CLIQUE_LEVEL - level)))
+
+    def box(self, level: int) -> dict[str, Column]:
+        """The box of a target row, as a number per axis."""
+        return {f"box_{axis}": self.box_no(axis, F.col(axis), level) for axis in AXES}
+
+
+def placed_in_time(events: DataFrame) -> DataFrame:
+    """The events that have both a valid position and a time."""
+    return events.where(geo.is_located() & F.col("event_time").isNotNull())
+
+
+def with_axes(events: DataFrame) -> DataFrame:
+    """Add the coordinates ``x``, ``y``, ``z`` and ``t`` in which :func:`search` works."""
+    point = geo.sphere_point(F.col("latitude"), F.col("longitude"), geo.EARTH_RADIUS_M)
+    return events.withColumns({**point, "t": epoch_micros(F.col("event_time"))})
+
+
+def search(
+    probes: DataFrame,
+    targets: DataFrame,
+    reach: Reach,
+    merges: Mapping[str, Callable[[str], Column]],
+    by: str | None = None,
+    worth_opening: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """For each ``probe`` id, the measures of all targets within reach, merged by ``merges``.
+
+    Both sides carry the four axes. Targets should be distinct points and cheap to read again.
+    ``by`` names a column of the targets to keep apart in the result; it must be constant within
+    small boxes. ``worth_opening(rim, found)`` may drop rim boxes that cannot change the result.
+    """
+    groups = ["probe", by] if by else ["probe"]
+    measures = [merge(name).alias(name) for name, merge in merges.items()]
+    probe_columns = ["probe", *[f"probe_{axis}" for axis in AXES]]
+
+    def merged(*parts: DataFrame) -> DataFrame:
+        rows = reduce(DataFrame.union, [part.select(*groups, *merges) for part in parts])
+        return rows.groupBy(*groups).agg(*measures) if measures else rows.distinct()
+
+    visits, found = _first_visits(probes, reach), []
+    for level in range(_DEEPEST_LEVEL + 1):
+        targets = targets.withColumn("box", F.xxhash64(*reach.box(level).values()))
+        crowded = materialize(
+            targets.groupBy("box").count().where(F.col("count") > reach.leaf_size).select("box")
+        )
+        if level == _DEEPEST_LEVEL or crowded.isEmpty():
+            break
+
+        singles = visits.join(targets.join(crowded, "box", "left_anti"), "box")
+        targets = materialize(targets.join(crowded, "box", "left_semi")).withColumn(
+            "part", F.xxhash64(*reach.box(level + 1).values())
+        )
+        met = visits.join(materialize(_summarize_parts(targets, measures, by)), "box")
+        is_whole = _covers_part(reach) & (F.col(by).isNotNull() if by else F.lit(True))
+        found = [materialize(merged(*found, singles.where(_reaches(reach)), met.where(is_whole)))]
+
+        rim = met.where(_touches_part(reach) & ~is_whole)
+        rim = worth_opening(rim, found[0]) if worth_opening else rim
+        visits = materialize(rim.select(*probe_columns, F.col("part").alias("box")))
+        opened = visits.select(F.col("box").alias("part")).distinct()
+        targets = targets.join(opened, "part", "left_semi")
+
+    return merged(*found, visits.join(targets, "box").where(_reaches(reach)))
+
+
+def _first_visits(probes: DataFrame, reach: Reach) -> DataFrame:
+    """One row for each top-level box that a probe's reach overlaps, about four on average."""
+    visits = probes.select("probe", *[F.col(axis).alias(f"probe_{axis}") for axis in AXES])
+    columns = visits.columns
+    for axis in AXES:
+        ends = [reach.box_no(axis, limit, 0) for limit in reach.limits(axis)]
+        visits = visits.withColumn(f"box_{axis}", F.explode(F.sequence(*ends)))
+    return visits.select(*columns, F.xxhash64(*[f"box_{axis}" for axis in AXES]).alias("box"))
+
+
+def _summarize_parts(targets: DataFrame, measures: list[Column], by: str | None) -> DataFrame:
+    extent = [F.min(axis).alias(f"low_{axis}") for axis in AXES]
+    extent += [F.max(axis).alias(f"high_{axis}") for axis in AXES]
+    shared = [F.when(F.min(by) == F.max(by), F.min(by)).alias(by)] if by else []
+    return targets.groupBy("box", "part").agg(*extent, *measures, *shared)
+
+
+def _within(reach: Reach, offsets: list[Column]) -> Column:
+    return sum(offset * offset for offset in offsets) <= reach.chord**2
+
+
+def _reaches(reach: Reach) -> Column:
+    offsets = [F.col(axis) - F.col(f"probe_{axis}") for axis in SPACE]
+    return F.col("t").between(*reach.limits("t")) & _within(reach, offsets)
+
+
+def _edge_offsets(axis: str) -> tuple[Column, Column]:
+    at = F.col(f"probe_{axis}")
+    return F.col(f"low_{axis}") - at, F.col(f"high_{axis}") - at
+
+
+def _covers_part(reach: Reach) -> Column:
+    earliest, latest = reach.limits("t")
+    farthest = [F.greatest(-low, high) for low, high in map(_edge_offsets, SPACE)]
+    return (F.col("low_t") >= earliest) & (F.col("high_t") <= latest) & _within(reach, farthest)
+
+
+def _touches_part(reach: Reach) -> Column:
+    earliest, latest = reach.limits("t")
+    nearest = [F.greatest(low, -high, F.lit(0.0)) for low, high in map(_edge_offsets, SPACE)]
+    return (F.col("high_t") >= earliest) & (F.col("low_t") <= latest) & _within(reach, nearest)
