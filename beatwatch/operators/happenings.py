@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.incidents import SOURCE_FAMILIES, source_family
 from beatwatch.operators.components import connected_components
+from beatwatch.operators.joins import measured_lookup, stack
 from beatwatch.operators.proximity import (
     AXES,
     CLIQUE_LEVEL,
@@ -72,86 +73,103 @@ def density_clusters(events: DataFrame, reach: Reach = NEARBY, min_events: int =
     if reach.seconds_before != reach.seconds_after or reach.seconds_after < 1:
         raise ValueError("clusters need the same positive time span before and after an event")
     placed = placed_in_time(events).select("event_id", *_SITE)
-    sites = _with_neighbours(_sites(placed, F.count("*").alias("events")), reach, min_events)
-    is_core = F.col("neighbours") >= min_events
-    cores = sites.where(is_core)
-
-    # A core asks on behalf of its clique, any other site for itself.
-    asker = F.when(is_core, F.col("clique")).otherwise(F.col("site"))
-    links = materialize(
-        search(
-            sites.withColumn("probe", F.struct(is_core.alias("is_core"), asker.alias("asker"))),
-            cores,
-            reach,
-            merges={},
-            by="clique",
-            worth_opening=lambda rim, found: rim.join(found, ["probe", "clique"], "left_anti"),
-        ).select("probe.*", "clique")
-    )
-    clusters = _clique_clusters(cores, links.where("is_core"))
+    sites = _cores_and_candidates(_sites(placed, F.count("*").alias("events")), reach, min_events)
+    cores = _core_groups(sites.where("is_core"), reach)
+    others = sites.where(~F.col("is_core"))
+
+    # A core asks on behalf of its group, any other site for itself.
+    askers = stack(cores, others).withColumn("probe", F.coalesce("group", "site"))
+    links = materialize(_groups_within_reach(askers, cores, reach))
+    other_ids = others.select(F.col("site").alias("probe"))
+    merges = _smallest_connected(links.join(other_ids, "probe", "left_anti"))
     borders = (
-        links.where(~F.col("is_core"))
-        .join(clusters, "clique")
-        .groupBy(F.col("asker").alias("site"))
-        .agg(F.min("cluster_id").alias("cluster_id"))
+        _regrouped(links.join(other_ids, "probe", "left_semi"), merges)
+        .groupBy(F.col("probe").alias("site"))
+        .agg(F.min("group").alias("group"))
     )
 
-    def members(rows: DataFrame, role: str) -> DataFrame:
-        return rows.select(*_SITE, "events", F.lit(role).alias("cluster_role"), "cluster_id")
-
-    labelled = materialize(
-        members(cores.join(clusters, "clique"), "core").union(
-            members(sites.join(borders, "site"), "border")
+    members = materialize(
+        stack(_regrouped(cores, merges), others.join(borders, "site")).select(
+            *_SITE, "events", "is_core", F.col("group").alias("cluster_id")
         )
     )
-    sizes = materialize(labelled.groupBy("cluster_id").agg(F.sum("events").alias("cluster_size")))
-    return placed.join(labelled.join(sizes, "cluster_id"), _SITE, "left").select(
-        "event_id",
-        F.coalesce("cluster_role", F.lit("noise")).alias("cluster_role"),
-        "cluster_id",
-        "cluster_size",
+    sizes = materialize(members.groupBy("cluster_id").agg(F.sum("events").alias("cluster_size")))
+    role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
+    return placed.join(members.join(sizes, "cluster_id"), _SITE, "left").select(
+        "event_id", role.alias("cluster_role"), "cluster_id", "cluster_size"
     )
 
 
 def _sites(events: DataFrame, *measures: Column) -> DataFrame:
     """One row per position and time, named in ``site`` after its smallest ``event_id``."""
     sites = events.groupBy(*_SITE).agg(F.min("event_id").alias("site"), *measures)
-    return with_axes(materialize(sites))
+    return materialize(with_axes(sites))
+
+
+def _cores_and_candidates(sites: DataFrame, reach: Reach, min_events: int) -> DataFrame:
+    """The sites that are core (``is_core``) or have another site within reach."""
+    clique = reach.box(CLIQUE_LEVEL)
+    boxed = sites.withColumns(clique)
+    totals = boxed.groupBy(*clique).agg(F.sum("events").alias("events"))
+    full = measured_lookup(totals.where(F.col("events") >= min_events))
+    certain = boxed.join(full, list(clique), "left_semi").withColumn("is_core", F.lit(True))
+
+    undecided = boxed.join(full, list(clique), "left_anti").withColumn("probe", F.col("site"))
+    neighbours = F.col("neighbours")
+    counted = (
+        search(undecided, sites, reach, {"events": F.sum})
+        .toDF("site", "neighbours")
+        .where(neighbours >= min(2, min_events))
+        .join(sites, "site")
+        .withColumn("is_core", neighbours >= min_events)
+        .where(F.col("is_core") | (neighbours > F.col("events")))
+    )
+    return materialize(stack(certain, counted).select(*sites.columns, "is_core"))
 
 
-def _with_neighbours(sites: DataFrame, reach: Reach, enough: int) -> DataFrame:
-    """The sites that are not alone, with their ``clique`` and their number of ``neighbours``.
+def _core_groups(cores: DataFrame, reach: Reach) -> DataFrame:
+    """The cores with a ``group`` that is known to be connected, named after its smallest site.
 
-    The number is exact below ``enough``; above, it may stop at the size of the clique.
+    A group starts as a clique. Where cliques are large, one core of each is enough to find most
+    links, so these are followed first. The full search then skips the inside of every group.
     """
-    box = reach.box(CLIQUE_LEVEL)
-    boxed = sites.withColumns(box)
-    cliques = materialize(
-        boxed.groupBy(*box).agg(F.min("site").alias("clique"), F.sum("events").alias("neighbours"))
+    clique = reach.box(CLIQUE_LEVEL)
+    boxed = cores.withColumns(clique)
+    leaders = materialize(
+        boxed.groupBy(*clique).agg(
+            F.min("site").alias("group"),
+            F.count("*").alias("cores"),
+            *[F.min_by(axis, "site").alias(axis) for axis in AXES],
+        )
     )
-    grouped = materialize(boxed.join(cliques, list(box)).drop(*box))
-    undecided = grouped.where(F.col("neighbours") < enough)
-    counted = search(
-        undecided.select(F.col("site").alias("probe"), *AXES), sites, reach, {"events": F.sum}
-    ).toDF("site", "counted")
-    return materialize(
-        grouped.join(counted, "site", "left")
-        .withColumn("neighbours", F.coalesce("counted", "neighbours"))
-        .where(F.col("neighbours") >= F.least(F.col("events") + 1, F.lit(enough)))
-        .drop("counted")
+    grouped = boxed.join(leaders.select(*clique, "group"), list(clique)).drop(*clique)
+    if not leaders.where(F.col("cores") > reach.leaf_size // 2).isEmpty():
+        links = _groups_within_reach(leaders.withColumn("probe", F.col("group")), leaders, reach)
+        grouped = _regrouped(grouped, _smallest_connected(links))
+    return materialize(grouped)
+
+
+def _groups_within_reach(askers: DataFrame, cores: DataFrame, reach: Reach) -> DataFrame:
+    """Each pair of a ``probe`` and another ``group`` that has a core within its reach."""
+    return search(
+        askers,
+        cores,
+        reach,
+        merges={},
+        by="group",
+        wanted=F.col("probe") != F.col("group"),
+        worth_opening=lambda rim, found: rim.join(found, ["probe", "group"], "left_anti"),
     )
 
 
-def _clique_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``cluster_id`` of each ``clique`` with a core: the smallest core it is connected to."""
-    edges = links.where(F.col("asker") < F.col("clique")).select(
-        F.col("asker").alias("node"), F.col("clique").alias("other")
-    )
-    cliques = materialize(
-        cores.groupBy("clique")
-        .agg(F.min("site").alias("site"))
-        .join(connected_components(edges).toDF("clique", "component"), "clique", "left")
-        .withColumn("component", F.coalesce("component", "clique"))
-    )
-    names = materialize(cliques.groupBy("component").agg(F.min("site").alias("cluster_id")))
-    return cliques.join(names, "component").select("clique", "cluster_id")
+def _smallest_connected(links: DataFrame) -> DataFrame:
+    """For each linked ``group``, the smallest group that it is connected to, as ``merged``."""
+    edges = links.where(F.col("probe") < F.col("group")).select("probe", "group")
+    components = materialize(connected_components(edges.toDF("node", "other")))
+    names = materialize(components.groupBy("component").agg(F.min("node").alias("merged")))
+    return components.join(names, "component").select(F.col("node").alias("group"), "merged")
+
+
+def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = rows.join(merges, "group", "left")
+    return merged.withColumn("group", F.coalesce("merged", "group")).drop("merged")

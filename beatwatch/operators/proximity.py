@@ -4,26 +4,28 @@ Positions are points on the sphere in metres, and time is a fourth axis. Space-t
 boxes. A probe compares itself one by one with the targets of a box only if the box holds few of
 them. A crowded box is halved along every axis, and each part is summarized by its extent and its
 merged measures. A part wholly within reach counts through its summary, a part out of reach is
-skipped, and only a part on the rim is opened in the next pass. So no join key ever has more than
-``leaf_size`` partners, and a probe in a crowd pays for its rim, not for the crowd.
+skipped, and only a part on the rim is opened in the next pass. So a join key has a bounded
+number of partners, and a probe in a crowd pays for its rim, not for the crowd.
 """
 
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
 from beatwatch.functions.clock import MICROS_PER_SECOND, epoch_micros
+from beatwatch.operators.joins import measured_lookup, stack
 from beatwatch.scratch import materialize
 
 SPACE = ("x", "y", "z")
 AXES = (*SPACE, "t")
 
-LEAF_SIZE = 256
+# A box with more targets is crowded, but a pass pays only if some box has several times as many.
+LEAF_SIZE = 128
+_OVERFILL = 8
 
 # A box of this level is so small that any two points in it reach each other.
 CLIQUE_LEVEL = 3
@@ -68,6 +70,10 @@ class Reach:
         """The box of a target row, as a number per axis."""
         return {f"box_{axis}": self.box_no(axis, F.col(axis), level) for axis in AXES}
 
+    def box_id(self, level: int) -> Column:
+        """The box as one number. Should two boxes share it, that only costs comparisons."""
+        return F.xxhash64(*self.box(level).values())
+
 
 def placed_in_time(events: DataFrame) -> DataFrame:
     """The events that have both a valid position and a time."""
@@ -86,46 +92,56 @@ def search(
     reach: Reach,
     merges: Mapping[str, Callable[[str], Column]],
     by: str | None = None,
+    wanted: Column | None = None,
     worth_opening: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """For each ``probe`` id, the measures of all targets within reach, merged by ``merges``.
 
-    Both sides carry the four axes. Targets should be distinct points and cheap to read again.
-    ``by`` names a column of the targets to keep apart in the result; it must be constant within
-    small boxes. ``worth_opening(rim, found)`` may drop rim boxes that cannot change the result.
+    Both sides carry the four axes and should be cheap to read again; targets are distinct points.
+    ``by`` names a column of the targets to keep apart in the result, and ``wanted`` is a
+    condition on it and ``probe``. ``worth_opening(rim, found)`` may drop the boxes on the rim
+    that cannot improve on what the same pass has found.
     """
     groups = ["probe", by] if by else ["probe"]
     measures = [merge(name).alias(name) for name, merge in merges.items()]
-    probe_columns = ["probe", *[f"probe_{axis}" for axis in AXES]]
+    wanted = F.lit(True) if wanted is None else F.coalesce(wanted, F.lit(True))
+    is_whole = _covers_part(reach) & (F.col(by).isNotNull() if by else F.lit(True))
+    next_visit = {f"probe_{axis}": F.col(f"probe_{axis}") for axis in AXES} | {"box": F.col("part")}
+
+    def merged(parts: list[DataFrame], *keys: str) -> DataFrame:
+        rows = stack(*parts).select(*groups, *keys, *merges)
+        return rows.groupBy(*groups, *keys).agg(*measures) if measures else rows.distinct()
 
-    def merged(*parts: DataFrame) -> DataFrame:
-        rows = reduce(DataFrame.union, [part.select(*groups, *merges) for part in parts])
-        return rows.groupBy(*groups).agg(*measures) if measures else rows.distinct()
+    def one_by_one(visits: DataFrame, targets: DataFrame) -> DataFrame:
+        near = visits.join(targets.hint("merge"), "box").where(_reaches(reach) & wanted)
+        return near.select(*groups, *merges)
 
     visits, found = _first_visits(probes, reach), []
-    for level in range(_DEEPEST_LEVEL + 1):
-        targets = targets.withColumn("box", F.xxhash64(*reach.box(level).values()))
-        crowded = materialize(
-            targets.groupBy("box").count().where(F.col("count") > reach.leaf_size).select("box")
-        )
-        if level == _DEEPEST_LEVEL or crowded.isEmpty():
+    targets = targets.withColumn("box", reach.box_id(0))
+    sizes = targets.groupBy("box").count()
+    for level in range(1, _DEEPEST_LEVEL + 1):
+        crowded = materialize(sizes.where(F.col("count") > reach.leaf_size))
+        if crowded.where(F.col("count") > _OVERFILL * reach.leaf_size).isEmpty():
             break
 
-        singles = visits.join(targets.join(crowded, "box", "left_anti"), "box")
-        targets = materialize(targets.join(crowded, "box", "left_semi")).withColumn(
-            "part", F.xxhash64(*reach.box(level + 1).values())
+        singles = one_by_one(visits, targets.join(crowded, "box", "left_anti"))
+        targets = materialize(targets.join(crowded, "box", "left_semi"))
+        parts = measured_lookup(_summarize_parts(targets, reach.box_id(level), measures, by))
+        met = visits.join(parts, "box").where(_touches_part(reach) & wanted)
+        met = met.withColumns({name: F.when(~is_whole, value) for name, value in next_visit.items()})
+        outcome = materialize(merged([singles, met], *next_visit))
+
+        found.append(outcome.where(F.isnull("box")).select(*groups, *merges))
+        visits = outcome.where(F.isnotnull("box"))
+        if worth_opening:
+            visits = materialize(worth_opening(visits, found[-1]))
+        visits = visits.select("probe", *next_visit)
+        targets = targets.withColumn("box", reach.box_id(level))
+        sizes = parts.select(F.col("part").alias("box"), "count").join(
+            visits.select("box").distinct(), "box"
         )
-        met = visits.join(materialize(_summarize_parts(targets, measures, by)), "box")
-        is_whole = _covers_part(reach) & (F.col(by).isNotNull() if by else F.lit(True))
-        found = [materialize(merged(*found, singles.where(_reaches(reach)), met.where(is_whole)))]
 
-        rim = met.where(_touches_part(reach) & ~is_whole)
-        rim = worth_opening(rim, found[0]) if worth_opening else rim
-        visits = materialize(rim.select(*probe_columns, F.col("part").alias("box")))
-        opened = visits.select(F.col("box").alias("part")).distinct()
-        targets = targets.join(opened, "part", "left_semi")
-
-    return merged(*found, visits.join(targets, "box").where(_reaches(reach)))
+    return merged([*found, one_by_one(visits, targets)])
 
 
 def _first_visits(probes: DataFrame, reach: Reach) -> DataFrame:
@@ -138,11 +154,14 @@ def _first_visits(probes: DataFrame, reach: Reach) -> DataFrame:
     return visits.select(*columns, F.xxhash64(*[f"box_{axis}" for axis in AXES]).alias("box"))
 
 
-def _summarize_parts(targets: DataFrame, measures: list[Column], by: str | None) -> DataFrame:
+def _summarize_parts(
+    targets: DataFrame, part: Column, measures: list[Column], by: str | None
+) -> DataFrame:
     extent = [F.min(axis).alias(f"low_{axis}") for axis in AXES]
     extent += [F.max(axis).alias(f"high_{axis}") for axis in AXES]
     shared = [F.when(F.min(by) == F.max(by), F.min(by)).alias(by)] if by else []
-    return targets.groupBy("box", "part").agg(*extent, *measures, *shared)
+    size = F.count("*").alias("count")
+    return targets.groupBy("box", part.alias("part")).agg(size, *extent, *measures, *shared)
 
 
 def _within(reach: Reach, offsets: list[Column]) -> Column:

@@ -44,7 +44,9 @@ _UP_TO_BARE_INFINITY = rf'\A(?:[^"I]++|{_STRING_LITERAL})*+I'
 
 # What from_json makes of a bare NaN in a text field: the word with its quotes.
 _NAN_AS_TEXT = '"NaN"'
-_END_FIELD = "end of payload"
+
+_STRICT_JSON = {"allowSingleQuotes": "false"}
+_END_FIELD, _FAULT_FIELD = "end of payload", "unreadable payload"
 
 
 def encode(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -66,31 +68,17 @@ def decode(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataF
     ``is_object`` tells whether the payload is one JSON object; if not, all decoded columns are
     null. ``bad_field`` tells whether a number field holds something other than a number.
     """
-    fields = [
-        f"`{FIELD_NAMES[name]}`: {'variant' if name in NUMBER_TYPES else 'string'}"
-        for name in columns
-    ]
-    object_type = f"struct<{', '.join(fields)}, `{_END_FIELD}`: string>"
-
-    # Only a payload whose text may itself spell "NaN" in quotes pays for rewriting the tokens.
-    text = F.col("payload").cast("string")
-    spells_nan = text.contains("NaN\\")
-    text = F.when(spells_nan, F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
-    parsed = _with_once(messages, body=_parse_object(text, object_type), spells_nan=spells_nan)
-
     values, bad_field = {}, F.lit(False)
     for name in columns:
         field = F.col("body")[FIELD_NAMES[name]]
         if name in NUMBER_TYPES:
-            kind = F.coalesce(F.substring_index(F.schema_of_variant(field), "(", 1), F.lit("VOID"))
-            is_number = kind.isin("BIGINT", "DECIMAL", "DOUBLE")
-            is_nan = (kind == "DOUBLE") & F.isnan(field.try_cast("double"))
-            values[name] = F.when(is_number & ~is_nan, field.try_cast(NUMBER_TYPES[name]))
-            bad_field |= ~is_number & (kind != "VOID")
+            value, is_bad = _number(field, NUMBER_TYPES[name])
+            bad_field |= is_bad
         else:
-            values[name] = F.when(F.col("spells_nan") | (field != _NAN_AS_TEXT), field)
-    flags = {"is_object": F.col("body").isNotNull(), "bad_field": bad_field}
-    return parsed.withColumns({**values, **flags}).drop("body", "spells_nan")
+            value = F.when(F.col("spells_nan") | (field != _NAN_AS_TEXT), field)
+        values[name] = F.when(F.col("is_object"), value)
+    parsed = _parse(messages, columns)
+    return parsed.withColumns({**values, "bad_field": bad_field}).drop("body", "spells_nan")
 
 
 def objects(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
@@ -100,72 +88,110 @@ def objects(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> Data
 
 def triage(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Every message decoded, with its ``event_time`` or else the ``reason`` why it has none."""
-    timed = decode(messages, columns).withColumn("event_time", parse_time(F.col("time_text")))
+    event_time = _once(parse_time(F.col("time_text")))
     reason = F.when(~F.col("is_object"), MALFORMED).when(F.isnull("event_time"), BAD_EVENT_TIME)
+    timed = decode(messages, columns).withColumn("event_time", event_time)
     return timed.withColumn("reason", reason).drop("is_object")
 
 
 def timed_events(messages: DataFrame, columns: Sequence[str] = ALERT_COLUMNS) -> DataFrame:
     """The decoded messages that have a valid ``event_time``."""
-    decoded = decode(messages, columns).drop("is_object")
-    timed = _with_once(decoded, event_time=parse_time(F.col("time_text")))
-    return timed.where(F.col("event_time").isNotNull())
+    return triage(messages, columns).where(F.col("event_time").isNotNull()).drop("reason")
 
 
 def is_string_field(column: str) -> Column:
     """Whether the payload holds a JSON string for ``column``. This parses the payload anew."""
     name = FIELD_NAMES[column]
-    field = F.from_json(F.col("payload").cast("string"), f"`{name}` variant")[name]
-    return F.schema_of_variant(field) == "STRING"
+    spaced = _space_strings(F.col("payload").cast("string"))
+    return _json_kind(F.from_json(spaced, f"`{name}` string")[name]) == "string"
 
 
 def field_kinds(messages: DataFrame) -> DataFrame:
     """The JSON objects with the ``names`` and ``kinds`` of their top-level fields, as written."""
+
+    def fields(text: Column) -> Column:
+        return F.from_json(text, "map<string, string>", _STRICT_JSON)
+
+    kinds = F.transform(F.map_values(fields(_space_strings(F.col("marked")))), _json_kind)
+    count = F.size("names") - 1
+    return (
+        _with_end_mark(messages, F.col("payload").cast("string"))
+        .withColumn("names", _once(F.map_keys(fields(F.col("marked")))))
+        .where(F.get("names", count) == _END_FIELD)
+        .withColumns({"names": F.slice("names", 1, count), "kinds": F.slice(kinds, 1, count)})
+        .drop("marked")
+    )
+
+
+def _parse(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``body``, with number fields as variants and all others as text, and ``is_object``."""
+    # Only a payload whose text may itself spell "NaN" in quotes pays for rewriting the tokens.
     text = F.col("payload").cast("string")
-    named = _with_once(messages, names=F.map_keys(_parse_object(text, "map<string, string>")))
-
-    # With all strings emptied, the text of a value gives its kind away.
-    outline = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '""'), "map<string, string>")
-
-    def kind(value: Column) -> Column:
-        return (
-            F.when(value.isNull(), "null")
-            .when(value == "", "string")
-            .when(value == _NAN_AS_TEXT, "nan")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.startswith("["), "array")
-            .when(value.startswith("{"), "object")
-            .otherwise("number")
-        )
-
-    return named.where(F.col("names").isNotNull()).withColumn(
-        "kinds", F.transform(F.map_values(outline), kind)
+    without_nan = F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
+    flagged = messages.withColumn("spells_nan", text.contains("NaN\\"))
+    marked = _with_end_mark(flagged, F.when(F.col("spells_nan"), without_nan).otherwise(text))
+
+    types = {FIELD_NAMES[name]: "variant" if name in NUMBER_TYPES else "string" for name in columns}
+    types |= {_END_FIELD: "string", _FAULT_FIELD: "string"}
+    schema = ", ".join(f"`{field}` {kind}" for field, kind in types.items())
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _FAULT_FIELD}
+    body = F.col("body")
+    return (
+        marked.withColumn("body", _once(F.from_json("marked", schema, options)))
+        .withColumn("is_object", body[_END_FIELD].isNotNull() & body[_FAULT_FIELD].isNull())
+        .drop("marked")
     )
 
 
-def _parse_object(text: Column, object_type: str) -> Column:
-    """``text`` as a value of ``object_type``, or null unless it is exactly one JSON object.
+def _with_end_mark(messages: DataFrame, text: Column) -> DataFrame:
+    """Add ``marked``: the text with an end mark as its last field, null if it cannot be valid.
 
-    from_json stops after the first value and would accept whatever follows it. The text is
-    therefore parsed as the first item of a list whose second item must be our end mark.
+    from_json stops after the first value and would accept whatever follows it. It finds the mark
+    only if the object it read reaches to the end of the text.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_FIELD}":""}}]}}'))
-    frame = F.from_json(
-        framed,
-        f"items array<{object_type}>, fault string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    text = F.col("marked")
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    comma = F.when(text.contains('"'), ",").otherwise("")
+    infinite = (text.contains("Inf") | text.contains("INF")) & text.rlike(_UP_TO_BARE_INFINITY)
+    marked = F.when(
+        text.endswith("}") & F.is_valid_utf8(F.col("payload").cast("string")) & ~infinite,
+        F.concat(unclosed, comma, F.lit(f'"{_END_FIELD}":""}}')),
     )
+    return messages.withColumn("marked", trimmed).withColumn("marked", marked)
 
-    def sole_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_whole = parsed["fault"].isNull() & F.get(items, 1)[_END_FIELD].isNotNull()
-        return F.when(is_whole & (F.size(items) == 2), F.get(items, 0))
 
-    infinite = (text.contains("Inf") | text.contains("INF")) & text.rlike(_UP_TO_BARE_INFINITY)
-    return F.when(F.is_valid_utf8(text) & ~infinite, F.transform(F.array(frame), sole_item)[0])
+def _number(field: Column, number_type: str) -> tuple[Column, Column]:
+    """The JSON number in a variant, and whether it holds a string, boolean, array or object."""
+    text = F.to_json(field)
+    is_finite = F.ascii(text).between(ord("-"), ord("9"))
+
+    # A variant writes NaN and a number too large for a double in quotes, like a string.
+    is_double = F.schema_of_variant(field) == "DOUBLE"
+    value = F.when(is_finite, text.try_cast(number_type)).when(
+        is_double & (text != _NAN_AS_TEXT), field.try_cast(number_type)
+    )
+    return value, field.isNotNull() & ~is_finite & (text != "null") & ~is_double
+
+
+def _space_strings(text: Column) -> Column:
+    """JSON of the same shape in which every string starts with a space, which gives it away."""
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def _json_kind(value: Column) -> Column:
+    """The kind of a value that was read as text after :func:`_space_strings`."""
+    return (
+        F.when(value.startswith(" "), "string")
+        .when(value.isNull(), "null")
+        .when(value == _NAN_AS_TEXT, "nan")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("number")
+    )
 
 
-def _with_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, so that later filters cannot repeat them."""
-    row = F.struct(*[value.alias(name) for name, value in values.items()])
-    return rows.select("*", F.inline(F.array(row)))
+def _once(value: Column) -> Column:
+    """A costly value as a one-row generator, so that later filters cannot compute it again."""
+    return F.explode(F.array(value))
