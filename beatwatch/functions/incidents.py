@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import micros_between
+from beatwatch.functions.geo import is_located
 
 # A window is critical when it holds more incidents than this. The labels are shown as they are.
 CRITICAL_ABOVE = 3
@@ -71,3 +72,8 @@ def crime_kind() -> Column:
 def arrival_lag_micros() -> Column:
     """How long after its ``event_time`` an event was received; negative for a fast clock."""
     return micros_between(F.col("event_time"), F.col("received_at"))
+
+
+def has_place_and_time() -> Column:
+    """The event has both a valid position and an ``event_time``."""
+    return is_located() & F.col("event_time").isNotNull()

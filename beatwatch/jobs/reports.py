@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from beatwatch.operators.reports import upsert
 from beatwatch.sources import report_csv
-from beatwatch.sources.stores import Store, replace_table
+from beatwatch.sources.stores import ROWS, Store, replace_table
 
 
 def load_exports(lines: DataFrame, folder: str) -> Store:
@@ -20,6 +20,6 @@ def load_exports(lines: DataFrame, folder: str) -> Store:
 
 def merge_exports(lines: DataFrame, folder: str, initial: DataFrame) -> DataFrame:
     """Upsert the exports into the report table in ``folder``, which starts out as ``initial``."""
-    store = Store(lines.sparkSession, folder)
-    stored = store.latest().select(*initial.columns) if store.versions() else initial
+    store = Store(lines.sparkSession, folder, {ROWS: initial.schema})
+    stored = store.latest() if store.versions() else initial
     return replace_table(upsert(stored, report_csv.records(lines)), folder)

@@ -10,7 +10,8 @@ from beatwatch.functions.incidents import threat_level
 from beatwatch.operators.threats import ALERT_WINDOW, threat_levels
 from beatwatch.scratch import scratch_folder
 from beatwatch.sources import files
-from beatwatch.sources.stores import IncrementalTable, replace_partitions
+from beatwatch.sources.increments import IncrementalTable
+from beatwatch.sources.stores import replace_partitions
 
 
 def backfill(events: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +40,8 @@ class ThreatHistory:
 
     def last_load(self) -> date | None:
         """The Monday of the last finished load."""
-        versions = self.table.versions()
-        return date.fromordinal(versions[-1]) if versions else None
+        version = self.table.last_version()
+        return date.fromordinal(version) if version else None
 
     def load(self, events: DataFrame, before: date | None = None) -> list[date]:
         """Run the loads after the last finished one, and return their Mondays.
@@ -74,7 +75,7 @@ class ThreatHistory:
         return mondays
 
     def read(self) -> DataFrame:
-        """Every window with its total count, its level, and the loads that first and last hit it."""
+        """Every window with its count, its level, and the first and last load that added to it."""
         rows = self.table.read()
         return rows.select(
             *rows.columns[:3], threat_level().alias("threat_level"), "first_load", "last_load"

@@ -23,7 +23,7 @@ def _study_period(events: DataFrame, centres: DataFrame, last_day: date | None)
     """Events of listed cities with their ``age`` in days; ages 0 to 6 are the forecast week."""
     aged = events.withColumn("age", days_before(last_day))
     recent = aged.where(F.col("age").between(0, 7 * TRAINING_WEEKS + 6))
-    return recent.join(centres, "city", "left_semi")
+    return recent.join(centres, "city", "semi")
 
 
 def daily_load(events: DataFrame, centres: DataFrame, last_day: date | None) -> DataFrame:

@@ -29,7 +29,7 @@ def peer_groups(
     then move cities until each is nearest to its own group and no group is missing.
     """
     counts = materialize(
-        distinct_reports(reports.join(centres, "city", "left_semi"))
+        distinct_reports(reports.join(centres, "city", "semi"))
         .where(F.col("crime_description").isNotNull())
         .groupBy("city", F.sha2(crime_kind(), 256).alias("crime"))
         .count()

@@ -94,7 +94,7 @@ def patrol_posts(
         # Posts move to the mean of their events, and the farthest event fills a vacancy.
         recentred = _moved(F.col("post"), F.col("north"), F.col("east"))
         post = F.when(F.col("off_centre"), recentred).otherwise(F.col("post"))
-        wanting = assigned.join(verdicts.where("too_few"), "city", "left_semi")
+        wanting = assigned.join(verdicts.where("too_few"), "city", "semi")
         farthest_first = [F.desc("squared_distance"), "latitude", "longitude"]
         extra = top_per_group(wanting, ["city"], farthest_first, 1)
         posts = stack(

@@ -1,87 +1,78 @@
 """Connected components of a graph of any size, by repeated contraction."""
 
-from collections.abc import Iterator
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.scratch import materialize
+from beatwatch.operators.chunks import map_chunks
+from beatwatch.operators.joins import measured_lookup
+from beatwatch.scratch import materialize, materialize_with
 
 # Edges that a task holds in memory at a time.
-CHUNK_EDGES = 2_000_000
+CHUNK_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """``node`` and ``component`` for every end of ``edges`` (``node``, ``other``; both bigint).
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+    """Every end of ``edges`` (``node``, ``other``) with the smallest node of its ``component``.
 
-    A component is named after one of its nodes. In each pass the edges are split by ranges of
-    nodes, and every task contracts the edges it sees into local roots. A node that several tasks
-    saw links their roots, and these links are the next, smaller graph. Roots are chosen by a
-    fresh hash in each pass, so the graph shrinks by a constant factor even without locality, and
-    the edges of a hub are split over tasks like any others.
+    The edges are split by ranges of nodes, which also splits those of a hub, and every task
+    contracts what it sees into local roots. The links between roots are the next, smaller graph.
+    Roots are chosen by lot, anew for each graph, so it shrinks even where ids have no locality.
     """
+    edges, graph = materialize_with(edges.select("node", "other"), edges=F.count("*"))
+    ends = edges.columns
+    if graph.edges <= CHUNK_EDGES:
+        by_id = edges.coalesce(1).withColumns({f"{end}_lot": F.col(end) for end in ends})
+        return _contract(by_id).withColumnRenamed("root", "component")
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_local_roots(chunk) for chunk in _chunks(batches, chunk_edges))
-
-    edges = materialize(edges.select("node", "other"))
-    passes = []
-    for step in count():
-        roots = materialize(
-            edges.union(edges.select("other", "node"))
-            .repartitionByRange("node", "other")
-            .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(step)) for end in edges.columns})
-            .mapInArrow(contract, "node bigint, root bigint")
-        )
-        parents = roots.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(parents)
-        edges = materialize(
-            roots.join(parents, "node")
-            .where(F.col("root") != F.col("component"))
-            .select(F.col("root").alias("node"), F.col("component").alias("other"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-
-    labels = passes.pop()
-    for parents in reversed(passes):
-        later = materialize(labels).toDF("component", "merged")
-        labels = parents.join(later, "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
-    return labels
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        while held.num_rows >= size:
-            yield held.slice(0, size)
-            held = held.slice(size)
-    if held:
-        yield held
-
-
-def _local_roots(edges: pa.Table) -> pa.RecordBatch:
-    """Each node of ``edges`` with the node of lowest lot that these edges connect it to."""
-    ends = np.concatenate([edges["node"], edges["other"]])
-    lots = np.concatenate([edges["node_lot"], edges["other_lot"]])
-    nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
-    by_lot = np.argsort(lots[first], kind="stable")
-    nodes = nodes[by_lot]
-    left, right = np.split(np.argsort(by_lot)[index], 2)
+    by_lot = (
+        edges.union(edges.select("other", "node"))
+        .repartitionByRange(*ends)
+        .sortWithinPartitions(*ends)
+        .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ends})
+    )
+    labels = materialize(join_overlapping(materialize(_contract(by_lot)), seed + 1))
+    names = measured_lookup(labels.groupBy("component").agg(F.min("node").alias("smallest")))
+    return labels.join(names, "component").select("node", F.col("smallest").alias("component"))
+
+
+def join_overlapping(members: DataFrame, seed: int = 0) -> DataFrame:
+    """Join sets that share a node. ``members`` has a row per ``node`` and set, named by ``root``.
+
+    Returns every node with its ``component``, the smallest of the joined sets' names.
+    """
+    firsts = members.groupBy("node").agg(F.min("root").alias("first"))
+    links = members.join(firsts, "node").where(F.col("root") != F.col("first"))
+    edges = links.select("root", "first").distinct().toDF("node", "other")
+    joined = measured_lookup(connected_components(edges, seed).toDF("first", "component"))
+    return firsts.join(joined, "first", "left").select(
+        "node", F.coalesce("component", "first").alias("component")
+    )
 
-    root = np.arange(len(nodes))
+
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each index below ``size``, the lowest one that the given edges connect it to."""
+    root = np.arange(size)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, root[root]):
             root = root[root]
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    return root
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    return map_chunks(edges, _local_roots, "node bigint, root bigint", CHUNK_EDGES)
+
+
+def _local_roots(edges: pa.Table) -> pa.Table:
+    """Each node of ``edges`` with the node of lowest lot that these edges connect it to."""
+    ends = np.concatenate([edges["node"], edges["other"]])
+    lots = np.concatenate([edges["node_lot"], edges["other_lot"]])
+    nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
+    by_lot = np.argsort(lots[first], kind="stable")
+    left, right = np.split(np.argsort(by_lot)[index], 2)
+    nodes = nodes[by_lot]
+    return pa.table({"node": nodes, "root": nodes[lowest_connected(len(nodes), left, right)]})

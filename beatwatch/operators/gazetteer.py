@@ -59,7 +59,7 @@ def unlisted_names(events: DataFrame, centres: DataFrame, max_edits: int = 2) ->
         events.where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(F.count("*").alias("event_count"))
-        .join(centres, "city", "left_anti")
+        .join(centres, "city", "anti")
     )
     pieces = max_edits + 1
     each_piece = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
@@ -144,7 +144,7 @@ def _candidate_index(cells: DataFrame, centres: DataFrame) -> DataFrame:
         .withColumns(geo.sphere_point(F.col("latitude"), F.col("longitude")))
         .withColumn("region_row", regions_across(180))
         .withColumn("region_column", regions_across(360))
-        .join(cells.select(*region).distinct(), region, "left_semi")
+        .join(cells.select(*region).distinct(), region, "semi")
     )
     per_region = _unbeaten(sites, *region, region_degrees)
     per_cell = _unbeaten(cells.join(per_region, region), "row", "column", _CELL_DEGREES)

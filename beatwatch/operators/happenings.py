@@ -3,173 +3,82 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.functions.incidents import SOURCE_FAMILIES, source_family
-from beatwatch.operators.components import connected_components
+from beatwatch.functions.clock import MICROS_PER_SECOND, floor_div, micros_between
+from beatwatch.functions.incidents import SOURCE_FAMILIES, has_place_and_time, source_family
 from beatwatch.operators.joins import measured_lookup, stack
-from beatwatch.operators.proximity import (
-    AXES,
-    CLIQUE_LEVEL,
-    Reach,
-    placed_in_time,
-    search,
-    with_axes,
-)
+from beatwatch.operators.proximity import Reach, chains_within, least_within, sums_within
 from beatwatch.scratch import materialize
 
 NEARBY = Reach(metres=200, seconds_before=600, seconds_after=600)
 RESPONSE = Reach(metres=200, seconds_before=0, seconds_after=600)
 
-# Events at one position and time are searched as one site.
-_SITE = ["latitude", "longitude", "event_time"]
+_POINT = ["event_id", "latitude", "longitude", "event_time"]
 
 
-def corroborated(events: DataFrame, reach: Reach = NEARBY) -> DataFrame:
-    """The events that have events of other source families within reach, and how many."""
+def confirmations(events: DataFrame, *columns: str, reach: Reach = NEARBY) -> DataFrame:
+    """Each event with how many events and families of other kinds of source lie within reach.
+
+    ``columns`` of the events are kept beside ``event_id`` and ``family``.
+    """
     families = [family.name for family in SOURCE_FAMILIES]
-    placed = placed_in_time(events).select("event_id", *_SITE, source_family().alias("family"))
-    sites = _sites(placed, *[F.count_if(F.col("family") == name).alias(name) for name in families])
-    around = search(
-        sites.withColumn("probe", F.col("site")), sites, reach, dict.fromkeys(families, F.sum)
-    )
-    present = sum((F.col(name) > 0).cast("int") for name in families)
-    mixed = materialize(
-        around.where(present > 1).join(sites.select(F.col("site").alias("probe"), *_SITE), "probe")
+    points = (
+        events.where(has_place_and_time())
+        .withColumn("family", source_family())
+        .withColumns({name: (F.col("family") == name).cast("bigint") for name in families})
     )
-    others = sum(F.when(F.col("family") != name, F.col(name)).otherwise(0) for name in families)
-    return placed.join(mixed, _SITE).select(
-        "event_id",
-        "family",
-        others.alias("confirming_events"),
-        (present - 1).alias("confirming_families"),
+    keep = ["event_id", "family", *columns]
+    others = [F.when(F.col("family") != name, F.col(name)).otherwise(0) for name in families]
+    return sums_within(points, reach, families, keep).select(
+        *keep,
+        sum(others).alias("confirming_events"),
+        sum((count > 0).cast("int") for count in others).alias("confirming_families"),
     )
 
 
-def first_responses(calls: DataFrame, responders: DataFrame, reach: Reach = RESPONSE) -> DataFrame:
-    """The ``calls`` with ``response``: time and id of the first responder event within reach."""
-    call_sites = _sites(calls).withColumnRenamed("site", "probe")
-    responder_sites = _sites(responders).withColumn(
-        "response", F.struct("event_time", F.col("site").alias("event_id"))
-    )
+def corroborated(events: DataFrame, reach: Reach = NEARBY) -> DataFrame:
+    """The :func:`confirmations` of the events that have any."""
+    return confirmations(events, reach=reach).where(F.col("confirming_events") > 0)
 
-    def could_be_earlier(rim: DataFrame, found: DataFrame) -> DataFrame:
-        known = rim.join(found.withColumnRenamed("response", "best"), "probe", "left")
-        return known.where(F.isnull("best") | (F.col("response") < F.col("best")))
 
-    first = search(
-        call_sites, responder_sites, reach, {"response": F.min}, worth_opening=could_be_earlier
+def first_responses(events: DataFrame, reach: Reach = RESPONSE) -> DataFrame:
+    """Each SOS call with its ``response``: time and id of the first police event within reach."""
+    placed = events.where(has_place_and_time())
+    calls = placed.where(source_family() == "SOS").select(*_POINT, "city")
+    police = placed.where(source_family() == "POLICE").select(
+        *_POINT, F.struct("event_time", "event_id").alias("response")
     )
-    answered = materialize(first.join(call_sites, "probe").select(*_SITE, "response"))
-    return calls.join(answered, _SITE, "left").select(*calls.columns, "response")
+    return least_within(calls, police, reach, "response", ["event_id", "city", "event_time"])
+
+
+def response_seconds() -> Column:
+    """The whole seconds from a call to its ``response``."""
+    waited = micros_between(F.col("event_time"), F.col("response.event_time"))
+    return floor_div(waited, MICROS_PER_SECOND)
 
 
 def density_clusters(events: DataFrame, reach: Reach = NEARBY, min_events: int = 4) -> DataFrame:
     """DBSCAN in place and time: ``cluster_role``, ``cluster_id`` and ``cluster_size`` per event.
 
-    Sites are grouped into cliques, boxes in which all reach each other. A clique of
-    ``min_events`` is all core without any search, and the cores of a clique share a cluster. So
-    the graph to connect has one node per clique and a bounded number of edges per node, however
-    dense the events are.
+    An event with ``min_events`` in reach is a core, and chains of cores are clusters. Any other
+    event joins the first cluster within its reach as a border, or else is noise.
     """
-    if reach.seconds_before != reach.seconds_after or reach.seconds_after < 1:
-        raise ValueError("clusters need the same positive time span before and after an event")
-    placed = placed_in_time(events).select("event_id", *_SITE)
-    sites = _cores_and_candidates(_sites(placed, F.count("*").alias("events")), reach, min_events)
-    cores = _core_groups(sites.where("is_core"), reach)
-    others = sites.where(~F.col("is_core"))
-
-    # A core asks on behalf of its group, any other site for itself.
-    askers = stack(cores, others).withColumn("probe", F.coalesce("group", "site"))
-    links = materialize(_groups_within_reach(askers, cores, reach))
-    other_ids = others.select(F.col("site").alias("probe"))
-    merges = _smallest_connected(links.join(other_ids, "probe", "left_anti"))
-    borders = (
-        _regrouped(links.join(other_ids, "probe", "left_semi"), merges)
-        .groupBy(F.col("probe").alias("site"))
-        .agg(F.min("group").alias("group"))
-    )
-
-    members = materialize(
-        stack(_regrouped(cores, merges), others.join(borders, "site")).select(
-            *_SITE, "events", "is_core", F.col("group").alias("cluster_id")
-        )
-    )
-    sizes = materialize(members.groupBy("cluster_id").agg(F.sum("events").alias("cluster_size")))
-    role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
-    return placed.join(members.join(sizes, "cluster_id"), _SITE, "left").select(
-        "event_id", role.alias("cluster_role"), "cluster_id", "cluster_size"
-    )
-
-
-def _sites(events: DataFrame, *measures: Column) -> DataFrame:
-    """One row per position and time, named in ``site`` after its smallest ``event_id``."""
-    sites = events.groupBy(*_SITE).agg(F.min("event_id").alias("site"), *measures)
-    return materialize(with_axes(sites))
-
-
-def _cores_and_candidates(sites: DataFrame, reach: Reach, min_events: int) -> DataFrame:
-    """The sites that are core (``is_core``) or have another site within reach."""
-    clique = reach.box(CLIQUE_LEVEL)
-    boxed = sites.withColumns(clique)
-    totals = boxed.groupBy(*clique).agg(F.sum("events").alias("events"))
-    full = measured_lookup(totals.where(F.col("events") >= min_events))
-    certain = boxed.join(full, list(clique), "left_semi").withColumn("is_core", F.lit(True))
-
-    undecided = boxed.join(full, list(clique), "left_anti").withColumn("probe", F.col("site"))
     neighbours = F.col("neighbours")
-    counted = (
-        search(undecided, sites, reach, {"events": F.sum})
-        .toDF("site", "neighbours")
-        .where(neighbours >= min(2, min_events))
-        .join(sites, "site")
-        .withColumn("is_core", neighbours >= min_events)
-        .where(F.col("is_core") | (neighbours > F.col("events")))
-    )
-    return materialize(stack(certain, counted).select(*sites.columns, "is_core"))
-
-
-def _core_groups(cores: DataFrame, reach: Reach) -> DataFrame:
-    """The cores with a ``group`` that is known to be connected, named after its smallest site.
-
-    A group starts as a clique. Where cliques are large, one core of each is enough to find most
-    links, so these are followed first. The full search then skips the inside of every group.
-    """
-    clique = reach.box(CLIQUE_LEVEL)
-    boxed = cores.withColumns(clique)
-    leaders = materialize(
-        boxed.groupBy(*clique).agg(
-            F.min("site").alias("group"),
-            F.count("*").alias("cores"),
-            *[F.min_by(axis, "site").alias(axis) for axis in AXES],
-        )
-    )
-    grouped = boxed.join(leaders.select(*clique, "group"), list(clique)).drop(*clique)
-    if not leaders.where(F.col("cores") > reach.leaf_size // 2).isEmpty():
-        links = _groups_within_reach(leaders.withColumn("probe", F.col("group")), leaders, reach)
-        grouped = _regrouped(grouped, _smallest_connected(links))
-    return materialize(grouped)
-
-
-def _groups_within_reach(askers: DataFrame, cores: DataFrame, reach: Reach) -> DataFrame:
-    """Each pair of a ``probe`` and another ``group`` that has a core within its reach."""
-    return search(
-        askers,
-        cores,
-        reach,
-        merges={},
-        by="group",
-        wanted=F.col("probe") != F.col("group"),
-        worth_opening=lambda rim, found: rim.join(found, ["probe", "group"], "left_anti"),
-    )
-
-
-def _smallest_connected(links: DataFrame) -> DataFrame:
-    """For each linked ``group``, the smallest group that it is connected to, as ``merged``."""
-    edges = links.where(F.col("probe") < F.col("group")).select("probe", "group")
-    components = materialize(connected_components(edges.toDF("node", "other")))
-    names = materialize(components.groupBy("component").agg(F.min("node").alias("merged")))
-    return components.join(names, "component").select(F.col("node").alias("group"), "merged")
-
-
-def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = rows.join(merges, "group", "left")
-    return merged.withColumn("group", F.coalesce("merged", "group")).drop("merged")
+    points = events.where(has_place_and_time()).withColumn("neighbours", F.lit(1).cast("bigint"))
+    counted = materialize(sums_within(points, reach, ["neighbours"], _POINT))
+
+    cores = counted.where(neighbours >= min_events)
+    chains = chains_within(cores, reach, "event_id").withColumnRenamed("chain", "cluster_id")
+    cores = materialize(cores.join(chains, "event_id"))
+
+    fringe = counted.where(neighbours.between(2, min_events - 1))
+    fringe = materialize(least_within(fringe, cores, reach, "cluster_id", ["event_id"]))
+    fringe_role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
+    judged = stack(
+        cores.withColumn("cluster_role", F.lit("core")),
+        fringe.withColumn("cluster_role", fringe_role),
+        counted.where(neighbours < min(2, min_events)).withColumn("cluster_role", F.lit("noise")),
+    ).select("event_id", "cluster_role", "cluster_id")
+
+    members = judged.where(F.isnotnull("cluster_id"))
+    sizes = measured_lookup(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
+    return stack(judged.where(F.isnull("cluster_id")), members.join(sizes, "cluster_id"))

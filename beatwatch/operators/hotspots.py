@@ -95,7 +95,7 @@ def hot_regions(events: DataFrame, density_factor: int = 2) -> DataFrame:
     dense = cells.where(F.col("event_count") >= least_count).withColumn("node", node())
     ahead = F.array(node(0, 1), node(1, -1), node(1, 0), node(1, 1))
     edges = dense.select("node", F.explode(ahead).alias("other")).join(
-        dense.select(F.col("node").alias("other")), "other", "left_semi"
+        dense.select(F.col("node").alias("other")), "other", "semi"
     )
     return (
         dense.join(connected_components(edges), "node", "left")

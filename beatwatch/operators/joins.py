@@ -3,25 +3,35 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.scratch import materialize
+from beatwatch.scratch import materialize_with
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
-def measured_lookup(lookup: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+def measured_lookup(lookup: DataFrame) -> DataFrame:
     """A derived table, computed once and measured, ready to be joined to a much larger one.
 
-    Spark's estimate of an aggregate's size is too rough to spare the large side its shuffle. A
-    lookup that proves small is broadcast. A larger one gets a sort-merge join of two plain
-    shuffles, the form in which adaptive execution splits a hot key over many tasks.
+    Spark's estimate of an aggregate's size is too rough to spare the large side its shuffle.
     """
-    limit_bytes = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return lookup.hint("broadcast" if size <= limit_bytes else "merge")
+    lookup, measured = materialize_with(lookup, size=size_in_bytes())
+    return with_join_hint(lookup, measured.size)
+
+
+def size_in_bytes() -> Column:
+    """Aggregate: the length of all rows as JSON, which covers text and arrays of any length."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def with_join_hint(lookup: DataFrame, size: int) -> DataFrame:
+    """Broadcast a lookup whose measured ``size`` is small.
+
+    A larger one gets a sort-merge join of two plain shuffles, the form in which adaptive
+    execution splits a hot key over many tasks.
+    """
+    return lookup.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
 
 
 def stack(*parts: DataFrame) -> DataFrame:

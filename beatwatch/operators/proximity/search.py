@@ -1,0 +1,117 @@
+"""The searches. Each shuffles its rows once, so that a probe meets every target in its reach."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from beatwatch.functions import geo
+from beatwatch.functions.clock import epoch_micros
+from beatwatch.operators.chunks import ChunkFunction, map_groups
+from beatwatch.operators.components import join_overlapping
+from beatwatch.operators.joins import size_in_bytes, stack, with_join_hint
+from beatwatch.operators.proximity import crowds
+from beatwatch.operators.proximity.compare import chain_roots, first_reached, reached_sums
+from beatwatch.operators.proximity.crowds import Merges
+from beatwatch.operators.proximity.reach import AXES, Reach
+from beatwatch.scratch import materialize, materialize_with
+
+
+def sums_within(
+    points: DataFrame, reach: Reach, weights: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """For each point, the sums of the bigint ``weights`` of all points in reach, itself included.
+
+    The columns in ``keep`` identify a point and are the only others in the result.
+    """
+
+    def solve(rows: pa.Table) -> pa.Table:
+        sums = reached_sums(rows, reach, np.column_stack([rows[name] for name in weights]))
+        found = pa.table([*rows.select(keep).columns, *sums.T], [*keep, *weights])
+        return found.filter(rows["is_probe"])
+
+    merges = dict.fromkeys(weights, F.sum)
+    found = _search(_in_role(points, probe=True, target=True), reach, keep, merges, solve)
+    return found.groupBy(*keep).agg(*crowds.merged(merges))
+
+
+def least_within(
+    probes: DataFrame, targets: DataFrame, reach: Reach, value: str, keep: Sequence[str]
+) -> DataFrame:
+    """For each probe, the least ``value`` of the targets in reach; null if there is none.
+
+    The columns in ``keep`` identify a probe and are the only others in the result.
+    """
+
+    def solve(rows: pa.Table) -> pa.Table:
+        first = first_reached(rows, reach)
+        least = rows[value].take(pa.array(first, mask=first == len(rows)))
+        return rows.select(keep).append_column(value, least).filter(rows["is_probe"])
+
+    points = stack(_in_role(probes, probe=True), _in_role(targets, target=True))
+    found = _search(points, reach, keep, {value: F.min}, solve)
+    return found.groupBy(*keep).agg(F.min(value).alias(value))
+
+
+def chains_within(points: DataFrame, reach: Reach, key: str) -> DataFrame:
+    """Each point's bigint ``key`` with its ``chain``: the least key that it reaches step by step.
+
+    Every task reports the connected sets that it sees, so there is a row per point and task
+    rather than one per pair of neighbours. Sets that share a point are then joined.
+    """
+    if reach.seconds_before != reach.seconds_after:
+        raise ValueError("chains need the same reach before and after a point")
+
+    def solve(rows: pa.Table) -> pa.Table:
+        return pa.table({key: rows["root"], "root": rows["root"].take(chain_roots(rows, reach))})
+
+    points = _in_role(points, probe=True, target=True).withColumn("root", F.col(key))
+    members = materialize(_search(points, reach, [key], {"root": F.min}, solve))
+    return join_overlapping(members.toDF("node", "root")).toDF(key, "chain")
+
+
+def _in_role(rows: DataFrame, probe: bool = False, target: bool = False) -> DataFrame:
+    point = geo.sphere_point(F.col("latitude"), F.col("longitude"), geo.EARTH_RADIUS_M)
+    roles = {"is_probe": F.lit(probe), "is_target": F.lit(target)}
+    return rows.withColumns({**point, "t": epoch_micros(F.col("event_time")), **roles})
+
+
+def _search(
+    points: DataFrame, reach: Reach, keep: Sequence[str], merges: Merges, solve: ChunkFunction
+) -> DataFrame:
+    """Partial answers per probe, which between them cover each target in its reach once.
+
+    ``merges`` names the targets' measures and the aggregate that combines each. ``solve`` is
+    given whole boxes, in which the rows are sorted by their measures.
+    """
+    visits = _visits(points.select(*keep, *merges, *AXES, "is_probe", "is_target"), reach)
+    schema = visits.select(*keep, *merges).schema.toNullable()
+    crowded, measured = materialize_with(
+        visits.groupBy("box").count().where(F.col("count") > crowds.BOX_ROWS), size=size_in_bytes()
+    )
+    summarized = []
+    if measured.size:
+        crowded = with_join_hint(crowded, measured.size)
+        split, summarized = crowds.split(visits.join(crowded, "box", "semi"), reach, keep, merges)
+        visits = stack(visits.join(crowded, "box", "anti"), split)
+    return stack(map_groups(visits, "box", solve, schema, order=list(merges)), *summarized)
+
+
+def _visits(points: DataFrame, reach: Reach) -> DataFrame:
+    """Each target in its own ``box``, and each probe in all boxes that its reach overlaps."""
+
+    def box_no(axis: str, offset: float = 0) -> Column:
+        coordinate = F.col(axis) + F.when(F.col("is_probe"), offset).otherwise(0)
+        return F.floor(coordinate / reach.box_side(axis))
+
+    visits, is_target = points, F.col("is_target")
+    for axis in AXES:
+        first, last = (box_no(axis, offset) for offset in reach.offsets(axis))
+        visits = visits.withColumn(f"box_{axis}", F.explode(F.sequence(first, last)))
+        is_target &= F.col(f"box_{axis}") == box_no(axis)
+
+    # Should two distant boxes share a hash, that only costs comparisons.
+    box = F.xxhash64(*[f"box_{axis}" for axis in AXES])
+    return visits.withColumn("is_target", is_target).select(*points.columns, box.alias("box"))

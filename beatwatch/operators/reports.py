@@ -36,7 +36,7 @@ def upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
     )
     known = stored.select("report_id").distinct().withColumn("outcome", F.lit("replaced"))
     changed = changes.join(known, "report_id", "left").fillna("inserted", "outcome")
-    kept = stored.join(changes, "report_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    kept = stored.join(changes, "report_id", "anti").withColumn("outcome", F.lit("kept"))
     return kept.unionByName(changed)
 
 
@@ -95,7 +95,7 @@ def draw_with_replacement(rows: DataFrame, draws: int, seed: int = DEFAULT_SEED)
 
     through = F.sum("count").over(Window.partitionBy("bucket").orderBy(*rows.columns))
     return (
-        bucketed.join(hits, "bucket", "left_semi")
+        bucketed.join(hits, "bucket", "semi")
         .groupBy("bucket", *rows.columns)
         .count()
         .withColumn("preceding", through - F.col("count"))

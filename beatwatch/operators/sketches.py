@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.clock import MICROS_PER_SECOND, week_start
 from beatwatch.functions.draws import hash_bucket
 from beatwatch.functions.incidents import arrival_lag_micros, source_family
-from beatwatch.scratch import materialize
+from beatwatch.scratch import materialize_with
 
 # 2 ** 14 HyperLogLog registers: at most 16 KiB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -25,6 +25,12 @@ def source_sketch() -> Column:
     return F.hll_sketch_agg(hashed, _SKETCH_BITS)
 
 
+def estimated_sources(sketch: Column) -> Column:
+    """The number of sources in a sketch, whatever the order in which they were added."""
+    # A sketch that was never merged uses an estimator that depends on that order.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def daily_source_sketches(events: DataFrame) -> DataFrame:
     """Per city and day of arrival, ``event_count`` and a ``sources`` sketch."""
     return (
@@ -38,7 +44,7 @@ def merge_source_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
     """Exact ``event_count`` and estimated ``unique_sources`` per ``keys``, from daily sketches."""
     return sketches.groupBy(*keys).agg(
         F.sum("event_count").alias("event_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sources")).alias("unique_sources"),
+        estimated_sources(F.hll_union_agg("sources")).alias("unique_sources"),
     )
 
 
@@ -74,13 +80,13 @@ def heavy_hitters(events: DataFrame, one_in: int = 2000) -> DataFrame:
     named = events.where(F.col("source_id").isNotNull()).select(
         "source_id", hash_bucket(_COUNTER_BITS, "source_id").alias("counter")
     )
-    counters = materialize(named.groupBy("counter").count())
-    total = counters.agg(F.sum("count")).first()[0] or 0
+    counters, counted = materialize_with(named.groupBy("counter").count(), total=F.sum("count"))
+    total = counted.total or 0
     is_heavy = F.col("count") * one_in >= total
 
     # No more than one_in counters can be heavy, which bounds the broadcast.
     return (
-        named.join(F.broadcast(counters.where(is_heavy)), "counter", "left_semi")
+        named.join(F.broadcast(counters.where(is_heavy)), "counter", "semi")
         .groupBy("source_id")
         .count()
         .where(is_heavy)

@@ -107,7 +107,7 @@ def top_crimes(events: DataFrame, per_city: int = 3) -> DataFrame:
 def weekly_rhythm(events: DataFrame, centres: DataFrame) -> DataFrame:
     """All 168 hours of the week for each listed city, with their counts and share of the week."""
     counts = (
-        events.join(centres, "city", "left_semi")
+        events.join(centres, "city", "semi")
         .groupBy(
             "city",
             (F.weekday(F.col("event_time").cast("date")) + 1).alias("day_of_week"),

@@ -6,13 +6,19 @@ from beatwatch.jobs import archive
 from beatwatch.operators import gazetteer, quality
 from beatwatch.plans.sql_terms import DISTANCE, LOCATED, MESSAGES
 from beatwatch.scratch import scratch_folder
-from beatwatch.sources.tables import read_centres, read_events, read_messages, read_reports
+from beatwatch.sources.tables import (
+    messages_to_decode,
+    read_centres,
+    read_events,
+    read_messages,
+    read_reports,
+)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the alert job would lose silently, with the reason."""
     folder = scratch_folder(spark, "quarantine")
-    return archive.store_quarantine(read_messages(spark, data_dir), folder).drop("payload")
+    return archive.store_quarantine(messages_to_decode(spark, data_dir), folder).drop("payload")
 
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
@@ -27,7 +33,7 @@ FROM decoded WHERE event_time IS NULL
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift on the topic: the fields and JSON kinds that senders use."""
-    return quality.field_census(read_messages(spark, data_dir))
+    return quality.field_census(messages_to_decode(spark, data_dir))
 
 
 PAYLOAD_FIELD_CENSUS_SQL = f"""

@@ -17,7 +17,7 @@ from beatwatch.plans.sql_terms import (
     batched_messages,
 )
 from beatwatch.scratch import scratch_folder
-from beatwatch.sources.tables import read_messages, stream_table
+from beatwatch.sources.tables import messages_to_decode, read_messages, stream_table
 from beatwatch.streaming import replay
 from beatwatch.streaming.archive import ArchiveJob
 from beatwatch.streaming.dashboard import (
@@ -40,14 +40,18 @@ _NEWEST_FIRST = "log_time DESC, log_partition DESC, log_offset DESC"
 _HOURLY_BATCHES = batched_messages("date_trunc('hour', log_time)")
 
 
-def _run(job_type: type, spark: SparkSession, data_dir: str, table="topic_messages") -> DataFrame:
-    job = job_type(spark, scratch_folder(spark, job_type.__name__))
-    return job.catch_up(stream_table(spark, data_dir, table)).result()
+def _run(job_type: type, stream: DataFrame) -> DataFrame:
+    spark = stream.sparkSession
+    return job_type(spark, scratch_folder(spark, job_type.__name__)).catch_up(stream).result()
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages_to_decode(spark, data_dir, as_stream=True)
 
 
 def threat_level_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alert job: incidents and threat level per city and minute of event time."""
-    return _run(ThreatLevelJob, spark, data_dir)
+    return _run(ThreatLevelJob, _topic(spark, data_dir))
 
 
 THREAT_LEVEL_STREAM_SQL = f"""
@@ -91,7 +95,7 @@ FROM batched WHERE kept GROUP BY batch, window_start, city
 
 def rolling_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's incidents per minute, averaged over five minutes that advance every minute."""
-    return _run(RollingAverageJob, spark, data_dir)
+    return _run(RollingAverageJob, _topic(spark, data_dir))
 
 
 ROLLING_AVERAGE_STREAM_SQL = f"""
@@ -105,7 +109,7 @@ FROM spread GROUP BY window_start, city
 
 def deduplicated_threat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live threat levels in which a message that is sent again counts once."""
-    return _run(DeduplicatedThreatJob, spark, data_dir)
+    return _run(DeduplicatedThreatJob, _topic(spark, data_dir))
 
 
 DEDUPLICATED_THREAT_STREAM_SQL = f"""
@@ -117,7 +121,7 @@ FROM timed GROUP BY window_start, city
 
 def alert_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification when a city turns critical, then none for a quarter of an hour."""
-    return _run(NotificationJob, spark, data_dir)
+    return _run(NotificationJob, _topic(spark, data_dir))
 
 
 ALERT_NOTIFICATION_STREAM_SQL = f"""
@@ -140,7 +144,7 @@ GROUP BY c.city, notice
 
 def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map job's final refresh: its hundred markers, each with the header figures."""
-    return _run(DashboardJob, spark, data_dir).select(
+    return _run(DashboardJob, stream_table(spark, data_dir, "topic_messages")).select(
         "log_partition",
         "log_offset",
         "city",
@@ -189,7 +193,7 @@ JOIN (SELECT batch_no, {HEADER_FIGURES} FROM shown GROUP BY batch_no) USING (bat
 
 def city_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header figures for every city over its own last hundred incidents."""
-    return _run(CityDashboardJob, spark, data_dir)
+    return _run(CityDashboardJob, _topic(spark, data_dir))
 
 
 CITY_DASHBOARD_STREAM_SQL = f"""
@@ -204,12 +208,12 @@ FROM shown GROUP BY city
 
 def running_header_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header figures since the start of the stream, with an estimated number of sources."""
-    return _run(RunningHeaderJob, spark, data_dir)
+    return _run(RunningHeaderJob, _topic(spark, data_dir))
 
 
 def heat_grid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live heat layer in frames of a quarter of an hour."""
-    return _run(HeatFrameJob, spark, data_dir)
+    return _run(HeatFrameJob, _topic(spark, data_dir))
 
 
 HEAT_GRID_STREAM_SQL = f"""
@@ -222,7 +226,7 @@ FROM timed WHERE {LOCATED} GROUP BY frame_start, cell_y, cell_x
 
 def archive_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic decoded into a typed event table by date, with unusable messages quarantined."""
-    return _run(ArchiveJob, spark, data_dir).drop("log_time")
+    return _run(ArchiveJob, _topic(spark, data_dir)).drop("log_time")
 
 
 ARCHIVE_TOPIC_STREAM_SQL = f"""
@@ -237,7 +241,7 @@ FROM timed
 
 def silent_source_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a source sent nothing for more than half an hour, and when it returned."""
-    return _run(SilentSourceJob, spark, data_dir)
+    return _run(SilentSourceJob, _topic(spark, data_dir))
 
 
 SILENT_SOURCE_STREAM_SQL = f"""
@@ -252,7 +256,7 @@ QUALIFY coalesce(resumed_at, (SELECT max(log_time) FROM topic_messages))
 
 def incident_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of incidents in one cell, however they fall across clock minutes."""
-    return _run(BurstJob, spark, data_dir, "incident_events")
+    return _run(BurstJob, stream_table(spark, data_dir, "incident_events"))
 
 
 INCIDENT_BURST_STREAM_SQL = f"""
@@ -274,7 +278,7 @@ FROM runs GROUP BY cell_y, cell_x, run HAVING event_count > 3
 
 def sos_police_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SOS call with the first police event nearby, if there was one."""
-    return _run(ResponseJob, spark, data_dir, "incident_events")
+    return _run(ResponseJob, stream_table(spark, data_dir, "incident_events"))
 
 
 SOS_POLICE_MATCH_STREAM_SQL = f"""

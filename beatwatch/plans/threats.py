@@ -13,11 +13,11 @@ from beatwatch.plans.sql_terms import (
 )
 from beatwatch.scratch import scratch_folder
 from beatwatch.sources import wire
-from beatwatch.sources.tables import read_centres, read_events, read_messages
+from beatwatch.sources.tables import messages_to_decode, read_centres, read_events
 
 
 def _timed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wire.timed_events(read_messages(spark, data_dir), ["time_text", "city"])
+    return wire.timed_events(messages_to_decode(spark, data_dir), ["time_text", "city"])
 
 
 def threat_level_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

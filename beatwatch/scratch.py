@@ -1,10 +1,11 @@
 """Working space that outlives an executor: the folder named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+
+from beatwatch.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -12,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="beatwatch-")
     if context.getCheckpointDir() is None:
@@ -29,3 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, and take aggregate ``figures`` of the rows without a second pass."""
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, Row(**observation.get)

@@ -3,6 +3,7 @@
 Results do not depend on these settings: every job also runs in a session built by the caller.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -37,6 +38,11 @@ def local_session(
     return build_session(name, {**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's values back."""

@@ -1,63 +1,55 @@
 """Stored results in plain Parquet that survive retries and are never seen half written.
 
-Each write goes to a new folder and counts only once its marker file exists::
+Each write goes to a new partition folder and counts only once its marker file exists::
 
-    <store>/<version>-<tier>-<attempt>/<table>/*.parquet
-    <store>/committed/<version>-<tier>-<attempt>
+    <store>/<table>/commit=<version>-<level>-<attempt>/*.parquet
+    <store>/committed/<version>-<level>-<attempt>
 
 Nothing is overwritten. A version that is already committed is not written again, which makes a
 replayed micro-batch or a repeated load harmless. A store has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from beatwatch.sources import files
 
-Merge = Callable[[str], Column]
-
 # The table of a store that holds only one.
 ROWS = "rows"
 
 
 class Commit(NamedTuple):
-    """One finished write. ``tier`` says how often its rows were folded together with others."""
+    """One finished write. ``level`` says how often its rows were compacted with others."""
 
     version: int
-    tier: int
+    level: int
     attempt: str
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
-        version, tier, attempt = name.rsplit("-", 2)
-        return cls(int(version), int(tier), attempt)
+        version, level, attempt = name.split("-")
+        return cls(int(version), int(level), attempt)
 
     def __str__(self) -> str:
-        return f"{self.version}-{self.tier}-{self.attempt}"
+        return f"{self.version}-{self.level}-{self.attempt}"
 
 
 class Store:
     """Numbered versions of one or more tables that become visible together."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schemas: Mapping[str, StructType | str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType | str]):
         self.spark = spark
         self.folder = folder
         self.schemas = {
             table: StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            for table, schema in (schemas or {}).items()
+            for table, schema in schemas.items()
         }
         self._written = files.OwnPaths(spark)
 
@@ -76,15 +68,16 @@ class Store:
         tables: Mapping[str, DataFrame],
         version: int | None = None,
         partition_by: Sequence[str] = (),
-        tier: int = 0,
-    ) -> None:
-        """Commit ``tables`` as ``version``, by default the next one, unless it exists."""
-        versions = self.versions()
-        if version in versions:
-            return
-        if version is None:
-            version = max(versions, default=-1) + 1
-        commit = Commit(version, tier, uuid.uuid4().hex)
+        level: int = 0,
+    ) -> bool:
+        """Commit ``tables`` as ``version``, by default the next one.
+
+        Versions only rise. If the store has reached this one, nothing is done and False returned.
+        """
+        newest = max(self.versions(), default=-1)
+        commit = Commit(newest + 1 if version is None else version, level, uuid.uuid4().hex)
+        if commit.version <= newest:
+            return False
 
         def write_table(name: str) -> None:
             tables[name].write.parquet(self.path(commit, name), partitionBy=list(partition_by))
@@ -98,48 +91,43 @@ class Store:
             write.result()
         marker = f"{self.folder}/committed/{commit}"
         files.create_marker(self.spark, marker)
-        self._written.add(version, [marker, f"{self.folder}/{commit}"])
+        self._written.add(commit.version, [marker, *(self.path(commit, name) for name in tables)])
+        return True
 
-    def path(self, commit: Commit, table: str) -> str:
+    def path(self, commit: Commit, table: str = ROWS) -> str:
         """The Parquet folder of one table of one commit."""
-        return f"{self.folder}/{commit}/{table}"
+        return f"{self.folder}/{table}/commit={commit}"
 
-    def read(self, table: str, commits: Sequence[Commit]) -> DataFrame:
+    def read(self, commits: Sequence[Commit], table: str = ROWS) -> DataFrame:
         """The rows that ``commits`` wrote to a table, each with its ``version``."""
-        schema = self.schemas.get(table)
-        if not commits:
-            if schema is None:
-                raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-            nothing = self.spark.createDataFrame([], schema).limit(0)
-            return nothing.withColumn("version", F.lit(None).cast("bigint"))
-
-        def read_commit(commit: Commit) -> DataFrame:
-            rows = self.spark.read.load(self.path(commit, table), "parquet", schema)
-            version = F.lit(commit.version).cast("bigint").alias("version")
-            return rows.select(*(schema or rows.schema).names, version)
-
-        return reduce(DataFrame.unionByName, map(read_commit, commits))
+        return self._scan(table, [self.path(commit, table) for commit in commits])
 
     def latest(self, table: str = ROWS, before: int | None = None) -> DataFrame:
         """A table as of the newest commit; empty while there is none."""
-        return self.read(table, self.commits(before)[-1:]).drop("version")
-
-    def latest_partitions(self, column: str, table: str = ROWS) -> DataFrame:
-        """A table laid out by a date or number, each partition from its newest commit."""
-        parts, covered = [], set()
-        for commit in reversed(self.commits()):
-            names = files.list_names(self.spark, self.path(commit, table))
-            values = {name.removeprefix(f"{column}=") for name in names}
-            if values - covered:
-                replaced = F.col(column).cast("string").isin(sorted(covered & values))
-                parts.append(self.read(table, [commit]).where(~replaced))
-            covered |= values
-        return reduce(DataFrame.unionByName, parts or [self.read(table, [])]).drop("version")
+        return self.read(self.commits(before)[-1:], table).drop("version")
+
+    def latest_partitions(self, table: str = ROWS) -> DataFrame:
+        """A partitioned table, each partition as of the newest commit that wrote it."""
+        newest = {}
+        for commit in self.commits():
+            folder = self.path(commit, table)
+            newest |= {name: f"{folder}/{name}" for name in files.list_names(self.spark, folder)}
+        return self._scan(table, list(newest.values())).drop("version")
 
     def retain(self, commits: Sequence[Commit]) -> None:
         """Remove what this object wrote, except ``commits``. Earlier runs' files always stay."""
         self._written.remove_all_but({commit.version for commit in commits})
 
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+        schema = self.schemas[table]
+        reader = self.spark.read.schema(StructType([*schema, StructField("commit", StringType())]))
+        if paths:
+            rows = reader.option("basePath", f"{self.folder}/{table}").parquet(*paths)
+        else:
+            rows = self.spark.createDataFrame([], schema).withColumn("commit", F.lit("0")).limit(0)
+        version = F.substring_index("commit", "-", 1).cast("bigint")
+        return rows.select(*schema.names, version.alias("version"))
+
 
 def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the current version of the table in ``folder``, and read that version."""
@@ -149,88 +137,10 @@ def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 
 
 def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
-    """Replace the partitions that ``rows`` cover, keep the others, and read the whole table."""
-    store = Store(rows.sparkSession, folder, {ROWS: rows.schema})
-    store.write({ROWS: rows.hint("rebalance", column)}, partition_by=[column])
-    return store.latest_partitions(column)
-
-
-def newest(column: str) -> Column:
-    """Merge rule of an upsert: the value of the latest write wins."""
-    return F.max_by(column, "version")
+    """Replace the partitions that ``rows`` cover, keep the others, and read the whole table.
 
-
-class IncrementalTable:
-    """A table that is written in increments, each as costly as its own rows.
-
-    With ``keys``, the rows of one key are merged when they are read: by the aggregate that
-    ``merges`` names for a column, else by :func:`newest`. Without keys, rows are only appended.
-    Every ``fold``-th increment absorbs those before it, like the carry of a counter, so a reader
-    opens a number of folders that grows with the logarithm of the number of writes.
-    ``fold=None`` keeps every increment, as a log.
+    Rebalancing gathers a partition into few files, yet spreads a very large one over many tasks.
     """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str] = (),
-        merges: Mapping[str, Merge] | None = None,
-        fold: int | None = 16,
-    ):
-        self._store = Store(spark, folder, {ROWS: schema})
-        self._keys = list(keys)
-        self._merges = merges or {}
-        self._fold = fold
-
-    def versions(self) -> list[int]:
-        """The versions still on record, oldest first."""
-        return self._store.versions()
-
-    def add(self, rows: DataFrame, version: int) -> bool:
-        """Merge an increment into the table. False if this version was added before."""
-        commits = self._store.commits()
-        if self._fold is None:
-            self._store.write({ROWS: rows}, version)
-            return all(commit.version != version for commit in commits)
-        if commits and version <= commits[-1].version:
-            return False
-
-        current = self._current(commits)
-        tier = 0
-        while sum(commit.tier == tier for commit in current) >= self._fold - 1:
-            tier += 1
-        if tier:
-            absorbed = self._store.read(ROWS, [c for c in current if c.tier < tier])
-            rows = self._merged(absorbed.unionByName(rows.withColumn("version", F.lit(version))))
-            # What an earlier fold absorbed goes only now, so that running readers can finish.
-            self._store.retain(current)
-        self._store.write({ROWS: rows}, version, tier=tier)
-        return True
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The merged table, optionally as it stood before a version."""
-        current = self._current(self._store.commits(before))
-        rows = self._store.read(ROWS, current)
-        return self._merged(rows) if len(current) > 1 else rows.drop("version")
-
-    def log(self) -> DataFrame:
-        """The unmerged increments, each row with its ``version``."""
-        return self._store.read(ROWS, self._current(self._store.commits()))
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        columns = rows.drop("version").columns
-        if self._keys:
-            values = [name for name in columns if name not in self._keys]
-            merged = [self._merges.get(name, newest)(name).alias(name) for name in values]
-            rows = rows.groupBy(*self._keys).agg(*merged)
-        return rows.select(*columns)
-
-    @staticmethod
-    def _current(commits: list[Commit]) -> list[Commit]:
-        """The commits that no later commit of a higher tier has absorbed."""
-        current: list[Commit] = []
-        for commit in commits:
-            current = [kept for kept in current if kept.tier >= commit.tier] + [commit]
-        return current
+    store = Store(rows.sparkSession, folder, {ROWS: rows.schema})
+    store.write({ROWS: rows.hint("rebalance", column)}, partition_by=[column])
+    return store.latest_partitions()

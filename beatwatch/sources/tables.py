@@ -31,11 +31,25 @@ def read_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "city_centres")
 
 
+def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports, one row per line."""
+    return read_table(spark, data_dir, "report_csv_lines")
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained log of the topic."""
     return read_table(spark, data_dir, "topic_messages")
 
 
-def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV exports, one row per line."""
-    return read_table(spark, data_dir, "report_csv_lines")
+def messages_to_decode(spark: SparkSession, data_dir: str, as_stream: bool = False) -> DataFrame:
+    """The retained log for a job that decodes all of it.
+
+    Decoding costs far more than a shuffle, so a log with too few file splits to keep half of the
+    cores busy is dealt out to all of them first. A large log is never shuffled.
+    """
+    table = read_messages(spark, data_dir)
+    messages = stream_table(spark, data_dir, "topic_messages") if as_stream else table
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * table.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores, "log_partition", "log_offset")
+    return messages

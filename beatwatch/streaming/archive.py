@@ -1,78 +1,57 @@
 """The topic decoded into a dated event table, with a quarantine for what cannot be used."""
 
-from collections.abc import Sequence
-from typing import Self
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from beatwatch.operators.quality import unusable_messages
-from beatwatch.schemas import TOPIC_MESSAGES
 from beatwatch.sources import wire
-from beatwatch.streaming.job import wait_for
-
+from beatwatch.streaming.job import StreamJob
 
-def archive_rows(messages: DataFrame) -> DataFrame:
-    """The typed event of every message that has a valid time."""
-    return wire.timed_events(messages, wire.EVENT_COLUMNS).select(
-        "log_partition",
-        "log_offset",
-        "log_time",
-        "event_time",
-        F.col("event_time").cast("date").alias("event_date"),
-        *[name for name in wire.EVENT_COLUMNS if name != "time_text"],
-        "bad_field",
-    )
+_SCHEMA = """
+    log_partition bigint, log_offset bigint, log_time timestamp_ntz, event_time timestamp_ntz,
+    source_id string, city string, latitude double, longitude double, crime_description string,
+    weapon_used string, original_date string, bad_field boolean, reason string, payload binary,
+    outcome string, event_date date
+"""
+_PLACE_IN_LOG = ("log_partition", "log_offset", "log_time")
+_FIELDS = (*(name for name in wire.EVENT_COLUMNS if name != "time_text"), "bad_field")
 
 
-class ArchiveJob:
-    """Append every message exactly once, either to ``events`` or to ``quarantine``.
+class ArchiveJob(StreamJob):
+    """Append every message exactly once, either as an event or to the quarantine.
 
-    Both tables only ever grow, so they use Spark's own file sink, whose commit log makes a
-    replayed batch harmless. Any Spark reader can open them with ``spark.read.parquet``.
+    Both are partitions of one table, ``messages/outcome=.../event_date=...``, so a batch is
+    decoded once and its two halves are committed together. The table only grows and uses Spark's
+    own file sink, whose commit log makes a replayed batch harmless.
     """
 
+    output_mode = "append"
     live_interval = "1 minute"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def start(self, stream: DataFrame, live: bool = True) -> list[StreamingQuery]:
-        """Start both appends: to run until they are stopped, or until the backlog is done."""
-        return [
-            self._append(archive_rows(stream), "events", ["event_date"], live),
-            self._append(unusable_messages(stream), "quarantine", [], live),
-        ]
+    def transform(self, stream: DataFrame) -> DataFrame:
+        is_usable = F.isnull("reason")
+        return wire.triage(stream).select(
+            *_PLACE_IN_LOG,
+            "event_time",
+            *_FIELDS,
+            "reason",
+            F.when(~is_usable, F.col("payload")).alias("payload"),
+            F.when(is_usable, "stored").otherwise("quarantined").alias("outcome"),
+            F.coalesce("event_time", "log_time").cast("date").alias("event_date"),
+        )
 
-    def catch_up(self, stream: DataFrame) -> Self:
-        """Process all that the stream holds now, then stop."""
-        wait_for(self.start(stream, live=False))
-        return self
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        table = writer.format("parquet").option("path", f"{self.folder}/messages")
+        return table.partitionBy("outcome", "event_date")
 
     def result(self) -> DataFrame:
         """The archived events."""
-        return self._read("events", archive_rows(self._no_messages()))
+        return self._read("stored").select(*_PLACE_IN_LOG, "event_time", "event_date", *_FIELDS)
 
     def quarantined(self) -> DataFrame:
         """The messages that were set aside, with reason and original bytes."""
-        return self._read("quarantine", unusable_messages(self._no_messages()))
-
-    def _append(
-        self, rows: DataFrame, table: str, partition_by: Sequence[str], live: bool
-    ) -> StreamingQuery:
-        trigger = {"processingTime": self.live_interval} if live else {"availableNow": True}
-        return rows.writeStream.trigger(**trigger).start(
-            f"{self.folder}/{table}",
-            format="parquet",
-            partitionBy=list(partition_by) or None,
-            checkpointLocation=f"{self.folder}/checkpoint/{table}",
-        )
-
-    def _no_messages(self) -> DataFrame:
-        return self.spark.createDataFrame([], TOPIC_MESSAGES)
+        return self._read("quarantined").select(*_PLACE_IN_LOG, "reason", "payload")
 
-    def _read(self, table: str, like: DataFrame) -> DataFrame:
-        rows = self.spark.read.schema(like.schema).parquet(f"{self.folder}/{table}")
-        return rows.select(*like.columns)
+    def _read(self, outcome: str) -> DataFrame:
+        messages = self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/messages")
+        return messages.where(F.col("outcome") == outcome)

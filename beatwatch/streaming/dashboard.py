@@ -7,11 +7,12 @@ from beatwatch.functions.geo import CELL
 from beatwatch.functions.incidents import is_armed
 from beatwatch.operators import dashboard, heat
 from beatwatch.operators.dashboard import BUFFER_SIZE, REFRESH_INTERVAL
-from beatwatch.operators.sketches import source_sketch
-from beatwatch.scratch import materialize
+from beatwatch.operators.sketches import estimated_sources, source_sketch
+from beatwatch.scratch import materialize, materialize_with
 from beatwatch.sources import wire
-from beatwatch.sources.stores import IncrementalTable, Store
-from beatwatch.streaming.job import StreamJob, UpsertJob, on_wall_clock, watermarked
+from beatwatch.sources.increments import IncrementalTable
+from beatwatch.sources.stores import Commit, Store
+from beatwatch.streaming.job import StoringJob, UpsertJob, on_wall_clock, watermarked
 
 _HEADER = "total_incidents bigint, critical_alerts bigint, unique_sources bigint"
 _ARRIVAL = "log_time timestamp_ntz, log_partition bigint, log_offset bigint"
@@ -47,7 +48,7 @@ def snapshot_layers(buffer: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-class DashboardJob(StreamJob):
+class DashboardJob(StoringJob):
     """Keep the last incidents of the topic and publish all map layers on every refresh.
 
     Each refresh is one version of a store, so readers see all layers of it or none.
@@ -85,8 +86,8 @@ class DashboardJob(StreamJob):
         """The same for all refreshes on record, told apart by ``version``."""
         return self._with_header(self.snapshots.commits())
 
-    def _with_header(self, commits) -> DataFrame:
-        markers, header = (self.snapshots.read(layer, commits) for layer in ("markers", "header"))
+    def _with_header(self, commits: list[Commit]) -> DataFrame:
+        markers, header = (self.snapshots.read(commits, layer) for layer in ("markers", "header"))
         return markers.join(header, "version")
 
     def _latest_objects(self, batch: DataFrame) -> DataFrame | None:
@@ -95,16 +96,18 @@ class DashboardJob(StreamJob):
         They are nearly always among its last few messages, so those are decoded first, and the
         whole batch only if they fall short.
         """
-        tail = dashboard.latest(batch, wire.ARRIVAL_ORDER, 2 * self.size)
+        # Without the coalesce, Spark would decode below the limit and sort the whole batch.
+        tail = dashboard.latest(batch, wire.ARRIVAL_ORDER, 2 * self.size).coalesce(1)
         for messages in (tail, batch):
             decoded = wire.objects(messages).select(*_BUFFER_COLUMNS)
-            found = materialize(dashboard.latest(decoded, wire.ARRIVAL_ORDER, self.size))
-            if (count := found.count()) == self.size:
+            last = dashboard.latest(decoded, wire.ARRIVAL_ORDER, self.size)
+            objects, found = materialize_with(last, rows=F.count("*"))
+            if found.rows == self.size:
                 break
-        return found if count else None
+        return objects if found.rows else None
 
 
-class CityDashboardJob(StreamJob):
+class CityDashboardJob(StoringJob):
     """Keep header figures over each city's own last incidents.
 
     A city's row carries its buffer, and a batch rewrites only the cities that it has news of.
@@ -129,9 +132,9 @@ class CityDashboardJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = self._latest(batch)
-        if self.table.versions():
+        if batch_id:
             arrivals = materialize(arrivals)
-            changed = self.table.read(before=batch_id).join(arrivals, "city", "left_semi")
+            changed = self.table.read(before=batch_id).join(arrivals, "city", "semi")
             arrivals = self._latest(changed.select("city", F.inline("buffer")).union(arrivals))
         cities = arrivals.groupBy("city").agg(
             F.count("*").alias("total_incidents"),
@@ -162,7 +165,7 @@ class RunningHeaderJob(UpsertJob):
             F.lit("topic").alias("scope"),
             F.count("*").alias("total_incidents"),
             F.count_if(is_armed()).alias("critical_alerts"),
-            F.hll_sketch_estimate(source_sketch()).alias("unique_sources"),
+            estimated_sources(source_sketch()).alias("unique_sources"),
         )
 
     def result(self) -> DataFrame:
@@ -182,6 +185,7 @@ class HeatFrameJob(UpsertJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = wire.timed_events(stream, ["time_text", "latitude", "longitude", "weapon_used"])
-        cells = heat.cell_counts(watermarked(events, self.delay), F.window("event_time", self.frame))
+        frame = F.window("event_time", self.frame)
+        cells = heat.cell_counts(watermarked(events, self.delay), frame)
         frame_start = F.col("window.start").alias("frame_start")
         return on_wall_clock(cells.select(frame_start, *cells.columns[1:]))

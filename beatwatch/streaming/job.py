@@ -1,33 +1,32 @@
 """What all streaming jobs share: a folder, a checkpoint, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from beatwatch.functions.clock import as_instant, as_wall_clock
 from beatwatch.session import overriding
 from beatwatch.sources import files
-from beatwatch.sources.stores import IncrementalTable
+from beatwatch.sources.increments import COMPACT_EVERY, IncrementalTable
+from beatwatch.streaming.settings import query_settings
 
 # How far event times may trail the newest one before their window is closed.
 WATERMARK_DELAY = "1 minute"
 
 
 class StreamJob(ABC):
-    """A query whose checkpoint and results share a folder, because batch numbers tie them.
-
-    Starting a job on a folder that was used before resumes it. Results are written under the
-    number of their batch, so a batch that Spark replays after a failure changes nothing.
-    """
+    """A streaming query with a folder of its own. Starting it on a used folder resumes it."""
 
     output_mode = "update"
     live_interval = "0 seconds"
-    settings: Mapping[str, str] = {}
+
+    # Whether the state grows with the number of rows, rather than with cities and minutes.
+    large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,25 +38,15 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store what one micro-batch emitted."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's result as of the last finished batch."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the transformed rows go."""
 
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Start the job: to run until it is stopped, or else until the backlog is done."""
         trigger = {"processingTime": self.live_interval} if live else {"availableNow": True}
-        with overriding(self.spark, self.settings):
-            return (
-                self.transform(stream)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", self.checkpoint)
-                .foreachBatch(self.write_batch)
-                .trigger(**trigger)
-                .start()
-            )
+        writer = self.sink(self.transform(stream).writeStream).trigger(**trigger)
+        with overriding(self.spark, query_settings(self.spark, self.output_mode, self.large_state)):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint)
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process all that the stream holds now, then stop."""
@@ -70,8 +59,29 @@ class StreamJob(ABC):
         return max(map(int, finished), default=-1) + 1
 
 
-class UpsertJob(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a stored table by key."""
+class StoringJob(StreamJob):
+    """A job that stores results beside its checkpoint, under the number of their batch.
+
+    A batch that Spark replays after a failure therefore changes nothing.
+    """
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.write_batch)
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what one micro-batch emitted."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's result as of the last finished batch."""
+
+
+class UpsertJob(StoringJob):
+    """A streaming aggregation whose changed rows are upserted into a stored table by key.
+
+    With ``keep_log`` the table also keeps what each single batch changed.
+    """
 
     schema: str
     keys: Sequence[str]
@@ -81,8 +91,13 @@ class UpsertJob(StreamJob):
     ):
         super().__init__(spark, folder)
         self.delay = delay
-        history = {"fold": None} if keep_log else {}
-        self.table = IncrementalTable(spark, f"{folder}/table", self.schema, self.keys, **history)
+        self.table = IncrementalTable(
+            spark,
+            f"{folder}/table",
+            self.schema,
+            self.keys,
+            compact_every=None if keep_log else COMPACT_EVERY,
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         add_or_drain(self.table, batch, batch_id)

@@ -24,7 +24,7 @@ def replay(job: StreamJob, messages: DataFrame, part_no: Column) -> Column:
     """Run a new ``job`` over the messages of each ``part_no`` in turn, restarting it every time.
 
     The log is read once and split into one folder per part. Each folder is then moved into a
-    topic, and the job catches up and stops, which also brings its watermark up to date.
+    topic, and the job catches up with it in one batch and stops.
 
     Returns an expression that gives the part behind the ``version`` of a row the job stored.
     """
@@ -35,9 +35,8 @@ def replay(job: StreamJob, messages: DataFrame, part_no: Column) -> Column:
     messages.withColumn("part", part_no).write.parquet(f"{folder}/parts", partitionBy="part")
     names = files.list_names(spark, f"{folder}/parts")
 
-    part_of_batch: list[int] = []
-    for part in sorted(int(name.removeprefix("part=")) for name in names):
+    parts = sorted(int(name.removeprefix("part=")) for name in names)
+    for part in parts:
         files.move(spark, f"{folder}/parts/part={part}", f"{topic.folder}/part-{part}")
         job.catch_up(stream)
-        part_of_batch += [part] * (job.batches_done() - len(part_of_batch))
-    return F.get(F.lit(part_of_batch).cast("array<bigint>"), F.col("version").cast("int"))
+    return F.get(F.lit(parts).cast("array<bigint>"), F.col("version").cast("int"))

@@ -3,25 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div, micros_between
-from beatwatch.functions.incidents import source_family
-from beatwatch.operators.happenings import RESPONSE, first_responses
-from beatwatch.operators.proximity import Reach, placed_in_time
-from beatwatch.scratch import materialize
-from beatwatch.sources.stores import IncrementalTable
-from beatwatch.streaming.job import StreamJob
+from beatwatch.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div
+from beatwatch.functions.incidents import has_place_and_time, source_family
+from beatwatch.operators.happenings import RESPONSE, first_responses, response_seconds
+from beatwatch.operators.joins import measured_lookup
+from beatwatch.operators.proximity import Reach
+from beatwatch.sources.increments import IncrementalTable
+from beatwatch.streaming.job import StoringJob
 
 _SIGHTINGS = """
-    event_id bigint, family string, city string, latitude double, longitude double,
-    event_time timestamp_ntz, slot bigint
+    event_id bigint, source_id string, city string, latitude double, longitude double,
+    event_time timestamp_ntz, slot bigint, period bigint
 """
 _CALLS = """
     event_id bigint, city string, event_time timestamp_ntz,
     response struct<event_time: timestamp_ntz, event_id: bigint>
 """
 
+# A slot lasts one reach. A period is a day of the usual ten-minute slots.
+_PERIOD_SLOTS = 144
 
-class ResponseJob(StreamJob):
+
+class ResponseJob(StoringJob):
     """Match each SOS call with the first police event within reach, whichever arrives first.
 
     A stream-stream join would emit every pair of a crowded place and lose late events. Instead,
@@ -43,37 +46,38 @@ class ResponseJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         slot_seconds = max(self.reach.seconds_before, self.reach.seconds_after, 1)
         slot = floor_div(epoch_micros(F.col("event_time")), slot_seconds * MICROS_PER_SECOND)
-        sightings = placed_in_time(stream).select(
-            "event_id",
-            source_family().alias("family"),
-            "city",
-            "latitude",
-            "longitude",
-            "event_time",
-            slot.alias("slot"),
+        return (
+            stream.where(has_place_and_time() & source_family().isin("SOS", "POLICE"))
+            .select("event_id", "source_id", "city", "latitude", "longitude", "event_time")
+            .withColumn("slot", slot)
+            .withColumn("period", _period())
         )
-        return sightings.where(F.col("family").isin("SOS", "POLICE"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        slots = batch.select(_neighbouring_slots().alias("slot")).distinct()
-        earlier = self.sightings.read(before=batch_id).join(slots, "slot", "left_semi")
-        nearby = earlier.unionByName(batch)
-        calls, police = (nearby.where(F.col("family") == name) for name in ("SOS", "POLICE"))
-        matched = first_responses(calls, police, self.reach)
-        self.calls.add(matched.select("event_id", "city", "event_time", "response"), batch_id)
+        nearby = batch.unionByName(self._stored_around(batch, batch_id)) if batch_id else batch
+        self.calls.add(first_responses(nearby, self.reach), batch_id)
         self.sightings.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        waited = micros_between(F.col("event_time"), F.col("response.event_time"))
         return self.calls.read().select(
             F.col("event_id").alias("sos_event_id"),
             "city",
             F.col("event_time").alias("sos_time"),
             F.col("response.event_id").alias("police_event_id"),
-            floor_div(waited, MICROS_PER_SECOND).alias("response_seconds"),
+            response_seconds().alias("response_seconds"),
         )
 
+    def _stored_around(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The sightings of earlier batches in and next to the slots of this one.
+
+        The few periods concerned go into the filter, so that Parquet skips the rest of history.
+        """
+        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+        slots = measured_lookup(batch.select(around.alias("slot")).distinct())
+        periods = slots.agg(F.collect_set(_period())).first()[0]
+        stored = self.sightings.read(before=batch_id).where(F.col("period").isin(periods))
+        return stored.join(slots, "slot", "semi")
+
 
-def _neighbouring_slots() -> Column:
-    return F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+def _period() -> Column:
+    return floor_div(F.col("slot"), _PERIOD_SLOTS)

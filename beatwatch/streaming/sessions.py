@@ -13,31 +13,31 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
 from beatwatch.functions.clock import as_instant
-from beatwatch.functions.incidents import CRITICAL_ABOVE, is_armed
-from beatwatch.operators.proximity import placed_in_time
+from beatwatch.functions.incidents import CRITICAL_ABOVE, has_place_and_time, is_armed
 from beatwatch.scratch import materialize
 from beatwatch.sources import wire
-from beatwatch.sources.stores import IncrementalTable
+from beatwatch.sources.increments import IncrementalTable
 from beatwatch.streaming.job import (
     WATERMARK_DELAY,
-    StreamJob,
+    StoringJob,
     add_or_drain,
     on_wall_clock,
     watermarked,
 )
 
 
-class SessionJob(StreamJob):
-    """Group each key's rows into sessions that end after more than ``gap`` without a row."""
+class SessionJob(StoringJob):
+    """Group each key's rows into sessions that end after more than ``gap`` without a row.
+
+    Rows are merged into sessions before the shuffle, so a busy key does not flood one task.
+    """
 
     output_mode = "append"
+    large_state = True
     schema: str
     keys: Sequence[str]
     gap: timedelta
 
-    # A busy key's rows are merged into sessions before the shuffle.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
     def __init__(self, spark: SparkSession, folder: str, delay: str):
         super().__init__(spark, folder)
         self.delay = delay
@@ -95,7 +95,7 @@ class BurstJob(SessionJob):
         super().__init__(spark, folder, delay)
 
     def activity(self, stream: DataFrame) -> DataFrame:
-        events = placed_in_time(stream).select(
+        events = stream.where(has_place_and_time()).select(
             *geo.grid_cell(geo.HEAT_CELLS),
             F.col("event_time").alias("time"),
             is_armed().cast("bigint").alias("armed"),

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from beatwatch.functions.incidents import CRITICAL_ABOVE, threat_level
 from beatwatch.operators import alerts
 from beatwatch.operators.threats import ALERT_WINDOW, window_counts
 from beatwatch.sources import wire
-from beatwatch.sources.stores import IncrementalTable
+from beatwatch.sources.increments import IncrementalTable
 from beatwatch.streaming.job import (
     WATERMARK_DELAY,
+    StoringJob,
     StreamJob,
     UpsertJob,
     add_or_drain,
@@ -29,14 +30,14 @@ def live_threat_levels(messages: DataFrame, delay: str = WATERMARK_DELAY) -> Dat
     return on_wall_clock(counts).withColumn("threat_level", threat_level())
 
 
-def print_threat_levels(messages: DataFrame, checkpoint: str, live: bool = True) -> StreamingQuery:
-    """Show changed windows on the console, for watching a topic. Nothing is stored."""
-    trigger = {"processingTime": "0 seconds"} if live else {"availableNow": True}
-    return (
-        live_threat_levels(messages)
-        .writeStream.trigger(**trigger)
-        .start(format="console", outputMode="update", truncate=False, checkpointLocation=checkpoint)
-    )
+class ConsoleJob(StreamJob):
+    """Print the windows that each batch changed, for watching a topic. Nothing is stored."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return live_threat_levels(stream)
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("console").option("truncate", False)
 
 
 class ThreatLevelJob(UpsertJob):
@@ -63,13 +64,15 @@ class RollingAverageJob(UpsertJob):
         return on_wall_clock(counts).withColumn("average_per_minute", average)
 
 
-class DeduplicatedThreatJob(StreamJob):
+class DeduplicatedThreatJob(StoringJob):
     """Keep threat levels in which a message that is sent again counts once.
 
     Copies are recognized by an aggregation over the payload's digest. Unlike ``dropDuplicates``,
     that combines them before the shuffle, so a sender stuck in a retry loop cannot flood a task.
     """
 
+    large_state = True
+
     def __init__(self, spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY):
         super().__init__(spark, folder)
         self.delay = delay
@@ -78,7 +81,8 @@ class DeduplicatedThreatJob(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The batch's timestamp is part of the checkpoint, so a replayed batch has the same one.
+        # An incident is new while all its copies came in the current batch. The batch's timestamp
+        # is part of the checkpoint, so a replayed batch has the same one.
         events = watermarked(wire.timed_events(stream), self.delay).withColumn(
             "batch_time", F.current_timestamp()
         )
@@ -97,7 +101,7 @@ class DeduplicatedThreatJob(StreamJob):
         return self.table.read().withColumn("threat_level", threat_level())
 
 
-class NotificationJob(StreamJob):
+class NotificationJob(StoringJob):
     """Notify once when a city turns critical, then keep quiet for a quarter of an hour.
 
     A notification enters the outbox in the batch that makes its minute critical, without waiting
@@ -111,8 +115,8 @@ class NotificationJob(StreamJob):
         self.outbox = IncrementalTable(spark, f"{folder}/outbox", f"{_COUNTS}, batch_id bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        levels = live_threat_levels(stream, self.delay)
-        return levels.where(F.col("crime_count") > CRITICAL_ABOVE).select(*_WINDOW_KEYS, "crime_count")
+        counts = live_threat_levels(stream, self.delay).select(*_WINDOW_KEYS, "crime_count")
+        return counts.where(F.col("crime_count") > CRITICAL_ABOVE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
