@@ -1,8 +1,9 @@
 """Tables derived from the archive and the retained log. Each job returns what it stored."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from beatwatch.operators import heat, quality, sketches
+from beatwatch.operators import heat, quality, repairs, sketches
 from beatwatch.sources.stores import replace_partitions, replace_table
 
 
@@ -11,6 +12,14 @@ def store_first_arrivals(events: DataFrame, folder: str) -> DataFrame:
     return replace_table(quality.first_arrivals(events), folder)
 
 
+def store_repaired_events(events: DataFrame, centres: DataFrame, folder: str) -> DataFrame:
+    """Store the archive without copies and with cities, positions and times repaired, by date."""
+    dated = repairs.repaired(events, centres).withColumn(
+        "event_date", F.col("event_time").cast("date")
+    )
+    return replace_table(dated.hint("rebalance", "event_date"), folder, ["event_date"])
+
+
 def store_quarantine(messages: DataFrame, folder: str) -> DataFrame:
     """Store the messages that the alert job cannot count, with their original bytes."""
     return replace_table(quality.unusable_messages(messages), folder)

@@ -27,29 +27,38 @@ class Monitor:
     def run(
         self, reports: DataFrame, centres: DataFrame, clock: Column | None = None, live: bool = True
     ) -> None:
-        """Publish the reports and run both consumers, until stopped or else through the backlog.
+        """Publish the reports and run both consumers. If one of the three fails, all stop.
 
-        The reports go out first, so a Kafka topic must be read from its earliest offsets.
+        Live consumers listen before the first report goes out and run until they are stopped.
+        Otherwise they start afterwards and end with the backlog, so a Kafka topic must then be
+        read from its earliest offsets.
         """
-        publish_reports(reports, centres, self.topic, clock)
+        if not live:
+            publish_reports(reports, centres, self.topic, clock)
         with ExitStack() as running:
             queries = []
             for job in (self.threats, self.dashboard):
                 queries.append(job.start(self.topic.stream(self.spark), live))
                 running.callback(queries[-1].stop)
+            if live:
+                for query in queries:
+                    query.processAllAvailable()
+                if all(query.isActive for query in queries):
+                    publish_reports(reports, centres, self.topic, clock)
             wait_for(queries)
 
     def reconcile(self, messages: DataFrame) -> DataFrame:
         """Per city, the published ``messages`` beside what each consumer has made of them."""
-        published = wire.objects(messages, ["city"]).groupBy("city").agg(
-            F.count("*").alias("published")
-        )
-        alerts = self.threats.result().groupBy("city").agg(
-            F.sum("crime_count").alias("counted"),
-            F.count("*").alias("windows"),
-            F.count_if(F.col("crime_count") > CRITICAL_ABOVE).alias("critical_windows"),
-            F.max("crime_count").alias("peak_count"),
-        )
+        sent, windows = wire.objects(messages, ["city"]), self.threats.result()
         markers = self.dashboard.snapshots.latest("markers")
-        shown = markers.groupBy("city").agg(F.count("*").alias("snapshot_markers"))
-        return side_by_side(["city"], published, alerts, shown).fillna(0)
+        return side_by_side(
+            ["city"],
+            sent.groupBy("city").agg(F.count("*").alias("published")),
+            windows.groupBy("city").agg(
+                F.sum("crime_count").alias("counted"),
+                F.count("*").alias("windows"),
+                F.count_if(F.col("crime_count") > CRITICAL_ABOVE).alias("critical_windows"),
+                F.max("crime_count").alias("peak_count"),
+            ),
+            markers.groupBy("city").agg(F.count("*").alias("snapshot_markers")),
+        ).fillna(0)

@@ -1,12 +1,15 @@
 """Events that belong together because they are close in place and time."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import MICROS_PER_SECOND, floor_div, micros_between
 from beatwatch.functions.incidents import SOURCE_FAMILIES, has_place_and_time, source_family
-from beatwatch.operators.joins import measured_lookup, stack
+from beatwatch.operators.joins import measured_lookup, side_by_side, stack
 from beatwatch.operators.proximity import Reach, chains_within, least_within, sums_within
+from beatwatch.operators.ranking import exact_quantiles
 from beatwatch.scratch import materialize
 
 NEARBY = Reach(metres=200, seconds_before=600, seconds_after=600)
@@ -40,6 +43,27 @@ def corroborated(events: DataFrame, reach: Reach = NEARBY) -> DataFrame:
     return confirmations(events, reach=reach).where(F.col("confirming_events") > 0)
 
 
+def corroboration_rates(events: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per source, the share of its events that another kind of source confirms.
+
+    ``trust_floor`` is the lower end of the share's Wilson interval, by which sources with few
+    events and sources with many can be ranked together.
+    """
+    n, share = F.col("event_count"), F.col("confirmed_share")
+    margin = z * F.sqrt(share * (1 - share) / n + F.pow(z / (2 * n), 2))
+    floor = (share + z * z / (2 * n) - margin) / (1 + z * z / n)
+    return (
+        confirmations(events, "source_id")
+        .groupBy("source_id")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("confirming_events") > 0).alias("confirmed_events"),
+        )
+        .withColumn("confirmed_share", F.col("confirmed_events") / n)
+        .withColumn("trust_floor", F.greatest(floor, F.lit(0.0)))
+    )
+
+
 def first_responses(events: DataFrame, reach: Reach = RESPONSE) -> DataFrame:
     """Each SOS call with its ``response``: time and id of the first police event within reach."""
     placed = events.where(has_place_and_time())
@@ -56,6 +80,26 @@ def response_seconds() -> Column:
     return floor_div(waited, MICROS_PER_SECOND)
 
 
+def response_times(events: DataFrame, reach: Reach = RESPONSE) -> DataFrame:
+    """Per city, how many SOS calls the police answered, with exact percentiles of the wait."""
+    waits = materialize(
+        first_responses(events, reach)
+        .groupBy("city", response_seconds().alias("value"))
+        .agg(F.count("*").alias("weight"))
+    )
+    is_answered = F.isnotnull("value")
+    calls, answered = F.sum("weight"), F.sum(F.when(is_answered, F.col("weight")).otherwise(0))
+    counts = waits.groupBy("city").agg(
+        calls.alias("sos_calls"),
+        answered.alias("answered_calls"),
+        (answered / calls).alias("answered_share"),
+    )
+    wanted = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
+    bits = max(reach.seconds_before, reach.seconds_after, 1).bit_length()
+    percentiles = exact_quantiles(waits.where(is_answered), "city", wanted, bits)
+    return side_by_side(["city"], counts, percentiles)
+
+
 def density_clusters(events: DataFrame, reach: Reach = NEARBY, min_events: int = 4) -> DataFrame:
     """DBSCAN in place and time: ``cluster_role``, ``cluster_id`` and ``cluster_size`` per event.
 

@@ -11,8 +11,9 @@ import pyarrow as pa
 from beatwatch.operators.components import lowest_connected
 from beatwatch.operators.proximity.reach import AXES, Reach
 
-# Up to this many targets are compared with their probes as one matrix.
-BLOCK_TARGETS = 192
+# Up to this many probes and targets are compared as one matrix, which fits a core's cache.
+BLOCK_PROBES = 400
+BLOCK_TARGETS = 200
 
 
 def reached_sums(rows: pa.Table, reach: Reach, weights: np.ndarray) -> np.ndarray:
@@ -81,12 +82,15 @@ def _blocks(
         on_rim = fits(np.maximum(np.maximum(to_low, -to_high), 0), to_high, to_low) & ~covers
         if covers.any():
             yield probes[covers], targets, None
+        probes = probes[on_rim]
         if len(targets) > BLOCK_TARGETS:
             widest, half = ((high - low).ravel() / units).argmax(), len(targets) // 2
             targets = targets[np.argpartition(there[widest], half)]
-            pending += [(probes[on_rim], targets[:half]), (probes[on_rim], targets[half:])]
-        elif on_rim.any():
-            yield probes[on_rim], targets, _reached(here[:, on_rim], there, reach)
+            pending += [(probes, targets[:half]), (probes, targets[half:])]
+        else:
+            for start in range(0, len(probes), BLOCK_PROBES):
+                block = probes[start : start + BLOCK_PROBES]
+                yield block, targets, _reached(points.take(block, 1), there, reach)
 
 
 def _coordinates(rows: pa.Table) -> np.ndarray:

@@ -55,7 +55,7 @@ def split(
         summarized.append(met.where(_is_summarized(reach)).select(*keep, "summary.*"))
         rim = met.where(~_is_summarized(reach))
         probes = rim.select(*visits.columns, F.col("section").alias("parent"))
-    return _salted(rim.select(*visits.columns, "run"), targets), summarized
+    return _salted(rim.select(*visits.columns, "run"), targets, keep), summarized
 
 
 def _in_runs(targets: DataFrame, reach: Reach, merges: Merges) -> DataFrame:
@@ -78,11 +78,11 @@ def _in_runs(targets: DataFrame, reach: Reach, merges: Merges) -> DataFrame:
     )
 
 
-def _salted(probes: DataFrame, targets: DataFrame) -> DataFrame:
+def _salted(probes: DataFrame, targets: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Deal out the probes of each run to new boxes, each of which gets a copy of its targets."""
     run = ["box", "run"]
     loads = measured_lookup(probes.groupBy(*run).agg(F.ceil(F.count("*") / BOX_ROWS).alias("n")))
-    dealt = probes.join(loads, run).withColumn("salt", F.pmod(F.xxhash64(*probes.columns), "n"))
+    dealt = probes.join(loads, run).withColumn("salt", F.pmod(F.xxhash64(*keep), "n"))
     copied = (
         targets.join(loads, run)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))

@@ -84,7 +84,7 @@ def _search(
     """Partial answers per probe, which between them cover each target in its reach once.
 
     ``merges`` names the targets' measures and the aggregate that combines each. ``solve`` is
-    given whole boxes, in which the rows are sorted by their measures.
+    given whole boxes. If there is a single measure, the rows of a box are sorted by it.
     """
     visits = _visits(points.select(*keep, *merges, *AXES, "is_probe", "is_target"), reach)
     schema = visits.select(*keep, *merges).schema.toNullable()
@@ -96,7 +96,8 @@ def _search(
         crowded = with_join_hint(crowded, measured.size)
         split, summarized = crowds.split(visits.join(crowded, "box", "semi"), reach, keep, merges)
         visits = stack(visits.join(crowded, "box", "anti"), split)
-    return stack(map_groups(visits, "box", solve, schema, order=list(merges)), *summarized)
+    order = list(merges) if len(merges) == 1 else []
+    return stack(map_groups(visits, "box", solve, schema, order), *summarized)
 
 
 def _visits(points: DataFrame, reach: Reach) -> DataFrame:

@@ -126,20 +126,62 @@ pairs AS (
         regexp_extract_all(lower(trim(c.city, ' ')), '(?s).') AS listed
     FROM unlisted u, city_centres c),
 measured AS (
-    SELECT city, suggested_city, levenshtein(
-        coalesce(array_to_string([chr(coalesce(list_position(listed, l), 127)) FOR l IN typed], ''), ''),
-        coalesce(array_to_string([chr(list_position(listed, l)) FOR l IN listed], ''), '')
-    )::INT AS edit_distance
+    SELECT city, suggested_city,
+        array_to_string([chr(coalesce(list_position(listed, l), 127)) FOR l IN typed], '') AS a,
+        array_to_string([chr(list_position(listed, l)) FOR l IN listed], '') AS b,
+        levenshtein(coalesce(a, ''), coalesce(b, ''))::INT AS edit_distance
     FROM pairs),
 best AS (
-    SELECT * FROM measured WHERE edit_distance <= 2
+    SELECT city, suggested_city, edit_distance FROM measured WHERE edit_distance <= 2
     QUALIFY row_number() OVER (PARTITION BY city ORDER BY edit_distance, suggested_city) = 1)
 SELECT * FROM unlisted LEFT JOIN best USING (city)
 """
 
 
+def repair_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive cleaned for analysis: no resends, and cities, positions and times repaired."""
+    events, centres = read_events(spark, data_dir), read_centres(spark, data_dir)
+    return archive.store_repaired_events(events, centres, scratch_folder(spark, "repaired-events"))
+
+
+REPAIR_EVENT_ARCHIVE_SQL = f"""
+WITH suggestions AS ({UNLISTED_CITY_AUDIT_SQL}),
+once AS (
+    SELECT *, count(*) OVER same AS copies FROM incident_events
+    WINDOW same AS (PARTITION BY event_time, source_id, city, latitude, longitude,
+        crime_description, weapon_used, report_id, original_date)
+    QUALIFY row_number() OVER (same ORDER BY received_at, event_id) = 1),
+judged AS (
+    SELECT once.*, suggested_city, north, east,
+        [abs(latitude - spot[1]) <= 0.050000001 AND abs(longitude - spot[2]) <= 0.050000001
+            FOR spot IN [[north, east], [east, north], [-north, east], [north, -east],
+                [-north, -east]]] AS fits,
+        CASE WHEN fits[1] THEN NULL WHEN fits[2] THEN 'swapped'
+            WHEN fits[3] OR fits[4] OR fits[5] THEN 'negated'
+            WHEN latitude = 0 AND longitude = 0 THEN 'cleared'
+            WHEN {LOCATED} OR coalesce(latitude, longitude) IS NULL THEN NULL
+            ELSE 'cleared' END AS repair,
+        event_time BETWEEN received_at - INTERVAL 7 DAY AND received_at + INTERVAL 5 MINUTE
+            AS is_sound
+    FROM once LEFT JOIN suggestions USING (city)
+    LEFT JOIN city_centres AS centres(listed, north, east)
+        ON listed = coalesce(suggested_city, city))
+SELECT event_id, received_at, if(is_sound, event_time, received_at) AS event_time, source_id,
+    coalesce(suggested_city, city) AS city,
+    CASE repair WHEN 'swapped' THEN longitude WHEN 'cleared' THEN NULL
+        WHEN 'negated' THEN abs(latitude) * if(north < 0, -1, 1) ELSE latitude END AS latitude,
+    CASE repair WHEN 'swapped' THEN latitude WHEN 'cleared' THEN NULL
+        WHEN 'negated' THEN abs(longitude) * if(east < 0, -1, 1) ELSE longitude END AS longitude,
+    crime_description, weapon_used, report_id, original_date, copies,
+    if(suggested_city IS NULL, NULL, 'respelled') AS city_repair, repair AS position_repair,
+    if(is_sound, NULL, 'from_arrival') AS time_repair,
+    if(is_sound, event_time, received_at)::DATE AS event_date
+FROM judged
+"""
+
+
 def nearest_city_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest listed city of every located event, to fill missing cities and find wrong ones."""
+    """The nearest listed city of each located event, to fill missing cities and find wrong ones."""
     nearest = gazetteer.nearest_centres(read_events(spark, data_dir), read_centres(spark, data_dir))
     return nearest.select("event_id", "city", "nearest_city", "distance_m", "agrees")
 

@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwatch.operators import happenings, hotspots
-from beatwatch.plans.sql_terms import BLOCK_CELL, DISTANCE, HEAT_CELL, LOCATED, PLACED_EVENTS
+from beatwatch.operators import happenings, hotspots, outbreaks
+from beatwatch.operators.trends import last_archive_day
+from beatwatch.plans.sql_terms import (
+    AGE,
+    BLOCK_CELL,
+    DISTANCE,
+    HEAT_CELL,
+    LOCATED,
+    MATCHED_CALLS,
+    PLACED_EVENTS,
+)
 from beatwatch.sources.tables import read_events
 
 
@@ -42,6 +51,64 @@ GROUP BY cell_y, cell_x HAVING recent_count > 3 AND 2 * recent_count > baseline_
 """
 
 
+def hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cells have risen or faded steadily over the last eight weeks."""
+    events = read_events(spark, data_dir)
+    return outbreaks.cell_trends(events, last_archive_day(events))
+
+
+HOTSPOT_TRENDS_SQL = f"""
+WITH aged AS MATERIALIZED (
+    SELECT {HEAT_CELL}, {AGE} AS age, 7 - age // 7 AS week
+    FROM incident_events WHERE {LOCATED}),
+weekly AS MATERIALIZED (
+    SELECT cell_y, cell_x, week, count(age) AS n
+    FROM (SELECT DISTINCT cell_y, cell_x, w AS week FROM aged, range(8) AS weeks(w))
+    LEFT JOIN (FROM aged WHERE age >= 0) USING (cell_y, cell_x, week) GROUP BY ALL),
+signs AS (
+    SELECT cell_y, cell_x, sum(sign(b.n - a.n))::INT AS kendall_s
+    FROM weekly a JOIN weekly b USING (cell_y, cell_x) WHERE a.week < b.week GROUP BY ALL),
+spreads AS (
+    SELECT cell_y, cell_x, sum(n * t)::BIGINT AS event_count,
+        (8 * 7 * 21 - sum(t * (t - 1) * (2 * t + 5))) / 18 AS variance
+    FROM (SELECT cell_y, cell_x, n, count(*) AS t FROM weekly GROUP BY ALL) GROUP BY ALL)
+SELECT cell_y, cell_x, event_count, kendall_s,
+    if(variance = 0, 0, (kendall_s - sign(kendall_s)) / sqrt(variance)) AS z_score,
+    CASE WHEN z_score > 1.96 THEN 'rising' WHEN z_score < -1.96 THEN 'fading'
+        ELSE 'steady' END AS trend
+FROM signs JOIN spreads USING (cell_y, cell_x) WHERE event_count > 0
+"""
+
+
+def city_outbreak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's likeliest outbreak: the zone and recent days farthest above their usual share."""
+    events = read_events(spark, data_dir)
+    return outbreaks.likeliest_outbreaks(events, last_archive_day(events))
+
+
+CITY_OUTBREAK_SCAN_SQL = f"""
+WITH studied AS MATERIALIZED (
+    SELECT * FROM (SELECT city, {HEAT_CELL}, {AGE} AS age FROM incident_events WHERE {LOCATED}),
+        unnest([1, 2, 3, 7]) AS spans(days)
+    WHERE age BETWEEN 0 AND 27),
+cities AS (
+    SELECT city, days, count(*) AS total, count(*) FILTER (age < days) AS recent
+    FROM studied GROUP BY ALL),
+zones AS (
+    SELECT city, (cell_y + dy)::INT AS cell_y, (cell_x + dx)::INT AS cell_x, days,
+        count(*) FILTER (age < days) AS seen, count(*) * recent / total AS due, total
+    FROM studied JOIN cities USING (city, days),
+        range(-1, 2) AS north(dy), range(-1, 2) AS east(dx)
+    GROUP BY 1, 2, 3, 4, recent, total)
+SELECT city, cell_y, cell_x, days, seen AS observed_count, due AS expected_count,
+    seen * ln(seen / due) + (total - seen) * ln(greatest(total - seen, 1) / (total - due))
+        AS log_likelihood_ratio
+FROM zones WHERE seen > due
+QUALIFY row_number() OVER (
+    PARTITION BY city ORDER BY round(log_likelihood_ratio, 9) DESC, days, cell_y, cell_x) = 1
+"""
+
+
 def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Getis-Ord score for each cell, to tell real hot spots from noise."""
     return hotspots.getis_ord_scores(read_events(spark, data_dir))
@@ -132,6 +199,41 @@ FROM near WHERE family <> other_family GROUP BY event_id, family
 """
 
 
+def source_corroboration_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often another kind of source confirms each source, to find those that cry wolf."""
+    return happenings.corroboration_rates(read_events(spark, data_dir))
+
+
+SOURCE_CORROBORATION_RATES_SQL = f"""
+WITH {_NEAR_PAIRS},
+judged AS (SELECT event_id, bool_or(family <> other_family) AS is_confirmed FROM near GROUP BY ALL),
+sources AS (
+    SELECT source_id, count(*) AS n, count(*) FILTER (is_confirmed) AS k
+    FROM judged JOIN incident_events USING (event_id) GROUP BY source_id)
+SELECT source_id, n AS event_count, k AS confirmed_events, k / n AS confirmed_share,
+    (k + 1.96 ** 2 / 2 - 1.96 * sqrt(k * (n - k) / n + 1.96 ** 2 / 4)) / (n + 1.96 ** 2)
+        AS trust_floor
+FROM sources
+"""
+
+
+def sos_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the share of SOS calls that the police answered and how long they took."""
+    return happenings.response_times(read_events(spark, data_dir))
+
+
+SOS_RESPONSE_TIMES_SQL = f"""
+WITH {MATCHED_CALLS},
+cities AS (
+    SELECT city, count(*) AS sos_calls, count(response_seconds) AS n,
+        list(response_seconds ORDER BY response_seconds NULLS LAST) AS waits
+    FROM calls GROUP BY city)
+SELECT city, sos_calls, n AS answered_calls, n / sos_calls AS answered_share,
+    waits[(n + 1) // 2] AS median_seconds, waits[(9 * n + 9) // 10] AS p90_seconds
+FROM cities
+"""
+
+
 def incident_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events close in place and time grouped into single happenings; the rest marked as noise."""
     return happenings.density_clusters(read_events(spark, data_dir))

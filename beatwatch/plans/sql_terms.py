@@ -37,6 +37,22 @@ PLACED_EVENTS = f"""placed AS MATERIALIZED (
     SELECT event_id, event_time, city, latitude, longitude, {FAMILY} AS family
     FROM incident_events WHERE {LOCATED} AND event_time IS NOT NULL)"""
 
+# The table "calls": SOS events with the first police event nearby, if there was one.
+MATCHED_CALLS = f"""{PLACED_EVENTS},
+matches AS (
+    SELECT a.event_id, b.event_id AS police_event_id,
+        (epoch_us(b.event_time) - epoch_us(a.event_time)) // 1000000 AS response_seconds
+    FROM placed a JOIN placed b
+        ON b.event_time BETWEEN a.event_time AND a.event_time + INTERVAL 600 SECOND
+    WHERE a.family = 'SOS' AND b.family = 'POLICE' AND {DISTANCE} <= 200
+    QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY b.event_time, b.event_id) = 1),
+calls AS (
+    SELECT event_id AS sos_event_id, city, event_time AS sos_time, police_event_id, response_seconds
+    FROM placed LEFT JOIN matches USING (event_id) WHERE family = 'SOS')"""
+
+# Calendar days from an archived event to the day of the last arrival.
+AGE = "(SELECT max(received_at)::DATE FROM incident_events) - event_time::DATE"
+
 
 def time_from(text: str) -> str:
     """The time that an expression spells as yyyy-MM-dd HH:mm:ss, else null."""
@@ -56,7 +72,8 @@ def _number_field(name: str) -> str:
 # The tables "decoded" (all messages), "objects" (those that are JSON objects) and "timed".
 MESSAGES = f"""texts AS MATERIALIZED (
     SELECT *, TRY_CAST(try(decode(payload)) AS JSON) AS parsed FROM topic_messages),
-bodies AS MATERIALIZED (SELECT *, if(json_type(parsed) = 'OBJECT', parsed, NULL) AS body FROM texts),
+bodies AS MATERIALIZED (
+    SELECT *, if(json_type(parsed) = 'OBJECT', parsed, NULL) AS body FROM texts),
 decoded AS MATERIALIZED (
     SELECT *, {_text_field("City")} AS city, {_text_field("source_id")} AS source_id,
         {_text_field("Crime Description")} AS crime_description,

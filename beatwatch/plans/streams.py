@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from beatwatch.plans.sql_terms import (
     ARMED,
     ARMED_COUNT,
-    DISTANCE,
     HEADER_FIGURES,
     HEAT_CELL,
     ICON_COLOR,
     LOCATED,
+    MATCHED_CALLS,
     MESSAGES,
-    PLACED_EVENTS,
     THREAT_LEVEL,
     batched_messages,
 )
@@ -281,15 +280,4 @@ def sos_police_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(ResponseJob, stream_table(spark, data_dir, "incident_events"))
 
 
-SOS_POLICE_MATCH_STREAM_SQL = f"""
-WITH {PLACED_EVENTS},
-matches AS (
-    SELECT a.event_id, b.event_id AS police_event_id,
-        (epoch_us(b.event_time) - epoch_us(a.event_time)) // 1000000 AS response_seconds
-    FROM placed a JOIN placed b
-        ON b.event_time BETWEEN a.event_time AND a.event_time + INTERVAL 600 SECOND
-    WHERE a.family = 'SOS' AND b.family = 'POLICE' AND {DISTANCE} <= 200
-    QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY b.event_time, b.event_id) = 1)
-SELECT event_id AS sos_event_id, city, event_time AS sos_time, police_event_id, response_seconds
-FROM placed LEFT JOIN matches USING (event_id) WHERE family = 'SOS'
-"""
+SOS_POLICE_MATCH_STREAM_SQL = f"WITH {MATCHED_CALLS} SELECT * FROM calls"

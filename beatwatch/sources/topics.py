@@ -19,6 +19,9 @@ from beatwatch.sources import files
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "crime_reports"
 
+# The backlog of one busy Kafka partition is read by several tasks.
+_MESSAGES_PER_TASK = 250_000
+
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
@@ -47,6 +50,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
 
     def writer_options(self) -> dict[str, str]:
