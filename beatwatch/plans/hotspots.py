@@ -59,8 +59,8 @@ def hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOTSPOT_TRENDS_SQL = f"""
 WITH aged AS MATERIALIZED (
-    SELECT {HEAT_CELL}, {AGE} AS age, 7 - age // 7 AS week
-    FROM incident_events WHERE {LOCATED}),
+    SELECT *, 7 - age // 7 AS week
+    FROM (SELECT {HEAT_CELL}, {AGE} AS age FROM incident_events WHERE {LOCATED})),
 weekly AS MATERIALIZED (
     SELECT cell_y, cell_x, week, count(age) AS n
     FROM (SELECT DISTINCT cell_y, cell_x, w AS week FROM aged, range(8) AS weeks(w))

@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,15 @@ def add_or_drain(table: IncrementalTable, batch: DataFrame, batch_id: int) -> No
         batch.write.save(format="noop", mode="append")
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch for a block in which several writes would otherwise each compute it anew."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. A failure or an interrupt stops the others."""
     try:

@@ -9,7 +9,7 @@ from beatwatch.operators.happenings import RESPONSE, first_responses, response_s
 from beatwatch.operators.joins import measured_lookup
 from beatwatch.operators.proximity import Reach
 from beatwatch.sources.increments import IncrementalTable
-from beatwatch.streaming.job import StoringJob
+from beatwatch.streaming.job import StoringJob, read_once
 
 _SIGHTINGS = """
     event_id bigint, source_id string, city string, latitude double, longitude double,
@@ -54,9 +54,10 @@ class ResponseJob(StoringJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        nearby = batch.unionByName(self._stored_around(batch, batch_id)) if batch_id else batch
-        self.calls.add(first_responses(nearby, self.reach), batch_id)
-        self.sightings.add(batch, batch_id)
+        with read_once(batch) as new:
+            nearby = new.unionByName(self._stored_around(new, batch_id)) if batch_id else new
+            self.calls.add(first_responses(nearby, self.reach), batch_id)
+            self.sightings.add(new, batch_id)
 
     def result(self) -> DataFrame:
         return self.calls.read().select(

@@ -16,6 +16,7 @@ from beatwatch.streaming.job import (
     UpsertJob,
     add_or_drain,
     on_wall_clock,
+    read_once,
     watermarked,
 )
 
@@ -119,13 +120,10 @@ class NotificationJob(StoringJob):
         return counts.where(F.col("crime_count") > CRITICAL_ABOVE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
+        with read_once(batch) as changed:
             add_or_drain(self.critical, changed, batch_id)
             due = alerts.due_notifications(changed, self.outbox.read(before=batch_id))
             self.outbox.add(due.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        finally:
-            changed.unpersist()
 
     def result(self) -> DataFrame:
         return alerts.with_suppressed_minutes(self.critical.read(), self.outbox.read())
