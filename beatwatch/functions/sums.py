@@ -1,9 +1,14 @@
-"""Sums that come out the same in every run."""
+"""Aggregates that Spark lacks: a conditional sum, and a sum that is the same in every run."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sum_where(condition: Column, column: str) -> Column:
+    """Aggregate: the sum of ``column`` over the rows that meet ``condition``, 0 if none does."""
+    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+
+
 def stable_sum(value: Column) -> Column:
     """Aggregate: the sum of doubles in fixed point, so that the order of rows cannot matter."""
     return F.sum(value.cast("decimal(38,20)")).cast("double")

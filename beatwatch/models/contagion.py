@@ -9,7 +9,7 @@ of time lags. The step-shaped kernel assumes no law of decay. It is fitted by ex
 maximization, after Marsan and Lengliné (2008) and Mohler et al. (2011).
 
 The counts of earlier incidents are differences of running totals, computed once. No pair of
-events is ever formed, and a block's history has at most one row per minute.
+events is ever formed, and a block's history has at most nine rows per minute.
 """
 
 import logging
@@ -23,15 +23,22 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
 from beatwatch.functions.clock import MICROS_PER_MINUTE, epoch_micros, floor_div
-from beatwatch.scratch import materialize
+from beatwatch.functions.sums import sum_where
+from beatwatch.operators.joins import with_join_hint
+from beatwatch.scratch import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
 
+MINUTES_PER_DAY = 24 * 60
+
 # Ends of the bands of time lags, in minutes: ten minutes, an hour, a day and a week.
-LAG_EDGES = (10, 60, 1440, 10080)
+LAG_EDGES = (10, 60, MINUTES_PER_DAY, 7 * MINUTES_PER_DAY)
 
 _BLOCKS_PER_CELL = geo.BLOCK_CELLS // geo.HEAT_CELLS
 
+# The size of a row that holds a block and its background.
+_BLOCK_BYTES = 32
+
 # Expected counts are summed in these fractions of an event, so that reruns agree exactly.
 _PARTS = 2**20
 
@@ -45,10 +52,12 @@ class Band(NamedTuple):
 
     @property
     def column(self) -> str:
+        """The name under which the band's figures are kept."""
         return f"{'adjacent' if self.adjacent else 'same'}_{self.until}"
 
     @property
     def blocks(self) -> int:
+        """In how many blocks an incident is felt through this band."""
         return 8 if self.adjacent else 1
 
 
@@ -69,16 +78,23 @@ class ContagionFit:
         }
 
     def areas(self) -> DataFrame:
-        """Each heat cell's incidents, split into background and those set off by earlier ones."""
+        """Each heat cell's incidents, split into background and those set off by earlier ones.
+
+        ``branching_ratio``, the sum of all :meth:`offspring`, is the same on every row.
+        """
         events, background = F.sum("events"), F.sum("background") / _PARTS
-        area = [floor_div(F.col(name), _BLOCKS_PER_CELL).cast("int").alias(name) for name in geo.CELL]
-        return self.blocks.groupBy(*area).agg(
-            events.alias("event_count"),
-            background.alias("background_events"),
-            (events - background).alias("triggered_events"),
-            (1 - background / events).alias("triggered_share"),
-            (background * 1440 / self.minutes).alias("background_per_day"),
-            F.lit(sum(self.offspring().values())).alias("branching_ratio"),
+        cell = {name: floor_div(F.col(name), _BLOCKS_PER_CELL).cast("int") for name in geo.CELL}
+        return (
+            self.blocks.withColumns(cell)
+            .groupBy(*geo.CELL)
+            .agg(
+                events.alias("event_count"),
+                background.alias("background_events"),
+                (events - background).alias("triggered_events"),
+                (1 - background / events).alias("triggered_share"),
+                (background * MINUTES_PER_DAY / self.minutes).alias("background_per_day"),
+                F.lit(sum(self.offspring().values())).alias("branching_ratio"),
+            )
         )
 
 
@@ -93,91 +109,118 @@ def fit(
     Events dated outside those days come from broken clocks and say nothing about timing. The fit
     ends when an iteration moves less than ``tolerance`` of all events into or out of any band.
     """
-    bands = [Band(adjacent, *lags) for adjacent in (False, True) for lags in pairwise((0, *lag_edges))]
-    first_day, last_day = events.agg(
-        *[F.unix_date(end("received_at").cast("date")) for end in (F.min, F.max)]
-    ).fillna(0).first()
-    start, end = first_day * 1440, (last_day + 1) * 1440
-    minute = floor_div(epoch_micros(F.col("event_time")), MICROS_PER_MINUTE)
-    counts = materialize(
-        events.where(geo.is_located() & minute.between(start, end - 1))
-        .groupBy(*geo.grid_cell(geo.BLOCK_CELLS), minute.alias("minute"))
-        .agg(F.count("*").alias("events"))
+    lags = list(pairwise((0, *lag_edges)))
+    bands = [Band(adjacent, *lag) for adjacent in (False, True) for lag in lags]
+    period = _covered_minutes(events)
+    counts, totals = materialize_with(
+        _minute_counts(events, period),
+        per_hour=F.array(*[sum_where(_hour() == hour, "events") for hour in range(24)]),
+        exposures=F.array(*[_exposure(band, period) for band in bands]),
     )
-    total, exposures = _exposures(counts, bands, end)
-    situations = materialize(_situations(counts, bands, total))
+    total = sum(totals.per_hour)
+    rhythm = [24 * count / max(total, 1) for count in totals.per_hour]
+    situations = materialize(_situations(counts, bands, rhythm))
 
     # To begin with, half of the events are background and the bands share the other half.
-    attributed = dict.fromkeys(bands, total / 2 / len(bands))
-    blocks = counts.groupBy(*geo.CELL).agg((F.sum("events") * (_PARTS // 2)).alias("background"))
+    attributed = [total / 2 / len(bands)] * len(bands)
+    guessed = situations.withColumn("background", F.col("block_events") * (_PARTS // 2))
     for iteration in range(1, max_iterations + 1):
-        strengths = {band: attributed[band] / max(exposures[band], 1) for band in bands}
-        blocks = materialize(_attribute(situations, blocks, strengths, end - start))
-        sums = blocks.agg(*[F.sum(band.column) / _PARTS for band in bands]).fillna(0).first()
-        previous, attributed = attributed, dict(zip(bands, sums))
-        if all(abs(attributed[band] - previous[band]) <= tolerance * total for band in bands):
+        strengths = {
+            band: count / (exposure or 1)
+            for band, count, exposure in zip(bands, attributed, totals.exposures)
+        }
+        blocks, step = materialize_with(
+            _attribute(guessed, strengths, len(period)),
+            blocks=F.count("*"),
+            parts=F.array(*[F.sum(band.column) for band in bands]),
+        )
+        previous, attributed = attributed, [(parts or 0) / _PARTS for parts in step.parts]
+        if all(abs(new - old) <= tolerance * total for new, old in zip(attributed, previous)):
             break
+        backgrounds = blocks.select(*geo.CELL, "background")
+        guessed = situations.join(
+            with_join_hint(backgrounds, step.blocks * _BLOCK_BYTES), list(geo.CELL)
+        )
     else:
         logger.warning("the contagion model was still moving after %d iterations", max_iterations)
-    return ContagionFit(strengths, blocks, end - start, iteration)
+    return ContagionFit(strengths, blocks, len(period), iteration)
 
 
-def _exposures(counts: DataFrame, bands: list[Band], end: int) -> tuple[int, dict[Band, int]]:
-    """The number of events, and per band the block-minutes in which they could set others off."""
-    minutes_left = end - 1 - F.col("minute")
+def _covered_minutes(events: DataFrame) -> range:
+    """The minutes since 1970 from the day of the first arrival through the day of the last."""
+    days = [F.unix_date(end("received_at").cast("date")) for end in (F.min, F.max)]
+    first_day, last_day = events.agg(*days).fillna(0).first()
+    return range(first_day * MINUTES_PER_DAY, (last_day + 1) * MINUTES_PER_DAY)
 
-    def exposure(band: Band) -> Column:
-        minutes = F.greatest(F.least(minutes_left, F.lit(band.until)) - band.after, F.lit(0))
-        return F.sum(F.col("events") * minutes * band.blocks)
 
-    total, *exposures = counts.agg(F.sum("events"), *map(exposure, bands)).fillna(0).first()
-    return total, dict(zip(bands, exposures))
+def _minute_counts(events: DataFrame, period: range) -> DataFrame:
+    """The ``events`` of each block and ``minute``."""
 
+    # Blocks are counted off within their heat cell, so that rounding cannot push one out of it.
+    def block(axis: str) -> Column:
+        cells = F.col(axis) * geo.HEAT_CELLS
+        within = F.floor((cells - F.floor(cells)) * _BLOCKS_PER_CELL)
+        return F.floor(cells) * _BLOCKS_PER_CELL + F.least(within, F.lit(_BLOCKS_PER_CELL - 1))
 
-def _situations(counts: DataFrame, bands: list[Band], total: int) -> DataFrame:
-    """Per block and minute with events: the ``rhythm`` then, and the earlier events per band."""
-    hour = F.pmod(floor_div(F.col("minute"), 60), F.lit(24)).cast("int")
-    per_hour = dict(counts.groupBy(hour).agg(F.sum("events")).collect())
-    rhythm = F.lit([24 * per_hour.get(number, 0) / max(total, 1) for number in range(24)])[hour]
+    minute = floor_div(epoch_micros(F.col("event_time")), MICROS_PER_MINUTE)
+    return (
+        events.where(geo.is_located() & minute.between(period[0], period[-1]))
+        .withColumns({"cell_y": block("latitude"), "cell_x": block("longitude"), "minute": minute})
+        .groupBy(*geo.CELL, "minute")
+        .agg(F.count("*").alias("events"))
+    )
 
+
+def _hour() -> Column:
+    return F.floor(F.pmod("minute", F.lit(MINUTES_PER_DAY)) / 60).cast("int")
+
+
+def _exposure(band: Band, period: range) -> Column:
+    """Aggregate: the block-minutes in which the events could set others off through a band."""
+    felt_until = F.least(period[-1] - F.col("minute"), F.lit(band.until))
+    return F.sum(F.col("events") * F.greatest(felt_until - band.after, F.lit(0)) * band.blocks)
+
+
+def _situations(counts: DataFrame, bands: list[Band], rhythm: list[float]) -> DataFrame:
+    """Per block and minute with events: the ``rhythm`` then, and the earlier events per band."""
     is_own = (F.col("dy") == 0) & (F.col("dx") == 0)
-    felt = (
-        counts.select("*", geo.surrounding_steps())
-        .groupBy(*geo.stepped_cell(), "minute")
-        .agg(
-            F.sum(F.when(is_own, F.col("events")).otherwise(0)).alias("events"),
-            F.sum(F.when(is_own, 0).otherwise(F.col("events"))).alias("next_door"),
-        )
+    felt = counts.select("*", geo.surrounding_steps()).select(
+        *geo.stepped_cell(),
+        "minute",
+        F.when(is_own, F.col("events")).alias("events"),
+        F.when(~is_own, F.col("events")).alias("next_door"),
     )
+    history = Window.partitionBy(*geo.CELL).orderBy("minute")
 
     def older_than(minutes: int, band: Band) -> Column:
-        history = Window.partitionBy(*geo.CELL).orderBy("minute")
         older = history.rangeBetween(Window.unboundedPreceding, -minutes - 1)
         return F.coalesce(F.sum("next_door" if band.adjacent else "events").over(older), F.lit(0))
 
-    earlier = [
-        (older_than(band.after, band) - older_than(band.until, band)).alias(band.column)
-        for band in bands
-    ]
-    situations = felt.select(*geo.CELL, "events", rhythm.alias("rhythm"), *earlier)
-    return situations.where(F.col("events") > 0)
-
-
-def _attribute(
-    situations: DataFrame, blocks: DataFrame, strengths: dict[Band, float], minutes: int
-) -> DataFrame:
-    """Share out each block's events among its background and the bands, by their rates."""
+    ever = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return felt.select(
+        *geo.CELL,
+        "events",
+        F.sum("events").over(ever).alias("block_events"),
+        F.lit(rhythm)[_hour()].alias("rhythm"),
+        *[
+            (older_than(band.after, band) - older_than(band.until, band)).alias(band.column)
+            for band in bands
+        ],
+    ).where(F.col("events").isNotNull())
+
+
+def _attribute(situations: DataFrame, strengths: dict[Band, float], minutes: int) -> DataFrame:
+    """Share out each block's events among its ``background`` and the bands, by their rates."""
     rates = {band.column: strength * F.col(band.column) for band, strength in strengths.items()}
     rates["background"] = (F.col("background") + 1) / _PARTS / minutes * F.col("rhythm")
+    parts_per_rate = F.col("events") * _PARTS / sum(map(F.col, rates))
+    shares = [
+        F.sum(F.rint(F.col(cause) * F.col("parts_per_rate")).cast("bigint")).alias(cause)
+        for cause in rates
+    ]
     return (
-        situations.join(blocks.select(*geo.CELL, "background"), list(geo.CELL))
-        .withColumn("parts_per_rate", F.col("events") * _PARTS / sum(rates.values()))
+        situations.withColumns(rates)
+        .withColumn("parts_per_rate", parts_per_rate)
         .groupBy(*geo.CELL)
-        .agg(
-            F.sum("events").alias("events"),
-            *[
-                F.sum(F.rint(rate * F.col("parts_per_rate")).cast("bigint")).alias(cause)
-                for cause, rate in rates.items()
-            ],
-        )
+        .agg(F.sum("events").alias("events"), *shares)
     )

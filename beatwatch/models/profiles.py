@@ -1,4 +1,9 @@
-"""Listed cities grouped by their mix of crimes, so that each can be compared with its peers."""
+"""Listed cities grouped by their mix of crimes, so that each can be compared with its peers.
+
+Free text makes the number of crimes unbounded, so a profile is never one vector. It stays rows of
+city, crime and share. MLlib clusters the cities by their commonest crimes, and exact passes of
+Lloyd's algorithm over all rows then move cities until each is nearest to its own group.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,9 +14,9 @@ from beatwatch.functions.draws import DEFAULT_SEED
 from beatwatch.functions.incidents import crime_kind
 from beatwatch.functions.sums import stable_sum
 from beatwatch.operators.reports import distinct_reports
-from beatwatch.scratch import materialize
+from beatwatch.scratch import materialize, materialize_with
 
-_HASHED_CRIMES = 512
+_LEADING_CRIMES = 128
 _CITIES_PER_TASK = 20_000
 _MAX_PASSES = 200
 
@@ -24,10 +29,33 @@ def peer_groups(
 ) -> DataFrame:
     """K-means over the cities' crime shares: ``profile_group`` and the distance to its mean.
 
-    Free text makes the number of crimes unbounded, so profiles stay rows of city, crime and
-    share. MLlib clusters a hashed copy of fixed width first. Exact Lloyd passes over the rows
-    then move cities until each is nearest to its own group and no group is missing.
+    There are fewer than ``groups`` groups only if there are fewer distinct profiles.
     """
+    profiles = _profiles(reports, centres)
+    members = _first_grouping(profiles, centres.count() // _CITIES_PER_TASK + 1, groups, seed)
+    is_misplaced = F.col("group_distance") > F.array_min("distances") + _TIE
+    for _ in range(_MAX_PASSES):
+        measured, state = materialize_with(
+            _distances(profiles, members, groups),
+            misplaced=F.count_if(is_misplaced),
+            loner=F.max(F.struct("group_distance", "city")),
+            first_cities=F.array(
+                *[F.min(F.when(F.col("group") == group, F.col("city"))) for group in range(groups)]
+            ),
+        )
+        if state.misplaced:
+            nearest = F.array_position("distances", F.array_min("distances")) - 1
+            move = F.when(is_misplaced, nearest.cast("int"))
+        elif None in state.first_cities and state.loner and state.loner.group_distance > _TIE:
+            move = F.when(F.col("city") == state.loner.city, state.first_cities.index(None))
+        else:
+            return _numbered(measured, state.first_cities)
+        members = measured.select("city", move.otherwise(F.col("group")).alias("group"))
+    raise RuntimeError(f"peer groups did not settle in {_MAX_PASSES} passes")
+
+
+def _profiles(reports: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per listed city and digest of a crime, its ``share`` of the city's ``report_count``."""
     counts = materialize(
         distinct_reports(reports.join(centres, "city", "semi"))
         .where(F.col("crime_description").isNotNull())
@@ -36,86 +64,63 @@ def peer_groups(
     )
     totals = counts.groupBy("city").agg(F.sum("count").alias("report_count"))
     share = (F.col("count") / F.col("report_count")).alias("share")
-    profiles = materialize(counts.join(totals, "city").select("city", "crime", share))
+    return materialize(counts.join(totals, "city").select("city", "report_count", "crime", share))
 
-    members = _hashed_kmeans(profiles, groups, seed)
-    for _ in range(_MAX_PASSES):
-        measured = materialize(_distances(profiles, members, groups))
-        is_misplaced = F.col("group_distance") > F.array_min("distances") + _TIE
-        misplaced, used, loner = measured.agg(
-            F.count_if(is_misplaced), F.collect_set("group"), F.max(F.struct("group_distance", "city"))
-        ).first()
-        if misplaced:
-            nearest = F.array_position("distances", F.array_min("distances")) - 1
-            move = F.when(is_misplaced, nearest.cast("int"))
-        elif used and len(used) < groups and loner.group_distance > _TIE:
-            move = F.when(F.col("city") == loner.city, min(set(range(groups)) - set(used)))
-        else:
-            return totals.join(_numbered(measured), "city")
-        members = measured.select("city", move.otherwise(F.col("group")).alias("group"))
-    raise RuntimeError(f"peer groups did not settle in {_MAX_PASSES} passes")
 
+def _first_grouping(profiles: DataFrame, tasks: int, groups: int, seed: int) -> DataFrame:
+    """A ``group`` for each city, by the crimes that weigh most in the distances."""
+    weights = profiles.groupBy("crime").agg(stable_sum(F.col("share") ** 2).alias("weight"))
+    leading = [row.crime for row in weights.orderBy(F.desc("weight"), "crime").take(_LEADING_CRIMES)]
+    if not leading or groups < 2:
+        return profiles.select("city", F.lit(0).alias("group")).distinct()
 
-def _hashed_kmeans(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    """A first ``group`` for each city."""
-    cities = profiles.select("city").distinct()
-    count = cities.count()
-    if count < 2 or groups < 2:
-        return cities.withColumn("group", F.lit(0))
+    entry = F.when(F.col("crime").isin(leading), F.struct("crime", "share"))
+    dense = F.transform(F.lit(leading), lambda crime: F.coalesce(F.col("shares")[crime], F.lit(0.0)))
 
-    slots = F.sequence(F.lit(0), F.lit(_HASHED_CRIMES - 1))
-    dense = F.transform(slots, lambda slot: F.coalesce(F.col("shares")[slot], F.lit(0.0)))
+    # The draws of k-means depend on the layout of its rows, which is therefore fixed.
     vectors = materialize(
-        profiles.groupBy("city", F.pmod(F.hash("crime"), F.lit(_HASHED_CRIMES)).alias("slot"))
-        .agg(stable_sum(F.col("share")).alias("share"))
-        .groupBy("city")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
-        .repartition(count // _CITIES_PER_TASK + 1, "city")
+        profiles.groupBy("city")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
+        .repartition(tasks, "city")
         .sortWithinPartitions("city")
         .select("city", array_to_vector(dense).alias("features"))
     )
-    model = KMeans(k=groups, seed=seed, tol=_TIE, maxIter=100, predictionCol="group").fit(vectors)
-    return model.transform(vectors).select("city", "group")
+
+    # The block solver fails when there are fewer distinct vectors than groups.
+    kmeans = KMeans(k=groups, seed=seed, tol=_TIE, maxIter=100, solver="row", predictionCol="group")
+    return kmeans.fit(vectors).transform(vectors).select("city", "group")
 
 
 def _distances(profiles: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     """Per city, its ``distances`` to the mean of every group (null if empty) and to its own."""
     sizes = dict(members.groupBy("group").count().collect())
-    rows = profiles.join(members, "city")
-    share = F.col("share")
-    means = materialize(
-        rows.groupBy("crime").agg(
-            F.count("*"),
-            *[
-                (stable_sum(F.when(F.col("group") == group, share).otherwise(0)) / size).alias(
-                    f"mean_{group}"
-                )
-                for group, size in sizes.items()
-            ],
-        )
+    rows, share = profiles.join(members, "city"), F.col("share")
+
+    def mean_share(group: int) -> Column:
+        total = stable_sum(F.when(F.col("group") == group, share).otherwise(0))
+        return F.try_divide(total, F.lit(sizes.get(group, 0)))
+
+    means, squares = materialize_with(
+        rows.groupBy("crime").agg(F.array(*map(mean_share, range(groups))).alias("means")),
+        of_means=F.array(*[stable_sum(F.col("means")[group] ** 2) for group in range(groups)]),
     )
-    norms = means.agg(
-        F.count("*"), *[stable_sum(F.col(f"mean_{group}") ** 2).alias(str(group)) for group in sizes]
-    ).first()
 
-    # A crime that a city lacks adds the square of the group's mean, which the norm holds already.
+    # A crime that a city lacks adds the square of the group's mean, so all squares go in at once.
     def distance(group: int) -> Column:
-        if group not in sizes:
-            return F.lit(None).cast("double")
-        squared = stable_sum(share * (share - 2 * F.col(f"mean_{group}"))) + norms[str(group)]
-        return F.sqrt(F.greatest(squared, F.lit(0.0)))
+        own = stable_sum(share * (share - 2 * F.col("means")[group]))
+        return F.sqrt(F.abs(own + F.lit(squares.of_means[group])))
 
     return (
         rows.join(means, "crime")
-        .groupBy("city", "group")
+        .groupBy("city", "report_count", "group")
         .agg(F.array(*map(distance, range(groups))).alias("distances"))
         .withColumn("group_distance", F.get("distances", "group"))
     )
 
 
-def _numbered(measured: DataFrame) -> DataFrame:
+def _numbered(measured: DataFrame, first_cities: list[str | None]) -> DataFrame:
     """Number the groups from 1 in the order of their first city."""
-    firsts = measured.groupBy("group").agg(F.min("city").alias("city"))
-    order = firsts.agg(F.sort_array(F.collect_list(F.struct("city", "group")))["group"]).scalar()
+    used = [group for group, city in enumerate(first_cities) if city is not None]
+    order = F.lit(sorted(used, key=first_cities.__getitem__)).cast("array<int>")
     number = F.array_position(order, F.col("group")).cast("int").alias("profile_group")
-    return measured.select("city", number, "group_distance")
+    return measured.select("city", "report_count", number, "group_distance")

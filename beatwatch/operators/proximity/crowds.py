@@ -35,7 +35,10 @@ def merged(merges: Merges) -> list[Column]:
 def split(
     visits: DataFrame, reach: Reach, keep: Sequence[str], merges: Merges
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """The ``visits`` that are left to compare, in small boxes, and the answers from summaries."""
+    """The ``visits`` that are left to compare, in small boxes, and the answers from summaries.
+
+    A probe that is not itself a target may reach nothing, so it also gets an answer of nulls.
+    """
     visits = materialize(visits)
     targets = _in_runs(visits.where("is_target"), reach, merges)
     place = F.row_number().over(Window.partitionBy("box").orderBy("run")).cast("bigint") - 1
@@ -44,7 +47,7 @@ def split(
     runs, longest = materialize_with(runs.withColumn("place", place), last=F.max("place"))
 
     probes = visits.where("is_probe").withColumns({"is_target": F.lit(False), "parent": F.lit(0)})
-    summarized = []
+    summarized = [visits.where(~F.col("is_target")).select(*keep)]
     for shift in reversed(range(0, (longest.last or 1).bit_length(), SECTION_BITS)):
         sections = runs.groupBy(
             "box",

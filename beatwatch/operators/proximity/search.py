@@ -68,7 +68,7 @@ def chains_within(points: DataFrame, reach: Reach, key: str) -> DataFrame:
         return pa.table({key: rows["root"], "root": rows["root"].take(chain_roots(rows, reach))})
 
     points = _in_role(points, probe=True, target=True).withColumn("root", F.col(key))
-    members = materialize(_search(points, reach, [key], {"root": F.min}, solve))
+    members = materialize(_search(points, reach, [key], {"root": F.min}, solve).dropna())
     return join_overlapping(members.toDF("node", "root")).toDF(key, "chain")
 
 
