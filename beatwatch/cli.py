@@ -14,9 +14,11 @@ from beatwatch import schemas
 from beatwatch.functions.draws import DEFAULT_SEED
 from beatwatch.jobs import archive, publisher, reports, threat_history
 from beatwatch.jobs.monitor import Monitor
+from beatwatch.operators.heat import OPENING_ZOOM
 from beatwatch.operators.reports import draw_with_replacement
 from beatwatch.plans.catalog import named_queries
 from beatwatch.session import build_session
+from beatwatch.sources import geojson
 from beatwatch.sources.cities import built_in_centres
 from beatwatch.sources.fallback import NoSourceError
 from beatwatch.sources.topics import topic_at
@@ -64,6 +66,7 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "where results and progress are kept"},
     "--data": {"required": True, "help": "the folder that holds the input tables"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
+    "--geojson": {"help": "write a result with latitude and longitude to this new folder"},
     "--catch-up": {"action": "store_true", "help": "stop when the backlog is done"},
     "--sample": {"type": int, "help": "send this many random draws instead of every report"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random choices"},
@@ -78,6 +81,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
+    if options.command == "describe":
+        print(inspect.getdoc(named_queries()[options.name]))
+        return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"beatwatch {options.command}")
@@ -106,16 +112,19 @@ def _parser() -> argparse.ArgumentParser:
     command("republish", _republish, "--events", "--topic")
     follow = command("follow", _follow, "--source", "--folder", "--catch-up")
     follow.add_argument("job", choices=LIVE_JOBS)
-    command("show", _show, "--folder", "--output").add_argument("job", choices=STORING_JOBS)
+    show = command("show", _show, "--folder", "--output", "--geojson")
+    show.add_argument("job", choices=STORING_JOBS)
     command("load-exports", _load_exports, "--exports", "--folder")
     command("merge-exports", _merge_exports, "--exports", "--reports", "--folder")
     command("load-history", _load_history, "--events", "--folder", "--before")
     command("derive", _derive, "--events", "--folder").add_argument("table", choices=DERIVED_TABLES)
     command("repair", _repair, "--events", "--cities", "--folder")
     command("quarantine", _quarantine, "--messages", "--folder")
-    query = command("query", _query, "--data", "--output")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see the command list")
+    query = command("query", _query, "--data", "--output", "--geojson")
     commands.add_parser("list", help="Name all queries and say what each answers.")
+    describe = commands.add_parser("describe", help="Say what the rows of a query mean.")
+    for named in (query, describe):
+        named.add_argument("name", choices=named_queries(), metavar="name", help="as given by list")
     return parser
 
 
@@ -211,7 +220,9 @@ def _centres(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
-    else:
+    if options.geojson:
+        geojson.write_points(result, options.geojson, OPENING_ZOOM)
+    if not (options.output or options.geojson):
         result.show(truncate=False)
 
 

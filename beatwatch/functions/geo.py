@@ -91,3 +91,12 @@ def mercator_y(map_size: int) -> Column:
     """Distance from the top edge of a Web-Mercator map that is ``map_size`` units high."""
     phi = F.radians("latitude")
     return (1 - F.log(F.tan(phi) + 1 / F.cos(phi)) / math.pi) / 2 * map_size
+
+
+def map_tile(zoom: int) -> list[Column]:
+    """``tile_x`` and ``tile_y`` of a row on the web map. The date line is in the last tile."""
+    tiles = 2**zoom
+    return [
+        F.least(F.floor(mercator_x(tiles)), F.lit(tiles - 1)).cast("int").alias("tile_x"),
+        F.floor(mercator_y(tiles)).cast("int").alias("tile_y"),
+    ]

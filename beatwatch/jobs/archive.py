@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.operators import heat, quality, repairs, sketches
+from beatwatch.operators import dashboard, heat, quality, repairs, sketches
+from beatwatch.sources import geojson
 from beatwatch.sources.stores import replace_partitions, replace_table
 
 
@@ -30,6 +31,13 @@ def store_tile_pyramid(events: DataFrame, folder: str) -> DataFrame:
     return replace_table(heat.tile_pyramid(events), folder, partition_by=["zoom"])
 
 
+def export_markers(events: DataFrame, folder: str, zoom: int = heat.OPENING_ZOOM) -> DataFrame:
+    """Write the marker of every event as GeoJSON to a new folder, laid out by map tile."""
+    shown = ("event_id", "latitude", "longitude", "icon_color", "icon_name", "tooltip", "popup")
+    geojson.write_points(dashboard.archive_markers(events).select(*shown), folder, zoom)
+    return geojson.read_points(events.sparkSession, folder)
+
+
 def store_source_sketches(events: DataFrame, folder: str) -> DataFrame:
     """Store a sketch of the sources of each city and day, replacing the days that events cover."""
     return replace_partitions(sketches.daily_source_sketches(events), folder, "received_date")

@@ -26,12 +26,13 @@ def open_reports(spark: SparkSession, primary: str, exports: str) -> tuple[str,
     Raises :class:`~beatwatch.sources.fallback.NoSourceError` if neither can be read.
     """
 
+    def from_table() -> DataFrame:
+        return spark.read.schema(INCIDENT_REPORTS).parquet(primary)
+
     def from_exports() -> DataFrame:
         return report_csv.records(read_exports(spark, exports)).select(*report_csv.REPORT_COLUMNS)
 
-    return first_readable(
-        {"primary": lambda: spark.read.schema(INCIDENT_REPORTS).parquet(primary), "csv": from_exports}
-    )
+    return first_readable({"primary": from_table, "csv": from_exports})
 
 
 def publish_reports(

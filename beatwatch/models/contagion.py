@@ -25,6 +25,7 @@ from beatwatch.functions import geo
 from beatwatch.functions.clock import MICROS_PER_MINUTE, epoch_micros, floor_div
 from beatwatch.functions.sums import sum_where
 from beatwatch.operators.joins import with_join_hint
+from beatwatch.operators.trends import archive_days
 from beatwatch.scratch import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
@@ -111,7 +112,8 @@ def fit(
     """
     lags = list(pairwise((0, *lag_edges)))
     bands = [Band(adjacent, *lag) for adjacent in (False, True) for lag in lags]
-    period = _covered_minutes(events)
+    days = archive_days(events)
+    period = range(days.start * MINUTES_PER_DAY, days.stop * MINUTES_PER_DAY)
     counts, totals = materialize_with(
         _minute_counts(events, period),
         per_hour=F.array(*[sum_where(_hour() == hour, "events") for hour in range(24)]),
@@ -146,13 +148,6 @@ def fit(
     return ContagionFit(strengths, blocks, len(period), iteration)
 
 
-def _covered_minutes(events: DataFrame) -> range:
-    """The minutes since 1970 from the day of the first arrival through the day of the last."""
-    days = [F.unix_date(end("received_at").cast("date")) for end in (F.min, F.max)]
-    first_day, last_day = events.agg(*days).fillna(0).first()
-    return range(first_day * MINUTES_PER_DAY, (last_day + 1) * MINUTES_PER_DAY)
-
-
 def _minute_counts(events: DataFrame, period: range) -> DataFrame:
     """The ``events`` of each block and ``minute``."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.heat import cell_counts
 from beatwatch.operators.ranking import top_per_group
 from beatwatch.operators.trends import days_before
@@ -34,6 +35,7 @@ def daily_load(events: DataFrame, centres: DataFrame, last_day: date | None) ->
     week to week (James-Stein), so a small city gets a flat forecast and a large one its rhythm.
     """
     age, count = F.col("age"), F.col("count")
+    square = count.cast("decimal(14,0)") * count
     weekdays = (
         _study_period(events, centres, last_day)
         .groupBy("city", "age")
@@ -42,7 +44,7 @@ def daily_load(events: DataFrame, centres: DataFrame, last_day: date | None) ->
         .agg(
             F.sum(F.when(age < 7, count)).alias("actual_count"),
             (F.sum(F.when(age >= 7, count)) / TRAINING_WEEKS).alias("day_mean"),
-            F.sum(F.when(age >= 7, count.cast("decimal(14,0)") * count)).cast("double").alias("squares"),
+            F.sum(F.when(age >= 7, square)).cast("double").alias("squares"),
         )
     )
     day = F.col("forecast_date")
@@ -56,7 +58,8 @@ def daily_load(events: DataFrame, centres: DataFrame, last_day: date | None) ->
 
     def mean(value: Column, *within: Column) -> Column:
         days = Window.partitionBy("city", *within).orderBy(day)
-        return F.avg(value).over(days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.avg(value).over(all_days)
 
     day_mean, noise = F.col("day_mean"), F.col("noise")
     kind_mean = mean(day_mean, F.weekday(day) >= 5)
@@ -96,7 +99,7 @@ def patrol_cells(
         .groupBy("city", *geo.CELL)
         .agg(
             F.sum(F.when(age >= 7, (weight * 1e6).cast("bigint"))).alias("score"),
-            F.sum(F.when(age < 7, count).otherwise(0)).alias("actual_count"),
+            sum_where(age < 7, "event_count").alias("actual_count"),
         )
         .where(F.col("score").isNotNull())
     )

@@ -70,12 +70,13 @@ def _profiles(reports: DataFrame, centres: DataFrame) -> DataFrame:
 def _first_grouping(profiles: DataFrame, tasks: int, groups: int, seed: int) -> DataFrame:
     """A ``group`` for each city, by the crimes that weigh most in the distances."""
     weights = profiles.groupBy("crime").agg(stable_sum(F.col("share") ** 2).alias("weight"))
-    leading = [row.crime for row in weights.orderBy(F.desc("weight"), "crime").take(_LEADING_CRIMES)]
+    heaviest = weights.orderBy(F.desc("weight"), "crime").take(_LEADING_CRIMES)
+    leading = [row.crime for row in heaviest]
     if not leading or groups < 2:
         return profiles.select("city", F.lit(0).alias("group")).distinct()
 
     entry = F.when(F.col("crime").isin(leading), F.struct("crime", "share"))
-    dense = F.transform(F.lit(leading), lambda crime: F.coalesce(F.col("shares")[crime], F.lit(0.0)))
+    dense = F.transform(F.lit(leading), lambda crime: F.nvl(F.col("shares")[crime], F.lit(0.0)))
 
     # The draws of k-means depend on the layout of its rows, which is therefore fixed.
     vectors = materialize(

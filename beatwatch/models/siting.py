@@ -190,16 +190,18 @@ def response_bases(
     positions = city_events(events, centres)
     guesses = centres.select("city", F.struct("latitude", "longitude").alias("guess"))
     from_centres = _improve_guesses(positions, guesses)
-    is_final = F.col("guess_mean_m") <= F.col("least_mean_m") * (1 + tolerance) + slack_m
+    mean_m = F.col("guess_mean_m")
+    is_final = mean_m <= F.col("least_mean_m") * (1 + tolerance) + slack_m
 
     pending, settled = from_centres, []
     for _ in range(_MAX_PASSES):
-        measured = _improve_guesses(positions, pending.select("city", F.col("better").alias("guess")))
+        guesses = pending.select("city", F.col("better").alias("guess"))
+        measured = _improve_guesses(positions, guesses)
         settled.append(measured.where(is_final))
         pending = measured.where(~is_final)
         if pending.isEmpty():
-            bases = stack(*settled).select("city", "guess.*", F.col("guess_mean_m").alias("base_mean_m"))
-            listed = from_centres.select("city", "event_count", F.col("guess_mean_m").alias("centre_mean_m"))
+            bases = stack(*settled).select("city", "guess.*", mean_m.alias("base_mean_m"))
+            listed = from_centres.select("city", "event_count", mean_m.alias("centre_mean_m"))
             return listed.join(bases, "city")
     raise RuntimeError(f"response bases did not settle in {_MAX_PASSES} passes")
 

@@ -128,9 +128,9 @@ def weapon_rules(
     )
 
     def premise(uses: tuple[bool, ...]) -> Column:
-        fields = [F.when(F.lit(use), F.col(name)).alias(name) for name, use in zip(conditions, uses)]
-        is_met = F.lit(True)
+        fields, is_met = [], F.lit(True)
         for name, use in zip(conditions, uses):
+            fields.append(F.when(F.lit(use), F.col(name)).alias(name))
             is_met &= F.col(name).isNotNull() | (not use)
         return F.when(is_met, F.struct(*fields, F.lit(any(uses)).alias("is_rule")))
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.operators.chunks import map_chunks
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         .sortWithinPartitions(*ends)
         .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ends})
     )
-    labels = materialize(join_overlapping(materialize(_contract(by_lot)), seed + 1))
+    labels = materialize(join_overlapping(_contract(by_lot), seed + 1))
     names = measured_lookup(labels.groupBy("component").agg(F.min("node").alias("smallest")))
     return labels.join(names, "component").select("node", F.col("smallest").alias("component"))
 
@@ -40,14 +40,18 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
 def join_overlapping(members: DataFrame, seed: int = 0) -> DataFrame:
     """Join sets that share a node. ``members`` has a row per ``node`` and set, named by ``root``.
 
-    Returns every node with its ``component``, the smallest of the joined sets' names.
+    Returns every node with its ``component``, the smallest of the joined sets' names. The sets
+    are those that tasks found, so a node has one row for each task that saw it, not one per edge.
     """
-    firsts = members.groupBy("node").agg(F.min("root").alias("first"))
-    links = members.join(firsts, "node").where(F.col("root") != F.col("first"))
-    edges = links.select("root", "first").distinct().toDF("node", "other")
-    joined = measured_lookup(connected_components(edges, seed).toDF("first", "component"))
-    return firsts.join(joined, "first", "left").select(
-        "node", F.coalesce("component", "first").alias("component")
+    previous = F.lag("root").over(Window.partitionBy("node").orderBy("root"))
+    members = materialize(members.withColumn("previous", previous))
+    links = members.where(F.col("root") != F.col("previous"))
+    edges = links.select("root", "previous").distinct().toDF("node", "other")
+    joined = measured_lookup(connected_components(edges, seed).toDF("root", "component"))
+    return (
+        members.where(F.isnull("previous"))
+        .join(joined, "root", "left")
+        .select("node", F.coalesce("component", "root").alias("component"))
     )
 
 

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.functions.clock import format_time
+from beatwatch.functions.geo import is_located
 from beatwatch.functions.incidents import is_armed, source_family, weapon_class
 from beatwatch.functions.text import fill_template, html_escape
+from beatwatch.operators.joins import measured_lookup
 from beatwatch.operators.ranking import top_per_group
 
 # How many incidents the live map shows, and how often it is redrawn.
@@ -148,6 +151,12 @@ def markers(events: DataFrame, totals: DataFrame, time_text: Column) -> DataFram
     )
 
 
+def archive_markers(events: DataFrame) -> DataFrame:
+    """The :func:`markers` of an archive's located events. City totals count the others too."""
+    totals = measured_lookup(city_totals(events))
+    return markers(events.where(is_located()), totals, format_time(F.col("event_time")))
+
+
 def _per_source(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(*keys, "source_id").agg(
         F.count("*").alias("events"), F.count_if(is_armed()).alias("armed")

@@ -1,12 +1,13 @@
-"""Turning reports and archived events into messages for the topic."""
+"""Turning reports and archived events into messages for the topic, and messages into events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwatch.functions.clock import as_wall_clock, format_time
+from beatwatch.functions.clock import as_wall_clock, format_time, parse_time
 from beatwatch.functions.draws import DEFAULT_SEED, pick, uniform
 from beatwatch.functions.geo import DEFAULT_CENTRE, JITTER_DEGREES
 from beatwatch.operators.gazetteer import with_centre
+from beatwatch.operators.joins import measured_lookup
 from beatwatch.sources import wire
 
 # The sources that a published report is attributed to.
@@ -56,5 +57,32 @@ def report_messages(enriched: DataFrame) -> DataFrame:
 def event_messages(events: DataFrame) -> DataFrame:
     """Archived events as ``event_id``, ``payload`` and their arrival as ``log_time``."""
     timed = events.withColumnRenamed("event_time", "time_text")
-    payload = wire.encode(timed, ["report_id", *wire.EVENT_COLUMNS])
-    return timed.select("event_id", F.col("received_at").alias("log_time"), payload.alias("payload"))
+    payload = wire.encode(timed, ["report_id", *wire.EVENT_COLUMNS]).alias("payload")
+    return timed.select("event_id", F.col("received_at").alias("log_time"), payload)
+
+
+def log_events(messages: DataFrame, archive: DataFrame) -> DataFrame:
+    """The JSON objects of a retained log as the next rows of ``archive``.
+
+    Each log partition gets a range of ids after the archive's last, as long as its range of
+    offsets. An id thus follows from a message's offset, and no message is sorted or shuffled.
+    """
+    last_id = archive.agg(F.max("event_id")).first()[0] or 0
+    offsets = F.max("log_offset") - F.min("log_offset") + 1
+    range_end = last_id + F.sum("offsets").over(Window.orderBy("log_partition"))
+    shifts = (
+        messages.groupBy("log_partition")
+        .agg(offsets.alias("offsets"), F.max("log_offset").alias("last_offset"))
+        .select("log_partition", (range_end - F.col("last_offset")).alias("shift"))
+    )
+    archived = {
+        "event_id": F.col("log_offset") + F.col("shift"),
+        "received_at": F.col("log_time"),
+        "event_time": parse_time(F.col("time_text")),
+    }
+    return (
+        wire.objects(messages, ["report_id", *wire.EVENT_COLUMNS])
+        .join(measured_lookup(shifts), "log_partition")
+        .withColumns(archived)
+        .select(*archive.columns)
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import MICROS_PER_SECOND, floor_div, micros_between
 from beatwatch.functions.incidents import SOURCE_FAMILIES, has_place_and_time, source_family
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.joins import measured_lookup, side_by_side, stack
 from beatwatch.operators.proximity import Reach, chains_within, least_within, sums_within
 from beatwatch.operators.ranking import exact_quantiles
@@ -88,7 +89,7 @@ def response_times(events: DataFrame, reach: Reach = RESPONSE) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     is_answered = F.isnotnull("value")
-    calls, answered = F.sum("weight"), F.sum(F.when(is_answered, F.col("weight")).otherwise(0))
+    calls, answered = F.sum("weight"), sum_where(is_answered, "weight")
     counts = waits.groupBy("city").agg(
         calls.alias("sos_calls"),
         answered.alias("answered_calls"),

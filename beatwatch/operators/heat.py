@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions import geo
 from beatwatch.functions.draws import DEFAULT_SEED
 from beatwatch.functions.incidents import is_armed
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.ranking import top_per_group
 from beatwatch.scratch import materialize
 
@@ -51,7 +52,7 @@ def smoothed_grid(events: DataFrame) -> DataFrame:
         .select("*", geo.surrounding_steps())
         .groupBy(*geo.stepped_cell())
         .agg(
-            F.sum(F.when(weight == 4, F.col("event_count")).otherwise(0)).alias("event_count"),
+            sum_where(weight == 4, "event_count").alias("event_count"),
             F.sum(weight * F.col("event_count")).alias("heat"),
         )
     )
@@ -97,14 +98,10 @@ def tile_pyramid(
 
     Events that have an ``event_id`` also give ``sole_event_id`` to the tiles they hold alone.
     """
-    tiles = 2**max_zoom
     has_ids = "event_id" in events.columns
     finest = (
         events.where(geo.is_on_web_map())
-        .groupBy(
-            F.least(F.floor(geo.mercator_x(tiles)), F.lit(tiles - 1)).cast("int").alias("x"),
-            F.floor(geo.mercator_y(tiles)).cast("int").alias("y"),
-        )
+        .groupBy(*geo.map_tile(max_zoom))
         .agg(
             F.count("*").alias("markers"),
             F.sum("latitude").alias("latitudes"),
@@ -117,8 +114,8 @@ def tile_pyramid(
         finest.withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
         .groupBy(
             "zoom",
-            F.expr(f"shiftright(x, {max_zoom} - zoom)").alias("tile_x"),
-            F.expr(f"shiftright(y, {max_zoom} - zoom)").alias("tile_y"),
+            F.expr(f"shiftright(tile_x, {max_zoom} - zoom)").alias("tile_x"),
+            F.expr(f"shiftright(tile_y, {max_zoom} - zoom)").alias("tile_y"),
         )
         .agg(
             markers.alias("marker_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions import geo
 from beatwatch.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, floor_div
 from beatwatch.functions.incidents import CRITICAL_ABOVE, crime_kind
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.heat import cell_counts
 from beatwatch.operators.ranking import top_per_group
@@ -36,6 +37,44 @@ def top_blocks(events: DataFrame, per_city: int = 5) -> DataFrame:
     )
 
 
+def concentration(events: DataFrame) -> DataFrame:
+    """Per city, how few of its blocks hold a quarter and a half of its events, and their Gini.
+
+    Blocks with the same count are taken together. A city with n events has at most sqrt(2n)
+    different counts, and only those are put in order.
+    """
+    named = events.where(F.col("city").isNotNull())
+    size, blocks = F.col("event_count"), F.col("count")
+    busiest_first = Window.partitionBy("city").orderBy(size.desc())
+    whole_city = Window.partitionBy("city")
+    levels = (
+        cell_counts(named, "city", cells_per_degree=geo.BLOCK_CELLS)
+        .groupBy("city", size)
+        .count()
+        .withColumns(
+            {
+                "busier_blocks": F.sum(blocks).over(busiest_first) - blocks,
+                "busier_events": F.sum(size * blocks).over(busiest_first) - size * blocks,
+                "all_blocks": F.sum(blocks).over(whole_city),
+                "all_events": F.sum(size * blocks).over(whole_city),
+            }
+        )
+    )
+
+    def blocks_holding(one_in: int) -> Column:
+        missing = F.greatest(F.col("all_events") / one_in - F.col("busier_events"), F.lit(0))
+        return F.sum(F.least(F.ceil(missing / size), blocks))
+
+    lead = (F.col("all_blocks") - blocks - 2 * F.col("busier_blocks")) / F.col("all_blocks")
+    return levels.groupBy("city").agg(
+        F.max("all_events").alias("event_count"),
+        F.max("all_blocks").alias("occupied_blocks"),
+        blocks_holding(4).alias("blocks_for_quarter"),
+        blocks_holding(2).alias("blocks_for_half"),
+        F.sum(lead * size * blocks / F.col("all_events")).alias("gini"),
+    )
+
+
 def emerging(events: DataFrame, baseline_weeks: int = 4, min_growth: int = 2) -> DataFrame:
     """Cells whose last week was busy and more than ``min_growth`` times their usual week."""
     age = days_before(last_archive_day(events))
@@ -74,7 +113,9 @@ def getis_ord_scores(events: DataFrame) -> DataFrame:
     # Decimals keep the squares of very large counts exact, so that no spread means exactly 0.
     count = F.col("event_count").cast("decimal(14,0)")
     cities = cells.groupBy("city").agg(
-        F.count("*").alias("cells"), F.sum(count).alias("total"), F.sum(count * count).alias("squares")
+        F.count("*").alias("cells"),
+        F.sum(count).alias("total"),
+        F.sum(count * count).alias("squares"),
     )
     n, w, total = F.col("cells"), F.col("block_cells"), F.col("total")
     excess = (n * F.col("block_events").cast("decimal(14,0)") - w * total).cast("double")
@@ -143,13 +184,14 @@ def repeat_rates(events: DataFrame, within_days: int = 7) -> DataFrame:
             (F.max("last").over(earlier_hours) + within_days * MICROS_PER_DAY).alias("repeats_to"),
         )
     )
-    is_repeat = (F.col("micros") >= F.col("repeats_from")) | (F.col("micros") <= F.col("repeats_to"))
+    micros = F.col("micros")
+    is_repeat = (micros >= F.col("repeats_from")) | (micros <= F.col("repeats_to"))
     return (
         moments.join(hours, [*place, "hour"])
         .groupBy("crime")
         .agg(
             F.sum("count").alias("event_count"),
-            F.sum(F.when(is_repeat, F.col("count")).otherwise(0)).alias("repeat_count"),
+            sum_where(is_repeat, "count").alias("repeat_count"),
         )
         .withColumn("repeat_rate", F.col("repeat_count") / F.col("event_count"))
     )

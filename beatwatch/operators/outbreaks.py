@@ -1,13 +1,14 @@
-"""Tests for change on the heat map: cells that rise or fade, and sudden local outbreaks."""
+"""Tests for change: cells that rise or fade, sudden local outbreaks, and lasting shifts."""
 
 from collections.abc import Sequence
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.heat import cell_counts
 from beatwatch.operators.ranking import top_per_group
 from beatwatch.operators.trends import days_before
@@ -35,7 +36,8 @@ def cell_trends(events: DataFrame, last_day: date | None, weeks: int = 8) -> Dat
 
     # Weeks with equal counts lower the variance; each takes its share of its group's correction.
     ties = [sum((count == other).cast("int") for other in counts) for count in counts]
-    variance = (weeks * (weeks - 1) * (2 * weeks + 5) - sum((t - 1) * (2 * t + 5) for t in ties)) / 18
+    correction = sum((tied - 1) * (2 * tied + 5) for tied in ties)
+    variance = (weeks * (weeks - 1) * (2 * weeks + 5) - correction) / 18
     kendall_s = sum(F.signum(later - earlier) for earlier, later in combinations(counts, 2))
     tested = cells.select(
         *geo.CELL,
@@ -43,7 +45,8 @@ def cell_trends(events: DataFrame, last_day: date | None, weeks: int = 8) -> Dat
         kendall_s.cast("int").alias("kendall_s"),
         F.sqrt(variance).alias("deviation"),
     )
-    score = F.coalesce(F.try_divide(F.col("kendall_s") - F.signum("kendall_s"), "deviation"), F.lit(0))
+    towards_zero = F.col("kendall_s") - F.signum("kendall_s")
+    score = F.coalesce(F.try_divide(towards_zero, "deviation"), F.lit(0))
     trend = F.when(score > SIGNIFICANT_Z, "rising").when(score < -SIGNIFICANT_Z, "fading")
     labels = {"z_score": score, "trend": trend.otherwise("steady")}
     return tested.withColumns(labels).drop("deviation")
@@ -69,7 +72,7 @@ def likeliest_outbreaks(
         .groupBy("city", "days", *geo.CELL)
         .agg(
             F.sum("event_count").alias("total"),
-            F.sum(F.col("event_count") * (F.col("age") < F.col("days")).cast("int")).alias("recent"),
+            sum_where(F.col("age") < F.col("days"), "event_count").alias("recent"),
         )
     )
     cities = cells.groupBy("city", "days").agg(
@@ -88,13 +91,46 @@ def likeliest_outbreaks(
         .where(observed > expected)
         .withColumn("log_likelihood_ratio", ratio)
     )
-
-    # Rounded, so that equal ratios that were summed in another order still tie.
-    best_first = [F.round("log_likelihood_ratio", 9).desc(), "days", *geo.CELL]
-    return top_per_group(scored, ["city"], best_first, 1).select(
+    return _likeliest_per_city(scored, "days", *geo.CELL).select(
         "city", *geo.CELL, "days", observed, expected, "log_likelihood_ratio"
     )
 
 
+def load_shifts(events: DataFrame, days: range) -> DataFrame:
+    """Per city, the midnight within ``days`` that best splits its events into two daily rates.
+
+    The score is the Poisson likelihood ratio of two rates against one. Across days without an
+    event it is greatest at either end, so only midnights next to an event are tried. Cities whose
+    rate never differs get no row.
+    """
+    day = F.unix_date(F.col("event_time").cast("date")) - days.start
+    so_far = F.sum("count").over(Window.partitionBy("city").orderBy("day"))
+    total, earlier, split = map(F.col, ("total", "earlier", "split"))
+    midnights = (
+        events.where(F.col("city").isNotNull() & day.between(0, len(days) - 1))
+        .groupBy("city", day.alias("day"))
+        .count()
+        .withColumns({"so_far": so_far, "total": F.sum("count").over(Window.partitionBy("city"))})
+        .withColumn("split", F.explode(F.array("day", F.col("day") + 1)))
+        .withColumn("earlier", F.col("so_far") - F.col("count") * (F.col("day") + 1 - split))
+        .where(earlier * len(days) != total * split)
+    )
+    expected = total * split / len(days)
+    ratio = _times_log(earlier, expected) + _times_log(total - earlier, total - expected)
+    scored = midnights.withColumn("log_likelihood_ratio", ratio)
+    return _likeliest_per_city(scored, "split").select(
+        "city",
+        F.date_from_unix_date(split + days.start).alias("shift_date"),
+        (earlier / split).alias("daily_before"),
+        ((total - earlier) / (len(days) - split)).alias("daily_after"),
+        "log_likelihood_ratio",
+    )
+
+
+def _likeliest_per_city(scored: DataFrame, *ties: str) -> DataFrame:
+    # Rounded, so that equal ratios that were summed in another order still tie.
+    return top_per_group(scored, ["city"], [F.round("log_likelihood_ratio", 9).desc(), *ties], 1)
+
+
 def _times_log(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)

@@ -3,7 +3,7 @@
 A *probe* is a row that asks what lies within its reach; a *target* is a row that can be found.
 Both carry ``latitude``, ``longitude`` and ``event_time``, and one row may be both.
 
-* :mod:`.search` cuts space and time into boxes and sends each probe to the boxes it can reach.
+* :mod:`.search` cuts space and time into boxes and copies targets to the boxes that reach them.
 * :mod:`.crowds` splits the boxes that hold too many rows for one task.
 * :mod:`.compare` compares the probes and targets that have met in a task.
 """

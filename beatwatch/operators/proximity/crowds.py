@@ -63,7 +63,8 @@ def split(
 
 def _in_runs(targets: DataFrame, reach: Reach, merges: Merges) -> DataFrame:
     """The distinct targets, each with the number of its ``run`` along the curve."""
-    steps = 2**_CURVE_BITS
+    # The curve is two boxes wide, which leaves room for the targets around a box.
+    steps = 2 ** (_CURVE_BITS - 1)
     places = {f"{axis}_step": F.floor(F.col(axis) / reach.box_side(axis) * steps) for axis in AXES}
     interleaved_bits = " + ".join(
         f"shiftleft({place} & {2**bit}, {bit * (len(AXES) - 1) + turn})"

@@ -12,7 +12,7 @@ from beatwatch.functions.geo import EARTH_RADIUS_M
 SPACE = ("x", "y", "z")
 AXES = (*SPACE, "t")
 
-# A box is this many reaches wide, so that the average probe visits only 1.3 boxes.
+# A box is this many reaches wide, so that the average target visits only 1.3 boxes.
 BOX_REACHES = 32
 
 

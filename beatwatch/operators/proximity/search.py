@@ -16,7 +16,7 @@ from beatwatch.operators.proximity import crowds
 from beatwatch.operators.proximity.compare import chain_roots, first_reached, reached_sums
 from beatwatch.operators.proximity.crowds import Merges
 from beatwatch.operators.proximity.reach import AXES, Reach
-from beatwatch.scratch import materialize, materialize_with
+from beatwatch.scratch import materialize_with
 
 
 def sums_within(
@@ -32,9 +32,8 @@ def sums_within(
         found = pa.table([*rows.select(keep).columns, *sums.T], [*keep, *weights])
         return found.filter(rows["is_probe"])
 
-    merges = dict.fromkeys(weights, F.sum)
-    found = _search(_in_role(points, probe=True, target=True), reach, keep, merges, solve)
-    return found.groupBy(*keep).agg(*crowds.merged(merges))
+    points = _in_role(points, probe=True, target=True)
+    return _answers(points, reach, keep, dict.fromkeys(weights, F.sum), solve)
 
 
 def least_within(
@@ -51,8 +50,7 @@ def least_within(
         return rows.select(keep).append_column(value, least).filter(rows["is_probe"])
 
     points = stack(_in_role(probes, probe=True), _in_role(targets, target=True))
-    found = _search(points, reach, keep, {value: F.min}, solve)
-    return found.groupBy(*keep).agg(F.min(value).alias(value))
+    return _answers(points, reach, keep, {value: F.min}, solve)
 
 
 def chains_within(points: DataFrame, reach: Reach, key: str) -> DataFrame:
@@ -68,7 +66,7 @@ def chains_within(points: DataFrame, reach: Reach, key: str) -> DataFrame:
         return pa.table({key: rows["root"], "root": rows["root"].take(chain_roots(rows, reach))})
 
     points = _in_role(points, probe=True, target=True).withColumn("root", F.col(key))
-    members = materialize(_search(points, reach, [key], {"root": F.min}, solve).dropna())
+    members = stack(*_search(points, reach, [key], {"root": F.min}, solve))
     return join_overlapping(members.toDF("node", "root")).toDF(key, "chain")
 
 
@@ -78,41 +76,55 @@ def _in_role(rows: DataFrame, probe: bool = False, target: bool = False) -> Data
     return rows.withColumns({**point, "t": epoch_micros(F.col("event_time")), **roles})
 
 
-def _search(
+def _answers(
     points: DataFrame, reach: Reach, keep: Sequence[str], merges: Merges, solve: ChunkFunction
 ) -> DataFrame:
-    """Partial answers per probe, which between them cover each target in its reach once.
+    """One answer per probe. Only the probes of crowded boxes are shuffled a second time."""
+    whole, *partial = _search(points, reach, keep, merges, solve)
+    if not partial:
+        return whole
+    return stack(whole, stack(*partial).groupBy(*keep).agg(*crowds.merged(merges)))
+
+
+def _search(
+    points: DataFrame, reach: Reach, keep: Sequence[str], merges: Merges, solve: ChunkFunction
+) -> list[DataFrame]:
+    """The answers in boxes that fit a task, followed by partial answers in crowded ones, if any.
 
-    ``merges`` names the targets' measures and the aggregate that combines each. ``solve`` is
-    given whole boxes. If there is a single measure, the rows of a box are sorted by it.
+    Between them, a probe's partial answers cover each target in its reach once. ``merges`` names
+    the targets' measures and the aggregate that combines each. ``solve`` is given whole boxes.
+    If there is a single measure, the rows of a box are sorted by it.
     """
     visits = _visits(points.select(*keep, *merges, *AXES, "is_probe", "is_target"), reach)
     schema = visits.select(*keep, *merges).schema.toNullable()
+    order = list(merges) if len(merges) == 1 else []
+
+    def solved(rows: DataFrame) -> DataFrame:
+        return map_groups(rows, "box", solve, schema, order)
+
     crowded, measured = materialize_with(
         visits.groupBy("box").count().where(F.col("count") > crowds.BOX_ROWS), size=size_in_bytes()
     )
-    summarized = []
-    if measured.size:
-        crowded = with_join_hint(crowded, measured.size)
-        split, summarized = crowds.split(visits.join(crowded, "box", "semi"), reach, keep, merges)
-        visits = stack(visits.join(crowded, "box", "anti"), split)
-    order = list(merges) if len(merges) == 1 else []
-    return stack(map_groups(visits, "box", solve, schema, order), *summarized)
+    if not measured.size:
+        return [solved(visits)]
+    crowded = with_join_hint(crowded, measured.size)
+    pieces, summarized = crowds.split(visits.join(crowded, "box", "semi"), reach, keep, merges)
+    return [solved(visits.join(crowded, "box", "anti")), solved(pieces), *summarized]
 
 
 def _visits(points: DataFrame, reach: Reach) -> DataFrame:
-    """Each target in its own ``box``, and each probe in all boxes that its reach overlaps."""
+    """Each probe in its own ``box``, and each target in all boxes from which it can be reached."""
 
     def box_no(axis: str, offset: float = 0) -> Column:
-        coordinate = F.col(axis) + F.when(F.col("is_probe"), offset).otherwise(0)
+        coordinate = F.col(axis) - F.when(F.col("is_target"), offset).otherwise(0)
         return F.floor(coordinate / reach.box_side(axis))
 
-    visits, is_target = points, F.col("is_target")
+    visits, is_probe = points, F.col("is_probe")
     for axis in AXES:
-        first, last = (box_no(axis, offset) for offset in reach.offsets(axis))
+        last, first = (box_no(axis, offset) for offset in reach.offsets(axis))
         visits = visits.withColumn(f"box_{axis}", F.explode(F.sequence(first, last)))
-        is_target &= F.col(f"box_{axis}") == box_no(axis)
+        is_probe &= F.col(f"box_{axis}") == box_no(axis)
 
     # Should two distant boxes share a hash, that only costs comparisons.
     box = F.xxhash64(*[f"box_{axis}" for axis in AXES])
-    return visits.withColumn("is_target", is_target).select(*points.columns, box.alias("box"))
+    return visits.withColumn("is_probe", is_probe).select(*points.columns, box.alias("box"))

@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import MICROS_PER_SECOND
 from beatwatch.functions.geo import is_located
 from beatwatch.functions.incidents import arrival_lag_micros
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.joins import side_by_side, stack
 from beatwatch.operators.ranking import exact_quantiles
 from beatwatch.scratch import materialize
@@ -160,9 +161,7 @@ def reconcile(reports: DataFrame, events: DataFrame) -> DataFrame:
             F.sum("filed").alias("report_rows"),
             F.sum("sent").alias("event_count"),
             F.count("source_id").alias("unique_sources"),
-            F.sum(F.when(F.col("filed") == 0, F.col("sent")).otherwise(0)).alias(
-                "mismatched_events"
-            ),
+            sum_where(F.col("filed") == 0, "sent").alias("mismatched_events"),
             F.min("received_at").alias("first_received"),
         )
     )
@@ -185,18 +184,14 @@ def source_health(events: DataFrame) -> DataFrame:
         )
     )
     lag = F.col("value")
-
-    def events_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
-
     figures = lags.groupBy("source_id").agg(
         F.sum("weight").alias("event_count"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        events_where(lag.isNull()).alias("untimed_events"),
+        sum_where(lag.isNull(), "weight").alias("untimed_events"),
         F.sum(F.col("weight") - F.col("located")).alias("unlocated_events"),
-        events_where(lag > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late_events"),
-        events_where(lag < 0).alias("early_events"),
+        sum_where(lag > LATE_AFTER_SECONDS * MICROS_PER_SECOND, "weight").alias("late_events"),
+        sum_where(lag < 0, "weight").alias("early_events"),
     )
     medians = exact_quantiles(
         lags.where(lag.isNotNull()), "source_id", {"median": Fraction(1, 2)}, value_bits=60

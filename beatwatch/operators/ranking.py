@@ -100,6 +100,7 @@ def exact_quantiles(
         remaining = prefixed.join(found, ["group", "prefix"]).drop("prefix")
         found = holding_place(digit_counts(remaining, shift, "group", "quantile", "place"))
 
-    return found.groupBy(F.col("group")[key].alias(key)).agg(
-        *[F.max(F.when(F.col("quantile") == name, F.col("prefix"))).alias(name) for name in quantiles]
-    )
+    def value_of(name: str) -> Column:
+        return F.max(F.when(F.col("quantile") == name, F.col("prefix"))).alias(name)
+
+    return found.groupBy(F.col("group")[key].alias(key)).agg(*map(value_of, quantiles))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.clock import MICROS_PER_SECOND, floor_div, micros_between
 from beatwatch.functions.draws import DEFAULT_SEED, hash_bucket, uniform
 from beatwatch.functions.incidents import crime_kind
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.joins import measured_lookup, side_by_side
 from beatwatch.operators.ranking import exact_quantiles, top_per_group, with_preceding_total
 from beatwatch.scratch import materialize
@@ -48,11 +49,11 @@ def delay_statistics(reports: DataFrame) -> DataFrame:
         .groupBy(crime_kind().alias("crime"), floor_div(micros, MICROS_PER_SECOND).alias("value"))
         .agg(F.count("*").alias("weight"))
     )
-    delay, weight = F.col("value"), F.col("weight")
+    delay = F.col("value")
     counts = delays.groupBy("crime").agg(
-        F.sum(weight).alias("report_count"),
-        F.sum(F.when(delay.isNull(), weight).otherwise(0)).alias("undated_count"),
-        F.sum(F.when(delay < 0, weight).otherwise(0)).alias("negative_count"),
+        F.sum("weight").alias("report_count"),
+        sum_where(delay.isNull(), "weight").alias("undated_count"),
+        sum_where(delay < 0, "weight").alias("negative_count"),
         F.max(F.when(delay >= 0, delay)).alias("max_seconds"),
     )
     wanted = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.incidents import CRITICAL_ABOVE, is_armed, threat_level
 from beatwatch.functions.text import folded
+from beatwatch.operators.joins import measured_lookup
 from beatwatch.scratch import materialize
 
 ALERT_WINDOW = "1 minute"
@@ -33,13 +34,18 @@ def threat_levels(
 
 
 def threat_board(events: DataFrame, centres: DataFrame) -> DataFrame:
-    """Every listed city in every minute of every hour that has an event, quiet minutes too."""
+    """Every listed city in every minute of every hour that has an event, quiet minutes too.
+
+    The board has 60 rows per hour and listed city, however many events there are. Its few
+    minutes are dealt out to all cores before they are given their cities.
+    """
     counts = materialize(window_counts(events).drop("window_end"))
     each_minute = F.explode(F.sequence(F.lit(0), F.lit(59))).alias("minute")
     hours = counts.select(F.window("window_start", "1 hour").start.alias("hour")).distinct()
     board = (
         hours.select("hour", each_minute)
-        .join(centres.select("city", each_minute), "minute")
+        .repartition(events.sparkSession.sparkContext.defaultParallelism, "hour", "minute")
+        .join(measured_lookup(centres.select("city", each_minute)), "minute")
         .select(F.timestamp_add("MINUTE", "minute", "hour").alias("window_start"), "city")
     )
     return (

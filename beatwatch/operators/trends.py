@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.incidents import CRITICAL_ABOVE, crime_kind, is_armed
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.alerts import peak_minute, with_peak
 from beatwatch.operators.joins import side_by_side
 from beatwatch.operators.ranking import top_per_group
@@ -18,6 +19,13 @@ def last_archive_day(events: DataFrame) -> date | None:
     return events.agg(F.max("received_at").cast("date")).first()[0]
 
 
+def archive_days(events: DataFrame) -> range:
+    """The days since 1970 from the first arrival through the last."""
+    ends = [F.unix_date(end("received_at").cast("date")) for end in (F.min, F.max)]
+    first, last = events.agg(*ends).fillna(0).first()
+    return range(first, last + 1)
+
+
 def days_before(day: date | None) -> Column:
     """How many calendar days ``event_time`` lies before ``day``; 0 on the day itself."""
     return F.datediff(F.lit(day).cast("date"), F.col("event_time").cast("date"))
@@ -56,7 +64,7 @@ def daily_scorecard(events: DataFrame, threshold: int = CRITICAL_ABOVE) -> DataF
             F.sum("crime_count").alias("total_incidents"),
             F.sum("armed").alias("critical_alerts"),
             F.count_if(is_critical).alias("critical_minutes"),
-            F.sum(F.when(is_critical, F.col("armed")).otherwise(0)).alias("armed_in_critical"),
+            sum_where(is_critical, "armed").alias("armed_in_critical"),
             peak_minute(),
         )
     )
@@ -134,7 +142,8 @@ def monthly_trend(reports: DataFrame) -> DataFrame:
         .groupBy("city", month_start.alias("month_start"))
         .agg(F.count_distinct("report_id").alias("report_count"))
     )
-    by_month = Window.partitionBy("city").orderBy(12 * F.year("month_start") + F.month("month_start"))
+    month_no = 12 * F.year("month_start") + F.month("month_start")
+    by_month = Window.partitionBy("city").orderBy(month_no)
 
     def months_ago(months_back: int) -> Column:
         then = by_month.rangeBetween(-months_back, -months_back)

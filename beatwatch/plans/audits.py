@@ -16,7 +16,11 @@ from beatwatch.sources.tables import (
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the alert job would lose silently, with the reason."""
+    """The messages that the alert job would lose silently, with the reason.
+
+    One row per message that is not one UTF-8 JSON object (malformed) or has no valid time
+    (bad_event_time). The stored table also keeps the original bytes, for a replay.
+    """
     folder = scratch_folder(spark, "quarantine")
     return archive.store_quarantine(messages_to_decode(spark, data_dir), folder).drop("payload")
 
@@ -32,7 +36,11 @@ FROM decoded WHERE event_time IS NULL
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift on the topic: the fields and JSON kinds that senders use."""
+    """Schema drift on the topic: the fields and JSON kinds that senders use.
+
+    One row per top-level field and kind of value, with its first and last arrival.
+    ``in_alert_schema`` says whether the alert job reads the field.
+    """
     return quality.field_census(messages_to_decode(spark, data_dir))
 
 
@@ -44,7 +52,8 @@ fields AS (
     QUALIFY field.id = max(field.id) OVER (PARTITION BY log_partition, log_offset, field.key))
 SELECT field_name,
     CASE WHEN text = 'NaN' THEN 'nan' WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number' ELSE lower(kind) END AS json_kind,
+        WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+        ELSE lower(kind) END AS json_kind,
     count(*) AS messages, min(log_time) AS first_seen, max(log_time) AS last_seen,
     field_name IN ('source_id', 'timestamp', 'City', 'latitude', 'longitude', 'Crime Description')
         AS in_alert_schema
@@ -53,7 +62,10 @@ FROM fields GROUP BY field_name, json_kind
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost messages, uneven load and times that run backwards, per partition of the log."""
+    """Lost messages, uneven load and times that run backwards, per partition of the log.
+
+    One row per partition, from all its messages in the order of their offsets.
+    """
     return quality.partition_audit(read_messages(spark, data_dir))
 
 
@@ -72,7 +84,11 @@ FROM steps GROUP BY log_partition
 
 
 def drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive without the copies of sender retries, each event at its first arrival."""
+    """The archive without the copies of sender retries, each event at its first arrival.
+
+    One row per set of events that differ only in id and arrival, with the number of ``copies``. The
+    stored table keeps all columns.
+    """
     folder = scratch_folder(spark, "first-arrivals")
     return archive.store_first_arrivals(read_events(spark, data_dir), folder).select(
         "event_id", "received_at", "event_time", "source_id", "city", "copies", "last_received_at"
@@ -89,7 +105,11 @@ GROUP BY event_time, source_id, city, latitude, longitude, crime_description, we
 
 
 def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event positions checked against their city's centre, with each kind of fault counted."""
+    """Event positions checked against their city's centre, with each kind of fault counted.
+
+    One row per city and status: missing, out_of_range, in_city, swapped, default_centre or
+    elsewhere, whichever applies first.
+    """
     return gazetteer.position_faults(read_events(spark, data_dir), read_centres(spark, data_dir))
 
 
@@ -111,7 +131,11 @@ GROUP BY e.city, status
 
 
 def unlisted_city_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City names that fall back to the default centre, with the listed city each likely means."""
+    """City names that fall back to the default centre, with the listed city each likely means.
+
+    One row per unlisted name. The suggestion is the closest listed name within two edits, ignoring
+    case and padding, and null if there is none.
+    """
     return gazetteer.unlisted_names(read_events(spark, data_dir), read_centres(spark, data_dir))
 
 
@@ -139,7 +163,11 @@ SELECT * FROM unlisted LEFT JOIN best USING (city)
 
 
 def repair_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive cleaned for analysis: no resends, and cities, positions and times repaired."""
+    """The archive cleaned for analysis: no resends, and cities, positions and times repaired.
+
+    One row per distinct event, stored by date. ``city_repair``, ``position_repair`` and
+    ``time_repair`` say what was changed, and are null where the event was sound.
+    """
     events, centres = read_events(spark, data_dir), read_centres(spark, data_dir)
     return archive.store_repaired_events(events, centres, scratch_folder(spark, "repaired-events"))
 
@@ -181,7 +209,11 @@ FROM judged
 
 
 def nearest_city_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest listed city of each located event, to fill missing cities and find wrong ones."""
+    """The nearest listed city of each located event, to fill missing cities and find wrong ones.
+
+    One row per event, with the great-circle distance. ``agrees`` says whether its own city has that
+    same centre, and is null if its city is not listed.
+    """
     nearest = gazetteer.nearest_centres(read_events(spark, data_dir), read_centres(spark, data_dir))
     return nearest.select("event_id", "city", "nearest_city", "distance_m", "agrees")
 
@@ -200,7 +232,11 @@ FROM nearest LEFT JOIN city_centres own ON own.city = nearest.city
 
 
 def reconcile_reports_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which reports were never sent, which often, and which events lack or contradict a report."""
+    """Which reports were never sent, which often, and which events lack or contradict a report.
+
+    One row per report number in either table. An event is mismatched if no version of its report
+    has the same city, crime and weapon.
+    """
     return quality.reconcile(read_reports(spark, data_dir), read_events(spark, data_dir))
 
 
@@ -228,7 +264,11 @@ FROM filed FULL JOIN sent USING (report_id)
 
 
 def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reporting source rated by volume, missing data, lateness and clock error."""
+    """Every reporting source rated by volume, missing data, lateness and clock error.
+
+    One row per source. An event is late if it arrived more than a minute after its time, and early
+    if before it. The median lag is exact.
+    """
     return quality.source_health(read_events(spark, data_dir))
 
 

@@ -1,12 +1,8 @@
 """Queries that compute the dashboard's figures and markers from the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from beatwatch.functions.clock import format_time
-from beatwatch.functions.geo import is_located
 from beatwatch.operators import dashboard
-from beatwatch.operators.joins import measured_lookup
 from beatwatch.operators.refresh_history import refresh_history
 from beatwatch.plans.sql_terms import (
     ARMED,
@@ -20,7 +16,10 @@ from beatwatch.sources.tables import read_events
 
 
 def archive_header_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents, armed incidents and distinct sources over the whole archive."""
+    """Incidents, armed incidents and distinct sources over the whole archive.
+
+    One row, all of it exact. Resends count again.
+    """
     return dashboard.header_figures(read_events(spark, data_dir))
 
 
@@ -28,7 +27,11 @@ ARCHIVE_HEADER_FIGURES_SQL = f"SELECT {HEADER_FIGURES} FROM incident_events"
 
 
 def armed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents with a firearm, knife or explosive."""
+    """The incidents with a firearm, knife or explosive.
+
+    One row per event whose weapon holds one of those words in any case. ``weapon_class`` is the
+    gravest of them.
+    """
     return dashboard.armed(read_events(spark, data_dir)).select(
         "event_id",
         "event_time",
@@ -50,7 +53,11 @@ FROM incident_events WHERE {ARMED}
 
 
 def city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident totals per city, with rank and share."""
+    """Incident totals per city, with rank and share.
+
+    One row per city name, exactly as it was typed. Equal totals share a rank, and events without a
+    city are left out.
+    """
     return dashboard.ranked_city_totals(read_events(spark, data_dir))
 
 
@@ -62,7 +69,11 @@ FROM incident_events WHERE city IS NOT NULL GROUP BY city
 
 
 def source_family_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map's legend with figures: each source family, its icon, its events and sources."""
+    """The map's legend with figures: each source family, its icon, its events and sources.
+
+    One row per family that occurs. A source belongs to the first of CCTV, POLICE, DRONE and SOS
+    that is part of its id, else to OTHER.
+    """
     return dashboard.family_legend(read_events(spark, data_dir))
 
 
@@ -78,11 +89,12 @@ GROUP BY family, icon_color
 
 
 def marker_popups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marker of every located incident: position, icon, city total, tooltip and popup."""
-    events = read_events(spark, data_dir)
-    totals = measured_lookup(dashboard.city_totals(events))
-    markers = dashboard.markers(events.where(is_located()), totals, format_time(F.col("event_time")))
-    return markers.select(
+    """The marker of every located incident: position, icon, city total, tooltip and popup.
+
+    One row per event with a valid position. Values in the texts are escaped for HTML, so a report
+    cannot inject markup into the map.
+    """
+    return dashboard.archive_markers(read_events(spark, data_dir)).select(
         "event_id", "latitude", "longitude", "city_total", "icon_color", "tooltip", "popup"
     )
 
@@ -105,7 +117,10 @@ FROM escaped WHERE {LOCATED}
 
 
 def latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's buffer rebuilt from the archive: the last hundred incidents by arrival."""
+    """The dashboard's buffer rebuilt from the archive: the last hundred incidents by arrival.
+
+    One row per incident; ``recency`` is 1 for the newest. The event id breaks ties.
+    """
     return dashboard.latest_ranked(read_events(spark, data_dir)).select(
         "event_id",
         "recency",
@@ -126,7 +141,10 @@ FROM incident_events QUALIFY recency <= 100
 
 
 def latest_incidents_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last hundred incidents of every city, so that busy cities do not hide quiet ones."""
+    """The last hundred incidents of every city, so that busy cities do not hide quiet ones.
+
+    One row per incident; ``recency`` is 1 for a city's newest arrival.
+    """
     return dashboard.latest_per_city(read_events(spark, data_dir)).select(
         "event_id",
         "city",
@@ -147,7 +165,11 @@ FROM incident_events WHERE city IS NOT NULL QUALIFY recency <= 100
 
 
 def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header figures for every filter on city, kind of crime and source family."""
+    """The header figures for every filter on city, kind of crime and source family.
+
+    One row per combination that occurs. ``rolled_up`` adds 4, 2 and 1 where city, crime and family
+    are not filtered, which tells such a null from a missing value.
+    """
     return dashboard.filter_cube(read_events(spark, data_dir))
 
 
@@ -160,7 +182,11 @@ GROUP BY CUBE (city, crime_description, family) HAVING count(*) > 0
 
 
 def dashboard_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dashboard's header read at every five-second refresh of the archive."""
+    """What the dashboard's header read at every five-second refresh of the archive.
+
+    One row per refresh that followed an arrival. ``never_shown`` counts the events that were pushed
+    out of the buffer before the map was next drawn.
+    """
     return refresh_history(read_events(spark, data_dir))
 
 

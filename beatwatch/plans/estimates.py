@@ -11,61 +11,105 @@ from beatwatch.sources.tables import read_centres, read_events, read_reports
 
 
 def approx_unique_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sources per city, by week and over all time, from stored daily sketches."""
+    """Distinct sources per city, by week and over all time, from stored daily sketches.
+
+    One row per city and week of arrival, and one per city with null ``week_start``. Events are
+    counted exactly, sources with a standard error of 0.8%.
+    """
     folder = scratch_folder(spark, "source-sketches")
     stored = archive.store_source_sketches(read_events(spark, data_dir), folder)
     return sketches.weekly_unique_sources(stored)
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of how late each source family's events arrive."""
+    """Daily percentiles of how late each source family's events arrive.
+
+    One row per family and day of arrival. A percentile is off by at most one place in 2,000.
+    """
     return sketches.arrival_lag_quantiles(read_events(spark, data_dir))
 
 
 def heavy_hitter_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sources that flood the feed, found without a counter for every source."""
+    """The sources that flood the feed, found without a counter for every source.
+
+    One row per source that sends at least one event in 2,000. A second pass over the few candidates
+    makes their counts exact.
+    """
     return sketches.heavy_hitters(read_events(spark, data_dir))
 
 
 def patrol_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five posts in each listed city, each in the middle of the incidents closest to it."""
+    """Five posts in each listed city, each in the middle of the incidents closest to it.
+
+    One row per post, placed by k-means and numbered from south to north. A city with fewer than
+    five distinct positions gets a post on each.
+    """
     return siting.patrol_posts(read_events(spark, data_dir), read_centres(spark, data_dir))
 
 
 def city_response_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The point of each listed city with the least mean distance to its incidents."""
+    """The point of each listed city with the least mean distance to its incidents.
+
+    One row per city with an event near its centre. ``base_mean_m`` is within 0.2% plus half a metre
+    of the least possible; ``centre_mean_m`` shows what the listed centre achieves.
+    """
     return siting.response_bases(read_events(spark, data_dir), read_centres(spark, data_dir))
 
 
 def forecast_city_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed city's incidents per day of the last week, forecast from the weeks before."""
+    """Each listed city's incidents per day of the last week, forecast from the weeks before.
+
+    One row per city and day, with the real count beside the forecast. The model learns a level and
+    a weekly rhythm from seven weeks and never sees the week it forecasts.
+    """
     events = read_events(spark, data_dir)
     return forecasts.daily_load(events, read_centres(spark, data_dir), last_archive_day(events))
 
 
 def predict_next_week_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five cells per listed city to patrol in the last week, chosen from the weeks before."""
+    """Five cells per listed city to patrol in the last week, chosen from the weeks before.
+
+    One row per city and pick, with the events that the cell then had. Picks favour cells that were
+    busy on many days, and on recent ones.
+    """
     events = read_events(spark, data_dir)
     return forecasts.patrol_cells(events, read_centres(spark, data_dir), last_archive_day(events))
 
 
 def predict_armed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a dangerous weapon, for reports without an entry and for held-out ones."""
+    """The chance of a dangerous weapon, for reports without an entry and for held-out ones.
+
+    One row per distinct report that the model did not learn from; ``armed`` is the truth where it
+    is known. The log-odds add up effects of crime, time of day and city.
+    """
     return weapons.score_unseen_reports(read_reports(spark, data_dir))
 
 
 def city_crime_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed cities in five groups with a similar mix of crimes."""
+    """Listed cities in five groups with a similar mix of crimes.
+
+    One row per listed city with a described report. ``group_distance`` says how far its shares of
+    all crimes lie from the mean of its group.
+    """
     return profiles.peer_groups(read_reports(spark, data_dir), read_centres(spark, data_dir))
 
 
 def near_repeat_contagion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's incidents split into steady background and those set off by earlier ones."""
+    """Each area's incidents split into steady background and those set off by earlier ones.
+
+    One row per heat cell, from a self-exciting model in which an event raises the risk in its own
+    and the adjacent blocks for up to a week. ``branching_ratio`` is the mean number of events that
+    one event sets off.
+    """
     return contagion.fit(read_events(spark, data_dir)).areas()
 
 
 def crime_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readable rules that say which city, kind of crime and time of day point to which weapon."""
+    """Readable rules that say which city, kind of crime and time of day point to which weapon.
+
+    One row per rule that at least five reports and one in a thousand support, and that holds in a
+    fifth of its cases or more. A condition that a rule does not set is null.
+    """
     return weapons.weapon_rules(read_reports(spark, data_dir))
 
 

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from beatwatch.jobs import publisher
 from beatwatch.jobs.monitor import Monitor
 from beatwatch.jobs.reports import load_exports, merge_exports
+from beatwatch.operators.feed import log_events
 from beatwatch.operators.reports import draw_with_replacement
-from beatwatch.plans.sql_terms import CSV_RECORDS
+from beatwatch.plans.sql_terms import CSV_RECORDS, MESSAGES, number_field
 from beatwatch.scratch import scratch_folder
 from beatwatch.sources import wire
-from beatwatch.sources.tables import read_centres, read_events, read_export_lines, read_reports
+from beatwatch.sources.tables import (
+    messages_to_decode,
+    read_centres,
+    read_events,
+    read_export_lines,
+    read_reports,
+)
 from beatwatch.sources.topics import FolderTopic
 
 _REPORT = ("report_id", "city", "crime_description", "weapon_used", "original_date")
@@ -23,7 +30,12 @@ DRY_RUN_START = datetime(2025, 3, 4)
 
 
 def publish_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every report with a source, a send time and a position; return what was sent."""
+    """Publish every report with a source, a send time and a position; return what was sent.
+
+    One row per message, read back from the topic. The source is one of six, by lot. The position is
+    scattered up to 0.05 degrees around the city's centre, or around a default centre if the city is
+    not listed.
+    """
     topic = FolderTopic(scratch_folder(spark, "feed"))
     publisher.publish_reports(read_reports(spark, data_dir), read_centres(spark, data_dir), topic)
     sent = wire.decode(topic.read(spark), [*_REPORT, "time_text", *_ENRICHMENT])
@@ -32,7 +44,11 @@ def publish_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_feed_from_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feed while the report table is out of reach, so that the CSV exports serve."""
+    """Publish the feed while the report table is out of reach, so that the CSV exports serve.
+
+    One row per message, each from a well-formed line of the exports. ``served_by`` names the source
+    that could be read. If neither can, nothing is sent and an error is raised.
+    """
     served_by, reports = publisher.open_reports(
         spark,
         primary=scratch_folder(spark, "absent-reports"),
@@ -45,20 +61,58 @@ def publish_feed_from_csv_fallback(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def republish_archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the archive as messages again, to replay history through the consumers."""
+    """Encode the archive as messages again, to replay history through the consumers.
+
+    One row per archived event, with its JSON ``payload`` and its original arrival as ``send_at``.
+    Values that JSON cannot hold, such as NaN, are left out.
+    """
     topic = FolderTopic(scratch_folder(spark, "replayed-feed"))
     messages = publisher.republish_events(read_events(spark, data_dir), topic)
     return messages.withColumnRenamed("log_time", "send_at")
 
 
+def extend_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the retained log into the next rows of the archive, before the topic forgets it.
+
+    One row per message that is a JSON object, with the columns of the archive and a new
+    ``event_id``. Like the archive, it is not cleaned: an unreadable time becomes null.
+    """
+    return log_events(messages_to_decode(spark, data_dir), read_events(spark, data_dir))
+
+
+EXTEND_EVENT_ARCHIVE_SQL = f"""
+WITH {MESSAGES},
+ranges AS (
+    SELECT log_partition, min(log_offset) AS first_offset, max(log_offset) - first_offset + 1 AS n
+    FROM topic_messages GROUP BY log_partition),
+starts AS (
+    SELECT *, (SELECT coalesce(max(event_id), 0) + 1 FROM incident_events)
+        + sum(n) OVER (ORDER BY log_partition) - n AS first_id
+    FROM ranges)
+SELECT (first_id + log_offset - first_offset)::BIGINT AS event_id, log_time AS received_at,
+    event_time, source_id, city, latitude, longitude, crime_description, weapon_used,
+    if({number_field("Report Id")} % 1 = 0, TRY_CAST(body ->> 'Report Id' AS BIGINT), NULL)
+        AS report_id,
+    original_date
+FROM objects JOIN starts USING (log_partition)
+"""
+
+
 def sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable uniform sample of a thousand reports, drawn with replacement."""
+    """A repeatable uniform sample of a thousand reports, drawn with replacement.
+
+    One row per draw. The seed and the rows alone decide the sample; their order and files do not.
+    """
     reports = read_reports(spark, data_dir).drop("date_of_occurrence", "remarks")
     return draw_with_replacement(reports, 1000)
 
 
 def load_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV exports into a typed report table and set broken lines aside."""
+    """Load the CSV exports into a typed report table and set broken lines aside.
+
+    One row per line that has seven well-formed fields and a numeric id. Words for a missing value
+    and unreadable dates become null. Other lines are stored in the table ``rejected``.
+    """
     store = load_exports(read_export_lines(spark, data_dir), scratch_folder(spark, "exports"))
     return store.latest("reports")
 
@@ -67,7 +121,11 @@ LOAD_REPORT_CSV_SQL = f"WITH {CSV_RECORDS} SELECT * EXCLUDE (line_no) FROM recor
 
 
 def merge_csv_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the CSV exports into a stored copy of the report table, by report number."""
+    """Upsert the CSV exports into a stored copy of the report table, by report number.
+
+    One row per row of the merged table. The last line of the latest export wins and takes the place
+    of all stored rows of its report. ``outcome`` says kept, replaced or inserted.
+    """
     lines, reports = read_export_lines(spark, data_dir), read_reports(spark, data_dir)
     return merge_exports(lines, scratch_folder(spark, "reports"), initial=reports)
 
@@ -87,7 +145,9 @@ QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY file_name DESC, line_
 def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run publisher, alert job and dashboard on one topic, and reconcile them city by city.
 
-    The report number decides the second of sending, which makes the run repeatable.
+    One row per city: messages ``published``, messages ``counted`` by the alert job, its windows,
+    and its markers on the final map. Nothing was lost if the first two agree. The report number
+    decides the second of sending, which makes the run repeatable.
     """
     start = F.lit(DRY_RUN_START.isoformat()).cast("timestamp_ntz")
     clock = F.timestamp_add("SECOND", F.pmod("report_id", F.lit(3600)), start)

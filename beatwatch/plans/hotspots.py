@@ -17,7 +17,11 @@ from beatwatch.sources.tables import read_events
 
 
 def city_top_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's five busiest blocks, and how much of its incidents they hold."""
+    """Each city's five busiest blocks, and how much of its incidents they hold.
+
+    One row per city and rank. A block is a cell of 0.002 degrees; ``top_crime`` is the commonest
+    description in it.
+    """
     return hotspots.top_blocks(read_events(spark, data_dir))
 
 
@@ -34,8 +38,37 @@ FROM crimes GROUP BY city, cell_y, cell_x QUALIFY hotspot_rank <= 5
 """
 
 
+def city_crime_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few blocks hold much of a city's crime, which tells where patrolling hot spots pays.
+
+    One row per named city: the fewest blocks that hold a quarter and a half of its located events,
+    and the Gini coefficient of its occupied blocks.
+    """
+    return hotspots.concentration(read_events(spark, data_dir))
+
+
+CITY_CRIME_CONCENTRATION_SQL = f"""
+WITH blocks AS (
+    SELECT city, {BLOCK_CELL}, count(*) AS n
+    FROM incident_events WHERE {LOCATED} AND city IS NOT NULL GROUP BY ALL),
+ranked AS (
+    SELECT city, n, row_number() OVER busiest AS place, sum(n) OVER busiest - n AS above,
+        sum(n) OVER (PARTITION BY city) AS total
+    FROM blocks WINDOW busiest AS (PARTITION BY city ORDER BY n DESC, cell_y, cell_x))
+SELECT city, sum(n)::BIGINT AS event_count, count(*) AS occupied_blocks,
+    count(*) FILTER (4 * above < total) AS blocks_for_quarter,
+    count(*) FILTER (2 * above < total) AS blocks_for_half,
+    (count(*) + 1 - 2 * sum(place * n) / sum(n)) / count(*) AS gini
+FROM ranked GROUP BY city
+"""
+
+
 def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells in which the last week brought more than twice the usual number of incidents."""
+    """The cells in which the last week brought more than twice the usual number of incidents.
+
+    One row per such cell with more than three recent events. Usual is the mean of the four weeks
+    before; ``growth`` is null where they were empty.
+    """
     return hotspots.emerging(read_events(spark, data_dir))
 
 
@@ -52,7 +85,11 @@ GROUP BY cell_y, cell_x HAVING recent_count > 3 AND 2 * recent_count > baseline_
 
 
 def hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which cells have risen or faded steadily over the last eight weeks."""
+    """Which cells have risen or faded steadily over the last eight weeks.
+
+    One row per cell with an event in those weeks, with the score of a Mann-Kendall test. ``trend``
+    is rising or fading at the 5% level, else steady.
+    """
     events = read_events(spark, data_dir)
     return outbreaks.cell_trends(events, last_archive_day(events))
 
@@ -81,7 +118,11 @@ FROM signs JOIN spreads USING (cell_y, cell_x) WHERE event_count > 0
 
 
 def city_outbreak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's likeliest outbreak: the zone and recent days farthest above their usual share."""
+    """Each city's likeliest outbreak: the zone and recent days farthest above their usual share.
+
+    One row per city with any excess in the last 1, 2, 3 or 7 of its last 28 days. The cell is the
+    middle of a zone of 3 by 3. The likelihood ratio ranks outbreaks; it is not a p-value.
+    """
     events = read_events(spark, data_dir)
     return outbreaks.likeliest_outbreaks(events, last_archive_day(events))
 
@@ -110,7 +151,11 @@ QUALIFY row_number() OVER (
 
 
 def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Getis-Ord score for each cell, to tell real hot spots from noise."""
+    """A Getis-Ord score for each cell, to tell real hot spots from noise.
+
+    One row per city and cell that it occupies. ``z_score`` compares the occupied cells of the 3 by
+    3 block around it with all of the city's, and is null where they cannot differ.
+    """
     return hotspots.getis_ord_scores(read_events(spark, data_dir))
 
 
@@ -133,7 +178,11 @@ FROM blocks JOIN cities USING (city)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Touching dense blocks joined into hot regions of any shape."""
+    """Touching dense blocks joined into hot regions of any shape.
+
+    One row per region, named by its first block from the south-west. A block is dense with twice
+    the mean count of occupied blocks, and corners count as touching.
+    """
     return hotspots.hot_regions(read_events(spark, data_dir))
 
 
@@ -159,7 +208,11 @@ FROM dense JOIN regions USING (id) GROUP BY region
 
 
 def repeat_location_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per kind of crime, how often it strikes the same block again within a week."""
+    """Per kind of crime, how often it strikes the same block again within a week.
+
+    One row per crime, ignoring case and padding. An earlier event makes a repeat only if it is at
+    least an hour older, so that further reports of one incident do not.
+    """
     return hotspots.repeat_rates(read_events(spark, data_dir))
 
 
@@ -187,7 +240,11 @@ near AS MATERIALIZED (
 
 
 def corroborated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents that another kind of source confirms nearby at about the same time."""
+    """The incidents that another kind of source confirms nearby at about the same time.
+
+    One row per event that has an event of another source family within 200 metres and ten minutes,
+    with the number of such events and families.
+    """
     return happenings.corroborated(read_events(spark, data_dir))
 
 
@@ -200,7 +257,11 @@ FROM near WHERE family <> other_family GROUP BY event_id, family
 
 
 def source_corroboration_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often another kind of source confirms each source, to find those that cry wolf."""
+    """How often another kind of source confirms each source, to find those that cry wolf.
+
+    One row per source with an event that has a place and a time. ``trust_floor`` is the lower end
+    of a 95% interval for its confirmed share.
+    """
     return happenings.corroboration_rates(read_events(spark, data_dir))
 
 
@@ -218,7 +279,11 @@ FROM sources
 
 
 def sos_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city, the share of SOS calls that the police answered and how long they took."""
+    """Per city, the share of SOS calls that the police answered and how long they took.
+
+    One row per city with a call. An answer is a police event within 200 metres and the next ten
+    minutes. The percentiles are exact and cover the answered calls.
+    """
     return happenings.response_times(read_events(spark, data_dir))
 
 
@@ -235,7 +300,11 @@ FROM cities
 
 
 def incident_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events close in place and time grouped into single happenings; the rest marked as noise."""
+    """Events close in place and time grouped into single happenings; the rest marked as noise.
+
+    One row per event with a place and a time, as core, border or noise by DBSCAN: four events
+    within 200 metres and ten minutes make a core. A cluster bears its smallest core's id.
+    """
     return happenings.density_clusters(read_events(spark, data_dir))
 
 

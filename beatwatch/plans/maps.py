@@ -11,7 +11,11 @@ from beatwatch.sources.tables import read_events
 
 
 def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents per grid cell of 0.01 degrees."""
+    """Incidents per grid cell of 0.01 degrees.
+
+    One row per occupied cell, numbered by its coordinates times 100, rounded down. ``intensity`` is
+    its count relative to the busiest cell's.
+    """
     return heat.heat_grid(read_events(spark, data_dir))
 
 
@@ -23,7 +27,11 @@ FROM incident_events WHERE {LOCATED} GROUP BY cell_y, cell_x
 
 
 def heat_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat grid blurred, so that every incident also warms the cells around it."""
+    """The heat grid blurred, so that every incident also warms the cells around it.
+
+    One row per cell that is occupied or touches one. An event gives ``heat`` 4 to its own cell, 2
+    across each edge and 1 across each corner.
+    """
     return heat.smoothed_grid(read_events(spark, data_dir))
 
 
@@ -37,12 +45,20 @@ FROM cells, range(-1, 2) AS north(dy), range(-1, 2) AS east(dx) GROUP BY 1, 2
 
 
 def kernel_density_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A continuous heat surface with the map's 15-pixel radius, on every eighth pixel of zoom 10."""
+    """A continuous heat surface with the map's 15-pixel radius.
+
+    One row per eighth pixel of zoom 10 that has an event within the radius. Each such event adds a
+    quartic kernel, and less than 0.01 of error.
+    """
     return heat.density_surface(read_events(spark, data_dir))
 
 
 def marker_cluster_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All markers clustered into map tiles, from the opening view down to street level."""
+    """All markers clustered into map tiles, from the opening view down to street level.
+
+    One row per zoom from 5 to 14 and occupied Web-Mercator tile, with its count and mean position.
+    A tile with a single marker names its event. The table is stored by zoom.
+    """
     return archive.store_tile_pyramid(read_events(spark, data_dir), scratch_folder(spark, "tiles"))
 
 
@@ -58,11 +74,29 @@ WHERE {LOCATED} AND abs(latitude) <= 85 GROUP BY 1, 2, 3
 """
 
 
+def export_marker_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the marker layer as GeoJSON files by map tile, ready for a web map or a GIS.
+
+    One row per written feature, with its tile at the opening zoom. The properties are the event's
+    id, icon, tooltip and popup.
+    """
+    return archive.export_markers(read_events(spark, data_dir), scratch_folder(spark, "markers"))
+
+
 def screen_marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested clusters that the map forms by screen distance, with counts and outlines."""
+    """The nested clusters that the map forms by screen distance, with counts and outlines.
+
+    One row per zoom from 5 to 18 and cluster. A cluster gathers the clusters of the next closer
+    zoom within 80 pixels of its anchor event, whose id it bears. ``parent_id`` leads one zoom out,
+    and ``outline`` is a convex ring around all its markers.
+    """
     return screen_clusters(read_events(spark, data_dir))
 
 
 def thin_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most ten random markers per cell, weighted to stand for all of them."""
+    """At most ten random markers per cell, weighted to stand for all of them.
+
+    One row per kept event. The weights of a cell add up to its events, and the sample does not
+    depend on the layout of the table.
+    """
     return heat.thinned_markers(read_events(spark, data_dir))

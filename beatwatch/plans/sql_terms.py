@@ -64,7 +64,8 @@ def _text_field(name: str) -> str:
     return f"""CASE WHEN (body -> '{name}')::VARCHAR <> 'NaN' THEN body ->> '{name}' END"""
 
 
-def _number_field(name: str) -> str:
+def number_field(name: str) -> str:
+    """A field of a message's ``body`` if it is a JSON number, else null."""
     return f"""CASE WHEN json_type(body -> '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
         THEN nullif(TRY_CAST(body ->> '{name}' AS DOUBLE), 'NaN'::DOUBLE) END"""
 
@@ -78,8 +79,8 @@ decoded AS MATERIALIZED (
     SELECT *, {_text_field("City")} AS city, {_text_field("source_id")} AS source_id,
         {_text_field("Crime Description")} AS crime_description,
         {_text_field("Weapon Used")} AS weapon_used, {_text_field("timestamp")} AS time_text,
-        {_text_field("original_date")} AS original_date, {_number_field("latitude")} AS latitude,
-        {_number_field("longitude")} AS longitude, {time_from("time_text")} AS event_time
+        {_text_field("original_date")} AS original_date, {number_field("latitude")} AS latitude,
+        {number_field("longitude")} AS longitude, {time_from("time_text")} AS event_time
     FROM bodies),
 objects AS (SELECT * FROM decoded WHERE body IS NOT NULL),
 timed AS (

@@ -49,7 +49,11 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threat_level_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live alert job: incidents and threat level per city and minute of event time."""
+    """The live alert job: incidents and threat level per city and minute of event time.
+
+    One row per city and clock minute with a message. More than three make it critical. Messages
+    without a valid time are skipped, and a window closes a minute after its end.
+    """
     return _run(ThreatLevelJob, _topic(spark, data_dir))
 
 
@@ -62,7 +66,11 @@ FROM timed GROUP BY window_start, city
 
 
 def threat_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert job's table when it is restarted for every hour of the log."""
+    """The alert job's table when it is restarted for every hour of the log.
+
+    One row per city and minute. Counts and watermark survive each restart, so a message whose
+    window an earlier hour had closed is not counted.
+    """
     job = ThreatLevelJob(spark, scratch_folder(spark, "restarted-threats"))
     replay.replay(job, read_messages(spark, data_dir), replay.log_hour())
     return job.result().drop("window_end")
@@ -76,7 +84,11 @@ FROM batched WHERE kept GROUP BY window_start, city
 
 
 def threat_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of the windows that each hourly batch of the alert job changed."""
+    """The log of the windows that each hourly batch of the alert job changed.
+
+    One row per batch and window that it changed, with the window's count so far. The last row of a
+    window is its current state.
+    """
     job = ThreatLevelJob(spark, scratch_folder(spark, "threat-log"), keep_log=True)
     hour = replay.replay(job, read_messages(spark, data_dir), replay.log_hour())
     batch_hour = replay.hour_start(hour).alias("batch_hour")
@@ -93,7 +105,10 @@ FROM batched WHERE kept GROUP BY batch, window_start, city
 
 
 def rolling_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's incidents per minute, averaged over five minutes that advance every minute."""
+    """Each city's incidents per minute, averaged over five minutes that advance every minute.
+
+    One row per city and five-minute window with a message. Minutes without one count as zero.
+    """
     return _run(RollingAverageJob, _topic(spark, data_dir))
 
 
@@ -107,7 +122,11 @@ FROM spread GROUP BY window_start, city
 
 
 def deduplicated_threat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live threat levels in which a message that is sent again counts once."""
+    """Live threat levels in which a message that is sent again counts once.
+
+    One row per city and minute. Only payloads that are equal byte for byte are copies. They are
+    remembered until the watermark closes their window.
+    """
     return _run(DeduplicatedThreatJob, _topic(spark, data_dir))
 
 
@@ -119,7 +138,11 @@ FROM timed GROUP BY window_start, city
 
 
 def alert_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One notification when a city turns critical, then none for a quarter of an hour."""
+    """One notification when a city turns critical, then none for a quarter of an hour.
+
+    One row per notification in the outbox, with its minute's final count and the number of later
+    critical minutes that it silenced.
+    """
     return _run(NotificationJob, _topic(spark, data_dir))
 
 
@@ -142,7 +165,11 @@ GROUP BY c.city, notice
 
 
 def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live map job's final refresh: its hundred markers, each with the header figures."""
+    """The live map job's final refresh: its hundred markers, each with the header figures.
+
+    One row per marker, from the last JSON objects by arrival. The job also stores header, city
+    totals, heat points and clusters as tables of their own, all from the same rows.
+    """
     return _run(DashboardJob, stream_table(spark, data_dir, "topic_messages")).select(
         "log_partition",
         "log_offset",
@@ -169,7 +196,11 @@ FROM shown, (SELECT {HEADER_FIGURES} FROM shown) AS header
 
 
 def dashboard_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's refreshes when it catches up on the partitions of the log in four runs."""
+    """The dashboard's refreshes when it catches up on the partitions of the log in four runs.
+
+    One row per refresh and city on its map, with the refresh's header figures. Run ``batch_no``
+    reads the partitions with that remainder by four, and starts from the stored buffer.
+    """
     job = DashboardJob(spark, scratch_folder(spark, "restarted-dashboard"))
     part = replay.replay(job, read_messages(spark, data_dir), F.pmod("log_partition", F.lit(4)))
     return (
@@ -191,7 +222,10 @@ JOIN (SELECT batch_no, {HEADER_FIGURES} FROM shown GROUP BY batch_no) USING (bat
 
 
 def city_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header figures for every city over its own last hundred incidents."""
+    """Header figures for every city over its own last hundred incidents.
+
+    One row per named city, with the oldest and newest arrival in its buffer.
+    """
     return _run(CityDashboardJob, _topic(spark, data_dir))
 
 
@@ -206,12 +240,20 @@ FROM shown GROUP BY city
 
 
 def running_header_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header figures since the start of the stream, with an estimated number of sources."""
+    """The header figures since the start of the stream, with an estimated number of sources.
+
+    One row. Incidents and armed incidents are exact. Sources come from a sketch of fixed size, with
+    a standard error of 0.8%.
+    """
     return _run(RunningHeaderJob, _topic(spark, data_dir))
 
 
 def heat_grid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live heat layer in frames of a quarter of an hour."""
+    """A live heat layer in frames of a quarter of an hour.
+
+    One row per frame of event time and occupied cell of 0.01 degrees. Only messages whose
+    coordinates are JSON numbers in range are drawn.
+    """
     return _run(HeatFrameJob, _topic(spark, data_dir))
 
 
@@ -224,7 +266,11 @@ FROM timed WHERE {LOCATED} GROUP BY frame_start, cell_y, cell_x
 
 
 def archive_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic decoded into a typed event table by date, with unusable messages quarantined."""
+    """The topic decoded into a typed event table by date, with unusable messages quarantined.
+
+    One row per message with a valid time, however late or repeated. ``bad_field`` flags a
+    coordinate that was sent as something other than a number.
+    """
     return _run(ArchiveJob, _topic(spark, data_dir)).drop("log_time")
 
 
@@ -239,7 +285,11 @@ FROM timed
 
 
 def silent_source_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time a source sent nothing for more than half an hour, and when it returned."""
+    """Every time a source sent nothing for more than half an hour, and when it returned.
+
+    One row per silence, measured by arrival. ``resumed_at`` is null while the source is still
+    silent at the end of the log.
+    """
     return _run(SilentSourceJob, _topic(spark, data_dir))
 
 
@@ -254,7 +304,11 @@ QUALIFY coalesce(resumed_at, (SELECT max(log_time) FROM topic_messages))
 
 
 def incident_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of incidents in one cell, however they fall across clock minutes."""
+    """Bursts of incidents in one cell, however they fall across clock minutes.
+
+    One row per run of more than three events in which each follows the one before within two
+    minutes. Runs that may still grow are included.
+    """
     return _run(BurstJob, stream_table(spark, data_dir, "incident_events"))
 
 
@@ -276,7 +330,11 @@ FROM runs GROUP BY cell_y, cell_x, run HAVING event_count > 3
 
 
 def sos_police_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SOS call with the first police event nearby, if there was one."""
+    """Each SOS call with the first police event nearby, if there was one.
+
+    One row per SOS event with a place and a time. Its match lies within 200 metres and the next ten
+    minutes; without one, ``police_event_id`` and ``response_seconds`` are null.
+    """
     return _run(ResponseJob, stream_table(spark, data_dir, "incident_events"))
 
 

@@ -21,7 +21,11 @@ def _timed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threat_level_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Threat levels per city and minute over the whole archive, stored by date."""
+    """Threat levels per city and minute over the whole archive, stored by date.
+
+    One row per city and minute with an event, however late it came, beside the count of armed ones.
+    Running the job again replaces the dates that its events cover.
+    """
     folder = scratch_folder(spark, "threat-levels")
     return threat_history.backfill(read_events(spark, data_dir), folder).drop("window_date")
 
@@ -35,7 +39,11 @@ FROM timed GROUP BY window_start, city
 
 
 def merge_threat_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A threat history built by weekly loads that merge late events into earlier windows."""
+    """A threat history built by weekly loads that merge late events into earlier windows.
+
+    One row per city and minute, with the Mondays of the first and last load that added to it. The
+    counts are those of a single pass over all events.
+    """
     history = threat_history.ThreatHistory(spark, scratch_folder(spark, "threat-history"))
     history.load(read_events(spark, data_dir))
     return history.read()
@@ -51,7 +59,10 @@ FROM timed GROUP BY window_start, city
 
 
 def dense_threat_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A threat board without gaps: every listed city in every minute, LOW where it is quiet."""
+    """A threat board without gaps: every listed city in every minute, LOW where it is quiet.
+
+    One row per listed city and minute of each clock hour in which any message is dated.
+    """
     return threats.threat_board(_timed_messages(spark, data_dir), read_centres(spark, data_dir))
 
 
@@ -67,7 +78,11 @@ FROM board LEFT JOIN timed USING (window_start, city) GROUP BY window_start, cit
 
 
 def alias_merged_threat_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Threat levels with a city's spellings counted together, and the alerts that this reveals."""
+    """Threat levels with a city's spellings counted together, and the alerts that this reveals.
+
+    One row per minute and merged city. Listed names at the same position are one city, and case and
+    padding are ignored. ``hidden_alert`` is true where only the sum is critical.
+    """
     return threats.alias_merged_levels(read_events(spark, data_dir), read_centres(spark, data_dir))
 
 
@@ -87,7 +102,11 @@ FROM named GROUP BY window_start, city
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A city's consecutive critical minutes joined into episodes."""
+    """A city's consecutive critical minutes joined into episodes.
+
+    One row per episode, with its start and end, its events and its busiest minute. Any minute that
+    is not critical ends an episode.
+    """
     return alerts.episodes(read_events(spark, data_dir))
 
 
@@ -109,7 +128,11 @@ FROM marked GROUP BY city, episode_start
 
 
 def trailing_minute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert rule applied at every event, which also catches bursts across two clock minutes."""
+    """The alert rule applied at every event, which also catches bursts across two clock minutes.
+
+    One row per city and event time at which the last 60 seconds held more than three events.
+    ``missed_by_windows`` is true if neither of the two clock minutes was critical.
+    """
     return alerts.trailing_alerts(read_events(spark, data_dir))
 
 
@@ -126,7 +149,11 @@ FROM timed QUALIFY trailing_count > 3
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each critical alert took to become visible, given when its events arrived."""
+    """How long each critical alert took to become visible, given when its events arrived.
+
+    One row per critical window. It was due when its fourth event happened and could be raised when
+    its fourth event arrived. Fast clocks can make the latency negative.
+    """
     return alerts.latencies(read_events(spark, data_dir))
 
 
@@ -141,7 +168,11 @@ FROM timed GROUP BY window_start, city HAVING crime_count > 3
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts other window lengths and thresholds would have raised."""
+    """How many alerts other window lengths and thresholds would have raised.
+
+    One row per pair of five lengths and six thresholds, with the windows, cities and events that
+    would have been in an alert.
+    """
     return alerts.threshold_sweep(read_events(spark, data_dir))
 
 
@@ -162,7 +193,11 @@ GROUP BY window_minutes, threshold
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages and alerts that each watermark delay would lose at worst."""
+    """The messages and alerts that each watermark delay would lose at worst.
+
+    One row per delay, from none to an hour. The worst case is that the watermark moves after every
+    single message.
+    """
     return lateness.delay_sweep(_timed_messages(spark, data_dir))
 
 
@@ -186,7 +221,11 @@ FROM delays LEFT JOIN windows USING (delay_seconds) GROUP BY delay_seconds
 
 
 def missed_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that the live job undercounted because messages came late."""
+    """The windows that the live job undercounted because messages came late.
+
+    One row per city and minute that loses a message when the log is read every five seconds.
+    ``missed_alert`` is true if only the full count is critical.
+    """
     return lateness.undercounted_windows(_timed_messages(spark, data_dir))
 
 

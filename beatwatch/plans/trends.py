@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwatch.operators import reports, trends
+from beatwatch.operators import outbreaks, reports, trends
 from beatwatch.plans.sql_terms import ARMED, ARMED_COUNT, HEADER_FIGURES, TIMED_EVENTS
 from beatwatch.sources.tables import read_centres, read_events, read_reports
 
 
 def city_surge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's hour scored against the same hour of the two weeks before."""
+    """Each city's hour scored against the same hour of the two weeks before.
+
+    One row per named city and hour with an event. The score is the excess over the usual count in
+    units of its Poisson noise, so that large and small cities can be compared.
+    """
     return trends.surge_scores(read_events(spark, data_dir))
 
 
@@ -25,8 +29,41 @@ GROUP BY a.city, a.hour_start, a.event_count
 """
 
 
+def city_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each city's daily load most likely changed for good.
+
+    One row per named city whose load is not perfectly even, with its events per day before and
+    since ``shift_date``. The greater the likelihood ratio, the clearer the change.
+    """
+    events = read_events(spark, data_dir)
+    return outbreaks.load_shifts(events, trends.archive_days(events))
+
+
+CITY_LOAD_SHIFTS_SQL = """
+WITH span AS (
+    SELECT min(received_at)::DATE AS opening, max(received_at)::DATE + 1 AS closing
+    FROM incident_events),
+splits AS (SELECT *, opening + unnest(range(1, closing - opening))::INT AS shift_date FROM span),
+sides AS (
+    SELECT city, shift_date, shift_date - opening AS s, closing - shift_date AS t,
+        count(*) FILTER (event_time < shift_date) AS a, count(*) - a AS b
+    FROM incident_events, splits
+    WHERE city IS NOT NULL AND event_time >= opening AND event_time < closing GROUP BY 1, 2, 3, 4)
+SELECT city, shift_date, a / s AS daily_before, b / t AS daily_after,
+    a * ln(greatest(a, 1) / s) + b * ln(greatest(b, 1) / t) - (a + b) * ln((a + b) / (s + t))
+        AS log_likelihood_ratio
+FROM sides WHERE a * t <> b * s
+QUALIFY row_number() OVER (
+    PARTITION BY city ORDER BY round(log_likelihood_ratio, 9) DESC, shift_date) = 1
+"""
+
+
 def city_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per city and day that joins the header figures with the alert job's results."""
+    """One line per city and day that joins the header figures with the alert job's results.
+
+    One row per city and date of event time: incidents, armed ones and sources, the critical
+    minutes, and the busiest minute.
+    """
     return trends.daily_scorecard(read_events(spark, data_dir))
 
 
@@ -42,7 +79,11 @@ FROM counted GROUP BY city, event_date
 
 
 def top_crimes_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's three commonest crimes, and how far they exceed their share everywhere."""
+    """Each city's three commonest crimes, and how far they exceed their share everywhere.
+
+    One row per city and rank, ignoring the case and padding of crimes. A ``location_quotient``
+    above 1 means that the crime is more typical of this city than of all.
+    """
     return trends.top_crimes(read_events(spark, data_dir))
 
 
@@ -58,7 +99,11 @@ FROM counts QUALIFY crime_rank <= 3
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed city's load by weekday and hour, for planning shifts."""
+    """Each listed city's load by weekday and hour, for planning shifts.
+
+    One row per listed city and each of the 168 hours, from Monday (1) to Sunday (7), quiet ones
+    included.
+    """
     return trends.weekly_rhythm(read_events(spark, data_dir), read_centres(spark, data_dir))
 
 
@@ -77,7 +122,11 @@ GROUP BY city, day_of_week, hour_of_day
 
 
 def monthly_report_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports per city and month, against the month before and the same month a year earlier."""
+    """Reports per city and month, against the month before and the same month a year earlier.
+
+    One row per named city and month of occurrence. Copies and amended versions of a report count
+    once.
+    """
     return trends.monthly_trend(read_reports(spark, data_dir))
 
 
@@ -98,7 +147,11 @@ LEFT JOIN months y ON y.city = m.city AND y.month_start = m.month_start - INTERV
 
 
 def reporting_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each kind of crime takes to be reported."""
+    """How long each kind of crime takes to be reported.
+
+    One row per crime, with exact percentiles in seconds. Reports that lack a date or were filed
+    before they happened are counted apart, and exact copies count once.
+    """
     return reports.delay_statistics(read_reports(spark, data_dir))
 
 

@@ -34,11 +34,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
-    so_far = Window.partitionBy("file_path").orderBy("split")
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     splits = (
         lines.groupBy("file_path", "split")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("file_path", "split", (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
+        .select("file_path", "split", (last_line_no - F.col("last_id")).alias("shift"))
     )
     return lines.join(splits, ["file_path", "split"]).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"

@@ -4,7 +4,8 @@ Both kinds take rows of ``payload`` text and ``log_time``, and both are read as
 columns of the retained log, so no job needs to know which of them it talks to.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -38,11 +39,15 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. Needs Spark's Kafka connector on the class path.
+
+    ``options`` go to the connector as they are, such as ``maxOffsetsPerTrigger``.
+    """
 
     servers: str = DEFAULT_SERVERS
     name: str = DEFAULT_TOPIC
     starting_offsets: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
         """Options of the Kafka source. A checkpoint overrides the starting offsets."""
@@ -51,11 +56,12 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+            **self.options,
         }
 
     def writer_options(self) -> dict[str, str]:
         """Options of the Kafka sink."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
@@ -115,12 +121,14 @@ class FolderTopic:
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at ``kafka://host:port/name?start=earliest``, or else the folder of that path."""
+    """The topic at ``kafka://host:port/name?start=earliest``, or else the folder of that path.
+
+    Any other parameter of the address is an option of the Kafka connector.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return FolderTopic(address)
-    return KafkaTopic(
-        parts.netloc or DEFAULT_SERVERS,
-        parts.path.strip("/") or DEFAULT_TOPIC,
-        dict(parse_qsl(parts.query)).get("start", "latest"),
-    )
+    options = dict(parse_qsl(parts.query))
+    start = options.pop("start", "latest")
+    name = parts.path.strip("/") or DEFAULT_TOPIC
+    return KafkaTopic(parts.netloc or DEFAULT_SERVERS, name, start, options)

@@ -116,8 +116,8 @@ def _events(chance: random.Random) -> list[dict]:
                 "original_date": chance.choice(["2024-01-01 00:00:00", "line\nbreak", None]),
             }
         )
-    resends = [row | {"received_at": row["received_at"] + timedelta(seconds=5)} for row in rows[:60]]
-    rows += resends + rows[:20]
+    retry = timedelta(seconds=5)
+    rows += [row | {"received_at": row["received_at"] + retry} for row in rows[:60]] + rows[:20]
     ids = chance.sample(range(-100, 10_000), len(rows))
     return [row | {"event_id": event_id} for row, event_id in zip(rows, ids)]
 
@@ -127,9 +127,10 @@ def _reports(chance: random.Random) -> list[dict]:
     for _ in range(500):
         happened = SKIPPED_HOUR - timedelta(hours=chance.choice([0, chance.randrange(19_000)]))
         delay = timedelta(seconds=chance.choice([0, -0.5, 0.5, 3600, chance.randrange(10**7)]))
+        ids = [7, chance.randrange(-20, 400), chance.randrange(10**12)]
         rows.append(
             {
-                "report_id": chance.choice([7, chance.randrange(-20, 400), chance.randrange(10**12)]),
+                "report_id": chance.choice(ids),
                 "date_reported": happened + delay if chance.random() < 0.9 else None,
                 "date_of_occurrence": happened if chance.random() < 0.9 else None,
                 "city": chance.choice([*CITIES, "NaN", '"NaN"']),
@@ -174,9 +175,10 @@ def _payload(chance: random.Random, arrived: datetime) -> bytes | None:
         "longitude": None if longitude == math.inf else longitude,
         "Crime Description": chance.choice([*CRIMES, {"code": 1}]),
         "Weapon Used": chance.choice([*WEAPONS, math.nan]),
+        "Report Id": chance.choice([7, 2**53 + 1, 7.0, 7.5, "7", math.nan]),
         "extra": {"City": "Nested", "timestamp": "2025-03-09 02:00:00"},
     }
-    kept = chance.sample(list(fields.items()), chance.choice([7, 8, 8, 8]))
+    kept = chance.sample(list(fields.items()), chance.choice([8, 9, 9, 9]))
     text = json.dumps(dict(kept), ensure_ascii=chance.random() < 0.5)
     return chance.choice([*[text] * 30, f" {text}\n", text[:-1], f"{text} x", text * 2]).encode()
 

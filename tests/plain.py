@@ -29,7 +29,8 @@ def located_events(tables: str, max_latitude: float = 90) -> list[dict]:
 
 
 def distinct_reports(tables: str) -> list[dict]:
-    return list({tuple(row.values()): row for row in read_rows(tables, "incident_reports")}.values())
+    by_content = {tuple(row.values()): row for row in read_rows(tables, "incident_reports")}
+    return list(by_content.values())
 
 
 def listed_cities(tables: str) -> dict[str, dict]:

@@ -42,5 +42,5 @@ def test_query_without_sql_has_rows_only_if_its_tables_do(request, runner, table
         assert rows == []
 
 
-def test_every_query_says_what_it_answers():
-    assert [name for name, query in QUERIES.items() if not inspect.getdoc(query)] == []
+def test_every_query_says_what_its_rows_are():
+    assert [name for name, query in QUERIES.items() if "One row" not in inspect.getdoc(query)] == []

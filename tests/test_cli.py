@@ -8,6 +8,7 @@ import pytest
 from beatwatch.cli import main
 from beatwatch.jobs.monitor import Monitor
 from beatwatch.plans.catalog import named_queries
+from beatwatch.sources import geojson
 from beatwatch.sources.topics import FolderTopic
 from tests.builders import CSV_HEADER, centres, report, reports
 from tests.compare import assert_same_rows
@@ -32,13 +33,20 @@ def test_list_names_every_query(capsys):
     assert listed == list(named_queries())
 
 
+def test_describe_says_what_a_row_is(capsys):
+    assert run("describe", "heat_grid") == 0
+    assert "One row per" in capsys.readouterr().out
+
+
 def test_publish_then_follow_then_show(spark, tmp_path, feed):
     assert run("publish", **feed) == 0
-    assert run("follow", "dashboard", "--catch-up", source=feed["topic"], folder=tmp_path / "d") == 0
-    assert run("show", "dashboard", folder=tmp_path / "d", output=tmp_path / "shown") == 0
+    assert run("follow", "dashboard", "--catch-up", source=feed["topic"], folder=tmp_path) == 0
+    assert run("show", "dashboard", folder=tmp_path, output=tmp_path / "shown") == 0
     markers = spark.read.parquet(str(tmp_path / "shown")).collect()
     assert [(row.city, row.critical_alerts) for row in markers] == [("Pune", 5)] * 5
     assert all(row.latitude == pytest.approx(18.5204, abs=0.05) for row in markers)
+    assert run("show", "dashboard", folder=tmp_path, geojson=tmp_path / "map") == 0
+    assert geojson.read_points(spark, str(tmp_path / "map")).count() == 5
     assert run("follow", "console", "--catch-up", source=feed["topic"], folder=tmp_path / "c") == 0
 
 

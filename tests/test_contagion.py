@@ -52,6 +52,6 @@ def test_every_event_within_the_archive_is_attributed(runner, tables):
     areas = runner.rows("near_repeat_contagion_model", tables)
     assert {(row["cell_y"], row["cell_x"]): row["event_count"] for row in areas} == counts
     for row in areas:
-        assert 0 <= row["background_events"] <= row["event_count"]
-        assert row["background_events"] + row["triggered_events"] == pytest.approx(row["event_count"])
+        causes = row["background_events"], row["triggered_events"]
+        assert min(causes) >= 0 and sum(causes) == pytest.approx(row["event_count"])
         assert 0 < row["branching_ratio"] < 1

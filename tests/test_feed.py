@@ -146,10 +146,10 @@ def test_a_publisher_that_fails_leaves_no_message(spark, tmp_path):
 def test_topic_addresses():
     assert topic_at("s3a://bucket/feed") == FolderTopic("s3a://bucket/feed")
     assert topic_at("kafka://") == KafkaTopic("localhost:9092", "crime_reports", "latest")
-    topic = topic_at("kafka://a.example:1,b.example:2/feed?start=earliest")
-    servers = {"kafka.bootstrap.servers": "a.example:1,b.example:2"}
-    assert topic.writer_options() == servers | {"topic": "feed"}
-    reading = servers | {"subscribe": "feed", "startingOffsets": "earliest"}
+    topic = topic_at("kafka://a.example:1,b.example:2/feed?start=earliest&kafka.client.id=map")
+    common = {"kafka.bootstrap.servers": "a.example:1,b.example:2", "kafka.client.id": "map"}
+    assert topic.writer_options() == common | {"topic": "feed"}
+    reading = common | {"subscribe": "feed", "startingOffsets": "earliest"}
     assert reading.items() <= topic.reader_options().items()
 
 

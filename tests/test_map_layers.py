@@ -1,5 +1,6 @@
 """The layers that are sampled or approximated, against their definitions."""
 
+import json
 import math
 import random
 from collections import Counter, defaultdict
@@ -57,6 +58,19 @@ def test_thinning_does_not_depend_on_the_layout(spark, runner, awkward_tables):
     assert_same_rows(again, runner.table("thin_map_markers", awkward_tables))
 
 
+def test_exported_features_are_the_markers_in_their_tiles(runner, tables):
+    markers = {row["event_id"]: row for row in runner.rows("marker_popups", tables)}
+    for row in runner.rows("export_marker_geojson", tables):
+        feature = json.loads(row["feature"])
+        marker = markers.pop(feature["properties"]["event_id"])
+        position, tile = [marker["longitude"], marker["latitude"]], pixel(marker, 5) / 256
+        assert feature["type"] == "Feature"
+        assert feature["geometry"] == {"type": "Point", "coordinates": position}
+        assert all(feature["properties"][name] == marker[name] for name in ("tooltip", "popup"))
+        assert (row["tile_x"], row["tile_y"]) == (min(int(tile.real), 31), int(tile.imag))
+    assert all(abs(marker["latitude"]) > 85 for marker in markers.values())
+
+
 def encloses(outline: list[dict], point: dict) -> bool:
     """Whether a counter-clockwise outline holds the point, give or take rounding."""
     here = complex(point["longitude"], point["latitude"])

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatwatch.operators.proximity import Reach, chains_within, crowds, least_within, sums_within
+from beatwatch.plans import hotspots
 from tests.builders import NOON, event, events
+from tests.compare import assert_same_rows, run_sql
 
 AROUND = Reach(200, 600, 600)
 AFTER = Reach(200, 0, 600)
@@ -81,6 +83,14 @@ def test_chains(points):
     assert dict(chains_within(points, AROUND, "event_id").collect()) == dict(enumerate(chain))
 
 
+def test_density_clusters_are_the_same_when_boxes_are_split(spark, monkeypatch, awkward_tables):
+    monkeypatch.setattr(crowds, "BOX_ROWS", 20)
+    assert_same_rows(
+        hotspots.incident_density_clusters(spark, awkward_tables),
+        run_sql(hotspots.INCIDENT_DENSITY_CLUSTERS_SQL, awkward_tables),
+    )
+
+
 def test_chains_need_a_mutual_reach(spark):
     with pytest.raises(ValueError, match="same reach"):
         chains_within(events(spark, []), AFTER, "event_id")

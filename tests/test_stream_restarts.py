@@ -64,9 +64,10 @@ def run_both_ways(spark, name: str, folder: Path):
 def outcomes(request, spark, tmp_path_factory):
     """The runs of all selected jobs, side by side."""
     names = [t.callspec.params["name"] for t in request.session.items if t.path == request.path]
+    folder = tmp_path_factory.mktemp("restarts")
     with ThreadPoolExecutor(6) as pool:
         yield {
-            name: pool.submit(run_both_ways, spark.newSession(), name, tmp_path_factory.mktemp(name))
+            name: pool.submit(run_both_ways, spark.newSession(), name, folder / name)
             for name in names
         }
 
