@@ -41,14 +41,14 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
-def as_instant(time: Column) -> Column:
-    """A wall-clock time as a zoned timestamp, the only type that can carry a watermark."""
-    return F.timestamp_micros(epoch_micros(time))
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def as_wall_clock(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    """What a UTC clock shows at a zoned timestamp."""
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def week_start(time: Column) -> Column:

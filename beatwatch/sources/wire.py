@@ -4,6 +4,7 @@ Senders write a missing value as the bare token ``NaN``. The decoder reads it as
 strict about everything else. The encoder writes standard JSON only.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,9 @@ _UP_TO_BARE_INFINITY = rf'\A(?:[^"I]++|{_STRING_LITERAL})*+I'
 _NAN_AS_TEXT = '"NaN"'
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_END_FIELD, _FAULT_FIELD = "end of payload", "unreadable payload"
+
+# Fields that the decoder adds for its own use, under names that no sender can know.
+_END_FIELD, _FAULT_FIELD = (f"{purpose} {secrets.token_hex(6)}" for purpose in ("end", "fault"))
 
 
 def encode(rows: DataFrame, columns: Sequence[str]) -> Column:

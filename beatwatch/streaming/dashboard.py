@@ -12,7 +12,8 @@ from beatwatch.scratch import materialize, materialize_with
 from beatwatch.sources import wire
 from beatwatch.sources.increments import IncrementalTable
 from beatwatch.sources.stores import Commit, Store
-from beatwatch.streaming.job import StoringJob, UpsertJob, on_wall_clock, watermarked
+from beatwatch.streaming.job import StoringJob, UpsertJob
+from beatwatch.streaming.watermarks import on_wall_clock, watermarked
 
 _HEADER = "total_incidents bigint, critical_alerts bigint, unique_sources bigint"
 _ARRIVAL = "log_time timestamp_ntz, log_partition bigint, log_offset bigint"

@@ -6,18 +6,13 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import TimestampType
 
-from beatwatch.functions.clock import as_instant, as_wall_clock
 from beatwatch.session import overriding
 from beatwatch.sources import files
 from beatwatch.sources.increments import COMPACT_EVERY, IncrementalTable
 from beatwatch.streaming.settings import query_settings
-
-# How far event times may trail the newest one before their window is closed.
-WATERMARK_DELAY = "1 minute"
+from beatwatch.streaming.watermarks import WATERMARK_DELAY
 
 
 class StreamJob(ABC):
@@ -131,14 +126,3 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def watermarked(events: DataFrame, delay: str, time: str = "event_time") -> DataFrame:
-    """The stream with a watermark that trails the greatest ``time`` by ``delay``."""
-    return events.withColumn(time, as_instant(F.col(time))).withWatermark(time, delay)
-
-
-def on_wall_clock(rows: DataFrame) -> DataFrame:
-    """Turn the instants that watermarks need back into wall-clock times."""
-    instants = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
-    return rows.withColumns({name: as_wall_clock(F.col(name)) for name in instants})

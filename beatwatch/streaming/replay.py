@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.functions.clock import MICROS_PER_HOUR, as_wall_clock, epoch_micros, floor_div
+from beatwatch.functions.clock import MICROS_PER_HOUR, epoch_micros, floor_div, from_epoch_micros
 from beatwatch.scratch import scratch_folder
 from beatwatch.sources import files
 from beatwatch.sources.topics import FolderTopic
@@ -17,7 +17,7 @@ def log_hour() -> Column:
 
 def hour_start(hour: Column) -> Column:
     """The time at which a :func:`log_hour` begins."""
-    return as_wall_clock(F.timestamp_micros(hour * MICROS_PER_HOUR))
+    return from_epoch_micros(hour * MICROS_PER_HOUR)
 
 
 def replay(job: StreamJob, messages: DataFrame, part_no: Column) -> Column:

@@ -12,18 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
-from beatwatch.functions.clock import as_instant
 from beatwatch.functions.incidents import CRITICAL_ABOVE, has_place_and_time, is_armed
 from beatwatch.scratch import materialize
 from beatwatch.sources import wire
 from beatwatch.sources.increments import IncrementalTable
-from beatwatch.streaming.job import (
-    WATERMARK_DELAY,
-    StoringJob,
-    add_or_drain,
-    on_wall_clock,
-    watermarked,
-)
+from beatwatch.streaming.job import StoringJob, add_or_drain
+from beatwatch.streaming.watermarks import WATERMARK_DELAY, on_wall_clock, stream_time, watermarked
 
 
 class SessionJob(StoringJob):
@@ -104,7 +98,7 @@ class BurstJob(SessionJob):
 
         # An event dated after its own arrival counts, but must not move the watermark: one clock
         # that is a year ahead would make every event after it late.
-        ahead = events.where("is_ahead").withColumn("time", as_instant(F.col("time")))
+        ahead = events.where("is_ahead").withColumn("time", stream_time(F.col("time")))
         return watermarked(events.where(~F.col("is_ahead")), self.delay, "time").union(ahead)
 
     def measures(self) -> dict[str, Column]:

@@ -9,16 +9,8 @@ from beatwatch.operators import alerts
 from beatwatch.operators.threats import ALERT_WINDOW, window_counts
 from beatwatch.sources import wire
 from beatwatch.sources.increments import IncrementalTable
-from beatwatch.streaming.job import (
-    WATERMARK_DELAY,
-    StoringJob,
-    StreamJob,
-    UpsertJob,
-    add_or_drain,
-    on_wall_clock,
-    read_once,
-    watermarked,
-)
+from beatwatch.streaming.job import StoringJob, StreamJob, UpsertJob, add_or_drain, read_once
+from beatwatch.streaming.watermarks import WATERMARK_DELAY, on_wall_clock, watermarked
 
 _WINDOW_KEYS = ("window_start", "city")
 _COUNTS = "window_start timestamp_ntz, city string, crime_count bigint"

@@ -17,6 +17,7 @@ from beatwatch.schemas import TABLES
 from tests.builders import CSV_HEADER, arrow_table, export_lines
 
 SKIPPED_HOUR = datetime(2025, 3, 9, 2)
+RESET_CLOCK = datetime(1969, 12, 31, 19)
 
 # The last two names sort one way by code point and the other way in UTF-16.
 CENTRES = {
@@ -99,7 +100,7 @@ def _events(chance: random.Random) -> list[dict]:
         seconds = chance.choice([0, 60 * chance.randrange(-5, 70), chance.randrange(-300, 1500)])
         happened = SKIPPED_HOUR + timedelta(-days_ago, seconds + chance.choice([0, 0, 0, 0.25]))
         lag = timedelta(seconds=chance.choice([0, 0, 0, -2, 0.5, 60, 61, 9000]))
-        broken_clocks = [None, happened.replace(year=1969), happened.replace(year=2026)]
+        broken_clocks = [None, RESET_CLOCK, happened.replace(year=1), happened.replace(year=2026)]
         city = chance.choice(CITIES)
         latitude, longitude = _position(chance, city)
         rows.append(
@@ -165,6 +166,7 @@ def _payload(chance: random.Random, arrived: datetime) -> bytes | None:
     if chance.random() < 0.05:
         return chance.choice(BROKEN_PAYLOADS)
     happened = arrived - timedelta(seconds=chance.choice([0, 0, 0, 0, -70, 30, 60, 120, 4000]))
+    happened = happened if chance.random() < 0.97 else RESET_CLOCK
     city = chance.choice(CITIES)
     latitude, longitude = _position(chance, city)
     fields = {
