@@ -38,7 +38,7 @@ def map_chunks(
         if held:
             yield from function(held).to_batches()
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema if isinstance(schema, str) else schema.toNullable())
 
 
 def map_groups(
@@ -50,8 +50,7 @@ def map_groups(
 ) -> DataFrame:
     """Like ``groupBy(group).applyInArrow``, but with many groups per call, for tiny groups.
 
-    ``group`` is a number, and the caller bounds the size of a group. Rows arrive sorted by
-    group and then by ``order``.
+    ``group`` is a number by which the caller has partitioned the rows, and the caller bounds the
+    size of a group. Rows arrive sorted by group and then by ``order``.
     """
-    in_order = rows.repartition(group).sortWithinPartitions(group, *order)
-    return map_chunks(in_order, function, schema, whole=group)
+    return map_chunks(rows.sortWithinPartitions(group, *order), function, schema, whole=group)

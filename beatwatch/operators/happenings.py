@@ -9,7 +9,13 @@ from beatwatch.functions.clock import MICROS_PER_SECOND, floor_div, micros_betwe
 from beatwatch.functions.incidents import SOURCE_FAMILIES, has_place_and_time, source_family
 from beatwatch.functions.sums import sum_where
 from beatwatch.operators.joins import measured_lookup, side_by_side, stack
-from beatwatch.operators.proximity import Reach, chains_within, least_within, sums_within
+from beatwatch.operators.proximity import (
+    Reach,
+    chains_within,
+    counts_within,
+    least_within,
+    sums_within,
+)
 from beatwatch.operators.ranking import exact_quantiles
 from beatwatch.scratch import materialize
 
@@ -65,14 +71,16 @@ def corroboration_rates(events: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
+def calls_and_police(events: DataFrame) -> DataFrame:
+    """The SOS calls and police events that have a place and a time, on a table or a stream."""
+    return events.where(has_place_and_time() & source_family().isin("SOS", "POLICE"))
+
+
 def first_responses(events: DataFrame, reach: Reach = RESPONSE) -> DataFrame:
     """Each SOS call with its ``response``: time and id of the first police event within reach."""
-    placed = events.where(has_place_and_time())
-    calls = placed.where(source_family() == "SOS").select(*_POINT, "city")
-    police = placed.where(source_family() == "POLICE").select(
-        *_POINT, F.struct("event_time", "event_id").alias("response")
-    )
-    return least_within(calls, police, reach, "response", ["event_id", "city", "event_time"])
+    response = F.when(source_family() == "POLICE", F.struct("event_time", "event_id"))
+    points = calls_and_police(events).withColumn("response", response)
+    return least_within(points, reach, "response", ["event_id", "city", "event_time"])
 
 
 def response_seconds() -> Column:
@@ -108,15 +116,15 @@ def density_clusters(events: DataFrame, reach: Reach = NEARBY, min_events: int =
     event joins the first cluster within its reach as a border, or else is noise.
     """
     neighbours = F.col("neighbours")
-    points = events.where(has_place_and_time()).withColumn("neighbours", F.lit(1).cast("bigint"))
-    counted = materialize(sums_within(points, reach, ["neighbours"], _POINT))
+    points = events.where(has_place_and_time())
+    counted = materialize(counts_within(points, reach, min_events, _POINT))
 
     cores = counted.where(neighbours >= min_events)
     chains = chains_within(cores, reach, "event_id").withColumnRenamed("chain", "cluster_id")
     cores = materialize(cores.join(chains, "event_id"))
 
     fringe = counted.where(neighbours.between(2, min_events - 1))
-    fringe = materialize(least_within(fringe, cores, reach, "cluster_id", ["event_id"]))
+    fringe = materialize(least_within(stack(fringe, cores), reach, "cluster_id", ["event_id"]))
     fringe_role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
     judged = stack(
         cores.withColumn("cluster_role", F.lit("core")),

@@ -3,7 +3,7 @@
 Each function takes the rows of whole boxes, sorted by box, and gives one answer per row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,85 +11,123 @@ import pyarrow as pa
 from beatwatch.operators.components import lowest_connected
 from beatwatch.operators.proximity.reach import AXES, Reach
 
-# Up to this many probes and targets are compared as one matrix, which fits a core's cache.
-BLOCK_PROBES = 400
-BLOCK_TARGETS = 200
+# A matrix of this many comparisons fits a core's cache. Fewer targets are not worth halving.
+_BLOCK_PAIRS = 40_000
+_BLOCK_TARGETS = 64
+
+# The lines of the table of coordinates.
+_PLACE, _TIME, _BOX = slice(0, 3), 3, 4
 
 
 def reached_sums(rows: pa.Table, reach: Reach, weights: np.ndarray) -> np.ndarray:
-    """The column sums of ``weights`` over the targets that each probe reaches."""
+    """The column sums of ``weights`` over the targets in reach. Boxes must be sorted by time."""
+    times = rows["t"].to_numpy()
+    earliest, latest = (times + offset for offset in reach.offsets("t"))
     weights, sums = weights.astype(float), np.zeros(weights.shape)
-    for probes, targets, reached in _blocks(rows, reach):
-        sums[probes] += weights[targets].sum(0) if reached is None else reached @ weights[targets]
+    for probes, targets, reached in _blocks(rows, reach, at_any_time=True):
+        if reached is None:
+            running = np.cumsum(np.insert(weights[targets], 0, 0, axis=0), axis=0)
+            start = np.searchsorted(times[targets], earliest[probes], "left")
+            stop = np.searchsorted(times[targets], latest[probes], "right")
+            found = running.take(stop, 0) - running.take(start, 0)
+        else:
+            found = reached.astype(float) @ weights.take(targets, 0)
+        sums[probes] = sums.take(probes, 0) + found
     return sums.astype(np.int64)
 
 
-def first_reached(rows: pa.Table, reach: Reach) -> np.ndarray:
-    """The index of the first target that each probe reaches, or else the number of rows."""
+def first_reached(rows: pa.Table, reach: Reach) -> pa.Array:
+    """The index of the first target that each probe reaches; null if it reaches none."""
     none = len(rows)
     first = np.full(none, none)
-    for probes, targets, reached in _blocks(rows, reach):
-        found = targets.min() if reached is None else np.where(reached, targets, none).min(1)
+
+    def may_improve(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return first[probes] > targets[0]
+
+    for probes, targets, reached in _blocks(rows, reach, may_improve):
+        found = targets[0] if reached is None else np.where(reached, targets, none).min(1)
         first[probes] = np.minimum(first[probes], found)
-    return first
+    return pa.array(first, mask=first == none)
 
 
-def chain_roots(rows: pa.Table, reach: Reach) -> np.ndarray:
-    """The index of the first row that each row is connected to, from probe to target or back."""
-    edges = [np.empty((2, 0), int)]
-    for probes, targets, reached in _blocks(rows, reach):
-        if reached is None:
-            members = np.concatenate([probes, targets])
-            edges.append([members, np.full(len(members), targets[0])])
-            continue
+def chain_roots(rows: pa.Table, reach: Reach) -> pa.Array:
+    """The least ``root`` that each row is connected to. Rows of the same root already are."""
+    roots, label = np.unique(rows["root"], return_inverse=True)
+
+    def may_be_apart(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return (label[probes] != label[targets].min()) | (label[probes] != label[targets].max())
+
+    def united(links: list[np.ndarray]) -> np.ndarray:
+        return lowest_connected(len(roots), *label[np.hstack(links)])[label] if links else label
 
-        # A probe links to its first target, and that one to all others that such probes reach.
-        probes, reached = probes[reached.any(1)], reached[reached.any(1)]
-        first = reached.argmax(1)
-        order = np.argsort(first)
-        hubs, starts = np.unique(first[order], return_index=True)
-        hub, other = np.nonzero(np.logical_or.reduceat(reached[order], starts))
-        edges += [[probes, targets[first]], [targets[hubs[hub]], targets[other]]]
-    return lowest_connected(len(rows), *np.concatenate(edges, axis=1))
+    # Labels are brought up to date as links pile up, so that what is connected is skipped.
+    links, held = [], 0
+    for block in _blocks(rows, reach, may_be_apart):
+        links.append(_links(*block))
+        held += links[-1].shape[1]
+        if held > len(rows):
+            label, links, held = united(links), [], 0
+    return pa.array(roots[united(links)])
+
+
+def _links(probes: np.ndarray, targets: np.ndarray, reached: np.ndarray | None) -> np.ndarray:
+    """Two lines of indexes: a few links that connect the same rows as all pairs in reach would.
+
+    A probe links to its first target, and that one to all others that such probes reach.
+    """
+    if reached is None:
+        members = np.concatenate([probes, targets])
+        return np.array([members, np.full(len(members), targets[0])])
+    probes, reached = probes[reached.any(1)], reached[reached.any(1)]
+    first = reached.argmax(1)
+    order = np.argsort(first)
+    hubs, starts = np.unique(first[order], return_index=True)
+    hub, other = np.nonzero(np.logical_or.reduceat(reached[order], starts))
+    return np.hstack([[probes, targets[first]], [targets[hubs[hub]], targets[other]]])
 
 
 def _blocks(
-    rows: pa.Table, reach: Reach
+    rows: pa.Table,
+    reach: Reach,
+    matters: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    at_any_time: bool = False,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-    """Indexes of probes and targets, with the matrix of who reaches whom or None if all do.
+    """Rising indexes of probes and targets, with the matrix of who reaches whom or None if all do.
 
-    The targets are halved again and again. A probe follows only the halves that the rim of its
-    reach runs through, so that it pays for the rim of a crowd and not for the crowd.
+    The targets are halved again and again. A probe follows only the halves that ``matters`` picks
+    and that the rim of its reach runs through, so it pays for the rim of a crowd and not for the
+    crowd. With ``at_any_time``, None says only that all are near, and times are the caller's task.
     """
     points = _coordinates(rows)
-    limit = reach.chord**2
+    earliest, latest = reach.offsets("t")
     units = np.array([*map(reach.box_side, AXES), 1e-9])
-    lowest, highest = (np.array([[offset], [0]]) for offset in reach.offsets("t"))
-
-    def fits(distances: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        in_time_and_box = ((first[3:] >= lowest) & (last[3:] <= highest)).all(0)
-        return in_time_and_box & (np.square(distances[:3]).sum(0) <= limit)
 
     pending = [(np.flatnonzero(rows["is_probe"]), np.flatnonzero(rows["is_target"]))]
     while pending:
         probes, targets = pending.pop()
+        if matters and len(targets):
+            probes = probes[matters(probes, targets)]
         if not len(probes) or not len(targets):
             continue
         here, there = points.take(probes, 1), points.take(targets, 1)
         low, high = there.min(1, keepdims=True), there.max(1, keepdims=True)
-        to_low, to_high = low - here, high - here
-        covers = fits(np.maximum(-to_low, to_high), to_low, to_high)
-        on_rim = fits(np.maximum(np.maximum(to_low, -to_high), 0), to_high, to_low) & ~covers
+        touches, covers = _overlap(low - here, high - here, reach, at_any_time)
         if covers.any():
             yield probes[covers], targets, None
-        probes = probes[on_rim]
-        if len(targets) > BLOCK_TARGETS:
-            widest, half = ((high - low).ravel() / units).argmax(), len(targets) // 2
-            targets = targets[np.argpartition(there[widest], half)]
-            pending += [(probes, targets[:half]), (probes, targets[half:])]
+        probes = probes[touches & ~covers]
+
+        if len(targets) > _BLOCK_TARGETS and len(probes) * len(targets) > _BLOCK_PAIRS:
+            extent = (high - low).ravel()
+            if at_any_time and extent[_TIME] <= 2 * (latest - earliest):
+                extent[_TIME] = 0
+            half = len(targets) // 2
+            parted = targets[np.argpartition(there[(extent / units).argmax()], half)]
+            halves = sorted(map(np.sort, np.split(parted, [half])), key=lambda part: -part[0])
+            pending += [(probes, part) for part in halves]
         else:
-            for start in range(0, len(probes), BLOCK_PROBES):
-                block = probes[start : start + BLOCK_PROBES]
+            step = max(_BLOCK_PAIRS // len(targets), 1)
+            for start in range(0, len(probes), step):
+                block = probes[start : start + step]
                 yield block, targets, _reached(points.take(block, 1), there, reach)
 
 
@@ -100,12 +138,32 @@ def _coordinates(rows: pa.Table) -> np.ndarray:
     return np.array([*(values - values[first][box] for values in axes), box], dtype=float)
 
 
+def _overlap(
+    to_low: np.ndarray, to_high: np.ndarray, reach: Reach, at_any_time: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each probe reaches some and all of an extent, given the steps to its two corners."""
+    earliest, latest = reach.offsets("t")
+
+    def is_near(steps: np.ndarray) -> np.ndarray:
+        squares = np.einsum("ij,ij->j", steps[_PLACE], steps[_PLACE])
+        return (squares <= reach.chord**2) & (steps[_BOX] == 0)
+
+    touches = is_near(np.minimum(np.maximum(to_low, 0), to_high))
+    touches &= (to_high[_TIME] >= earliest) & (to_low[_TIME] <= latest)
+    covers = touches & is_near(np.maximum(-to_low, to_high))
+    if not at_any_time:
+        covers &= (to_low[_TIME] >= earliest) & (to_high[_TIME] <= latest)
+    return touches, covers
+
+
 def _reached(probes: np.ndarray, targets: np.ndarray, reach: Reach) -> np.ndarray:
-    """The matrix that says for every probe which of the targets it reaches."""
-    here, there = probes[:3], targets[:3]
-    closeness = 2 * here.T @ there
-    closeness -= np.square(there).sum(0)
-    reached = closeness >= (np.square(here).sum(0) - reach.chord**2)[:, None]
-    earliest, latest = (probes[3, :, None] + offset for offset in reach.offsets("t"))
-    reached &= (targets[3] >= earliest) & (targets[3] <= latest)
-    return reached & (targets[4] == probes[4, :, None])
+    """For probes that touch the extent of the targets, the matrix of which ones each reaches."""
+    here, there = probes[_PLACE], targets[_PLACE]
+    closeness = 2 * there.T @ here
+    closeness -= np.square(there).sum(0)[:, None]
+    reached = closeness >= np.square(here).sum(0) - reach.chord**2
+    earliest, latest = (probes[_TIME] + offset for offset in reach.offsets("t"))
+    reached &= (targets[_TIME, :, None] >= earliest) & (targets[_TIME, :, None] <= latest)
+    if targets[_BOX, 0] != targets[_BOX, -1]:
+        reached &= targets[_BOX, :, None] == probes[_BOX]
+    return reached.T

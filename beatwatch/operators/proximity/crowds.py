@@ -12,20 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import floor_div
-from beatwatch.operators.joins import measured_lookup, stack
+from beatwatch.operators.joins import measured_lookup, size_in_bytes, stack, with_join_hint
+from beatwatch.operators.proximity import boxes
 from beatwatch.operators.proximity.reach import AXES, SPACE, Reach
 from beatwatch.scratch import materialize, materialize_with
 
 Merges = Mapping[str, Callable[[str], Column]]
 
-# A box with more rows is crowded. Its pieces have about this many probes and targets at most.
-BOX_ROWS = 50_000
-
 # A section consists of up to 2 ** SECTION_BITS smaller ones.
 SECTION_BITS = 6
 
 _CURVE_BITS = 15
 
+# The pieces of crowded boxes get up to this many times the session's usual number of tasks.
+_MORE_TASKS = 8
+
+# What a section knows the lowest and the highest value of.
+_SPANNED = (*AXES, "label")
+
 
 def merged(merges: Merges) -> list[Column]:
     """Aggregates: the measures of several targets, combined under their own names."""
@@ -33,19 +37,30 @@ def merged(merges: Merges) -> list[Column]:
 
 
 def split(
-    visits: DataFrame, reach: Reach, keep: Sequence[str], merges: Merges
-) -> tuple[DataFrame, list[DataFrame]]:
+    visits: DataFrame, reach: Reach, keep: Sequence[str], merges: Merges, label: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The ``visits`` that are left to compare, in small boxes, and the answers from summaries.
 
-    A probe that is not itself a target may reach nothing, so it also gets an answer of nulls.
+    ``merges`` names the targets' measures and the aggregate that combines each. A probe that is
+    not itself a target may reach nothing, so it also gets an answer of nulls. If there is a
+    ``label``, a probe skips sections that hold only its own, and opens those that hold several.
     """
-    visits = materialize(visits)
+    own_label = F.col(label) if label else F.lit(None).cast("bigint")
     targets = _in_runs(visits.where("is_target"), reach, merges)
+    runs = (
+        targets.withColumn("label", own_label)
+        .withColumns({f"{end}_{name}": F.col(name) for end in ("low", "high") for name in _SPANNED})
+        .groupBy("box", "run")
+        .agg(*_extent(), *merged(merges))
+    )
     place = F.row_number().over(Window.partitionBy("box").orderBy("run")).cast("bigint") - 1
-    points = {f"{end}_{axis}": F.col(axis) for end in ("low", "high") for axis in AXES}
-    runs = targets.withColumns(points).groupBy("box", "run").agg(*_extent(), *merged(merges))
     runs, longest = materialize_with(runs.withColumn("place", place), last=F.max("place"))
 
+    is_uniform = F.col("low_label").eqNullSafe(F.col("high_label"))
+    is_own = F.coalesce(is_uniform & (own_label == F.col("low_label")), F.lit(False))
+    matters = _touches(reach) & ~is_own
+    is_summarized = _covers(reach) & is_uniform
+
     probes = visits.where("is_probe").withColumns({"is_target": F.lit(False), "parent": F.lit(0)})
     summarized = [visits.where(~F.col("is_target")).select(*keep)]
     for shift in reversed(range(0, (longest.last or 1).bit_length(), SECTION_BITS)):
@@ -54,11 +69,11 @@ def split(
             F.shiftright("place", shift + SECTION_BITS).alias("parent"),
             F.shiftright("place", shift).alias("section"),
         ).agg(F.min("run").alias("run"), *_extent(), F.struct(*merged(merges)).alias("summary"))
-        met = probes.join(measured_lookup(sections), ["box", "parent"]).where(_touches(reach))
-        summarized.append(met.where(_is_summarized(reach)).select(*keep, "summary.*"))
-        rim = met.where(~_is_summarized(reach))
+        met = probes.join(measured_lookup(sections), ["box", "parent"]).where(matters)
+        summarized.append(met.where(is_summarized).select(*keep, "summary.*"))
+        rim = met.where(~is_summarized)
         probes = rim.select(*visits.columns, F.col("section").alias("parent"))
-    return _salted(rim.select(*visits.columns, "run"), targets, keep), summarized
+    return _salted(rim.select(*visits.columns, "run"), targets, keep), stack(*summarized)
 
 
 def _in_runs(targets: DataFrame, reach: Reach, merges: Merges) -> DataFrame:
@@ -78,26 +93,39 @@ def _in_runs(targets: DataFrame, reach: Reach, merges: Merges) -> DataFrame:
         .select("box", F.expr(interleaved_bits).alias("curve"), *AXES, *merges)
         .orderBy("box", "curve", *AXES)
         .withColumn("run", F.monotonically_increasing_id())
-        .select("box", floor_div(F.col("run"), BOX_ROWS).alias("run"), *AXES, *merges)
+        .select("box", floor_div(F.col("run"), boxes.BOX_ROWS).alias("run"), *AXES, *merges)
     )
 
 
 def _salted(probes: DataFrame, targets: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Deal out the probes of each run to new boxes, each of which gets a copy of its targets."""
+    """Deal out the probes of each run to new boxes, each of which gets a copy of its targets.
+
+    These boxes cost far more than their bytes suggest, so Spark must not pack them by size.
+    """
     run = ["box", "run"]
-    loads = measured_lookup(probes.groupBy(*run).agg(F.ceil(F.count("*") / BOX_ROWS).alias("n")))
+    needed = F.ceil(F.count("*") / boxes.BOX_ROWS).alias("n")
+    loads, measured = materialize_with(
+        probes.groupBy(*run).agg(needed), size=size_in_bytes(), boxes=F.sum("n")
+    )
+    loads = with_join_hint(loads, measured.size)
     dealt = probes.join(loads, run).withColumn("salt", F.pmod(F.xxhash64(*keep), "n"))
     copied = (
         targets.join(loads, run)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .withColumns({"is_probe": F.lit(False), "is_target": F.lit(True)})
     )
-    return stack(dealt, copied).withColumn("box", F.xxhash64(*run, "salt")).drop("run", "n", "salt")
+    usual_tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        stack(dealt, copied)
+        .withColumn("box", F.xxhash64(*run, "salt"))
+        .drop("run", "n", "salt")
+        .repartition(min(measured.boxes or 1, _MORE_TASKS * usual_tasks), "box")
+    )
 
 
 def _extent() -> list[Column]:
-    lows = [F.min(f"low_{axis}").alias(f"low_{axis}") for axis in AXES]
-    return lows + [F.max(f"high_{axis}").alias(f"high_{axis}") for axis in AXES]
+    lows = [F.min(f"low_{name}").alias(f"low_{name}") for name in _SPANNED]
+    return lows + [F.max(f"high_{name}").alias(f"high_{name}") for name in _SPANNED]
 
 
 def _to_edges(axis: str) -> tuple[Column, Column]:
@@ -117,11 +145,7 @@ def _touches(reach: Reach) -> Column:
     return _fits(reach, nearest, *reversed(_to_edges("t")))
 
 
-def _is_summarized(reach: Reach) -> Column:
-    """The probe reaches all of the section, and the section is no wider than one reach.
-
-    Only chains need the second part: it lets one target stand for all, as they reach each other.
-    """
+def _covers(reach: Reach) -> Column:
+    """All of the section's extent lies within the probe's reach."""
     farthest = [F.greatest(-low, high) for low, high in map(_to_edges, SPACE)]
-    *widths, duration = (F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES)
-    return _fits(reach, farthest, *_to_edges("t")) & _fits(reach, widths, F.lit(0), duration)
+    return _fits(reach, farthest, *_to_edges("t"))

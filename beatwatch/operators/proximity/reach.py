@@ -38,3 +38,8 @@ class Reach(NamedTuple):
         """The length of a box along an axis."""
         lowest, highest = self.offsets(axis)
         return BOX_REACHES * max(-lowest, highest, 1)
+
+    def grain_side(self, axis: str) -> float:
+        """The length of a cube whose points also reach all those of the cubes on its faces."""
+        lowest, highest = self.offsets(axis)
+        return highest / 2.5 if axis in SPACE else max(min(-lowest, highest) // 2, 1)

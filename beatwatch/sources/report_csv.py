@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import parse_time
+from beatwatch.operators.joins import measured_lookup
+from beatwatch.scratch import materialize
 
 DATE_COLUMNS = ("date_reported", "date_of_occurrence")
 TEXT_COLUMNS = ("city", "crime_description", "weapon_used", "remarks")
@@ -24,23 +26,25 @@ _RECORD = rf'\A(?:\d{{1,18}}|"\d{{1,18}}")(?:,{_FIELD}){{{len(REPORT_COLUMNS) -
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` as ``file_name``, ``line_no`` and ``line_text``.
 
-    A first scan counts the lines of every file split. The second adds to each line's place in
-    its split the lines of the splits before, so the text itself needs no sort.
+    A line's number is its place in its file split plus the lines of the splits before, so the
+    text is neither sorted nor shuffled. The files are read once, as a second scan might be split
+    differently.
     """
-    lines = spark.read.text(path).select(
+    scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(scanned)
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     splits = (
         lines.groupBy("file_path", "split")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
         .select("file_path", "split", (last_line_no - F.col("last_id")).alias("shift"))
     )
-    return lines.join(splits, ["file_path", "split"]).select(
+    return lines.join(measured_lookup(splits), ["file_path", "split"]).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 

@@ -152,7 +152,7 @@ def _with_end_mark(messages: DataFrame, text: Column) -> DataFrame:
     from_json stops after the first value and would accept whatever follows it. It finds the mark
     only if the object it read reaches to the end of the text.
     """
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(" \t\r\n")))
     text = F.col("marked")
     unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     comma = F.when(text.contains('"'), ",").otherwise("")

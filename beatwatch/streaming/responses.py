@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div
-from beatwatch.functions.incidents import has_place_and_time, source_family
-from beatwatch.operators.happenings import RESPONSE, first_responses, response_seconds
+from beatwatch.operators.happenings import (
+    RESPONSE,
+    calls_and_police,
+    first_responses,
+    response_seconds,
+)
 from beatwatch.operators.joins import measured_lookup
 from beatwatch.operators.proximity import Reach
 from beatwatch.sources.increments import IncrementalTable
@@ -47,7 +51,7 @@ class ResponseJob(StoringJob):
         slot_seconds = max(self.reach.seconds_before, self.reach.seconds_after, 1)
         slot = floor_div(epoch_micros(F.col("event_time")), slot_seconds * MICROS_PER_SECOND)
         return (
-            stream.where(has_place_and_time() & source_family().isin("SOS", "POLICE"))
+            calls_and_police(stream)
             .select("event_id", "source_id", "city", "latitude", "longitude", "event_time")
             .withColumn("slot", slot)
             .withColumn("period", _period())

@@ -98,7 +98,8 @@ class NotificationJob(StoringJob):
     """Notify once when a city turns critical, then keep quiet for a quarter of an hour.
 
     A notification enters the outbox in the batch that makes its minute critical, without waiting
-    for the minute to close. The outbox is also the memory of each city's quiet time.
+    for the minute to close, and is not taken back if the minute before turns critical later. The
+    outbox is also the memory of each city's quiet time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY):

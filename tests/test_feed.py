@@ -30,7 +30,7 @@ REPORT_FIELDS = {
 
 def on_wire(value):
     if isinstance(value, datetime):
-        return f"{value:%F %T}"
+        return value.isoformat(" ", "seconds")
     return None if isinstance(value, float) and not math.isfinite(value) else value
 
 

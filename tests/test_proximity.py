@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatwatch.operators.proximity import Reach, chains_within, crowds, least_within, sums_within
+from beatwatch.operators.proximity import (
+    Reach,
+    boxes,
+    chains_within,
+    counts_within,
+    crowds,
+    least_within,
+    sums_within,
+)
 from beatwatch.plans import hotspots
 from tests.builders import NOON, event, events
 from tests.compare import assert_same_rows, run_sql
@@ -53,7 +61,7 @@ def who_reaches_whom(reach: Reach) -> np.ndarray:
 @pytest.fixture(params=["boxes fit a task", "boxes are split"])
 def points(request, spark, monkeypatch):
     if request.param == "boxes are split":
-        monkeypatch.setattr(crowds, "BOX_ROWS", 30)
+        monkeypatch.setattr(boxes, "BOX_ROWS", 30)
         monkeypatch.setattr(crowds, "SECTION_BITS", 3)
     return events(spark, POINTS).repartition(3)
 
@@ -65,15 +73,20 @@ def test_sums(points):
     assert found.collect() == [(no, len(ids), ids.sum()) for no, ids in enumerate(reached)]
 
 
+def test_counts(points):
+    expected = np.minimum(who_reaches_whom(AROUND).sum(axis=1), 5)
+    found = counts_within(points, AROUND, 5, ["event_id"])
+    assert sorted(found.collect()) == list(enumerate(expected))
+
+
 def test_least(points):
-    probes = points.where("event_id % 3 > 0")
-    targets = points.where("event_id % 3 = 0").withColumn("first", F.col("event_id"))
+    valued = points.withColumn("first", F.when(F.col("event_id") % 3 == 0, F.col("event_id")))
     expected = {
         probe: min((target for target in np.flatnonzero(reached) if target % 3 == 0), default=None)
         for probe, reached in enumerate(who_reaches_whom(AFTER))
         if probe % 3
     }
-    assert dict(least_within(probes, targets, AFTER, "first", ["event_id"]).collect()) == expected
+    assert dict(least_within(valued, AFTER, "first", ["event_id"]).collect()) == expected
 
 
 def test_chains(points):
@@ -84,7 +97,7 @@ def test_chains(points):
 
 
 def test_density_clusters_are_the_same_when_boxes_are_split(spark, monkeypatch, awkward_tables):
-    monkeypatch.setattr(crowds, "BOX_ROWS", 20)
+    monkeypatch.setattr(boxes, "BOX_ROWS", 20)
     assert_same_rows(
         hotspots.incident_density_clusters(spark, awkward_tables),
         run_sql(hotspots.INCIDENT_DENSITY_CLUSTERS_SQL, awkward_tables),
