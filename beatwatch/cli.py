@@ -32,6 +32,7 @@ logger = logging.getLogger(__name__)
 # Live jobs that follow the topic, and those that follow a growing folder of decoded events.
 TOPIC_JOBS = {
     "threat-levels": threats.ThreatLevelJob,
+    "paced-threats": threats.PacedThreatJob,
     "rolling-average": threats.RollingAverageJob,
     "deduplicated-threats": threats.DeduplicatedThreatJob,
     "notifications": threats.NotificationJob,

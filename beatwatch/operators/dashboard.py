@@ -25,6 +25,9 @@ POPUP = (
     "<br>Source: {source_id}<br>City Crime Count: {city_total} (Real-time)<br>Time: {time}"
 )
 
+# At most this many tasks hand their latest incidents to the one that picks among them.
+_PICKING_TASKS = 10_000
+
 # Tasks that share one city while its latest incidents are picked.
 _CITY_SPREAD = 64
 
@@ -33,7 +36,7 @@ def latest(
     events: DataFrame, arrival: Sequence[str] = ARCHIVE_ARRIVAL_ORDER, size: int = BUFFER_SIZE
 ) -> DataFrame:
     """The ``size`` events that arrived last. Spark keeps a heap per task and sorts nothing else."""
-    return events.orderBy(*map(F.desc, arrival)).limit(size)
+    return events.coalesce(_PICKING_TASKS).orderBy(*map(F.desc, arrival)).limit(size)
 
 
 def latest_ranked(

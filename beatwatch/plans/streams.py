@@ -30,6 +30,7 @@ from beatwatch.streaming.sessions import BurstJob, SilentSourceJob
 from beatwatch.streaming.threats import (
     DeduplicatedThreatJob,
     NotificationJob,
+    PacedThreatJob,
     RollingAverageJob,
     ThreatLevelJob,
 )
@@ -104,6 +105,29 @@ FROM batched WHERE kept GROUP BY batch, window_start, city
 """
 
 
+def arrival_paced_threat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live threat levels in which a sender's fast clock cannot close the windows of the others.
+
+    One row per city and minute, after the log was read hour by hour. The watermark trails the
+    latest arrival by a minute, so only messages that really come late are not counted.
+    """
+    job = PacedThreatJob(spark, scratch_folder(spark, "paced-threats"))
+    replay.replay(job, read_messages(spark, data_dir), replay.log_hour())
+    return job.result().drop("window_end")
+
+
+ARRIVAL_PACED_THREAT_STREAM_SQL = f"""
+WITH {MESSAGES},
+marks AS (
+    SELECT date_trunc('hour', log_time) AS batch, lag(max(log_time)) OVER (ORDER BY batch) AS latest
+    FROM topic_messages GROUP BY batch)
+SELECT window_start, city, count(*) AS crime_count, {THREAT_LEVEL}
+FROM timed JOIN marks ON batch = date_trunc('hour', log_time)
+WHERE latest IS NULL OR window_start + INTERVAL 2 MINUTE > date_trunc('millisecond', latest)
+GROUP BY window_start, city
+"""
+
+
 def rolling_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's incidents per minute, averaged over five minutes that advance every minute.
 

@@ -38,7 +38,7 @@ class IncrementalTable:
         self._store = Store(spark, folder, {ROWS: schema})
         self._keys = list(keys)
         self._merges = merges or {}
-        self._compact_every = compact_every
+        self.compact_every = compact_every
 
     def last_version(self) -> int | None:
         """The version of the newest increment, if there is one."""
@@ -86,6 +86,6 @@ class IncrementalTable:
     def _next_level(self, current: list[Commit]) -> int:
         """The lowest level that has room for one more commit."""
         levels, level = [commit.level for commit in current], 0
-        while self._compact_every and levels.count(level) + 1 >= self._compact_every:
+        while self.compact_every and levels.count(level) + 1 >= self.compact_every:
             level += 1
         return level

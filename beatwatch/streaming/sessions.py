@@ -17,7 +17,7 @@ from beatwatch.scratch import materialize
 from beatwatch.sources import wire
 from beatwatch.sources.increments import IncrementalTable
 from beatwatch.streaming.job import StoringJob, add_or_drain
-from beatwatch.streaming.watermarks import WATERMARK_DELAY, on_wall_clock, stream_time, watermarked
+from beatwatch.streaming.watermarks import WATERMARK_DELAY, on_wall_clock, paced_by, watermarked
 
 
 class SessionJob(StoringJob):
@@ -93,13 +93,8 @@ class BurstJob(SessionJob):
             *geo.grid_cell(geo.HEAT_CELLS),
             F.col("event_time").alias("time"),
             is_armed().cast("bigint").alias("armed"),
-            (F.col("event_time") > F.col("received_at")).alias("is_ahead"),
         )
-
-        # An event dated after its own arrival counts, but must not move the watermark: one clock
-        # that is a year ahead would make every event after it late.
-        ahead = events.where("is_ahead").withColumn("time", stream_time(F.col("time")))
-        return watermarked(events.where(~F.col("is_ahead")), self.delay, "time").union(ahead)
+        return paced_by(stream.select("received_at"), events, self.delay, "time")
 
     def measures(self) -> dict[str, Column]:
         return {

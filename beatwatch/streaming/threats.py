@@ -1,4 +1,4 @@
-"""The live alert job and its variants: plain, rolling, free of resends, and with notifications."""
+"""The live alert job and its variants: paced by arrival, rolling, free of resends, notifying."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from beatwatch.operators.threats import ALERT_WINDOW, window_counts
 from beatwatch.sources import wire
 from beatwatch.sources.increments import IncrementalTable
 from beatwatch.streaming.job import StoringJob, StreamJob, UpsertJob, add_or_drain, read_once
-from beatwatch.streaming.watermarks import WATERMARK_DELAY, on_wall_clock, watermarked
+from beatwatch.streaming.watermarks import WATERMARK_DELAY, on_wall_clock, paced_by, watermarked
 
 _WINDOW_KEYS = ("window_start", "city")
 _COUNTS = "window_start timestamp_ntz, city string, crime_count bigint"
@@ -19,8 +19,11 @@ _WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, city string, c
 
 def live_threat_levels(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """The stream of count and threat level per city and minute."""
-    counts = window_counts(watermarked(wire.timed_events(messages), delay))
-    return on_wall_clock(counts).withColumn("threat_level", threat_level())
+    return _levels(watermarked(wire.timed_events(messages), delay))
+
+
+def _levels(events: DataFrame) -> DataFrame:
+    return on_wall_clock(window_counts(events)).withColumn("threat_level", threat_level())
 
 
 class ConsoleJob(StreamJob):
@@ -43,6 +46,14 @@ class ThreatLevelJob(UpsertJob):
         return live_threat_levels(stream, self.delay)
 
 
+class PacedThreatJob(ThreatLevelJob):
+    """Keep threat levels whose windows close by the topic's clock, not by the fastest sender's."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        events = wire.timed_events(stream).select("event_time", "city")
+        return _levels(paced_by(stream.select("log_time"), events, self.delay))
+
+
 class RollingAverageJob(UpsertJob):
     """Keep each city's mean incidents per minute over five minutes that advance every minute."""
 

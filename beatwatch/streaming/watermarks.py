@@ -29,6 +29,19 @@ def watermarked(events: DataFrame, delay: str, time: str = "event_time") -> Data
     return events.withColumn(time, stream_time(F.col(time))).withWatermark(time, delay)
 
 
+def paced_by(
+    arrivals: DataFrame, events: DataFrame, delay: str, time: str = "event_time"
+) -> DataFrame:
+    """``events`` with a watermark that trails the times in the only column of ``arrivals``.
+
+    Arrivals come from our own clock, whereas one sender's clock that is a year ahead would make
+    every event after it late. They move the watermark and are then filtered away.
+    """
+    clock = watermarked(arrivals.toDF(time), delay, time).where(F.unix_micros(time) < 0)
+    timed = events.withColumn(time, stream_time(F.col(time)))
+    return clock.unionByName(timed, allowMissingColumns=True)
+
+
 def on_wall_clock(rows: DataFrame) -> DataFrame:
     """Turn every :func:`stream_time` back into the wall-clock time that it stands for."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]

@@ -63,6 +63,7 @@ def points(request, spark, monkeypatch):
     if request.param == "boxes are split":
         monkeypatch.setattr(boxes, "BOX_ROWS", 30)
         monkeypatch.setattr(crowds, "SECTION_BITS", 3)
+        monkeypatch.setattr("beatwatch.operators.proximity.reach.BOX_REACHES", 4)
     return events(spark, POINTS).repartition(3)
 
 

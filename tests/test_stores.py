@@ -1,6 +1,7 @@
 """Stored results: all or nothing, safe to repeat, and compacted without changing."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,11 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     rows, figures = scratch.materialize_with(spark.range(5), total=F.sum("id"))
     assert (rows.count(), figures.total) == (5, 10)
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from beatwatch.cli import EVENT_JOBS, STORING_JOBS
+from beatwatch.sources.increments import IncrementalTable
 from tests.builders import Inbox, event, message, payload
 from tests.compare import assert_same_rows
 
@@ -45,13 +46,17 @@ def lose_last_commit(job) -> None:
 
 
 def run_both_ways(spark, name: str, folder: Path):
-    """A job's result after one run over all rows, and after many runs and crashes."""
+    """A job's result after one run over all rows, and after many runs, crashes and compactions."""
     follows_events = name in EVENT_JOBS
     rows = archive_rows() if follows_events else log_rows()
     inbox = Inbox(spark, folder / "in", "incident_events" if follows_events else "topic_messages")
 
     def run(place: str):
-        return STORING_JOBS[name](spark, str(folder / place)).catch_up(inbox.stream)
+        job = STORING_JOBS[name](spark, str(folder / place))
+        for table in vars(job).values():
+            if isinstance(table, IncrementalTable) and place == "restarted":
+                table.compact_every = 2
+        return job.catch_up(inbox.stream)
 
     for part in batched(rows, 155):
         inbox.send(part)

@@ -2,7 +2,12 @@
 
 import pytest
 
-from beatwatch.streaming.threats import DeduplicatedThreatJob, NotificationJob, ThreatLevelJob
+from beatwatch.streaming.threats import (
+    DeduplicatedThreatJob,
+    NotificationJob,
+    PacedThreatJob,
+    ThreatLevelJob,
+)
 from tests.builders import Inbox, at, message, payload
 from tests.compare import sorted_rows
 
@@ -45,6 +50,13 @@ def test_a_window_closes_when_the_watermark_reaches_its_end(follow):
     ]
 
 
+@pytest.mark.parametrize(("job_type", "counted"), [(ThreatLevelJob, 1), (PacedThreatJob, 2)])
+def test_only_the_paced_job_survives_a_clock_that_is_a_year_ahead(follow, job_type, counted):
+    follow(job_type, payload(0), payload(365 * 86_400))
+    counts = follow(job_type, payload(1)).result().select("window_start", "crime_count")
+    assert sorted_rows(counts) == [(at(0), counted), (at(days=365), 1)]
+
+
 def test_a_job_leaves_the_settings_of_the_session_alone(spark, follow):
     before = spark.conf.getAll
     follow(DeduplicatedThreatJob, payload())
