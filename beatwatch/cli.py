@@ -24,7 +24,8 @@ from beatwatch.sources.fallback import NoSourceError
 from beatwatch.sources.topics import topic_at
 from beatwatch.streaming import dashboard, sessions, threats
 from beatwatch.streaming.archive import ArchiveJob
-from beatwatch.streaming.job import wait_for
+from beatwatch.streaming.job import StreamJob, wait_for
+from beatwatch.streaming.relay import RelayJob
 from beatwatch.streaming.responses import ResponseJob
 
 logger = logging.getLogger(__name__)
@@ -110,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     feed = ("--reports", "--exports", "--cities", "--topic")
     command("monitor", _monitor, *feed, "--folder", "--catch-up")
     command("publish", _publish, *feed, "--sample", "--seed")
+    command("relay", _relay, "--reports", "--cities", "--topic", "--folder", "--catch-up")
     command("republish", _republish, "--events", "--topic")
     follow = command("follow", _follow, "--source", "--folder", "--catch-up")
     follow.add_argument("job", choices=LIVE_JOBS)
@@ -147,6 +149,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publisher.publish_reports(rows, _centres(spark, options), topic, seed=options.seed)
 
 
+def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow a growing folder of reports and send each new one to the topic."""
+    stream = spark.readStream.schema(schemas.INCIDENT_REPORTS).parquet(options.reports)
+    job = RelayJob(spark, options.folder, _centres(spark, options), topic_at(options.topic))
+    _run_live_job(job, stream, options)
+
+
 def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send archived events to the topic again."""
     publisher.republish_events(_events(spark, options), topic_at(options.topic))
@@ -158,10 +167,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         stream = spark.readStream.schema(schemas.INCIDENT_EVENTS).parquet(options.source)
     else:
         stream = topic_at(options.source).stream(spark)
-    query = LIVE_JOBS[options.job](spark, options.folder).start(stream, live=not options.catch_up)
-    if not options.catch_up:
-        _stop_on_signal(spark)
-    wait_for([query])
+    _run_live_job(LIVE_JOBS[options.job](spark, options.folder), stream, options)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -218,6 +224,13 @@ def _centres(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.CITY_CENTRES).parquet(options.cities)
 
 
+def _run_live_job(job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> None:
+    query = job.start(stream, live=not options.catch_up)
+    if not options.catch_up:
+        _stop_on_signal(job.spark)
+    wait_for([query])
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

@@ -90,7 +90,7 @@ class ArmedModel:
 def score_unseen_reports(reports: DataFrame, holdout_one_in: int = 5) -> DataFrame:
     """Fit an :class:`ArmedModel` and score every distinct report that it did not learn from.
 
-    Those are the reports without a weapon entry, and a share that is held out to judge the
+    Those are the reports without a weapon entry, and a share that is held out to assess the
     model. It is chosen by report number, so that versions of one report stay on the same side.
     """
     armed = F.when(F.col("weapon_used").isNotNull(), is_armed()).alias("armed")

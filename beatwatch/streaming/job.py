@@ -39,6 +39,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Start the job: to run until it is stopped, or else until the backlog is done."""
+        entries = files.list_names(self.spark, self.folder)
+        if entries and "checkpoint" not in entries:
+            # Batches would be numbered from 0 again and be taken for those already stored.
+            raise ValueError(f"{self.folder} is in use but holds no checkpoint; name a new folder")
         trigger = {"processingTime": self.live_interval} if live else {"availableNow": True}
         writer = self.sink(self.transform(stream).writeStream).trigger(**trigger)
         with overriding(self.spark, query_settings(self.spark, self.output_mode, self.large_state)):

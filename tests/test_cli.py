@@ -1,5 +1,6 @@
 """The command line, from CSV files on disk to the tables of the live jobs."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +11,7 @@ from beatwatch.jobs.monitor import Monitor
 from beatwatch.plans.catalog import named_queries
 from beatwatch.sources import geojson
 from beatwatch.sources.topics import FolderTopic
-from tests.builders import CSV_HEADER, centres, report, reports
+from tests.builders import CSV_HEADER, Inbox, centres, report, reports
 from tests.compare import assert_same_rows
 
 
@@ -39,17 +40,30 @@ def test_describe_says_what_a_row_is(capsys):
 
 
 def test_publish_then_follow_then_show(spark, tmp_path, feed):
+    folder = tmp_path / "dashboard"
     assert run("publish", **feed) == 0
-    assert run("follow", "dashboard", "--catch-up", source=feed["topic"], folder=tmp_path) == 0
-    assert run("show", "dashboard", folder=tmp_path, output=tmp_path / "shown") == 0
+    assert run("follow", "dashboard", "--catch-up", source=feed["topic"], folder=folder) == 0
+    assert run("show", "dashboard", folder=folder, output=tmp_path / "shown") == 0
     markers = spark.read.parquet(str(tmp_path / "shown")).collect()
     assert [(row.city, row.critical_alerts) for row in markers] == [("Pune", 5)] * 5
     assert all(row.latitude == pytest.approx(18.5204, abs=0.05) for row in markers)
-    assert run("show", "dashboard", folder=tmp_path, geojson=tmp_path / "map") == 0
+    assert run("show", "dashboard", folder=folder, geojson=tmp_path / "map") == 0
     assert geojson.read_points(spark, str(tmp_path / "map")).count() == 5
     assert run("follow", "console", "--catch-up", source=feed["topic"], folder=tmp_path / "c") == 0
 
 
+def test_the_relay_sends_only_what_is_new(spark, tmp_path):
+    paths = {name: tmp_path / name for name in ("reports", "topic", "folder")}
+    filed = Inbox(spark, paths["reports"], "incident_reports")
+    for report_id in (1, 2):
+        filed.send([report(report_id)])
+        assert run("relay", "--catch-up", **paths) == 0
+    log = FolderTopic(str(paths["topic"])).read(spark).orderBy("log_offset").collect()
+    first, second = (json.loads(row.payload) for row in log)
+    assert (first["Report Id"], second["Report Id"]) == (1, 2)
+    assert first["latitude"] != second["latitude"]
+
+
 def test_a_sample_may_be_larger_than_the_table(spark, feed):
     assert run("publish", sample=12, **feed) == 0
     assert FolderTopic(str(feed["topic"])).read(spark).count() == 12

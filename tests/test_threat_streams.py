@@ -57,6 +57,12 @@ def test_only_the_paced_job_survives_a_clock_that_is_a_year_ahead(follow, job_ty
     assert sorted_rows(counts) == [(at(0), counted), (at(days=365), 1)]
 
 
+def test_results_that_have_lost_their_checkpoint_are_not_continued(follow, tmp_path):
+    (tmp_path / "job" / "table").mkdir(parents=True)
+    with pytest.raises(ValueError, match="holds no checkpoint"):
+        follow(ThreatLevelJob, payload())
+
+
 def test_a_job_leaves_the_settings_of_the_session_alone(spark, follow):
     before = spark.conf.getAll
     follow(DeduplicatedThreatJob, payload())
