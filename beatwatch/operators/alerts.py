@@ -95,21 +95,20 @@ def latencies(events: DataFrame, threshold: int = CRITICAL_ABOVE) -> DataFrame:
     """For each critical window, when it became critical and when that could first be seen."""
     keys = ["window_start", "city"]
     start = F.window("event_time", ALERT_WINDOW).start.alias("window_start")
-    windowed = events.select(start, "city", "event_time", "received_at")
-
-    def tipping_point(clock: str, name: str) -> DataFrame:
-        earliest = top_per_group(windowed.select(*keys, clock), keys, [clock], threshold + 1)
-        return earliest.where(F.col("rank") > threshold).select(*keys, F.col(clock).alias(name))
-
-    critical = window_counts(events).where(F.col("crime_count") > threshold).drop("window_end")
-    alerts = side_by_side(
-        keys,
-        critical,
-        tipping_point("event_time", "due_at"),
-        tipping_point("received_at", "raised_at"),
+    both_clocks = F.posexplode(F.array("event_time", "received_at")).alias("clock", "time")
+    times = events.select(start, "city", "event_time", "received_at").select(*keys, both_clocks)
+    tipping_points = (
+        top_per_group(times, [*keys, "clock"], ["time"], threshold + 1)
+        .where(F.col("rank") > threshold)
+        .select(
+            *keys,
+            F.when(F.col("clock") == 0, F.col("time")).alias("due_at"),
+            F.when(F.col("clock") == 1, F.col("time")).alias("raised_at"),
+        )
     )
+    critical = window_counts(events).where(F.col("crime_count") > threshold).drop("window_end")
     latency = micros_between(F.col("due_at"), F.col("raised_at")) / MICROS_PER_SECOND
-    return alerts.withColumn("latency_seconds", latency)
+    return side_by_side(keys, critical, tipping_points).withColumn("latency_seconds", latency)
 
 
 def threshold_sweep(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div
 from beatwatch.functions.incidents import CRITICAL_ABOVE
+from beatwatch.functions.sums import sum_where
 from beatwatch.operators.joins import measured_lookup, stack
 from beatwatch.operators.threats import ALERT_WINDOW
 from beatwatch.scratch import materialize
@@ -27,7 +28,8 @@ def delay_sweep(
     threshold: int = CRITICAL_ABOVE,
 ) -> DataFrame:
     """The losses under each delay in the worst case, where every message is a batch of its own."""
-    windows = _window_losses(events, F.struct(*ARRIVAL_ORDER), delays)
+    arrivals = events.withColumns({"arrival": F.struct(*ARRIVAL_ORDER), "count": F.lit(1)})
+    windows = _window_losses(arrivals, delays)
 
     def losses(delay: int) -> Column:
         full, dropped = F.col("full_count"), F.col(f"dropped_{delay}")
@@ -47,9 +49,10 @@ def undercounted_windows(
 ) -> DataFrame:
     """The windows that lose a message when the log is read in batches of ``batch_seconds``."""
     batch = floor_div(epoch_micros(F.col("log_time")), batch_seconds * MICROS_PER_SECOND)
+    arrivals = events.groupBy("event_time", "city", batch.alias("arrival")).count()
     full, dropped = F.col("full_count"), F.col(f"dropped_{delay}")
     return (
-        _window_losses(events, batch, [delay])
+        _window_losses(arrivals, [delay])
         .where(dropped > 0)
         .select(
             "window_start",
@@ -61,25 +64,28 @@ def undercounted_windows(
     )
 
 
-def _window_losses(events: DataFrame, arrival: Column, delays: Sequence[int]) -> DataFrame:
-    """Per window and city, ``full_count`` and for each delay ``dropped_<delay>``."""
-    second = F.unix_timestamp("event_time")
+def _window_losses(arrivals: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """Per window and city, ``full_count`` and for each delay ``dropped_<delay>``.
+
+    A row stands for ``count`` messages, and ``arrival`` puts the rows in the order of reading.
+    """
     messages = materialize(
-        events.select(
+        arrivals.select(
             F.window("event_time", ALERT_WINDOW).start.alias("window_start"),
             "city",
-            second.alias("second"),
-            arrival.alias("arrival"),
+            F.unix_timestamp("event_time").alias("second"),
+            "arrival",
+            "count",
         )
     ).withColumn("minute", floor_div(F.col("second"), 60))
     dropped = [
-        F.count_if(F.col("arrival") > F.col(str(delay))).alias(f"dropped_{delay}")
+        sum_where(F.col("arrival") > F.col(str(delay)), "count").alias(f"dropped_{delay}")
         for delay in delays
     ]
     return (
         messages.join(measured_lookup(_closing_arrivals(messages, delays)), "minute", "left")
         .groupBy("window_start", "city")
-        .agg(F.count("*").alias("full_count"), *dropped)
+        .agg(F.sum("count").alias("full_count"), *dropped)
     )
 
 

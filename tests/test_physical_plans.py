@@ -39,7 +39,7 @@ def test_events_are_not_shuffled_where_nothing_groups_them(plan_of, name):
     assert not re.search(r"\bExchange\b", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["latest_incidents_per_city", "thin_map_markers"])
+@pytest.mark.parametrize("name", ["latest_incidents_per_city", "thin_map_markers", "alert_latency"])
 def test_top_rows_are_picked_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
