@@ -75,6 +75,17 @@ def rows_by_table(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def blank_rows() -> dict[str, list[dict]]:
+    """Rows in which every column that may be null is null."""
+    return {
+        "city_centres": [{"city": "Alder", "latitude": 10.0, "longitude": 20.0}],
+        "incident_reports": [{"report_id": 5}] * 2,
+        "report_csv_lines": [{"file_name": "a.csv", "line_no": no} for no in (1, 2)],
+        "topic_messages": [{"log_partition": 0, "log_offset": 0, "log_time": SKIPPED_HOUR}],
+        "incident_events": [{"event_id": no, "received_at": SKIPPED_HOUR} for no in range(5)],
+    }
+
+
 def write_tables(folder: Path, rows: dict[str, list[dict]], files: int = 3) -> str:
     """Write each table as several files, so that no group lies in one partition."""
     for name in TABLES:

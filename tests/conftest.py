@@ -52,6 +52,11 @@ def awkward_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.rows_by_table())
 
 
+@pytest.fixture(scope="session")
+def blank_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("blank"), awkward.blank_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})

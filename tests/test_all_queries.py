@@ -1,4 +1,4 @@
-"""Every named query on ordinary, awkward and empty tables, held to its SQL where it has one."""
+"""Every named query on ordinary, awkward, all-null and empty tables, held to its SQL if any."""
 
 import inspect
 
@@ -42,5 +42,14 @@ def test_query_without_sql_has_rows_only_if_its_tables_do(request, runner, table
         assert rows == []
 
 
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("table_set", ["blank_tables"])
+def test_query_copes_with_nothing_but_nulls(request, runner, table_set, name):
+    tables = request.getfixturevalue(table_set)
+    result = runner.table(name, tables)
+    if name in WITH_SQL:
+        assert_same_rows(result, run_sql(cross_check_sql(QUERIES[name]), tables))
+
+
 def test_every_query_says_what_its_rows_are():
     assert [name for name, query in QUERIES.items() if "One row" not in inspect.getdoc(query)] == []

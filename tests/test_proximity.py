@@ -12,6 +12,7 @@ from beatwatch.operators.proximity import (
     chains_within,
     counts_within,
     crowds,
+    grains,
     least_within,
     sums_within,
 )
@@ -105,6 +106,16 @@ def test_density_clusters_are_the_same_when_boxes_are_split(spark, monkeypatch,
     )
 
 
+def test_a_crowd_that_its_grains_connect_leaves_nothing_to_compare(spark, monkeypatch):
+    monkeypatch.setattr(boxes, "BOX_ROWS", 100)
+    street = [event(no, no % 400, latitude=10 + no * 4e-6) for no in range(1000)]
+    points = events(spark, street).withColumn("root", F.col("event_id"))
+    _, crowd = boxes.by_load(boxes.visits(points, AROUND, ["event_id", "root"]))
+    labelled = grains.with_rough_chains(crowd, AROUND)
+    pieces, _ = crowds.split(labelled, AROUND, ["event_id"], {"root": F.min}, label="root")
+    assert pieces.isEmpty()
+
+
 def test_chains_need_a_mutual_reach(spark):
     with pytest.raises(ValueError, match="same reach"):
         chains_within(events(spark, []), AFTER, "event_id")
