@@ -82,8 +82,9 @@ def extend(
     kept = rows.drop(*fields.names, *([] if keep_column else [column])).schema
     names = [*kept.names, *fields.names]
     # Columns travel under their numbers, so that no name can clash or need quoting.
-    sent = rows.select(*[rows[i] for i, name in enumerate(rows.columns) if name in kept.names], column)
-    sent = sent.toDF(*[f"c{i}" for i in range(len(kept) + 1)])
+    numbers = [f"c{number}" for number in range(len(rows.columns) + 1)]
+    passed_on = [number for number, name in zip(numbers, rows.columns) if name in kept.names]
+    sent = rows.select("*", column).toDF(*numbers).select(*passed_on, numbers[-1])
     source = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

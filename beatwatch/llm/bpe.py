@@ -42,7 +42,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) ->
         lambda definition: PieceEncoder(BacktrackingEncoder(definition).encode_all),
         read_tokenizer(tokenizer_file),
     )
-    return extend(documents, "text", lambda texts: [encoder().encode(texts)], "token_ids array<int>")
+    added = "token_ids array<int>"
+    return extend(documents, "text", lambda texts: [encoder().encode(texts)], added)
 
 
 def decode_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -172,8 +173,10 @@ class OffsetDecoder:
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        vocabulary = settings["model"]["vocab"]
-        by_id = {n: token.translate(_UNESCAPE).encode("latin-1", "replace") for token, n in vocabulary.items()}
+        by_id = {
+            n: token.translate(_UNESCAPE).encode("latin-1", "replace")
+            for token, n in settings["model"]["vocab"].items()
+        }
         by_id |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._unknown = max(by_id) + 1
         tokens = [by_id.get(n, b"") for n in range(self._unknown + 1)]

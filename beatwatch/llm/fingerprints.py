@@ -34,7 +34,7 @@ class BottomK:
             raise ValueError("a sketch needs at least two hashes, and a shingle a word")
 
     def sketch(self, text: Column | str) -> Column:
-        """The sketch of a whole text: one hash if shorter than a shingle, none if null or wordless."""
+        """A whole text's sketch: one hash if shorter than a shingle, none if null or wordless."""
 
         def sketch_all(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._least(texts[rows]) for rows in slice_bounds(texts)])

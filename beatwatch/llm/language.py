@@ -70,7 +70,9 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(priors), np.log(chances).astype(np.float32))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, penalty: float = 4.0
+) -> DataFrame:
     """``documents`` with the languages of their whole ``text``.
 
     ``lang_shares`` maps the chosen languages to their proportions. A further language must add
@@ -94,7 +96,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
             shares[rows], best[rows], scores[rows] = _infer(evidence, sizes, log_priors, penalty)
         chosen = shares > 0
         offsets = pa.array(offsets_of(chosen.sum(axis=1)), pa.int32())
-        mixtures = pa.MapArray.from_arrays(offsets, languages.take(chosen.nonzero()[1]), shares[chosen])
+        names = languages.take(chosen.nonzero()[1])
+        mixtures = pa.MapArray.from_arrays(offsets, names, shares[chosen])
         return [languages.take(best), scores, mixtures]
 
     added = "lang_pred string, score double, lang_shares map<string, double>"
@@ -116,12 +119,13 @@ def _ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     for back in range(lead + 1):
         code |= data[lead - back : len(data) - back] << (8 * back)
         if back + 1 in _ORDERS:
-            by_order.append((code[ends] * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)).astype(np.intp))
+            hashed = code[ends] * np.uint32(0x9E3779B1)
+            by_order.append((hashed >> (32 - _BUCKET_BITS)).astype(np.intp))
     return by_order, offsets_of(run_sums(counted, offsets))
 
 
 def _stretch_evidence(texts: pa.Array, log_chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log-likelihood of every stretch in every language, and each text's number of stretches."""
+    """Every stretch's log-likelihood in every language, and each text's number of stretches."""
     by_order, offsets = _ngrams(texts)
     sizes = -(-np.diff(offsets) // _STRETCH_BYTES)
     starts = np.repeat(offsets[:-1], sizes) + _STRETCH_BYTES * run_positions(0 * sizes, sizes)
@@ -181,5 +185,6 @@ def _mixtures(
         reached = np.add.reduceat(np.log(total[:, 0]), starts)
         rising = reached - fit[rows] > _TOLERANCE
         fit[rows] = reached
-        likelihoods, sizes, rows = likelihoods[np.repeat(rising, sizes)], sizes[rising], rows[rising]
+        likelihoods = likelihoods[np.repeat(rising, sizes)]
+        sizes, rows = sizes[rising], rows[rising]
     return shares, fit

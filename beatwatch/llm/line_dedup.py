@@ -21,7 +21,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     with one that surrounds them. Occurrences are ordered by ``doc_id``, null first, and then by
     line, also within a document; different texts with one id are ordered by their hash.
 
-    ``text`` is replaced. ``removed_lines`` are the ranges of its old line numbers, from 0, that were
+    ``text`` is replaced. ``removed_lines`` are the ranges of old line numbers, from 0, that were
     cut, and ``n_removed_lines`` is their size. Every row stays, even if no text is left. Null stays
     null, shorter texts are unchanged, and rows equal in id and text count as one and fare alike.
     """
@@ -51,7 +51,7 @@ def _windows(size: int) -> Column:
     """The windows of ``text``: a 128-bit hash in two halves, and the range of lines covered."""
     numbered = F.transform(
         F.split("text", "\n"),
-        lambda line, number: F.struct(F.btrim(line, F.lit(_BLANKS)).alias("line"), number.alias("at")),
+        lambda line, at: F.struct(F.btrim(line, F.lit(_BLANKS)).alias("line"), at.alias("at")),
     )
 
     def over(lines: Column) -> Column:
@@ -64,7 +64,8 @@ def _windows(size: int) -> Column:
                 (lines[index + size - 1]["at"] + 1).alias("end"),
             )
 
-        return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - size + 1, F.lit(0))), window)
+        n_windows = F.greatest(F.size(lines) - size + 1, F.lit(0))
+        return F.transform(F.slice(lines, 1, n_windows), window)
 
     return let(F.filter(numbered, lambda entry: entry["line"] != ""), over)
 

@@ -34,8 +34,8 @@ def link_within_groups(members: DataFrame, test_of: Callable[[pa.Array], PairTes
     ``members`` has a row per ``group`` and ``node``, with the node's ``payload``. Two members of a
     group are linked if they pass the test that ``test_of`` makes from a column of payloads.
     """
-    members = materialize(members.select("group", "node", "payload"))
-    members = members.withColumn("weight", F.greatest(F.octet_length("payload"), F.lit(LEAST_WEIGHT)))
+    weight = F.greatest(F.octet_length("payload"), F.lit(LEAST_WEIGHT))
+    members = materialize(members.select("group", "node", "payload")).withColumn("weight", weight)
     weights = members.groupBy("group").agg(F.sum("weight").alias("group_weight"))
     crowded = lookup(weights.where(F.col("group_weight") > TILE_WEIGHT))
 
@@ -65,11 +65,12 @@ def _lot(deal: int, choices: Column) -> Column:
 
 def _divided_groups(crowds: DataFrame) -> DataFrame:
     """The groups with several components: the heaviest, and the blocks for it and for the rest."""
-    parts = crowds.groupBy("group", "group_weight", "component").agg(F.sum("weight").alias("weight"))
     heaviest = F.max(F.struct("weight", "component")).alias("main")
     stray_weight = F.col("group_weight") - F.col("main.weight")
     return (
-        parts.groupBy("group", "group_weight")
+        crowds.groupBy("group", "group_weight", "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("group", "group_weight")
         .agg(heaviest)
         .where(stray_weight > 0)
         .select(

@@ -85,7 +85,8 @@ class MinHasher:
             total = sizes[left] + sizes[right]
             allowed = total * (whole - share) // (whole + share)
             # Every odd bit proves a shingle that only one set has, so most pairs need no merge.
-            differing = np.maximum(_odd_bits(parities, left, right), abs(sizes[left] - sizes[right]))
+            odd_bits = _odd_bits(parities, left, right)
+            differing = np.maximum(odd_bits, abs(sizes[left] - sizes[right]))
             for pair in np.flatnonzero(differing <= allowed):
                 only_one = np.setxor1d(sets[left[pair]], sets[right[pair]], assume_unique=True)
                 differing[pair] = len(only_one)

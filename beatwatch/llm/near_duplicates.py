@@ -83,8 +83,8 @@ def similarity_classes(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     )
     alone, linked = classed.where(F.isnull("class")), classed.where(F.isnotnull("class"))
     names = lookup(linked.groupBy("class").agg(F.min("doc_id").alias("component_id")))
-    named = alone.withColumn("component_id", F.col("doc_id")).unionByName(linked.join(names, "class"))
-    return named.drop("class")
+    alone = alone.withColumn("component_id", F.col("doc_id"))
+    return alone.unionByName(linked.join(names, "class")).drop("class")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def _later_runs(texts: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             rows, starts, bands = _least_shingles(batch["text"], size, slack + 1)
-            found = batch.select(DOCUMENT_KEY).take(rows)
-            yield found.append_column("start", pa.array(starts)).append_column("band", pa.array(bands))
+            keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
+            yield pa.record_batch(keys | {"start": starts, "band": bands})
 
     schema = texts.select(*DOCUMENT_KEY).schema.add("start", "integer").add("band", "long")
     runs = texts.mapInArrow(run, schema)
@@ -115,7 +115,7 @@ def _later_runs(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _least_shingles(texts: pa.Array, size: int, among: int) -> tuple[np.ndarray, ...]:
-    """Row, word position and hash of each shingle that is the least of ``among`` consecutive ones."""
+    """Row, word position and hash of each shingle that is the least of ``among`` in a row."""
     words, word_offsets = split_words(texts)
     hashes, offsets = shingle_hashes(hash_words(words), word_offsets, size)
     n_runs = np.maximum(np.diff(word_offsets) - size - among + 2, 0)

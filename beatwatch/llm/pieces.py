@@ -30,7 +30,8 @@ def read_tokenizer(path: str | None = None) -> str:
 
     Settings under which a piece's tokens would depend on its surroundings are refused.
     """
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    definition = file.read_text("utf-8")
     settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -81,9 +82,10 @@ class PieceEncoder:
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and every space or line break after a surely visible character."""
-    gaps = np.flatnonzero(((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" ")))
-    unsure = (data[gaps + 1] >= 0x80) & _INSIDE_WIDE_SPACE[data[gaps]]
+    is_gap = (data == ord(" ")) | (data == ord("\n"))
+    gaps = np.flatnonzero(is_gap[2:] & (data[1:-1] > ord(" "))) + 2
+    unsure = (data[gaps - 1] >= 0x80) & _INSIDE_WIDE_SPACE[data[gaps - 2]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~unsure] + 2] = True
+    is_cut[gaps[~unsure]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

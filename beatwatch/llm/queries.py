@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from beatwatch.scratch import scratch_folder
 
 END_OF_DOCUMENT = 2
 
-_LOWERED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: its words, those inside such a window, and the number and SHA-256 of the
     ids of the items concerned.
     """
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(documents, benchmark, window_words=10).select(
         "doc_id",

@@ -134,7 +134,8 @@ class TokenShards:
             ids = as_lists(shard.matrix.all_ids(), shard.offsets)
             return {"doc_id": shard.doc_ids, "start": start + shard.offsets[:-1], "token_ids": ids}
 
-        return self._ask(self.manifest(), unpack, "doc_id bigint, start bigint, token_ids array<int>")
+        schema = "doc_id bigint, start bigint, token_ids array<int>"
+        return self._ask(self.manifest(), unpack, schema)
 
     def tokens_between(self, first: int, end: int) -> DataFrame:
         """The ``token_id`` at each corpus ``position`` from ``first`` up to ``end``."""
@@ -158,7 +159,7 @@ class TokenShards:
         return by_shard.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token_id: int) -> DataFrame:
-        """Every corpus ``position`` of an id, with its ``doc_id`` and ``offset`` in the document."""
+        """Every corpus ``position`` of an id, with the ``doc_id`` and its ``offset`` there."""
 
         def locate(shard: Shard, start: int) -> dict:
             positions = shard.matrix.locate(token_id)
@@ -174,8 +175,10 @@ class TokenShards:
     def _shard_folder(self) -> str:
         return files.qualified(self.spark, f"{self.folder}/shards")
 
-    def _ask(self, shards: DataFrame, question: Callable[[Shard, int], dict], schema: str) -> DataFrame:
-        """The rows that ``question`` makes of each shard and its start. A task holds one at a time."""
+    def _ask(
+        self, shards: DataFrame, question: Callable[[Shard, int], dict], schema: str
+    ) -> DataFrame:
+        """The rows that ``question`` makes of each shard and its start, one shard at a time."""
         source = self._shard_folder()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

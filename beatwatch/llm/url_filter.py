@@ -5,6 +5,8 @@ with each key that could apply to it. Only possible hits go on to an exact hash
 the false ones, so the lists may be far larger than what can be broadcast.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,11 @@ RULE_SCHEMA = "host string, path string, verdict string"
 TRACKING_PARAMETERS = r"^(utm_\w+|gclid|fbclid|msclkid|ref)(=|$)"
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
-    return F.translate(_part(url, 1), _UPPER, _LOWER)
+    return _lowered(_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -80,6 +81,10 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: DataFrame, **bloom_s
     )
 
 
+def _lowered(host: Column) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
@@ -91,7 +96,7 @@ def _address_key(url: Column) -> Column:
 
 def _entries(blocked: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct keys to look for. Those of rules have a ``precedence`` and a ``shape``."""
-    host, path = F.translate("host", _UPPER, _LOWER), F.coalesce("path", F.lit(""))
+    host, path = _lowered(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(host, path)
     rule_keys = rules.where((host != "") & F.col("verdict").isin("allow", "block")).select(
         name.alias("key"),
@@ -109,7 +114,7 @@ def _entries(blocked: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _keys(url: Column, shapes: list[list[int]]) -> Column:
-    """The URL's own key, and the URL cut to each number of labels and path length that rules have."""
+    """The URL's own key, and the URL cut to each shape: a number of labels and a path length."""
     host, path = url_host(url), url_path(url)
 
     def cut(shape: Column) -> Column:
