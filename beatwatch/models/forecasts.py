@@ -12,7 +12,7 @@ from beatwatch.functions import geo
 from beatwatch.functions.sums import sum_where
 from beatwatch.operators.heat import cell_counts
 from beatwatch.operators.ranking import top_per_group
-from beatwatch.operators.trends import days_before
+from beatwatch.operators.trends import days_before, in_last_days
 
 TRAINING_WEEKS = 7
 
@@ -22,9 +22,8 @@ HOTSPOT_HALF_LIFE_DAYS = 14
 
 def _study_period(events: DataFrame, centres: DataFrame, last_day: date | None) -> DataFrame:
     """Events of listed cities with their ``age`` in days; ages 0 to 6 are the forecast week."""
-    aged = events.withColumn("age", days_before(last_day))
-    recent = aged.where(F.col("age").between(0, 7 * TRAINING_WEEKS + 6))
-    return recent.join(centres, "city", "semi")
+    recent = events.where(in_last_days(7 * (TRAINING_WEEKS + 1), last_day))
+    return recent.withColumn("age", days_before(last_day)).join(centres, "city", "semi")
 
 
 def daily_load(events: DataFrame, centres: DataFrame, last_day: date | None) -> DataFrame:

@@ -10,7 +10,7 @@ from beatwatch.functions.sums import sum_where
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.heat import cell_counts
 from beatwatch.operators.ranking import top_per_group
-from beatwatch.operators.trends import days_before, last_archive_day
+from beatwatch.operators.trends import days_before, in_last_days, last_archive_day
 from beatwatch.scratch import materialize
 
 
@@ -77,10 +77,11 @@ def concentration(events: DataFrame) -> DataFrame:
 
 def emerging(events: DataFrame, baseline_weeks: int = 4, min_growth: int = 2) -> DataFrame:
     """Cells whose last week was busy and more than ``min_growth`` times their usual week."""
-    age = days_before(last_archive_day(events))
+    last_day = last_archive_day(events)
+    age = days_before(last_day)
     recent, baseline = F.col("recent_count"), F.col("baseline_count")
     return (
-        events.where(geo.is_located() & age.between(0, 7 * (baseline_weeks + 1) - 1))
+        events.where(geo.is_located() & in_last_days(7 * (baseline_weeks + 1), last_day))
         .groupBy(*geo.grid_cell(geo.HEAT_CELLS))
         .agg(
             F.count_if(age < 7).alias("recent_count"), F.count_if(age >= 7).alias("baseline_count")

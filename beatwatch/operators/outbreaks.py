@@ -11,7 +11,7 @@ from beatwatch.functions import geo
 from beatwatch.functions.sums import sum_where
 from beatwatch.operators.heat import cell_counts
 from beatwatch.operators.ranking import top_per_group
-from beatwatch.operators.trends import days_before
+from beatwatch.operators.trends import dated_within, days_before, in_last_days
 from beatwatch.scratch import materialize
 
 # A score beyond this would come about by chance in one case of twenty.
@@ -29,7 +29,7 @@ def cell_trends(events: DataFrame, last_day: date | None, weeks: int = 8) -> Dat
     week = weeks - 1 - F.floor(days_before(last_day) / 7)
     counts = [F.col(f"week_{number}") for number in range(weeks)]
     cells = (
-        events.where(geo.is_located() & week.between(0, weeks - 1))
+        events.where(geo.is_located() & in_last_days(7 * weeks, last_day))
         .groupBy(*geo.grid_cell(geo.HEAT_CELLS))
         .agg(*[F.count_if(week == number).alias(f"week_{number}") for number in range(weeks)])
     )
@@ -65,7 +65,7 @@ def likeliest_outbreaks(
     busy nor a day that is busy everywhere stands out. Cities without any excess get no row.
     """
     age = days_before(last_day)
-    studied = events.where(F.col("city").isNotNull() & age.between(0, study_days - 1))
+    studied = events.where(F.col("city").isNotNull() & in_last_days(study_days, last_day))
     cells = materialize(
         cell_counts(studied, "city", F.least(age, F.lit(max(outbreak_days))).alias("age"))
         .withColumn("days", F.explode(F.lit(list(outbreak_days))))
@@ -107,7 +107,7 @@ def load_shifts(events: DataFrame, days: range) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("city").orderBy("day"))
     total, earlier, split = map(F.col, ("total", "earlier", "split"))
     midnights = (
-        events.where(F.col("city").isNotNull() & day.between(0, len(days) - 1))
+        events.where(F.col("city").isNotNull() & dated_within(days))
         .groupBy("city", day.alias("day"))
         .count()
         .withColumns({"so_far": so_far, "total": F.sum("count").over(Window.partitionBy("city"))})

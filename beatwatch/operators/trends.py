@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.functions.clock import MICROS_PER_DAY, from_epoch_micros
 from beatwatch.functions.incidents import CRITICAL_ABOVE, crime_kind, is_armed
 from beatwatch.functions.sums import sum_where
 from beatwatch.operators.alerts import peak_minute, with_peak
@@ -31,6 +32,18 @@ def days_before(day: date | None) -> Column:
     return F.datediff(F.lit(day).cast("date"), F.col("event_time").cast("date"))
 
 
+def dated_within(days: range) -> Column:
+    """``event_time`` lies in these days since 1970, stated as two bounds that reach the scan."""
+    start, end = (from_epoch_micros(F.lit(day * MICROS_PER_DAY)) for day in (days.start, days.stop))
+    return (F.col("event_time") >= start) & (F.col("event_time") < end)
+
+
+def in_last_days(days: int, last_day: date | None) -> Column:
+    """:func:`dated_within` that many days through ``last_day``; false if there is no such day."""
+    end = (last_day - date(1970, 1, 1)).days + 1 if last_day else 0
+    return dated_within(range(end - days if last_day else 0, end))
+
+
 def surge_scores(events: DataFrame, baseline_days: int = 14) -> DataFrame:
     """Each hour of each city against the same hour of the days before.
 
