@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "12 345 !?",
-    "ÉCOLE Straße İstanbul 東京 🚔 a b  c　\n d\u0085 e",
+    "ÉCOLE Straße İstanbul 東京 🚔 a\u00a0b\u2003 c\u3000\n d\u0085 e",
     "nul\x00 and \x1c separators\x1f  here ",
     "it's <|endoftext|> they'll<|endoftext|>'ve  \n\n  indented",
 ]

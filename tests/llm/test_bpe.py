@@ -16,7 +16,7 @@ from beatwatch.llm.pieces import PieceEncoder, read_tokenizer
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "'s", "'", "a", "the", "0", "<|endoftext|>", " ", " "]
+FRAGMENTS = [" ", "  ", "\n", "\t", "'s", "'", "a", "the", "0", "<|endoftext|>", "\u00a0", "\u2003"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join)
 
 
