@@ -6,6 +6,8 @@ strict about everything else. The encoder writes standard JSON only.
 
 import secrets
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,14 @@ _UP_TO_BARE_INFINITY = rf'\A(?:[^"I]++|{_STRING_LITERAL})*+I'
 # What from_json makes of a bare NaN in a text field: the word with its quotes.
 _NAN_AS_TEXT = '"NaN"'
 
+_JSON_TOKEN = rf'{_STRING_LITERAL}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
+_JSON_NUMBER = r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"
+_ESCAPED_PART_OF_NUMBER = r"\\u00(3\d|2[bdeBDE]|[46]5)"
+
+# What from_json may have spelt anew: arrays, objects, fractions, -0, and numbers beyond a double.
+_OVERFLOWED = ('"Infinity"', '"-Infinity"')
+_RESPELT = r'\A([\[{]|(-?\d+\.\d+(E-?\d+)?|0|"-?Infinity")\z)'
+
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 # Fields that the decoder adds for its own use, under names that no sender can know.
@@ -65,23 +75,35 @@ def encode(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields))
 
 
+def with_fields(payload: Column, fields: Column) -> Column:
+    """The JSON text of an object that is not empty, with the entries of a map as further fields."""
+    more = F.to_json(F.map_filter(fields, lambda _, value: value.isNotNull()))
+    joined = F.concat(F.left(payload, F.length(payload) - 1), F.lit(","), F.substr(more, F.lit(2)))
+    return F.when(more != "{}", joined).otherwise(payload)
+
+
 def decode(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Every message with ``columns`` read from its ``payload``, on a table or a stream.
 
     ``is_object`` tells whether the payload is one JSON object; if not, all decoded columns are
-    null. ``bad_field`` tells whether a number field holds something other than a number.
+    null. It does not depend on ``columns``. A text field that holds no string keeps its JSON text,
+    and ``bad_field`` tells whether a coordinate holds something other than a number.
     """
     values, bad_field = {}, F.lit(False)
-    for name in columns:
-        field = F.col("body")[FIELD_NAMES[name]]
+    for place, name in enumerate(columns):
+        field, raw = F.col("body")[FIELD_NAMES[name]], F.col("raw")[place]
+        is_given = F.col("is_object") & field.isNotNull()
+        is_given &= F.col("spells_nan") | (field != _NAN_AS_TEXT)
         if name in NUMBER_TYPES:
-            value, is_bad = _number(field, NUMBER_TYPES[name])
-            bad_field |= is_bad
+            text = F.coalesce(raw, field)
+            is_number = text.rlike(_JSON_NUMBER)
+            values[name] = F.when(is_given & is_number, _number(text, NUMBER_TYPES[name]))
+            if name in ("latitude", "longitude"):
+                bad_field |= is_given & ~is_number
         else:
-            value = F.when(F.col("spells_nan") | (field != _NAN_AS_TEXT), field)
-        values[name] = F.when(F.col("is_object"), value)
+            values[name] = F.when(is_given, F.when(~raw.startswith('"'), raw).otherwise(field))
     parsed = _parse(messages, columns)
-    return parsed.withColumns({**values, "bad_field": bad_field}).drop("body", "spells_nan")
+    return parsed.withColumns({**values, "bad_field": bad_field}).drop("body", "raw", "spells_nan")
 
 
 def objects(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
@@ -127,23 +149,60 @@ def field_kinds(messages: DataFrame) -> DataFrame:
 
 
 def _parse(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``body``, with number fields as variants and all others as text, and ``is_object``."""
+    """Add ``is_object``, the fields as text in ``body``, and rarely their ``raw`` JSON texts.
+
+    Read as text, no value can be at fault. Only where that text leaves a doubt about what was
+    sent is the payload gone through a second time.
+    """
     # Only a payload whose text may itself spell "NaN" in quotes pays for rewriting the tokens.
     text = F.col("payload").cast("string")
     without_nan = F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
     flagged = messages.withColumn("spells_nan", text.contains("NaN\\"))
     marked = _with_end_mark(flagged, F.when(F.col("spells_nan"), without_nan).otherwise(text))
 
-    types = {FIELD_NAMES[name]: "variant" if name in NUMBER_TYPES else "string" for name in columns}
-    types |= {_END_FIELD: "string", _FAULT_FIELD: "string"}
-    schema = ", ".join(f"`{field}` {kind}" for field, kind in types.items())
+    fields = [FIELD_NAMES[name] for name in columns]
+    schema = ", ".join(f"`{field}` string" for field in (*fields, _END_FIELD, _FAULT_FIELD))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _FAULT_FIELD}
-    body = F.col("body")
-    return (
-        marked.withColumn("body", _once(F.from_json("marked", schema, options)))
-        .withColumn("is_object", body[_END_FIELD].isNotNull() & body[_FAULT_FIELD].isNull())
-        .drop("marked")
-    )
+
+    def is_doubtful(value: Column, name: str) -> Column:
+        if name not in NUMBER_TYPES:
+            return value.rlike(_RESPELT)
+        return value.isin(*_OVERFLOWED) | text.contains(F.concat(F.lit('"'), value, F.lit('"')))
+
+    def examined(body: Column) -> Column:
+        is_object = body[_END_FIELD].isNotNull() & body[_FAULT_FIELD].isNull()
+        doubts = [is_doubtful(body[FIELD_NAMES[name]], name) for name in columns]
+        if NUMBER_TYPES.keys() & set(columns):
+            doubts.append(text.contains("\\u00") & text.rlike(_ESCAPED_PART_OF_NUMBER))
+        raw = F.when(is_object & reduce(or_, doubts, F.lit(False)), _raw_values(fields))
+        return F.struct(is_object.alias("is_object"), body.alias("body"), raw.alias("raw"))
+
+    parsed = F.transform(F.array(F.from_json("marked", schema, options)), examined)
+    return marked.select("*", F.inline(parsed)).drop("marked")
+
+
+def _raw_values(fields: Sequence[str]) -> Column:
+    """For each of ``fields``, its last value in a valid ``payload``, exactly as it is written.
+
+    A fold over the tokens notes, at the object's own depth, where each name and value begins.
+    """
+    names = ", ".join(f"'{field}'" for field in fields)
+    part = "string(substring(payload, state.start, state.next - state.start))"
+    step = f"""named_struct(
+        'depth', state.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+        'next', state.next + octet_length(token),
+        'start', if(state.depth = 0 OR state.depth = 1 AND token IN (':', ','),
+            state.next + octet_length(token), state.start),
+        'name', if(state.depth = 1 AND token = ':',
+            get_json_object(concat('[', {part}, ']'), '$[0]'), state.name),
+        'raw', if(state.depth = 1 AND token IN (',', '}}'),
+            zip_with(array({names}), state.raw,
+                (name, raw) -> if(name = state.name, btrim({part}, ' \t\r\n'), raw)),
+            state.raw))"""
+    start = f"""named_struct('depth', 0, 'next', 1, 'start', 1, 'name', '',
+        'raw', array_repeat(string(NULL), {len(fields)}))"""
+    tokens = f"regexp_extract_all(string(payload), r'{_JSON_TOKEN}', 0)"
+    return F.expr(f"aggregate({tokens}, {start}, (state, token) -> {step}).raw")
 
 
 def _with_end_mark(messages: DataFrame, text: Column) -> DataFrame:
@@ -164,17 +223,13 @@ def _with_end_mark(messages: DataFrame, text: Column) -> DataFrame:
     return messages.withColumn("marked", trimmed).withColumn("marked", marked)
 
 
-def _number(field: Column, number_type: str) -> tuple[Column, Column]:
-    """The JSON number in a variant, and whether it holds a string, boolean, array or object."""
-    text = F.to_json(field)
-    is_finite = F.ascii(text).between(ord("-"), ord("9"))
-
-    # A variant writes NaN and a number too large for a double in quotes, like a string.
-    is_double = F.schema_of_variant(field) == "DOUBLE"
-    value = F.when(is_finite, text.try_cast(number_type)).when(
-        is_double & (text != _NAN_AS_TEXT), field.try_cast(number_type)
-    )
-    return value, field.isNotNull() & ~is_finite & (text != "null") & ~is_double
+def _number(text: Column, number_type: str) -> Column:
+    """The value of a JSON number. A bigint may be written as 7.0, but is null for 7.5."""
+    double = text.try_cast("double")
+    if number_type == "double":
+        return double
+    whole = F.when(double == F.rint(double), double)
+    return F.coalesce(text.try_cast(number_type), whole.try_cast(number_type))
 
 
 def _space_strings(text: Column) -> Column:

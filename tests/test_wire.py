@@ -68,6 +68,15 @@ def test_text_fields(spark):
         b'{"City": 12}': "12",
         b'{"City": false}': "false",
         b'{"City": ["Elm"]}': '["Elm"]',
+        b'{"City": 1.50}': "1.50",
+        b'{"City": "1.50"}': "1.50",
+        b'{"City": 1e3 , "x": {"City": 2.0}}': "1e3",
+        b'{"City": 1e999}': "1e999",
+        b'{"City": "Elm", "\\u0043ity": -0}': "-0",
+        b'{"City": 12345678901234567890.123}': "12345678901234567890.123",
+        b'{"City": [1, NaN], "Remarks": "NaN\\n"}': "[1, NaN]",
+        b'{"City": "[1,  2]"}': "[1,  2]",
+        ' {"é": "},", "City":\t{"a" : "\\u00e9:é"}\n} '.encode(): '{"a" : "\\u00e9:é"}',
     }
     rows = decoded(spark, cities, "city", "reason")
     assert rows == [(city, "bad_event_time") for city in cities.values()]
@@ -93,6 +102,35 @@ def test_coordinates_must_be_json_numbers(spark):
     assert rows == [(read, is_bad, "Alder", None) for _, read, is_bad in cases]
 
 
+def test_a_number_is_told_from_a_string_that_spells_it(spark):
+    latitudes = {
+        b'{"latitude": 12.5, "Remarks": "12.5"}': (12.5, False),
+        b'{"latitude": "12.5", "latitude": 1.25e1}': (12.5, False),
+        b'{"latitude": 12.5, "latitude": "12.5"}': (None, True),
+        b'{"latitude": "\\u00312.5"}': (None, True),
+        b'{"latitude": NaN, "City": "\\u0031"}': (None, False),
+        b'{"latitude": -1e999}': (-math.inf, False),
+    }
+    assert decoded(spark, latitudes, "latitude", "bad_field") == list(latitudes.values())
+
+
+@pytest.mark.parametrize("columns", [wire.ALERT_COLUMNS, wire.EVENT_COLUMNS, wire.FIELD_NAMES])
+def test_every_message_is_counted_or_quarantined_whatever_is_decoded(spark, columns):
+    values = [b'{"a":1,"a":2}', b'["\\ud800"]', b"1e-999999999", b"9" * 60, b"[{}]", b"[1,]", b"-"]
+    bodies = [
+        b'{"%s": %s, ' % (field.encode(), value) + payload()[1:]
+        for field in ("latitude", "Report Id", "Remarks", "unknown")
+        for value in values
+    ]
+    log = messages(spark, [*bodies, *NOT_ONE_OBJECT])
+    counted, quarantined = (
+        {row.log_offset for row in rows.collect()}
+        for rows in (wire.timed_events(log, list(columns)), quality.unusable_messages(log))
+    )
+    assert counted == {offset for offset in range(len(bodies)) if offset % len(values) < 5}
+    assert quarantined == set(range(log.count())) - counted
+
+
 def test_only_the_exact_layout_of_a_real_date_is_an_event_time(spark):
     wrong = [
         "2025-03-03",
