@@ -1,6 +1,6 @@
 """A self-exciting (Hawkes) model that tells steady background from near-repeat incidents.
 
-The expected number of incidents in a block and minute is::
+The expected number of incidents in a block and second is::
 
     background(block) * rhythm(hour of day) + sum over k of strength(k) * earlier(k)
 
@@ -9,10 +9,10 @@ of time lags. The step-shaped kernel assumes no law of decay. It is fitted by ex
 maximization, after Marsan and Lengliné (2008) and Mohler et al. (2011).
 
 The counts of earlier incidents are differences of running totals, computed once. No pair of
-events is ever formed, and a block's history has at most nine rows per minute.
+events is ever formed, and a block's history has at most nine rows per second. Events of one
+second, the finest step of the senders' clocks, do not set each other off, so resends never do.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,18 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
-from beatwatch.functions.clock import MICROS_PER_MINUTE, epoch_micros, floor_div
+from beatwatch.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div
+from beatwatch.functions.incidents import has_place_and_time
 from beatwatch.functions.sums import sum_where
-from beatwatch.operators.joins import with_join_hint
-from beatwatch.operators.trends import archive_days
+from beatwatch.operators.joins import stack, with_join_hint
+from beatwatch.operators.trends import archive_days, dated_within
 from beatwatch.scratch import materialize, materialize_with
 
-logger = logging.getLogger(__name__)
+SECONDS_PER_DAY = 86_400
 
-MINUTES_PER_DAY = 24 * 60
-
-# Ends of the bands of time lags, in minutes: ten minutes, an hour, a day and a week.
-LAG_EDGES = (10, 60, MINUTES_PER_DAY, 7 * MINUTES_PER_DAY)
+# Ends of the bands of time lags, in seconds: a minute, ten minutes, an hour, a day and a week.
+LAG_EDGES = (60, 600, 3600, SECONDS_PER_DAY, 7 * SECONDS_PER_DAY)
 
 _BLOCKS_PER_CELL = geo.BLOCK_CELLS // geo.HEAT_CELLS
 
@@ -45,7 +44,7 @@ _PARTS = 2**20
 
 
 class Band(NamedTuple):
-    """Incidents more than ``after`` and at most ``until`` minutes earlier, here or next door."""
+    """Incidents more than ``after`` and at most ``until`` seconds earlier, here or next door."""
 
     adjacent: bool
     after: int
@@ -64,11 +63,12 @@ class Band(NamedTuple):
 
 @dataclass(frozen=True)
 class ContagionFit:
-    """A fitted model: the strength of each band, and each block's share of background."""
+    """A fitted model: each band's strength, each block's background, and what it cannot judge."""
 
     strengths: dict[Band, float]
     blocks: DataFrame
-    minutes: int
+    misdated: DataFrame
+    seconds: int
     iterations: int
 
     def offspring(self) -> dict[Band, float]:
@@ -81,20 +81,24 @@ class ContagionFit:
     def areas(self) -> DataFrame:
         """Each heat cell's incidents, split into background and those set off by earlier ones.
 
+        ``misdated_events`` are those that the fit had to leave out, beside ``event_count``.
         ``branching_ratio``, the sum of all :meth:`offspring`, is the same on every row.
         """
         events, background = F.sum("events"), F.sum("background") / _PARTS
         cell = {name: floor_div(F.col(name), _BLOCKS_PER_CELL).cast("int") for name in geo.CELL}
         return (
-            self.blocks.withColumns(cell)
+            stack(self.blocks, self.misdated)
+            .fillna(0)
+            .withColumns(cell)
             .groupBy(*geo.CELL)
             .agg(
                 events.alias("event_count"),
                 background.alias("background_events"),
                 (events - background).alias("triggered_events"),
-                (1 - background / events).alias("triggered_share"),
-                (background * MINUTES_PER_DAY / self.minutes).alias("background_per_day"),
+                (1 - F.try_divide(background, events)).alias("triggered_share"),
+                (background * SECONDS_PER_DAY / self.seconds).alias("background_per_day"),
                 F.lit(sum(self.offspring().values())).alias("branching_ratio"),
+                F.sum("misdated_events").alias("misdated_events"),
             )
         )
 
@@ -103,25 +107,27 @@ def fit(
     events: DataFrame,
     lag_edges: Sequence[int] = LAG_EDGES,
     tolerance: float = 1e-3,
-    max_iterations: int = 100,
+    max_iterations: int = 1000,
 ) -> ContagionFit:
     """Fit the model to the located events dated within the days that the archive covers.
 
-    Events dated outside those days come from broken clocks and say nothing about timing. The fit
-    ends when an iteration moves less than ``tolerance`` of all events into or out of any band.
+    Events dated outside those days come from broken clocks and say nothing about timing, so they
+    are only counted. The fit ends when an iteration moves less than ``tolerance`` of all events
+    into or out of any band. It is an error if none of the first ``max_iterations`` does.
     """
     lags = list(pairwise((0, *lag_edges)))
     bands = [Band(adjacent, *lag) for adjacent in (False, True) for lag in lags]
     days = archive_days(events)
-    period = range(days.start * MINUTES_PER_DAY, days.stop * MINUTES_PER_DAY)
+    period = range(days.start * SECONDS_PER_DAY, days.stop * SECONDS_PER_DAY)
     counts, totals = materialize_with(
-        _minute_counts(events, period),
+        _second_counts(events, days),
         per_hour=F.array(*[sum_where(_hour() == hour, "events") for hour in range(24)]),
         exposures=F.array(*[_exposure(band, period) for band in bands]),
     )
     total = sum(totals.per_hour)
     rhythm = [24 * count / max(total, 1) for count in totals.per_hour]
-    situations = materialize(_situations(counts, bands, rhythm))
+    situations = materialize(_situations(counts.dropna(subset="second"), bands, rhythm))
+    misdated = counts.where(F.isnull("second")).withColumnRenamed("events", "misdated_events")
 
     # To begin with, half of the events are background and the bands share the other half.
     attributed = [total / 2 / len(bands)] * len(bands)
@@ -138,18 +144,16 @@ def fit(
         )
         previous, attributed = attributed, [(parts or 0) / _PARTS for parts in step.parts]
         if all(abs(new - old) <= tolerance * total for new, old in zip(attributed, previous)):
-            break
+            return ContagionFit(strengths, blocks, misdated, len(period), iteration)
         backgrounds = blocks.select(*geo.CELL, "background")
         guessed = situations.join(
             with_join_hint(backgrounds, step.blocks * _BLOCK_BYTES), list(geo.CELL)
         )
-    else:
-        logger.warning("the contagion model was still moving after %d iterations", max_iterations)
-    return ContagionFit(strengths, blocks, len(period), iteration)
+    raise RuntimeError(f"the contagion model did not settle in {max_iterations} iterations")
 
 
-def _minute_counts(events: DataFrame, period: range) -> DataFrame:
-    """The ``events`` of each block and ``minute``."""
+def _second_counts(events: DataFrame, days: range) -> DataFrame:
+    """The ``events`` of each block and ``second``, which is null outside ``days``."""
 
     # Blocks are counted off within their heat cell, so that rounding cannot push one out of it.
     def block(axis: str) -> Column:
@@ -157,38 +161,39 @@ def _minute_counts(events: DataFrame, period: range) -> DataFrame:
         within = F.floor((cells - F.floor(cells)) * _BLOCKS_PER_CELL)
         return F.floor(cells) * _BLOCKS_PER_CELL + F.least(within, F.lit(_BLOCKS_PER_CELL - 1))
 
-    minute = floor_div(epoch_micros(F.col("event_time")), MICROS_PER_MINUTE)
+    second = floor_div(epoch_micros(F.col("event_time")), MICROS_PER_SECOND)
     return (
-        events.where(geo.is_located() & minute.between(period[0], period[-1]))
-        .withColumns({"cell_y": block("latitude"), "cell_x": block("longitude"), "minute": minute})
-        .groupBy(*geo.CELL, "minute")
+        events.where(has_place_and_time())
+        .withColumns({"cell_y": block("latitude"), "cell_x": block("longitude")})
+        .groupBy(*geo.CELL, F.when(dated_within(days), second).alias("second"))
         .agg(F.count("*").alias("events"))
     )
 
 
 def _hour() -> Column:
-    return F.floor(F.pmod("minute", F.lit(MINUTES_PER_DAY)) / 60).cast("int")
+    return F.floor(F.pmod("second", F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
 
 
 def _exposure(band: Band, period: range) -> Column:
-    """Aggregate: the block-minutes in which the events could set others off through a band."""
-    felt_until = F.least(period[-1] - F.col("minute"), F.lit(band.until))
-    return F.sum(F.col("events") * F.greatest(felt_until - band.after, F.lit(0)) * band.blocks)
+    """Aggregate: the block-seconds in which the events could set others off through a band."""
+    felt_until = F.least(F.coalesce(period[-1] - F.col("second"), F.lit(0)), F.lit(band.until))
+    felt = F.greatest(felt_until - band.after, F.lit(0)) * band.blocks
+    return F.sum(F.col("events").cast("decimal(14,0)") * felt).cast("double")
 
 
 def _situations(counts: DataFrame, bands: list[Band], rhythm: list[float]) -> DataFrame:
-    """Per block and minute with events: the ``rhythm`` then, and the earlier events per band."""
+    """Per block and second with events: the ``rhythm`` then, and the earlier events per band."""
     is_own = (F.col("dy") == 0) & (F.col("dx") == 0)
     felt = counts.select("*", geo.surrounding_steps()).select(
         *geo.stepped_cell(),
-        "minute",
+        "second",
         F.when(is_own, F.col("events")).alias("events"),
         F.when(~is_own, F.col("events")).alias("next_door"),
     )
-    history = Window.partitionBy(*geo.CELL).orderBy("minute")
+    history = Window.partitionBy(*geo.CELL).orderBy("second")
 
-    def older_than(minutes: int, band: Band) -> Column:
-        older = history.rangeBetween(Window.unboundedPreceding, -minutes - 1)
+    def older_than(seconds: int, band: Band) -> Column:
+        older = history.rangeBetween(Window.unboundedPreceding, -seconds - 1)
         return F.coalesce(F.sum("next_door" if band.adjacent else "events").over(older), F.lit(0))
 
     ever = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -204,10 +209,10 @@ def _situations(counts: DataFrame, bands: list[Band], rhythm: list[float]) -> Da
     ).where(F.col("events").isNotNull())
 
 
-def _attribute(situations: DataFrame, strengths: dict[Band, float], minutes: int) -> DataFrame:
+def _attribute(situations: DataFrame, strengths: dict[Band, float], seconds: int) -> DataFrame:
     """Share out each block's events among its ``background`` and the bands, by their rates."""
     rates = {band.column: strength * F.col(band.column) for band, strength in strengths.items()}
-    rates["background"] = (F.col("background") + 1) / _PARTS / minutes * F.col("rhythm")
+    rates["background"] = (F.col("background") + 1) / _PARTS / seconds * F.col("rhythm")
     parts_per_rate = F.col("events") * _PARTS / sum(map(F.col, rates))
     shares = [
         F.sum(F.rint(F.col(cause) * F.col("parts_per_rate")).cast("bigint")).alias(cause)

@@ -1,8 +1,8 @@
 """Listed cities grouped by their mix of crimes, so that each can be compared with its peers.
 
 Free text makes the number of crimes unbounded, so a profile is never one vector. It stays rows of
-city, crime and share. MLlib clusters the cities by their commonest crimes, and exact passes of
-Lloyd's algorithm over all rows then move cities until each is nearest to its own group.
+city, crime and share. MLlib clusters a sketch of each whole profile, and exact passes of Lloyd's
+algorithm over all rows then move cities until each is nearest to its own group.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -16,7 +16,7 @@ from beatwatch.functions.sums import stable_sum
 from beatwatch.operators.reports import distinct_reports
 from beatwatch.scratch import materialize, materialize_with
 
-_LEADING_CRIMES = 128
+_SKETCH_SLOTS = 1024
 _CITIES_PER_TASK = 20_000
 _MAX_PASSES = 200
 
@@ -68,20 +68,24 @@ def _profiles(reports: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _first_grouping(profiles: DataFrame, tasks: int, groups: int, seed: int) -> DataFrame:
-    """A ``group`` for each city, by the crimes that weigh most in the distances."""
-    weights = profiles.groupBy("crime").agg(stable_sum(F.col("share") ** 2).alias("weight"))
-    heaviest = weights.orderBy(F.desc("weight"), "crime").take(_LEADING_CRIMES)
-    leading = [row.crime for row in heaviest]
-    if not leading or groups < 2:
+    """A ``group`` for each city, by a count sketch that keeps the distances between profiles.
+
+    Every crime adds its share to one slot, with a sign of its own, so none is left out.
+    """
+    if groups < 2 or profiles.isEmpty():
         return profiles.select("city", F.lit(0).alias("group")).distinct()
 
-    entry = F.when(F.col("crime").isin(leading), F.struct("crime", "share"))
-    dense = F.transform(F.lit(leading), lambda crime: F.nvl(F.col("shares")[crime], F.lit(0.0)))
+    sign = 1 - 2 * F.pmod(F.hash("crime"), F.lit(2))
+    own_slot = F.pmod(F.xxhash64("crime"), F.lit(_SKETCH_SLOTS)).alias("slot")
+    each_slot = F.sequence(F.lit(0), F.lit(_SKETCH_SLOTS - 1))
+    dense = F.transform(each_slot, lambda slot: F.nvl(F.col("shares")[slot], F.lit(0.0)))
 
     # The draws of k-means depend on the layout of its rows, which is therefore fixed.
     vectors = materialize(
-        profiles.groupBy("city")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
+        profiles.groupBy("city", own_slot)
+        .agg(stable_sum(sign * F.col("share")).alias("share"))
+        .groupBy("city")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
         .repartition(tasks, "city")
         .sortWithinPartitions("city")
         .select("city", array_to_vector(dense).alias("features"))

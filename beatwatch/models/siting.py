@@ -162,7 +162,8 @@ def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
             drawn = np.searchsorted(cumulative, random.random() * cumulative[-1])
             means = np.append(means, plane[drawn])
             chance = weights * np.abs(plane - means[:, None]).min(axis=0) ** 2
-        for _ in range(200):
+        # Every step lowers the sum of squares, so the means come to rest.
+        while True:
             distances = np.abs(plane - means[:, None])
             members = (distances.argmin(axis=0) == np.arange(k)[:, None]) * weights
             sizes = members.sum(axis=1)
@@ -217,7 +218,7 @@ def _improve_guesses(positions: DataFrame, guesses: DataFrame) -> DataFrame:
         figures = {
             "event_count": weights.sum(),
             "guess_mean_m": cells["metres"].to_numpy().sum() / weights.sum(),
-            "least_mean_m": np.average(np.abs(plane - median), weights=weights),
+            "least_mean_m": least_mean_distance(plane, weights, median),
             "north": median.real,
             "east": median.imag,
         }
@@ -253,7 +254,10 @@ def _improve_guesses(positions: DataFrame, guesses: DataFrame) -> DataFrame:
 
 
 def _weiszfeld(plane: np.ndarray, weights: np.ndarray) -> complex:
-    """The weighted geometric median of points in the complex plane, to within centimetres."""
+    """A point close to the weighted geometric median of points in the complex plane.
+
+    It is a proposal. How close it is, :func:`least_mean_distance` has to show.
+    """
     median = np.average(plane, weights=weights)
     for _ in range(5000):
         pull = weights / np.maximum(np.abs(plane - median), 0.05)
@@ -261,3 +265,15 @@ def _weiszfeld(plane: np.ndarray, weights: np.ndarray) -> complex:
         if abs(median - previous) * pull.sum() < 1e-5 * weights.sum():
             break
     return median
+
+
+def least_mean_distance(plane: np.ndarray, weights: np.ndarray, near: complex) -> float:
+    """A lower bound on the mean distance from any point, which is tight if ``near`` is the median.
+
+    Take arrows no longer than 1 that cancel out. The points' mean reach along them is the same from
+    everywhere and exceeds no mean distance, so the bound holds however poor ``near`` is.
+    """
+    arrows = (plane - near) / np.maximum(np.abs(plane - near), 0.05)
+    drift = np.average(arrows, weights=weights)
+    balanced = (arrows - drift) / (1 + abs(drift))
+    return np.average((balanced.conj() * (plane - near)).real, weights=weights)

@@ -13,8 +13,8 @@ from tests.plain import heat_cell, located_events
 FOUR_WEEKS = 28 * 86_400
 
 
-def history(offspring: float) -> list[dict]:
-    """Steady events in 100 blocks. Each sets off ``offspring`` more there within ten minutes."""
+def history(offspring: float, delays: tuple[int, int] = (60, 540)) -> list[dict]:
+    """Steady events in 100 blocks. Each sets off ``offspring`` more there, some seconds later."""
     chance = np.random.default_rng(6)
     blocks, seconds = chance.integers(0, 100, 3000), chance.uniform(0, FOUR_WEEKS, 3000)
     happened = []
@@ -22,7 +22,7 @@ def history(offspring: float) -> list[dict]:
         happened += zip(blocks, seconds)
         children = chance.poisson(offspring, len(blocks))
         blocks = np.repeat(blocks, children)
-        seconds = np.repeat(seconds, children) + chance.uniform(60, 540, len(blocks))
+        seconds = np.repeat(seconds, children) + chance.uniform(*delays, len(blocks))
     return [
         event(
             number,
@@ -35,14 +35,29 @@ def history(offspring: float) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("offspring", [0.0, 0.4])
-def test_the_fit_recovers_how_many_events_were_set_off(spark, offspring):
-    fit = contagion.fit(events(spark, history(offspring)))
-    assert fit.offspring()[contagion.Band(False, 0, 10)] == pytest.approx(offspring, abs=0.03)
+@pytest.mark.parametrize(
+    ("offspring", "delays", "band"),
+    [(0.0, (60, 540), (60, 600)), (0.4, (60, 540), (60, 600)), (0.4, (1, 59), (0, 60))],
+)
+def test_the_fit_recovers_how_many_events_were_set_off(spark, offspring, delays, band):
+    fit = contagion.fit(events(spark, history(offspring, delays)))
+    assert fit.offspring()[contagion.Band(False, *band)] == pytest.approx(offspring, abs=0.03)
     triggered = fit.areas().agg(F.sum("triggered_events") / F.sum("event_count")).first()[0]
     assert triggered == pytest.approx(offspring, abs=0.1)
 
 
+def test_resends_do_not_set_each_other_off(spark):
+    once = history(0.0)
+    resent = [row | {"event_id": -1 - row["event_id"]} for row in once]
+    fit = contagion.fit(events(spark, once + resent))
+    assert fit.offspring()[contagion.Band(False, 0, 60)] < 0.01
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        contagion.fit(events(spark, history(0.4)), max_iterations=2)
+
+
 def test_every_event_within_the_archive_is_attributed(runner, tables):
     days = [row["received_at"].date() for row in read_rows(tables, "incident_events")]
     first, last = min(days), max(days)
@@ -50,7 +65,12 @@ def test_every_event_within_the_archive_is_attributed(runner, tables):
     counts = Counter(heat_cell(row) for row in timed if first <= row["event_time"].date() <= last)
 
     areas = runner.rows("near_repeat_contagion_model", tables)
-    assert {(row["cell_y"], row["cell_x"]): row["event_count"] for row in areas} == counts
+    fitted, left_out = (
+        Counter({(row["cell_y"], row["cell_x"]): row[name] for row in areas})
+        for name in ("event_count", "misdated_events")
+    )
+    assert fitted == counts
+    assert fitted + left_out == Counter(map(heat_cell, timed))
     for row in areas:
         causes = row["background_events"], row["triggered_events"]
         assert min(causes) >= 0 and sum(causes) == pytest.approx(row["event_count"])

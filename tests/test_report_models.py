@@ -83,3 +83,14 @@ def test_there_are_no_more_groups_than_distinct_profiles(spark):
     rows = [report(no, city=city, crime_description=c) for no, (city, c) in enumerate(filed)]
     found = peer_groups(reports(spark, rows), centres(spark, **dict.fromkeys(crimes, (0, 0))))
     assert [row.profile_group for row in found.orderBy("city").collect()] == [1, 2] * 3
+
+
+def test_cities_that_differ_only_in_their_rarest_crimes_are_grouped_by_those(spark):
+    common = [f"common {number}" for number in range(150)] * 2
+    rare = [[f"{kind} {number}" for number in range(30)] for kind in ("even", "odd")]
+    crimes = {f"C{no}": [*common, *rare[no % 2], f"own {no}"] for no in range(8)}
+    filed = [(city, crime) for city, own in crimes.items() for crime in own]
+    rows = [report(no, city=city, crime_description=c) for no, (city, c) in enumerate(filed)]
+    listed = centres(spark, **dict.fromkeys(crimes, (0, 0)))
+    found = peer_groups(reports(spark, rows), listed, groups=2)
+    assert [row.profile_group for row in found.orderBy("city").collect()] == [1, 2] * 4

@@ -82,3 +82,11 @@ def test_posts_do_not_depend_on_the_layout(spark, runner, awkward_tables):
     shuffled = read_events(spark, awkward_tables).repartition(5)
     again = siting.patrol_posts(shuffled, read_centres(spark, awkward_tables))
     assert_same_rows(again, runner.table("patrol_posts", awkward_tables))
+
+
+def test_the_bound_on_the_mean_distance_holds_from_any_point():
+    corners, weights = np.array([0, 1000, 1000j, 1000 + 1000j]), np.ones(4)
+    least = 500 * math.sqrt(2)
+    assert siting.least_mean_distance(corners, weights, 500 + 500j) == pytest.approx(least)
+    for poor in (0, 300 + 20j, -9000):
+        assert siting.least_mean_distance(corners, weights, poor) < least
