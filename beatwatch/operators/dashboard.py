@@ -9,7 +9,7 @@ from beatwatch.functions.clock import format_time
 from beatwatch.functions.geo import is_located
 from beatwatch.functions.incidents import is_armed, source_family, weapon_class
 from beatwatch.functions.text import fill_template, html_escape
-from beatwatch.operators.joins import measured_lookup
+from beatwatch.operators.joins import join_by_load
 from beatwatch.operators.ranking import top_per_group
 
 # How many incidents the live map shows, and how often it is redrawn.
@@ -135,29 +135,26 @@ def ranked_city_totals(events: DataFrame) -> DataFrame:
     return totals.join(ranks, "city_total").select("city", total, "city_rank", "total_share")
 
 
-def markers(events: DataFrame, totals: DataFrame, time_text: Column) -> DataFrame:
-    """The events with their city's total, their icon, and HTML-safe tooltip and popup texts."""
+def markers(events: DataFrame, time_text: Column) -> DataFrame:
+    """Events that have their ``city_total``, with their icon and HTML-safe tooltip and popup."""
     shown = ("city", "crime_description", "weapon_used", "source_id")
     values = {name: html_escape(F.col(name)) for name in shown}
     values |= {"city_total": F.col("city_total"), "time": html_escape(time_text)}
-    return (
-        events.join(totals, "city", "left")
-        .fillna(0, "city_total")
-        .withColumns(
-            {
-                "icon_color": source_family("icon_color"),
-                "icon_name": source_family("icon_name"),
-                "tooltip": fill_template(TOOLTIP, values),
-                "popup": fill_template(POPUP, values),
-            }
-        )
+    return events.fillna(0, "city_total").withColumns(
+        {
+            "icon_color": source_family("icon_color"),
+            "icon_name": source_family("icon_name"),
+            "tooltip": fill_template(TOOLTIP, values),
+            "popup": fill_template(POPUP, values),
+        }
     )
 
 
 def archive_markers(events: DataFrame) -> DataFrame:
     """The :func:`markers` of an archive's located events. City totals count the others too."""
-    totals = measured_lookup(city_totals(events))
-    return markers(events.where(is_located()), totals, format_time(F.col("event_time")))
+    located = events.where(is_located())
+    totalled = join_by_load(located, city_totals(events), ["city"], "city_total", "left")
+    return markers(totalled, format_time(F.col("event_time")))
 
 
 def _per_source(events: DataFrame, *keys: str) -> DataFrame:

@@ -21,9 +21,9 @@ HEAT_RADIUS_PIXELS = 15
 STREET_ZOOM = 14
 
 
-def heat_points(events: DataFrame) -> DataFrame:
-    """The position of every located event."""
-    return events.where(geo.is_located()).select("latitude", "longitude")
+def heat_points(events: DataFrame, *keys: str) -> DataFrame:
+    """The position of every located event, with the columns that name it."""
+    return events.where(geo.is_located()).select("latitude", "longitude", *keys)
 
 
 def cell_counts(

@@ -10,6 +10,10 @@ from beatwatch.scratch import materialize_with
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# A key is hot if it has more rows than this, and more than one in that many of all rows.
+HOT_KEY_ROWS = 1_000_000
+_MOST_HOT_KEYS = 10_000
+
 
 def measured_lookup(lookup: DataFrame) -> DataFrame:
     """A derived table, computed once and measured, ready to be joined to a much larger one.
@@ -34,6 +38,26 @@ def with_join_hint(lookup: DataFrame, size: int) -> DataFrame:
     return lookup.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
 
 
+def join_by_load(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], load: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a derived table whose column ``load`` counts each key's ``rows``.
+
+    A small lookup is broadcast. In a larger one each hot key is copied once for every share of its
+    rows, and those are dealt out among the copies, so that no task gets a hot key whole.
+    """
+    lookup, measured = materialize_with(lookup, size=size_in_bytes(), rows=F.sum(load))
+    if measured.size <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    share = max(HOT_KEY_ROWS, measured.rows // _MOST_HOT_KEYS)
+    shares = F.greatest(F.ceil(F.col(load) / share), F.lit(1))
+    hot = measured_lookup(lookup.where(shares > 1).select(*keys, shares.alias("shares")))
+    salt = F.spark_partition_id() % F.coalesce("shares", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").withColumn("salt", salt)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("shares", "salt")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, with null in the columns that a part lacks."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

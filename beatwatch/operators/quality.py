@@ -1,7 +1,5 @@
 """Audits of the feed: resends, schema drift, gaps in the log, and the health of sources."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +8,7 @@ from beatwatch.functions.geo import is_located
 from beatwatch.functions.incidents import arrival_lag_micros
 from beatwatch.functions.sums import sum_where
 from beatwatch.operators.joins import side_by_side, stack
-from beatwatch.operators.ranking import exact_quantiles
-from beatwatch.scratch import materialize
+from beatwatch.operators.ranking import exact_medians
 from beatwatch.sources import wire
 
 # An event that arrives later than this may miss the alert job's watermark.
@@ -175,25 +172,19 @@ def reconcile(reports: DataFrame, events: DataFrame) -> DataFrame:
 
 def source_health(events: DataFrame) -> DataFrame:
     """Per source: volume, missing data, late and early events, and the exact median lag."""
-    lags = materialize(
-        events.groupBy("source_id", arrival_lag_micros().alias("value")).agg(
-            F.count("*").alias("weight"),
-            F.count_if(is_located()).alias("located"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-    )
     lag = F.col("value")
-    figures = lags.groupBy("source_id").agg(
-        F.sum("weight").alias("event_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        sum_where(lag.isNull(), "weight").alias("untimed_events"),
-        F.sum(F.col("weight") - F.col("located")).alias("unlocated_events"),
-        sum_where(lag > LATE_AFTER_SECONDS * MICROS_PER_SECOND, "weight").alias("late_events"),
-        sum_where(lag < 0, "weight").alias("early_events"),
+    lagged = events.withColumn("value", arrival_lag_micros())
+    figures = lagged.groupBy("source_id").agg(
+        F.count("*").alias("event_count"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.count_if(lag.isNull()).alias("untimed_events"),
+        (F.count("*") - F.count_if(is_located())).alias("unlocated_events"),
+        F.count_if(lag > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late_events"),
+        F.count_if(lag < 0).alias("early_events"),
+    )
+    magnitude = F.floor(F.signum(lag) * F.log2(1 + F.abs(lag)))
+    medians = exact_medians(lagged, ["source_id"], coarse=magnitude).select(
+        "source_id", (F.col("median") / MICROS_PER_SECOND).alias("median_lag_seconds")
     )
-    medians = exact_quantiles(
-        lags.where(lag.isNotNull()), "source_id", {"median": Fraction(1, 2)}, value_bits=60
-    ).select("source_id", (F.col("median") / MICROS_PER_SECOND).alias("median_lag_seconds"))
     return side_by_side(["source_id"], figures, medians)

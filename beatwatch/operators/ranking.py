@@ -7,11 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import floor_div
-from beatwatch.scratch import materialize
+from beatwatch.operators.joins import join_by_load
+from beatwatch.scratch import materialize, materialize_with
 
 # A quantile is narrowed down by this many bits of its value at a time.
 _DIGIT_BITS = 20
 
+# A median is picked by sorting once its bucket has at most this many rows. Until then the bucket
+# is cut into that many equal parts.
+SORT_ROWS = 1_000_000
+_PARTS = 4096
+
 
 def top_per_group(
     rows: DataFrame,
@@ -74,14 +80,15 @@ def exact_quantiles(
 
     def digit_counts(rows: DataFrame, shift: int, *keys: str) -> DataFrame:
         prefix = F.shiftright("value", shift).alias("prefix")
-        counts = rows.groupBy(*keys, prefix).agg(F.sum("weight").alias("weight"))
+        sizes = F.sum("weight").alias("weight"), F.count("*").alias("rows")
+        counts = rows.groupBy(*keys, prefix).agg(*sizes)
         through = F.sum("weight").over(Window.partitionBy(*keys).orderBy("prefix"))
         return counts.withColumn("below", through - F.col("weight"))
 
     def holding_place(counts: DataFrame) -> DataFrame:
         within = (F.col("place") - F.col("below")).alias("place")
         held = counts.where(within.between(1, F.col("weight")))
-        return held.select("group", "quantile", "prefix", within)
+        return held.select("group", "quantile", "prefix", within, F.col("rows").alias("load"))
 
     places = [
         F.struct(
@@ -97,10 +104,43 @@ def exact_quantiles(
     )
     for shift in shifts:
         prefixed = histogram.withColumn("prefix", F.shiftright("value", shift + _DIGIT_BITS))
-        remaining = prefixed.join(found, ["group", "prefix"]).drop("prefix")
+        remaining = join_by_load(prefixed, found, ["group", "prefix"], "load").drop("prefix")
         found = holding_place(digit_counts(remaining, shift, "group", "quantile", "place"))
 
     def value_of(name: str) -> Column:
         return F.max(F.when(F.col("quantile") == name, F.col("prefix"))).alias(name)
 
     return found.groupBy(F.col("group")[key].alias(key)).agg(*map(value_of, quantiles))
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], coarse: Column) -> DataFrame:
+    """Per group, the ``median``: of its n finite numbers in ``value``, that at place ceil(n / 2).
+
+    This is for values that hardly repeat, whose histogram would be as large as ``rows``. They are
+    counted in the few buckets that ``coarse`` gives, which must rise with the value. Only the
+    median's bucket is looked at again, so as a rule ``rows`` are read twice and never stored.
+    """
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    rows = rows.where(value.isNotNull()).select(F.struct(*keys).alias("group"), value)
+
+    def counted(inside: DataFrame, bucket: Column, *carried: str) -> DataFrame:
+        buckets = inside.groupBy("group", *carried, bucket.alias("bucket")).agg(
+            F.count("*").alias("weight"), F.min(value).alias("low"), F.max(value).alias("high")
+        )
+        through = F.sum("weight").over(Window.partitionBy("group").orderBy("bucket"))
+        return buckets.withColumn("below", through - F.col("weight"))
+
+    total = F.sum("weight").over(Window.partitionBy("group"))
+    buckets = counted(rows, coarse).withColumns({"total": total, "place": floor_div(total + 1, 2)})
+    while True:
+        within = (F.col("place") - F.col("below")).alias("place")
+        held = buckets.where(within.between(1, F.col("weight")))
+        held, undecided = materialize_with(
+            held.select("group", "total", within, "weight", low, high),
+            rows=F.max(F.when(low < high, F.col("weight"))),
+        )
+        if not undecided.rows:
+            return held.select("group.*", low.alias("median"))
+        inside = join_by_load(rows, held, ["group"], "total").where(value.between(low, high))
+        part = F.floor(F.try_divide(value - low, high - low) * _PARTS)
+        buckets = counted(inside, value if undecided.rows <= SORT_ROWS else part, "total", "place")

@@ -9,7 +9,7 @@ from beatwatch.functions.clock import MICROS_PER_SECOND, floor_div, micros_betwe
 from beatwatch.functions.draws import DEFAULT_SEED, hash_bucket, uniform
 from beatwatch.functions.incidents import crime_kind
 from beatwatch.functions.sums import sum_where
-from beatwatch.operators.joins import measured_lookup, side_by_side
+from beatwatch.operators.joins import join_by_load, measured_lookup, side_by_side
 from beatwatch.operators.ranking import exact_quantiles, top_per_group, with_preceding_total
 from beatwatch.scratch import materialize
 
@@ -35,10 +35,11 @@ def upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
     changes = materialize(
         top_per_group(records, ["report_id"], last_first, 1).select(*stored.columns)
     )
-    known = stored.select("report_id").distinct().withColumn("outcome", F.lit("replaced"))
-    changed = changes.join(known, "report_id", "left").fillna("inserted", "outcome")
-    kept = stored.join(changes, "report_id", "anti").withColumn("outcome", F.lit("kept"))
-    return kept.unionByName(changed)
+    replaced = materialize(stored.groupBy("report_id").count().join(changes, "report_id", "semi"))
+    outcome = F.when(F.isnull("count"), "inserted").otherwise("replaced")
+    changed = changes.join(replaced, "report_id", "left").withColumn("outcome", outcome)
+    kept = join_by_load(stored, replaced, ["report_id"], "count", "left").where(F.isnull("count"))
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(changed).drop("count")
 
 
 def delay_statistics(reports: DataFrame) -> DataFrame:

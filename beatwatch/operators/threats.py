@@ -45,7 +45,7 @@ def threat_board(events: DataFrame, centres: DataFrame) -> DataFrame:
     board = (
         hours.select("hour", each_minute)
         .repartition(events.sparkSession.sparkContext.defaultParallelism, "hour", "minute")
-        .join(measured_lookup(centres.select("city", each_minute)), "minute")
+        .crossJoin(measured_lookup(centres.select("city")))
         .select(F.timestamp_add("MINUTE", "minute", "hour").alias("window_start"), "city")
     )
     return (

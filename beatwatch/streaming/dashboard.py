@@ -22,7 +22,7 @@ _ARRIVAL = "log_time timestamp_ntz, log_partition bigint, log_offset bigint"
 LAYERS = {
     "header": _HEADER,
     "city_totals": "city string, city_total bigint",
-    "heat_points": "latitude double, longitude double",
+    "heat_points": "latitude double, longitude double, log_partition bigint, log_offset bigint",
     "clusters": """
         zoom int, tile_x int, tile_y int, marker_count bigint, centre_latitude double,
         centre_longitude double
@@ -43,9 +43,9 @@ def snapshot_layers(buffer: DataFrame) -> dict[str, DataFrame]:
     return {
         "header": dashboard.header_figures(buffer),
         "city_totals": totals,
-        "heat_points": heat.heat_points(buffer),
+        "heat_points": heat.heat_points(buffer, "log_partition", "log_offset"),
         "clusters": heat.tile_pyramid(buffer),
-        "markers": dashboard.markers(buffer, totals, F.col("time_text")),
+        "markers": dashboard.markers(buffer.join(totals, "city", "left"), F.col("time_text")),
     }
 
 
@@ -83,8 +83,13 @@ class DashboardJob(StoringJob):
         """The markers of the current refresh, each with the header figures."""
         return self._with_header(self.snapshots.commits()[-1:]).drop("version")
 
+    def layers(self) -> dict[str, DataFrame]:
+        """The :data:`LAYERS`, all from the same, current refresh. Empty before the first."""
+        current = self.snapshots.commits()[-1:]
+        return {layer: self.snapshots.read(current, layer).drop("version") for layer in LAYERS}
+
     def history(self) -> DataFrame:
-        """The same for all refreshes on record, told apart by ``version``."""
+        """The :meth:`result` of all refreshes on record, told apart by ``version``."""
         return self._with_header(self.snapshots.commits())
 
     def _with_header(self, commits: list[Commit]) -> DataFrame:

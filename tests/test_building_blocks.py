@@ -4,12 +4,14 @@ import math
 import random
 from fractions import Fraction
 from itertools import accumulate, pairwise
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
 
-from beatwatch.operators import components, joins, ranking
+from beatwatch.operators import components, joins, quality, ranking
 from beatwatch.operators.refresh_history import refresh_history
+from beatwatch.session import overriding
 from tests.builders import at, event, events
 
 
@@ -63,6 +65,37 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch, cap
     assert join in capsys.readouterr().out
 
 
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Limits so low that no lookup is broadcast, and a key with a hundred rows is hot."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(ranking, "SORT_ROWS", 5)
+
+
+def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_huge):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 1, F.col("id"))
+    rows = spark.range(0, 3000, 1, 10).withColumn("key", key)
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_by_load(rows, rows.groupBy("key").count(), ["key"], "count", "left")
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row["count"]) for row in found) == [
+        (no, 1000 if no % 3 == 0 else 1 if no > 1 else None) for no in range(3000)
+    ]
+    assert len({row.task for row in found if row.key == 0}) >= 4
+
+
+def test_the_median_lag_of_a_source_with_a_third_of_the_rows(spark, as_if_huge):
+    chance = random.Random(5)
+    lags = {"hot": [chance.randrange(2_100_000, 2_110_000) for _ in range(1000)]}
+    for source in [None, *map(str, range(99))]:
+        lags[source] = [chance.choice([0, chance.randrange(-(10**9), 10**12)]) for _ in range(20)]
+    sent = [(source, at(microseconds=lag)) for source, own in lags.items() for lag in own]
+    rows = [event(no, source_id=source, received_at=time) for no, (source, time) in enumerate(sent)]
+    health = quality.source_health(events(spark, rows)).select("source_id", "median_lag_seconds")
+    assert dict(health.collect()) == {source: median_low(own) / 1e6 for source, own in lags.items()}
+
+
 def test_the_replayed_buffer_slides_across_pages(spark):
     chance = random.Random(4)
     arrivals = sorted(chance.randrange(1500) for _ in range(700))

@@ -24,6 +24,22 @@ def test_nothing_is_published_before_the_first_event(spark, inbox, folder):
     job.catch_up(inbox.send([message(0, b"noise"), message(1, None)]))
     assert job.snapshots.versions() == []
     assert job.result().isEmpty()
+    assert all(layer.isEmpty() for layer in job.layers().values())
+
+
+def test_layers_that_are_read_while_the_job_goes_on_belong_together(spark, inbox, folder):
+    job = DashboardJob(spark, folder).catch_up(inbox.send([message(0, payload())]))
+    layers = job.layers()
+    job.catch_up(inbox.send([message(1, payload(City="Elm"))]))
+    assert {layers[name].count() for name in ("city_totals", "heat_points", "markers")} == {1}
+
+
+def test_the_live_map_is_refreshed_every_five_seconds(spark, inbox, folder):
+    query = DashboardJob(spark, folder).start(inbox.stream)
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 5000
+    finally:
+        query.stop()
 
 
 def test_all_layers_of_a_refresh_show_the_same_incidents(spark, inbox, folder):
@@ -39,7 +55,7 @@ def test_all_layers_of_a_refresh_show_the_same_incidents(spark, inbox, folder):
 
     assert sorted_rows(layer("header")) == [(3, 1, 2)]
     assert dict(layer("city_totals").collect()) == {"<Elm & 'Oak'>": 1, "Alder": 1}
-    assert sorted_rows(layer("heat_points")) == [(10.005, 20.005)] * 2
+    assert sorted_rows(layer("heat_points")) == [(10.005, 20.005, 0, 1), (10.005, 20.005, 0, 3)]
     assert {row.marker_count for row in layer("clusters").collect()} == {2}
 
     armed, unplaced, nameless = layer("markers").orderBy("log_offset").collect()
