@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from beatwatch.functions.clock import MICROS_PER_SECOND, floor_div, micros_between
 from beatwatch.functions.incidents import SOURCE_FAMILIES, has_place_and_time, source_family
 from beatwatch.functions.sums import sum_where
-from beatwatch.operators.joins import measured_lookup, side_by_side, stack
+from beatwatch.operators.joins import join_by_load, side_by_side, stack
 from beatwatch.operators.proximity import (
     Reach,
+    around,
     chains_within,
     counts_within,
+    find_crowds,
     least_within,
+    other_within,
     sums_within,
 )
 from beatwatch.operators.ranking import exact_quantiles
-from beatwatch.scratch import materialize
+from beatwatch.scratch import materialize, materialize_with
 
 NEARBY = Reach(metres=200, seconds_before=600, seconds_after=600)
 RESPONSE = Reach(metres=200, seconds_before=0, seconds_after=600)
@@ -25,18 +28,15 @@ RESPONSE = Reach(metres=200, seconds_before=0, seconds_after=600)
 _POINT = ["event_id", "latitude", "longitude", "event_time"]
 
 
-def confirmations(events: DataFrame, *columns: str, reach: Reach = NEARBY) -> DataFrame:
-    """Each event with how many events and families of other kinds of source lie within reach.
-
-    ``columns`` of the events are kept beside ``event_id`` and ``family``.
-    """
+def confirmations(events: DataFrame, reach: Reach = NEARBY) -> DataFrame:
+    """Each event with how many events and families of other kinds of source lie within reach."""
     families = [family.name for family in SOURCE_FAMILIES]
     points = (
         events.where(has_place_and_time())
         .withColumn("family", source_family())
         .withColumns({name: (F.col("family") == name).cast("bigint") for name in families})
     )
-    keep = ["event_id", "family", *columns]
+    keep = ["event_id", "family"]
     others = [F.when(F.col("family") != name, F.col(name)).otherwise(0) for name in families]
     return sums_within(points, reach, families, keep).select(
         *keep,
@@ -47,7 +47,7 @@ def confirmations(events: DataFrame, *columns: str, reach: Reach = NEARBY) -> Da
 
 def corroborated(events: DataFrame, reach: Reach = NEARBY) -> DataFrame:
     """The :func:`confirmations` of the events that have any."""
-    return confirmations(events, reach=reach).where(F.col("confirming_events") > 0)
+    return confirmations(events, reach).where(F.col("confirming_events") > 0)
 
 
 def corroboration_rates(events: DataFrame, z: float = 1.96) -> DataFrame:
@@ -59,12 +59,14 @@ def corroboration_rates(events: DataFrame, z: float = 1.96) -> DataFrame:
     n, share = F.col("event_count"), F.col("confirmed_share")
     margin = z * F.sqrt(share * (1 - share) / n + F.pow(z / (2 * n), 2))
     floor = (share + z * z / (2 * n) - margin) / (1 + z * z / n)
+    kind = F.array_position(F.lit([family.name for family in SOURCE_FAMILIES]), source_family())
+    points = events.where(has_place_and_time()).withColumn("kind", kind)
     return (
-        confirmations(events, "source_id")
+        other_within(points, NEARBY, "kind", ["event_id", "source_id"])
         .groupBy("source_id")
         .agg(
             F.count("*").alias("event_count"),
-            F.count_if(F.col("confirming_events") > 0).alias("confirmed_events"),
+            F.count_if("has_other").alias("confirmed_events"),
         )
         .withColumn("confirmed_share", F.col("confirmed_events") / n)
         .withColumn("trust_floor", F.greatest(floor, F.lit(0.0)))
@@ -116,22 +118,35 @@ def density_clusters(events: DataFrame, reach: Reach = NEARBY, min_events: int =
     event joins the first cluster within its reach as a border, or else is noise.
     """
     neighbours = F.col("neighbours")
+    is_fringe, is_listed = neighbours.between(2, min_events - 1), F.isnotnull("nearby")
     points = events.where(has_place_and_time())
-    counted = materialize(counts_within(points, reach, min_events, _POINT))
-
+    crowded = find_crowds(points, reach)
+    counted, unlisted = materialize_with(
+        counts_within(points, reach, min_events, _POINT, crowded),
+        fringe=F.count_if(is_fringe & ~is_listed),
+    )
     cores = counted.where(neighbours >= min_events)
-    chains = chains_within(cores, reach, "event_id").withColumnRenamed("chain", "cluster_id")
-    cores = materialize(cores.join(chains, "event_id"))
-
-    fringe = counted.where(neighbours.between(2, min_events - 1))
-    fringe = materialize(least_within(stack(fringe, cores), reach, "cluster_id", ["event_id"]))
-    fringe_role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
-    judged = stack(
-        cores.withColumn("cluster_role", F.lit("core")),
-        fringe.withColumn("cluster_role", fringe_role),
-        counted.where(neighbours < min(2, min_events)).withColumn("cluster_role", F.lit("noise")),
-    ).select("event_id", "cluster_role", "cluster_id")
-
-    members = judged.where(F.isnotnull("cluster_id"))
-    sizes = measured_lookup(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    return stack(judged.where(F.isnull("cluster_id")), members.join(sizes, "cluster_id"))
+    chains = chains_within(cores, reach, "event_id", crowded).toDF("event_id", "cluster_id")
+
+    # The count has named the few neighbours of the fringe, so only that of crowds searches again.
+    listed = counted.where(is_fringe).select("event_id", F.explode("nearby").alias("core"))
+    borders = listed.join(chains.withColumnRenamed("event_id", "core"), "core")
+    if unlisted.fringe:
+        asking = counted.where(is_fringe & ~is_listed)
+        near = materialize(around(cores, asking, reach).join(chains, "event_id"))
+        found = least_within(stack(asking, near), reach, "cluster_id", ["event_id"])
+        borders = stack(borders, found)
+    others = materialize(
+        stack(counted.where(is_fringe), borders)
+        .groupBy("event_id")
+        .agg(F.min("cluster_id").alias("cluster_id"))
+    )
+
+    def in_role(rows: DataFrame, role: str) -> DataFrame:
+        return rows.select("event_id", F.lit(role).alias("cluster_role"), "cluster_id")
+
+    alone = counted.where(neighbours < min(2, min_events))
+    noise = in_role(stack(alone, others.where(F.isnull("cluster_id"))), "noise")
+    members = stack(in_role(chains, "core"), in_role(others.dropna(), "border"))
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return stack(noise, join_by_load(members, sizes, ["cluster_id"], "cluster_size"))

@@ -3,19 +3,31 @@
 A *probe* is a row that asks what lies within its reach; a *target* is a row that can be found.
 Both carry ``latitude``, ``longitude`` and ``event_time``, and one row may be both.
 
-* :mod:`.questions` holds what can be asked: sums, counts, least values and chains.
+* :mod:`.questions` holds what can be asked: sums, counts, other kinds, least values and chains.
 * :mod:`.boxes` cuts space and time into boxes, in which probes meet the targets they can reach.
 * :mod:`.grains` settles most of a dense crowd at once, where the question allows it.
 * :mod:`.crowds` splits the boxes that hold too many rows for one task.
 * :mod:`.compare` compares the probes and targets that have met in a task.
 """
 
+from beatwatch.operators.proximity.boxes import around
 from beatwatch.operators.proximity.questions import (
     chains_within,
     counts_within,
+    find_crowds,
     least_within,
+    other_within,
     sums_within,
 )
 from beatwatch.operators.proximity.reach import Reach
 
-__all__ = ["Reach", "chains_within", "counts_within", "least_within", "sums_within"]
+__all__ = [
+    "Reach",
+    "around",
+    "chains_within",
+    "counts_within",
+    "find_crowds",
+    "least_within",
+    "other_within",
+    "sums_within",
+]

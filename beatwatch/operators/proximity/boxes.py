@@ -1,6 +1,7 @@
 """Space and time cut into boxes. A *visit* is a row's appearance in one ``box``."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ from beatwatch.scratch import materialize, materialize_with
 BOX_ROWS = 100_000
 
 
+class Crowded(NamedTuple):
+    """The crowded boxes, if any. Those of some points also serve for any part of the points."""
+
+    boxes: DataFrame | None
+
+
 def visits(
     points: DataFrame, reach: Reach, columns: Sequence[str], is_probe: Column | None = None
 ) -> DataFrame:
@@ -23,11 +30,9 @@ def visits(
     ``is_probe`` tells probes from targets; by default every point is both. A visit has the given
     ``columns``, its coordinates, its box and its roles there.
     """
-    point = geo.sphere_point(F.col("latitude"), F.col("longitude"), geo.EARTH_RADIUS_M)
     rows = points.select(
         *columns,
-        *[coordinate.alias(axis) for axis, coordinate in point.items()],
-        epoch_micros(F.col("event_time")).alias("t"),
+        *[coordinate.alias(axis) for axis, coordinate in _coordinates().items()],
         (F.lit(True) if is_probe is None else is_probe).alias("is_probe"),
         (F.lit(True) if is_probe is None else ~is_probe).alias("is_target"),
     )
@@ -47,13 +52,36 @@ def visits(
     return copies.withColumn("is_probe", asks_here).select(*rows.columns, box.alias("box"))
 
 
-def by_load(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The visits of the boxes that fit a task, partitioned by box, and those of crowded ones."""
+def crowded_boxes(rows: DataFrame) -> Crowded:
+    """The boxes that these visits overfill."""
     crowded, measured = materialize_with(
         rows.groupBy("box").count().where(F.col("count") > BOX_ROWS), size=size_in_bytes()
     )
-    if not measured.size:
+    return Crowded(with_join_hint(crowded, measured.size) if measured.size else None)
+
+
+def by_load(rows: DataFrame, crowded: Crowded | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The visits of the boxes that fit a task, partitioned by box, and those of crowded ones."""
+    (crowded,) = crowded or crowded_boxes(rows)
+    if crowded is None:
         return rows.repartition("box"), None
-    crowded = with_join_hint(crowded, measured.size)
     calm = rows.join(crowded, "box", "anti").repartition("box")
     return calm, materialize(rows.join(crowded, "box", "semi"))
+
+
+def around(targets: DataFrame, probes: DataFrame, reach: Reach) -> DataFrame:
+    """The ``targets`` that any of a few ``probes`` might reach, found without a shuffle of them."""
+    names = [f"near_{axis}" for axis in AXES]
+    for name, (axis, coordinate) in zip(names, _coordinates().items()):
+        lowest, highest = reach.offsets(axis)
+        side = max(-lowest, highest, 1)
+        first, last = (F.floor((coordinate + offset) / side) for offset in (lowest, highest))
+        probes = probes.withColumn(name, F.explode(F.sequence(first, last)))
+        targets = targets.withColumn(name, F.floor(coordinate / side))
+    cells = measured_lookup(probes.select(names).distinct())
+    return targets.join(cells, names, "semi").drop(*names)
+
+
+def _coordinates() -> dict[str, Column]:
+    point = geo.sphere_point(F.col("latitude"), F.col("longitude"), geo.EARTH_RADIUS_M)
+    return point | {"t": epoch_micros(F.col("event_time"))}

@@ -50,6 +50,39 @@ def first_reached(rows: pa.Table, reach: Reach) -> pa.Array:
     return pa.array(first, mask=first == none)
 
 
+def few_reached(rows: pa.Table, reach: Reach, enough: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many targets each probe reaches, and a row of their indexes. It stops at ``enough``."""
+    counts, found = np.zeros(len(rows), np.int64), np.zeros((len(rows), enough), np.int64)
+
+    def is_short(probes: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return counts[probes] < enough
+
+    for probes, targets, reached in _blocks(rows, reach, is_short):
+        if reached is None:
+            reached = np.ones((len(probes), min(len(targets), enough)), bool)
+        probe, target = np.nonzero(reached)
+        slot = counts[probes[probe]] + np.arange(len(probe)) - np.searchsorted(probe, probe)
+        fits = slot < enough
+        found[probes[probe[fits]], slot[fits]] = targets[target[fits]]
+        counts[probes] += reached.sum(1)
+    return np.minimum(counts, enough), found
+
+
+def other_reached(rows: pa.Table, reach: Reach, kinds: np.ndarray) -> np.ndarray:
+    """Whether each probe reaches a target of another kind. It stops at the first."""
+    found = np.zeros(len(rows), bool)
+
+    def may_find(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        own, theirs = kinds[probes], kinds[targets]
+        return ~found[probes] & ((own != theirs.min()) | (own != theirs.max()))
+
+    for probes, targets, reached in _blocks(rows, reach, may_find):
+        if reached is not None:
+            probes = probes[(reached & (kinds[targets] != kinds[probes, None])).any(1)]
+        found[probes] = True
+    return found
+
+
 def chain_roots(rows: pa.Table, reach: Reach) -> pa.Array:
     """The least ``root`` that each row is connected to. Rows of the same root already are."""
     roots, label = np.unique(rows["root"], return_inverse=True)

@@ -44,9 +44,11 @@ def split(
     ``merges`` names the targets' measures and the aggregate that combines each. A probe that is
     not itself a target may reach nothing, so it also gets an answer of nulls. If there is a
     ``label``, a probe skips sections that hold only its own, and opens those that hold several.
+    A label that is not a measure keeps targets apart, and each value gets a line of its own.
     """
     own_label = F.col(label) if label else F.lit(None).cast("bigint")
-    targets = _in_runs(visits.where("is_target"), reach, merges)
+    apart = [label] if label and label not in merges else []
+    targets = _in_runs(visits.where("is_target"), reach, merges, apart)
     runs = (
         targets.withColumn("label", own_label)
         .withColumns({f"{end}_{name}": F.col(name) for end in ("low", "high") for name in _SPANNED})
@@ -76,7 +78,7 @@ def split(
     return _salted(rim.select(*visits.columns, "run"), targets, keep), stack(*summarized)
 
 
-def _in_runs(targets: DataFrame, reach: Reach, merges: Merges) -> DataFrame:
+def _in_runs(targets: DataFrame, reach: Reach, merges: Merges, apart: Sequence[str]) -> DataFrame:
     """The distinct targets, each with the number of its ``run`` along the curve."""
     # The curve is two boxes wide, which leaves room for the targets around a box.
     steps = 2 ** (_CURVE_BITS - 1)
@@ -87,13 +89,13 @@ def _in_runs(targets: DataFrame, reach: Reach, merges: Merges) -> DataFrame:
         for turn, place in enumerate(places)
     )
     return materialize(
-        targets.groupBy("box", *AXES)
+        targets.groupBy("box", *apart, *AXES)
         .agg(*merged(merges))
         .withColumns(places)
-        .select("box", F.expr(interleaved_bits).alias("curve"), *AXES, *merges)
-        .orderBy("box", "curve", *AXES)
+        .select("box", *apart, F.expr(interleaved_bits).alias("curve"), *AXES, *merges)
+        .orderBy("box", *apart, "curve", *AXES)
         .withColumn("run", F.monotonically_increasing_id())
-        .select("box", floor_div(F.col("run"), boxes.BOX_ROWS).alias("run"), *AXES, *merges)
+        .select("box", *apart, floor_div(F.col("run"), boxes.BOX_ROWS).alias("run"), *AXES, *merges)
     )
 
 

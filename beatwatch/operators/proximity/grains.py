@@ -5,7 +5,7 @@ it has fewer than a million grains.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.operators.chunks import map_groups
@@ -16,12 +16,13 @@ from beatwatch.operators.proximity.reach import AXES, Reach
 _GRAIN = ["box", *(f"grain_{axis}" for axis in AXES)]
 
 
-def with_full_grains(visits: DataFrame, reach: Reach, enough: int) -> DataFrame:
-    """The visits with ``in_full_grain``: whether their grain alone holds ``enough`` points."""
+def settle(visits: DataFrame, reach: Reach, suffices: Column) -> tuple[DataFrame, DataFrame]:
+    """The probes whose own grain ``suffices``, an aggregate; and the visits without them asking."""
     grained = _in_grains(visits, reach)
-    full = measured_lookup(grained.groupBy(_GRAIN).count().where(F.col("count") >= enough))
-    in_full_grain = F.col("count").isNotNull().alias("in_full_grain")
-    return grained.join(full, _GRAIN, "left").select(*visits.columns, in_full_grain)
+    sure = measured_lookup(grained.groupBy(_GRAIN).agg(suffices.alias("sure")).where("sure"))
+    judged, is_probe = grained.join(sure, _GRAIN, "left"), F.col("is_probe")
+    still_asking = judged.withColumn("is_probe", is_probe & F.isnull("sure"))
+    return judged.where(is_probe & F.col("sure")), still_asking.select(*visits.columns)
 
 
 def with_rough_chains(visits: DataFrame, reach: Reach) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from beatwatch.operators.chunks import map_groups
 from beatwatch.operators.components import join_overlapping
-from beatwatch.operators.joins import stack
+from beatwatch.operators.joins import join_by_load, stack
 from beatwatch.operators.proximity import boxes, compare, crowds, grains
-from beatwatch.operators.proximity.reach import Reach
+from beatwatch.operators.proximity.boxes import Crowded
+from beatwatch.operators.proximity.reach import AXES, Reach
+from beatwatch.scratch import materialize
 
 
 def sums_within(
@@ -24,25 +26,82 @@ def sums_within(
     """For each point, the sums of the bigint ``weights`` of all in reach, itself included."""
     calm, crowd = boxes.by_load(boxes.visits(points, reach, [*keep, *weights]))
     answers = _sums(calm, reach, weights, keep)
-    return answers if crowd is None else stack(answers, _crowd_sums(crowd, reach, weights, keep))
+    if crowd is None:
+        return answers
+
+    # The probes at one point ask once, and then share the answer.
+    point = [*AXES, "probes"]
+    distinct = crowd.groupBy("box", *AXES, "is_target").agg(
+        F.count_if("is_probe").alias("probes"),
+        F.bool_or("is_probe").alias("is_probe"),
+        *[F.sum(name).alias(name) for name in weights],
+    )
+    by_point = _crowd_sums(materialize(distinct), reach, weights, point)
+    probes = crowd.where("is_probe").select(*keep, *AXES)
+    return stack(answers, join_by_load(probes, by_point, AXES, "probes").drop(*point))
+
+
+def find_crowds(points: DataFrame, reach: Reach) -> Crowded:
+    """Where the points crowd, for several questions about them or about some of them."""
+    return boxes.crowded_boxes(boxes.visits(points, reach, []))
+
+
+def counts_within(
+    points: DataFrame,
+    reach: Reach,
+    enough: int,
+    keep: Sequence[str],
+    crowded: Crowded | None = None,
+) -> DataFrame:
+    """For each point, its ``neighbours``, itself included; ``enough`` stands for that or more.
+
+    Where there are fewer, ``nearby`` lists them by the bigint that is first in ``keep``. It is null
+    in crowded boxes, whose targets are merged.
+    """
 
+    def solve(rows: pa.Table) -> pa.Table:
+        counts, found = compare.few_reached(rows, reach, enough)
+        sizes = np.where(counts < enough, counts, 0)
+        keys = rows[keep[0]].to_numpy()[found[np.arange(enough) < sizes[:, None]]]
+        nearby = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), keys)
+        answers = pa.table([*rows.select(keep).columns, counts, nearby], schema.names)
+        return answers.filter(rows["is_probe"])
 
-def counts_within(points: DataFrame, reach: Reach, enough: int, keep: Sequence[str]) -> DataFrame:
-    """For each point, its ``neighbours``, itself included; ``enough`` stands for that or more."""
-    weights = ["neighbours"]
     points = points.withColumn("neighbours", F.lit(1).cast("bigint"))
-    calm, crowd = boxes.by_load(boxes.visits(points, reach, [*keep, *weights]))
-    answers = [_sums(calm, reach, weights, keep)]
+    schema = points.select(*keep, "neighbours", F.array(keep[0]).alias("nearby")).schema
+    calm, crowd = boxes.by_load(boxes.visits(points, reach, [*keep, "neighbours"]), crowded)
+    answers = [map_groups(calm, "box", solve, schema)]
     if crowd is not None:
-        crowd = grains.with_full_grains(crowd, reach, enough)
-        is_probe, is_sure = F.col("is_probe"), F.col("in_full_grain")
+        sure, rest = grains.settle(crowd, reach, F.count("*") >= enough)
         answers += [
-            crowd.where(is_probe & is_sure).select(*keep, F.lit(enough).alias("neighbours")),
-            _crowd_sums(crowd.withColumn("is_probe", is_probe & ~is_sure), reach, weights, keep),
+            sure.select(*keep, F.lit(enough).alias("neighbours")),
+            _crowd_sums(rest, reach, ["neighbours"], keep),
         ]
     return stack(*answers).withColumn("neighbours", F.least("neighbours", F.lit(enough)))
 
 
+def other_within(points: DataFrame, reach: Reach, kind: str, keep: Sequence[str]) -> DataFrame:
+    """For each point, ``has_other``: whether one with another number as ``kind`` is in reach."""
+
+    def solve(rows: pa.Table) -> pa.Table:
+        found = pa.array(compare.other_reached(rows, reach, rows[kind].to_numpy()))
+        return rows.select(keep).append_column("has_other", found).filter(rows["is_probe"])
+
+    def answered(visits: DataFrame) -> DataFrame:
+        return map_groups(visits, "box", solve, visits.select(*keep, "has_other").schema)
+
+    points = points.withColumn("has_other", F.lit(True))
+    calm, crowd = boxes.by_load(boxes.visits(points, reach, [*keep, kind, "has_other"]))
+    if crowd is None:
+        return answered(calm)
+    sure, rest = grains.settle(crowd, reach, F.min(kind) != F.max(kind))
+    pieces, summarized = crowds.split(rest, reach, keep, {"has_other": F.max}, label=kind)
+    unless_found = rest.where("is_probe").select(*keep, F.lit(False).alias("has_other"))
+    partial = stack(answered(pieces), summarized, unless_found)
+    merged = partial.groupBy(*keep).agg(F.max("has_other").alias("has_other"))
+    return stack(answered(calm), sure.select(*keep, "has_other"), merged)
+
+
 def least_within(points: DataFrame, reach: Reach, value: str, keep: Sequence[str]) -> DataFrame:
     """For each point without a ``value``, the least one in reach; null if there is none."""
 
@@ -61,7 +120,9 @@ def least_within(points: DataFrame, reach: Reach, value: str, keep: Sequence[str
     return stack(answered(calm), merged)
 
 
-def chains_within(points: DataFrame, reach: Reach, key: str) -> DataFrame:
+def chains_within(
+    points: DataFrame, reach: Reach, key: str, crowded: Crowded | None = None
+) -> DataFrame:
     """Each point's bigint ``key`` with its ``chain``: the least key that it reaches step by step.
 
     Every task reports the connected sets that it sees, so there is a row per point and task
@@ -78,7 +139,7 @@ def chains_within(points: DataFrame, reach: Reach, key: str) -> DataFrame:
         return map_groups(visits.drop("node"), "box", solve, "node bigint, root bigint")
 
     points = points.withColumns({"node": F.col(key), "root": F.col(key)})
-    calm, crowd = boxes.by_load(boxes.visits(points, reach, ["node", "root"]))
+    calm, crowd = boxes.by_load(boxes.visits(points, reach, ["node", "root"]), crowded)
     members = [answered(calm)]
     if crowd is not None:
         crowd = grains.with_rough_chains(crowd, reach)

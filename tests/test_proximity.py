@@ -14,6 +14,7 @@ from beatwatch.operators.proximity import (
     crowds,
     grains,
     least_within,
+    other_within,
     sums_within,
 )
 from beatwatch.plans import hotspots
@@ -76,8 +77,19 @@ def test_sums(points):
 
 
 def test_counts(points):
-    expected = np.minimum(who_reaches_whom(AROUND).sum(axis=1), 5)
-    found = counts_within(points, AROUND, 5, ["event_id"])
+    reached = who_reaches_whom(AROUND)
+    found = sorted(counts_within(points, AROUND, 5, ["event_id"]).collect())
+    assert [row[:2] for row in found] == list(enumerate(np.minimum(reached.sum(axis=1), 5)))
+    listed = {row.event_id: sorted(row.nearby) for row in found if row.nearby}
+    assert listed and listed == {no: list(np.flatnonzero(reached[no])) for no in listed}
+
+
+@pytest.mark.parametrize("rare_one_in", [3, 150])
+def test_other_kinds(points, rare_one_in):
+    kinds = np.arange(len(POINTS)) % rare_one_in == 0
+    expected = (who_reaches_whom(AROUND) & (kinds != kinds[:, None])).any(axis=1)
+    kind = (F.col("event_id") % rare_one_in == 0).cast("bigint")
+    found = other_within(points.withColumn("kind", kind), AROUND, "kind", ["event_id"])
     assert sorted(found.collect()) == list(enumerate(expected))
 
 
