@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import week_start
 from beatwatch.functions.incidents import threat_level
+from beatwatch.operators.joins import side_by_side
 from beatwatch.operators.threats import ALERT_WINDOW, threat_levels
-from beatwatch.scratch import scratch_folder
+from beatwatch.scratch import materialize, staging_folder
 from beatwatch.sources import files
 from beatwatch.sources.increments import IncrementalTable
 from beatwatch.sources.stores import replace_partitions
 
+_KEYS = ("window_start", "city")
+
+# A load's version is the ordinal of its Monday times this, plus the earlier loads of that week.
+_LOADS_PER_WEEK = 1_000_000
+
 
 def backfill(events: DataFrame, folder: str) -> DataFrame:
     """Recompute the threat levels of the dates that ``events`` cover. Returns the whole table."""
@@ -25,6 +31,9 @@ class ThreatHistory:
 
     A load adds its own counts to the table, also to windows that earlier loads wrote. Loads run
     in order and each is committed under its Monday, so the last commit tells where to resume.
+
+    The newest week may still be growing. Each of its windows remembers the week's count, and a
+    further load of that week adds only what has come since.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,25 +41,25 @@ class ThreatHistory:
         self.table = IncrementalTable(
             spark,
             folder,
-            "window_start timestamp_ntz, city string, crime_count bigint,"
+            "window_start timestamp_ntz, city string, crime_count bigint, week_count bigint,"
             " first_load date, last_load date",
-            keys=["window_start", "city"],
+            keys=_KEYS,
             merges={"crime_count": F.sum, "first_load": F.min, "last_load": F.max},
         )
 
     def last_load(self) -> date | None:
         """The Monday of the last finished load."""
         version = self.table.last_version()
-        return date.fromordinal(version) if version else None
+        return date.fromordinal(version // _LOADS_PER_WEEK) if version else None
 
     def load(self, events: DataFrame, before: date | None = None) -> list[date]:
-        """Run the loads after the last finished one, and return their Mondays.
+        """Load what the archive ``events`` has gained, and return the Mondays of its weeks.
 
-        A week is loaded once. While events still arrive, name the current Monday as ``before``.
+        ``before`` leaves out the week of that day and all later ones.
         """
-        week = week_start(F.col("received_at"))
-        if (finished := self.last_load()) is not None:
-            events = events.where(F.col("received_at") >= F.date_add(F.lit(finished), 7))
+        week, newest = week_start(F.col("received_at")), self.last_load()
+        if newest is not None:
+            events = events.where(F.col("received_at") >= F.lit(newest))
         if before is not None:
             events = events.where(F.col("received_at") < week_start(F.lit(before)))
 
@@ -58,25 +67,36 @@ class ThreatHistory:
         start = F.window("event_time", ALERT_WINDOW).start.alias("window_start")
         counts = (
             events.select(start, "city", week.alias("week"))
-            .groupBy("window_start", "city", "week")
-            .agg(F.count("*").alias("crime_count"))
+            .groupBy(*_KEYS, "week")
+            .agg(F.count("*").alias("week_count"))
         )
-        staging = scratch_folder(self.spark, "threat-loads")
-        counts.write.parquet(staging, partitionBy="week")
-        names = files.list_names(self.spark, staging)
-
-        mondays = [date.fromisoformat(name.removeprefix("week=")) for name in names]
-        for monday in mondays:
-            own = self.spark.read.schema(counts.drop("week").schema).parquet(
-                f"{staging}/week={monday}"
-            )
-            stamps = dict.fromkeys(["first_load", "last_load"], F.lit(monday))
-            self.table.add(own.withColumns(stamps), monday.toordinal())
-        return mondays
+        loaded = []
+        with staging_folder(self.spark, "threat-loads") as staging:
+            counts.write.parquet(staging, partitionBy="week")
+            for name in files.list_names(self.spark, staging):
+                monday = date.fromisoformat(name.removeprefix("week="))
+                reader = self.spark.read.schema(counts.drop("week").schema)
+                if self._add_week(reader.parquet(f"{staging}/{name}"), monday, monday == newest):
+                    loaded.append(monday)
+        return loaded
 
     def read(self) -> DataFrame:
         """Every window with its count, its level, and the first and last load that added to it."""
-        rows = self.table.read()
-        return rows.select(
-            *rows.columns[:3], threat_level().alias("threat_level"), "first_load", "last_load"
-        )
+        level = threat_level().alias("threat_level")
+        return self.table.read().select(*_KEYS, "crime_count", level, "first_load", "last_load")
+
+    def _add_week(self, counts: DataFrame, monday: date, was_begun: bool) -> bool:
+        """Add what a week's counts exceed the stored ones by. False if that is nothing."""
+        added = counts.withColumn("crime_count", F.col("week_count"))
+        version = monday.toordinal() * _LOADS_PER_WEEK
+        if was_begun:
+            stored = self.table.log().where(F.col("last_load") == F.lit(monday))
+            had = stored.select(*_KEYS, F.col("week_count").alias("had"))
+            both = side_by_side(_KEYS, counts, had)
+            gain = F.col("week_count") - F.coalesce("had", F.lit(0))
+            added = materialize(both.where(gain > 0).withColumn("crime_count", gain).drop("had"))
+            version = self.table.last_version() + 1
+            if added.isEmpty():
+                return False
+        stamps = dict.fromkeys(["first_load", "last_load"], F.lit(monday))
+        return self.table.add(added.withColumns(stamps), version)

@@ -4,8 +4,10 @@ Events are first counted per city and minute or second. Whatever is then sorted
 bounded by the calendar, however many events the city has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,36 +158,48 @@ def threshold_sweep(
 
 
 def due_notifications(
-    critical: DataFrame, notified: DataFrame, quiet_minutes: int = QUIET_MINUTES
+    critical: DataFrame, last_notices: DataFrame, quiet_minutes: int = QUIET_MINUTES
 ) -> DataFrame:
-    """The ``critical`` minutes to notify, given those ``notified`` before.
+    """The ``critical`` minutes to notify, given the ``window_start`` of each city's last notice.
 
     A minute is due if it starts ``quiet_minutes`` or more after the city's last notified one.
-    Each choice depends on the one before, so a city's minutes are folded in order. They are one
-    entry per critical minute of the batch, at most 1,440 for each day of backlog.
+    Each choice depends on the one before, so a city's minutes are walked through in order, led by
+    its last notice. Only the end of the current quiet time is held in memory.
     """
-    minute = F.struct("window_start", "crime_count")
-    pending = critical.groupBy("city").agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
-    quiet = notified.groupBy("city").agg(F.max("window_start").alias("last_notified"))
-
-    def notify_if_due(chosen: Column, candidate: Column) -> Column:
-        last = F.coalesce(F.try_element_at(chosen, F.lit(-1))["window_start"], "last_notified")
-        is_quiet = candidate["window_start"] < F.timestamp_add("MINUTE", F.lit(quiet_minutes), last)
-        return F.when(is_quiet, chosen).otherwise(F.array_append(chosen, candidate))
-
-    none = F.array().cast("array<struct<window_start: timestamp_ntz, crime_count: bigint>>")
-    return side_by_side(["city"], pending, quiet).select(
-        "city", F.inline(F.aggregate("minutes", none, notify_if_due))
-    )
+    quiet = timedelta(minutes=quiet_minutes)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        noticed = None
+        for batch in batches:
+            due = []
+            for row, (city, start, count) in enumerate(zip(*batch.to_pydict().values())):
+                if noticed is None or noticed[0] != city or start - noticed[1] >= quiet:
+                    noticed = city, start
+                    if count is not None:
+                        due.append(row)
+            yield batch.take(pa.array(due, pa.int64()))
+
+    minutes = stack(critical, last_notices).select("city", "window_start", "crime_count")
+    order = ("city", F.isnotnull("crime_count"), "window_start")
+    return minutes.repartition("city").sortWithinPartitions(*order).mapInArrow(pick, minutes.schema)
 
 
-def with_suppressed_minutes(critical: DataFrame, notified: DataFrame) -> DataFrame:
-    """The notified minutes with their current count and the critical minutes they silenced."""
+def with_suppressed_minutes(
+    critical: DataFrame, notified: DataFrame, quiet_minutes: int = QUIET_MINUTES
+) -> DataFrame:
+    """The notified minutes with their current count and the critical minutes they silenced.
+
+    A minute that turned critical only after a later one was notified is silenced by that notice,
+    so every critical minute is either notified or counted.
+    """
     keys = ["city", "window_start"]
     minutes = side_by_side(keys, critical, notified.select(*keys, F.col(keys[1]).alias("notice")))
-    last_notice = F.max("notice").over(Window.partitionBy("city").orderBy("window_start"))
+    by_city = Window.partitionBy("city")
+    last_notice = F.max("notice").over(by_city.orderBy("window_start"))
+    next_notice = F.min("notice").over(by_city.orderBy(F.desc("window_start")))
+    is_quiet = F.col("window_start") - last_notice < timedelta(minutes=quiet_minutes)
     return (
-        minutes.withColumn("window_start", last_notice)
+        minutes.withColumn("window_start", F.when(is_quiet, last_notice).otherwise(next_notice))
         .where(F.col("window_start").isNotNull())
         .groupBy(*keys)
         .agg(

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from beatwatch.session import is_local
+from beatwatch.sources.files import OwnPaths
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +29,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`scratch_folder` that is removed again when the block ends."""
+    folder, own = scratch_folder(spark, purpose), OwnPaths(spark)
+    own.add(0, [folder])
+    try:
+        yield folder
+    finally:
+        own.remove([folder])
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,10 +23,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # The JVM joins the paths, as a call for each would make a long listing slow.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, folder)
@@ -56,6 +75,13 @@ class OwnPaths:
     def remove_all_but(self, labels: set[int]) -> None:
         """Remove the recorded paths of every other label."""
         for label in self._paths.keys() - labels:
-            for path in self._paths.pop(label):
+            self.remove(self._paths[label])
+            del self._paths[label]
+
+    def remove(self, paths: list[str]) -> None:
+        """Remove those of ``paths`` that were recorded, or that lie in a recorded folder."""
+        own = tuple(f"{path}/" for recorded in self._paths.values() for path in recorded)
+        for path in paths:
+            if f"{path}/".startswith(own):
                 system, location = _resolve(self._spark, path)
                 system.delete(location, True)

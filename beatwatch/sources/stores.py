@@ -80,7 +80,8 @@ class Store:
             return False
 
         def write_table(name: str) -> None:
-            tables[name].write.parquet(self.path(commit, name), partitionBy=list(partition_by))
+            columns = [column for column in partition_by if column in tables[name].columns]
+            tables[name].write.parquet(self.path(commit, name), partitionBy=columns)
 
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
@@ -100,7 +101,7 @@ class Store:
 
     def read(self, commits: Sequence[Commit], table: str = ROWS) -> DataFrame:
         """The rows that ``commits`` wrote to a table, each with its ``version``."""
-        return self._scan(table, [self.path(commit, table) for commit in commits])
+        return self.scan(table, [self.path(commit, table) for commit in commits])
 
     def latest(self, table: str = ROWS, before: int | None = None) -> DataFrame:
         """A table as of the newest commit; empty while there is none."""
@@ -112,13 +113,18 @@ class Store:
         for commit in self.commits():
             folder = self.path(commit, table)
             newest |= {name: f"{folder}/{name}" for name in files.list_names(self.spark, folder)}
-        return self._scan(table, list(newest.values())).drop("version")
+        return self.scan(table, list(newest.values())).drop("version")
 
     def retain(self, commits: Sequence[Commit]) -> None:
         """Remove what this object wrote, except ``commits``. Earlier runs' files always stay."""
         self._written.remove_all_but({commit.version for commit in commits})
 
-    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+    def discard(self, paths: list[str]) -> None:
+        """Remove those of some folders that this object wrote."""
+        self._written.remove(paths)
+
+    def scan(self, table: str, paths: list[str]) -> DataFrame:
+        """The rows in some folders of a table, each with its ``version``."""
         schema = self.schemas[table]
         reader = self.spark.read.schema(StructType([*schema, StructField("commit", StringType())]))
         if paths:

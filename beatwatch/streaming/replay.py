@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions.clock import MICROS_PER_HOUR, epoch_micros, floor_div, from_epoch_micros
-from beatwatch.scratch import scratch_folder
+from beatwatch.scratch import staging_folder
 from beatwatch.sources import files
 from beatwatch.sources.topics import FolderTopic
 from beatwatch.streaming.job import StreamJob
@@ -29,14 +29,14 @@ def replay(job: StreamJob, messages: DataFrame, part_no: Column) -> Column:
     Returns an expression that gives the part behind the ``version`` of a row the job stored.
     """
     spark = job.spark
-    folder = scratch_folder(spark, "replay")
-    topic = FolderTopic(f"{folder}/topic")
-    stream = topic.stream(spark)
-    messages.withColumn("part", part_no).write.parquet(f"{folder}/parts", partitionBy="part")
-    names = files.list_names(spark, f"{folder}/parts")
-
-    parts = sorted(int(name.removeprefix("part=")) for name in names)
-    for part in parts:
-        files.move(spark, f"{folder}/parts/part={part}", f"{topic.folder}/part-{part}")
-        job.catch_up(stream)
+    with staging_folder(spark, "replay") as folder:
+        topic = FolderTopic(f"{folder}/topic")
+        stream = topic.stream(spark)
+        messages.withColumn("part", part_no).write.parquet(f"{folder}/parts", partitionBy="part")
+        names = files.list_names(spark, f"{folder}/parts")
+
+        parts = sorted(int(name.removeprefix("part=")) for name in names)
+        for part in parts:
+            files.move(spark, f"{folder}/parts/part={part}", f"{topic.folder}/part-{part}")
+            job.catch_up(stream)
     return F.get(F.lit(parts).cast("array<bigint>"), F.col("version").cast("int"))

@@ -4,6 +4,7 @@ Both are session windows. A session is appended to a stored table once the water
 it. Spark never emits a session that is still open, so those are read from the job's state.
 """
 
+import re
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
@@ -65,8 +66,11 @@ class SessionJob(StoringJob):
         if not done:
             return closed
         state = self.spark.read.load(self.checkpoint, "statestore", batchId=done - 1)
-        values = state.select("value.*")
-        names = list(self.measures())
+        values, names = state.select("value.*"), list(self.measures())
+        # Spark keeps each figure under the name of its function, in the order they were given.
+        functions = [re.search(r"(\w+)\(", str(measure))[1] for measure in self.measures().values()]
+        if values.columns[-len(names) :] != functions:
+            raise RuntimeError(f"the state holds {values.columns}, which do not end in {functions}")
         named = values.toDF(*values.columns[: -len(names)], *names).select(*self.keys, *names)
         still_open = on_wall_clock(named).where(self.is_reported())
         return closed.unionByName(still_open)

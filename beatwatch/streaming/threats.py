@@ -6,9 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from beatwatch.functions.incidents import CRITICAL_ABOVE, threat_level
 from beatwatch.operators import alerts
+from beatwatch.operators.joins import stack
 from beatwatch.operators.threats import ALERT_WINDOW, window_counts
 from beatwatch.sources import wire
 from beatwatch.sources.increments import IncrementalTable
+from beatwatch.sources.stores import ROWS, Store
 from beatwatch.streaming.job import StoringJob, StreamJob, UpsertJob, add_or_drain, read_once
 from beatwatch.streaming.watermarks import WATERMARK_DELAY, on_wall_clock, paced_by, watermarked
 
@@ -109,8 +111,8 @@ class NotificationJob(StoringJob):
     """Notify once when a city turns critical, then keep quiet for a quarter of an hour.
 
     A notification enters the outbox in the batch that makes its minute critical, without waiting
-    for the minute to close, and is not taken back if the minute before turns critical later. The
-    outbox is also the memory of each city's quiet time.
+    for the minute to close, and is not taken back if the minute before turns critical later; that
+    minute then counts as silenced by it. Of the past, a batch reads only each city's last notice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, delay: str = WATERMARK_DELAY):
@@ -118,6 +120,9 @@ class NotificationJob(StoringJob):
         self.delay = delay
         self.critical = IncrementalTable(spark, f"{folder}/critical", _COUNTS, _WINDOW_KEYS)
         self.outbox = IncrementalTable(spark, f"{folder}/outbox", f"{_COUNTS}, batch_id bigint")
+        self.last_notices = Store(
+            spark, f"{folder}/last-notices", {ROWS: "city string, window_start timestamp_ntz"}
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         counts = live_threat_levels(stream, self.delay).select(*_WINDOW_KEYS, "crime_count")
@@ -126,8 +131,14 @@ class NotificationJob(StoringJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with read_once(batch) as changed:
             add_or_drain(self.critical, changed, batch_id)
-            due = alerts.due_notifications(changed, self.outbox.read(before=batch_id))
-            self.outbox.add(due.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            earlier = self.last_notices.latest(before=batch_id)
+            with read_once(alerts.due_notifications(changed, earlier)) as due:
+                numbered = due.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                self.outbox.add(numbered, batch_id)
+                last = F.max("window_start").alias("window_start")
+                notices = stack(earlier, due).groupBy("city").agg(last)
+                self.last_notices.write({ROWS: notices}, batch_id)
+        self.last_notices.retain(self.last_notices.commits()[-2:])
 
     def result(self) -> DataFrame:
         return alerts.with_suppressed_minutes(self.critical.read(), self.outbox.read())

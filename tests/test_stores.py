@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beatwatch import scratch
 from beatwatch.jobs import threat_history
+from beatwatch.sources import files
 from beatwatch.sources.increments import IncrementalTable
 from beatwatch.sources.stores import ROWS, Store
 from tests.builders import at, event, events
@@ -89,6 +90,27 @@ def test_weekly_loads_resume_and_repeat_without_doubling(spark, tmp_path):
     assert_same_rows(history().read(), loaded)
 
 
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_loads_in_the_middle_of_a_week_add_up_to_one_pass(spark, tmp_path, compact_every):
+    late = {"event_time": at()}
+    rows = [event(1), event(2, city=None), event(3), event(4, 90), event(5, WEEK, **late)]
+    rows += [event(6, WEEK, **late), event(7, WEEK, city=None, **late)]
+    stepwise, at_once = (threat_history.ThreatHistory(spark, str(tmp_path / n)) for n in "ab")
+    stepwise.table.compact_every = compact_every
+    for arrived in (2, 5, 7):
+        assert stepwise.load(events(spark, rows[:arrived]))
+    at_once.load(events(spark, rows))
+    assert_same_rows(stepwise.read(), at_once.read())
+    assert stepwise.read().agg(F.sum("crime_count")).first()[0] == len(rows)
+
+
+def test_a_staging_folder_is_released(spark):
+    with scratch.staging_folder(spark, "work") as folder:
+        spark.range(1).write.parquet(folder)
+        assert files.exists(spark, folder)
+    assert not files.exists(spark, folder)
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch.scratch_folder(spark, "work").startswith(f"{shared}/work-")

@@ -1,5 +1,10 @@
 """The live alert jobs, batch by batch."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from beatwatch.streaming.threats import (
@@ -95,3 +100,34 @@ def test_a_city_stays_quiet_for_a_quarter_of_an_hour_across_restarts(follow):
         (at(minutes=15), 4, 1),
         (at(minutes=30), 4, 0),
     ]
+
+
+def test_a_minute_that_a_later_one_overtakes_is_counted_as_silenced(follow):
+    follow(NotificationJob, *burst(0, size=3), *burst(1))
+    follow(NotificationJob, payload(30), *burst(20, size=3), *burst(21))
+    job = follow(NotificationJob, payload(20 * 60))
+    assert sorted_rows(job.result().drop("city")) == [(at(minutes=1), 4, 1), (at(minutes=21), 4, 1)]
+
+
+def test_a_batch_reads_one_row_per_city_however_long_the_outbox_is(spark, tmp_path, monkeypatch):
+    job = NotificationJob(spark, str(tmp_path))
+    monkeypatch.setattr(job.outbox, "read", pytest.fail)
+    for batch_id in range(4):
+        start = f"TIMESTAMP_NTZ '{at(hours=batch_id)}' AS window_start"
+        job.write_batch(spark.sql(f"SELECT {start}, 'Alder' AS city, 4L AS crime_count"), batch_id)
+    assert job.outbox.log().count() == 4
+    assert job.last_notices.versions() == [2, 3]
+    assert sorted_rows(job.last_notices.latest()) == [("Alder", at(hours=3))]
+
+
+def test_the_console_shows_whole_values(spark, tmp_path):
+    city = "A made-up city whose name is far longer than twenty characters"
+    Inbox(spark, tmp_path / "in").send([message(0, payload(City=city))])
+    # The JVM prints the table, so only a process of its own lets the test read it.
+    command = [sys.executable, "-m", "beatwatch", "follow", "console", "--catch-up"]
+    folders = [f"--source={tmp_path / 'in'}", f"--folder={tmp_path / 'job'}"]
+    few_tasks = {"PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell"}
+    shown = subprocess.check_output(
+        command + folders, cwd=Path(__file__).parents[1], env=os.environ | few_tasks, timeout=300
+    )
+    assert f"|2025-03-03 12:00:00|2025-03-03 12:01:00|{city}|1 ".encode() in shown
