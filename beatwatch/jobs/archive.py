@@ -1,11 +1,13 @@
 """Tables derived from the archive and the retained log. Each job returns what it stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.operators import dashboard, heat, quality, repairs, sketches
+from beatwatch.operators import dashboard, heat, quality, register, repairs, sketches
+from beatwatch.schemas import TOPIC_MESSAGES
 from beatwatch.sources import geojson
-from beatwatch.sources.stores import replace_partitions, replace_table
+from beatwatch.sources.stores import ROWS, Store, replace_partitions, replace_table
+from beatwatch.streaming.archive import ArchiveJob
 
 
 def store_first_arrivals(events: DataFrame, folder: str) -> DataFrame:
@@ -26,6 +28,17 @@ def store_quarantine(messages: DataFrame, folder: str) -> DataFrame:
     return replace_table(quality.unusable_messages(messages), folder)
 
 
+def open_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that :func:`store_quarantine` or the live archive job keeps in ``folder``."""
+    store = Store(spark, folder, {ROWS: TOPIC_MESSAGES})
+    return store.latest() if store.versions() else ArchiveJob(spark, folder).quarantined()
+
+
+def store_source_register(events: DataFrame, folder: str) -> DataFrame:
+    """Store every source of the archive with its family and its home position."""
+    return replace_table(register.source_register(events), folder)
+
+
 def store_tile_pyramid(events: DataFrame, folder: str) -> DataFrame:
     """Store the marker clusters of all map tiles, laid out by zoom."""
     return replace_table(heat.tile_pyramid(events), folder, partition_by=["zoom"])

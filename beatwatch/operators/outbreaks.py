@@ -1,5 +1,6 @@
 """Tests for change: cells that rise or fade, sudden local outbreaks, and lasting shifts."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from itertools import combinations
@@ -14,9 +15,13 @@ from beatwatch.operators.ranking import top_per_group
 from beatwatch.operators.trends import dated_within, days_before, in_last_days
 from beatwatch.scratch import materialize
 
-# A score beyond this would come about by chance in one case of twenty.
+# A finding is significant if it would come about by chance in less than one case of twenty.
+SIGNIFICANCE = 0.05
 SIGNIFICANT_Z = 1.96
 
+# By how many steps a Gaussian random walk overshoots a high bound, on average.
+_OVERSHOOT = 0.583
+
 OUTBREAK_DAYS = (1, 2, 3, 7)
 
 
@@ -63,6 +68,9 @@ def likeliest_outbreaks(
     This is the space-time permutation scan statistic of Kulldorff et al. (2005). It expects a
     zone to have its usual share of the city's recent events, so neither a zone that is always
     busy nor a day that is busy everywhere stands out. Cities without any excess get no row.
+
+    ``p_value`` is the chance that any of the zones and spans tried in the city stands out as far by
+    accident. It comes from the G-test of zone against days, and errs on the cautious side.
     """
     age = days_before(last_day)
     studied = events.where(F.col("city").isNotNull() & in_last_days(study_days, last_day))
@@ -91,8 +99,29 @@ def likeliest_outbreaks(
         .where(observed > expected)
         .withColumn("log_likelihood_ratio", ratio)
     )
-    return _likeliest_per_city(scored, "days", *geo.CELL).select(
-        "city", *geo.CELL, "days", observed, expected, "log_likelihood_ratio"
+    zone, recent = F.col("zone_total"), F.col("city_recent")
+    neither = total - zone - recent
+    g_ratio = (
+        _times_log(observed, expected)
+        + _times_log(zone - observed, zone - expected)
+        + _times_log(recent - observed, recent - expected)
+        + _times_log(neither + observed, neither + expected)
+    )
+    z = F.col("z")
+    upper_tail = _normal_density(z) * z / (1 + z * z)
+    return (
+        _likeliest_per_city(scored, "days", *geo.CELL)
+        .join(zones.groupBy("city").agg(F.count("*").alias("tried")), "city")
+        .withColumn("z", _as_z(g_ratio))
+        .select(
+            "city",
+            *geo.CELL,
+            "days",
+            observed,
+            expected,
+            "log_likelihood_ratio",
+            *_significance(F.col("tried") * upper_tail),
+        )
     )
 
 
@@ -102,31 +131,80 @@ def load_shifts(events: DataFrame, days: range) -> DataFrame:
     The score is the Poisson likelihood ratio of two rates against one. Across days without an
     event it is greatest at either end, so only midnights next to an event are tried. Cities whose
     rate never differs get no row.
+
+    ``p_value`` is the chance that any midnight splits a steady load as clearly, after James, James
+    and Siegmund (1987). Where days scatter more than Poisson counts would, as they do with bursts
+    or a weekly rhythm, the ratio is first scaled down by that excess.
     """
     day = F.unix_date(F.col("event_time").cast("date")) - days.start
-    so_far = F.sum("count").over(Window.partitionBy("city").orderBy("day"))
+    whole_city = Window.partitionBy("city")
+    running = {
+        "so_far": F.sum("count").over(whole_city.orderBy("day")),
+        "total": F.sum("count").over(whole_city),
+        "squares_so_far": F.sum(F.pow("count", 2)).over(whole_city.orderBy("day")),
+        "squares": F.sum(F.pow("count", 2)).over(whole_city),
+    }
+    after_split = F.col("count") * (F.col("day") + 1 - F.col("split"))
     total, earlier, split = map(F.col, ("total", "earlier", "split"))
     midnights = (
         events.where(F.col("city").isNotNull() & dated_within(days))
         .groupBy("city", day.alias("day"))
         .count()
-        .withColumns({"so_far": so_far, "total": F.sum("count").over(Window.partitionBy("city"))})
+        .withColumns(running)
         .withColumn("split", F.explode(F.array("day", F.col("day") + 1)))
-        .withColumn("earlier", F.col("so_far") - F.col("count") * (F.col("day") + 1 - split))
+        .withColumn("earlier", F.col("so_far") - after_split)
+        .withColumn("earlier_squares", F.col("squares_so_far") - F.pow(after_split, 2))
         .where(earlier * len(days) != total * split)
     )
     expected = total * split / len(days)
     ratio = _times_log(earlier, expected) + _times_log(total - earlier, total - expected)
     scored = midnights.withColumn("log_likelihood_ratio", ratio)
-    return _likeliest_per_city(scored, "split").select(
+    pearson = (
+        F.col("earlier_squares") * split / F.greatest(earlier, F.lit(1))
+        + (F.col("squares") - F.col("earlier_squares"))
+        * (len(days) - split)
+        / F.greatest(total - earlier, F.lit(1))
+        - total
+    )
+    dispersion = F.greatest(pearson / max(len(days) - 2, 1), F.lit(1))
+    z = _as_z(F.col("log_likelihood_ratio") / dispersion)
+    likeliest = _likeliest_per_city(scored, "split").withColumn("z", z)
+    return likeliest.select(
         "city",
         F.date_from_unix_date(split + days.start).alias("shift_date"),
         (earlier / split).alias("daily_before"),
         ((total - earlier) / (len(days) - split)).alias("daily_after"),
         "log_likelihood_ratio",
+        *_significance(_chance_peaks(F.col("z"), len(days))),
     )
 
 
+def _chance_peaks(z: Column, days: int) -> Column:
+    """How many separate runs of midnights a steady load would push beyond ``z``, on average."""
+
+    def add_midnight(runs: Column, split: Column) -> Column:
+        step = 1 / split + 1 / (days - split)
+        return runs + step * F.exp(-_OVERSHOOT * z * F.sqrt(step))
+
+    runs = F.aggregate(F.sequence(F.lit(1), F.lit(days - 1)), F.lit(0.0), add_midnight)
+    return _normal_density(z) * (z * runs + 2 / z)
+
+
+def _as_z(log_likelihood_ratio: Column) -> Column:
+    """A ratio as a normal score. It is at least 1, as the formulas for tails fail below that."""
+    return F.sqrt(F.greatest(2 * log_likelihood_ratio, F.lit(1)))
+
+
+def _normal_density(z: Column) -> Column:
+    return F.exp(-z * z / 2) / math.sqrt(math.tau)
+
+
+def _significance(chance_findings: Column) -> list[Column]:
+    """``p_value`` and ``significant``, given how many such findings chance yields on average."""
+    p_value = -F.expm1(-chance_findings)
+    return [p_value.alias("p_value"), (p_value < SIGNIFICANCE).alias("significant")]
+
+
 def _likeliest_per_city(scored: DataFrame, *ties: str) -> DataFrame:
     # Rounded, so that equal ratios that were summed in another order still tie.
     return top_per_group(scored, ["city"], [F.round("log_likelihood_ratio", 9).desc(), *ties], 1)

@@ -1,13 +1,13 @@
 """The archive cleaned for analysis: what the audits find, put right wherever the cause is plain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
 from beatwatch.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE
 from beatwatch.functions.incidents import arrival_lag_micros
 from beatwatch.operators.gazetteer import unlisted_names, with_centre
-from beatwatch.operators.joins import measured_lookup
+from beatwatch.operators.joins import join_by_load
 from beatwatch.operators.quality import first_arrivals
 
 # A working clock is at most five minutes ahead, and no message is under way for over a week.
@@ -17,19 +17,20 @@ PLAUSIBLE_LAG_MICROS = (-5 * MICROS_PER_MINUTE, 7 * MICROS_PER_DAY)
 def repaired(events: DataFrame, centres: DataFrame) -> DataFrame:
     """Each event once, with its city, position and time repaired.
 
-    ``city_repair``, ``position_repair`` and ``time_repair`` say what was done, and are null where
-    the event was sound. No event is left out.
+    ``city_repair``, ``position_repair`` and ``time_repair`` say what was done, and
+    ``position_fault`` what is still wrong but cannot be put right. All four are null where the
+    event was sound. No event is left out.
     """
     suggestions = unlisted_names(events, centres).dropna(subset="suggested_city")
-    respelled = _respell(first_arrivals(events), suggestions.select("city", "suggested_city"))
+    respelled = _respell(first_arrivals(events), suggestions)
     return _repair_time(_repair_position(respelled, centres)).select(
-        *events.columns, "copies", "city_repair", "position_repair", "time_repair"
+        *events.columns, "copies", "city_repair", "position_repair", "position_fault", "time_repair"
     )
 
 
 def _respell(events: DataFrame, suggestions: DataFrame) -> DataFrame:
     """Replace an unlisted name by the listed one that it nearly spells."""
-    return events.join(measured_lookup(suggestions), "city", "left").withColumns(
+    return join_by_load(events, suggestions, ["city"], "event_count", "left").withColumns(
         {
             "city": F.coalesce("suggested_city", "city"),
             "city_repair": F.when(F.isnotnull("suggested_city"), "respelled"),
@@ -38,27 +39,46 @@ def _respell(events: DataFrame, suggestions: DataFrame) -> DataFrame:
 
 
 def _repair_position(events: DataFrame, centres: DataFrame) -> DataFrame:
-    """Undo a swap or a wrong sign if that brings the event into its city; clear impossible ones."""
+    """Undo swaps and wrong signs, clear impossible positions, and flag those outside their city.
+
+    A swap or a sign is undone if that brings the event to its city or to the default centre.
+    """
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    north, east = F.col("centre_latitude"), F.col("centre_longitude")
-    is_negated = geo.is_near(-north, east) | geo.is_near(north, -east) | geo.is_near(-north, -east)
+    own = F.col("centre_latitude"), F.col("centre_longitude")
+    default = tuple(map(F.lit, geo.DEFAULT_CENTRE))
+
+    def outcome(repair: str | None, *position: Column) -> Column:
+        fields = "position_repair: string, latitude: double, longitude: double"
+        return F.struct(F.lit(repair), *position).cast(f"struct<{fields}>")
+
+    def brought_to(north: Column, east: Column) -> Column:
+        mirrors = geo.is_near(-north, east) | geo.is_near(north, -east) | geo.is_near(-north, -east)
+        signed = [
+            F.when(centre < 0, -F.abs(degrees)).otherwise(F.abs(degrees))
+            for degrees, centre in ((latitude, north), (longitude, east))
+        ]
+        return (
+            F.when(geo.is_near(north, east), outcome(None, latitude, longitude))
+            .when(geo.is_near(east, north), outcome("swapped", longitude, latitude))
+            .when(mirrors, outcome("negated", *signed))
+        )
+
     is_possible = geo.is_located() & ((latitude != 0) | (longitude != 0))
-    repair = (
-        F.when(geo.is_near(north, east), None)
-        .when(geo.is_near(east, north), "swapped")
-        .when(is_negated, "negated")
-        .when(is_possible | (latitude.isNull() & longitude.isNull()), None)
-        .otherwise("cleared")
+    is_absent = latitude.isNull() & longitude.isNull()
+    placed = F.coalesce(
+        brought_to(*own),
+        brought_to(*default),
+        F.when(is_possible | is_absent, outcome(None, latitude, longitude)),
+        outcome("cleared", F.lit(None), F.lit(None)),
+    )
+    fault = F.when(geo.is_near(*default), "default_centre").otherwise("elsewhere")
+    return (
+        with_centre(events, centres)
+        .withColumn("placed", placed)
+        .drop("latitude", "longitude")
+        .select("*", "placed.*")
+        .withColumn("position_fault", F.when(~geo.is_near(*own), fault))
     )
-    done = F.col("position_repair")
-    coordinates = {
-        name: F.when(done.isNull(), F.col(name))
-        .when(done == "swapped", other)
-        .when(done == "negated", F.when(centre < 0, -F.abs(name)).otherwise(F.abs(name)))
-        for name, other, centre in (("latitude", longitude, north), ("longitude", latitude, east))
-    }
-    judged = with_centre(events, centres).withColumn("position_repair", repair)
-    return judged.withColumns(coordinates)
 
 
 def _repair_time(events: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch.jobs import archive
-from beatwatch.operators import gazetteer, quality
-from beatwatch.plans.sql_terms import DISTANCE, LOCATED, MESSAGES
+from beatwatch.operators import gazetteer, quality, register
+from beatwatch.plans.sql_terms import DISTANCE, FAMILY, LOCATED, MESSAGES
 from beatwatch.scratch import scratch_folder
 from beatwatch.sources.tables import (
     messages_to_decode,
@@ -166,7 +166,8 @@ def repair_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive cleaned for analysis: no resends, and cities, positions and times repaired.
 
     One row per distinct event, stored by date. ``city_repair``, ``position_repair`` and
-    ``time_repair`` say what was changed, and are null where the event was sound.
+    ``time_repair`` say what was changed. ``position_fault`` says if an event of a listed city still
+    lies at the default centre or elsewhere. All four are null where the event was sound.
     """
     events, centres = read_events(spark, data_dir), read_centres(spark, data_dir)
     return archive.store_repaired_events(events, centres, scratch_folder(spark, "repaired-events"))
@@ -183,9 +184,12 @@ judged AS (
     SELECT once.*, suggested_city, north, east,
         [abs(latitude - spot[1]) <= 0.050000001 AND abs(longitude - spot[2]) <= 0.050000001
             FOR spot IN [[north, east], [east, north], [-north, east], [north, -east],
-                [-north, -east]]] AS fits,
+                [-north, -east], [20.5937, 78.9629], [78.9629, 20.5937], [-20.5937, 78.9629],
+                [20.5937, -78.9629], [-20.5937, -78.9629]]] AS fits,
+        fits[3] OR fits[4] OR fits[5] AS mirrors_city,
         CASE WHEN fits[1] THEN NULL WHEN fits[2] THEN 'swapped'
-            WHEN fits[3] OR fits[4] OR fits[5] THEN 'negated'
+            WHEN mirrors_city THEN 'negated' WHEN fits[7] THEN 'swapped'
+            WHEN fits[8] OR fits[9] OR fits[10] THEN 'negated'
             WHEN latitude = 0 AND longitude = 0 THEN 'cleared'
             WHEN {LOCATED} OR coalesce(latitude, longitude) IS NULL THEN NULL
             ELSE 'cleared' END AS repair,
@@ -197,11 +201,16 @@ judged AS (
 SELECT event_id, received_at, if(is_sound, event_time, received_at) AS event_time, source_id,
     coalesce(suggested_city, city) AS city,
     CASE repair WHEN 'swapped' THEN longitude WHEN 'cleared' THEN NULL
-        WHEN 'negated' THEN abs(latitude) * if(north < 0, -1, 1) ELSE latitude END AS latitude,
+        WHEN 'negated' THEN abs(latitude) * if(mirrors_city AND north < 0, -1, 1)
+        ELSE latitude END AS latitude,
     CASE repair WHEN 'swapped' THEN latitude WHEN 'cleared' THEN NULL
-        WHEN 'negated' THEN abs(longitude) * if(east < 0, -1, 1) ELSE longitude END AS longitude,
+        WHEN 'negated' THEN abs(longitude) * if(mirrors_city AND east < 0, -1, 1)
+        ELSE longitude END AS longitude,
     crime_description, weapon_used, report_id, original_date, copies,
     if(suggested_city IS NULL, NULL, 'respelled') AS city_repair, repair AS position_repair,
+    CASE WHEN north IS NULL OR list_bool_or(fits[:5]) OR repair = 'cleared' THEN NULL
+        WHEN list_bool_or(fits[6:]) THEN 'default_centre'
+        WHEN NOT fits[1] THEN 'elsewhere' END AS position_fault,
     if(is_sound, NULL, 'from_arrival') AS time_repair,
     if(is_sound, event_time, received_at)::DATE AS event_date
 FROM judged
@@ -282,3 +291,35 @@ SELECT source_id, count(*) AS event_count, min(received_at) AS first_seen,
     list(lag ORDER BY lag NULLS LAST)[(count(lag) + 1) // 2] AS median_lag_seconds
 FROM lagged GROUP BY source_id
 """
+
+
+def source_roll_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources of the archive the topic has heard from, which are new, and which stray.
+
+    One row per named source. Its home is the median position of its archived events, kept in a
+    stored register. ``stray_messages`` lie more than a city's width, 0.1 degrees, from there.
+    """
+    folder = scratch_folder(spark, "source-register")
+    known = archive.store_source_register(read_events(spark, data_dir), folder)
+    return register.roll_call(known, messages_to_decode(spark, data_dir))
+
+
+SOURCE_ROLL_CALL_SQL = f"""
+WITH {MESSAGES},
+homes AS (
+    SELECT source_id, list(latitude ORDER BY latitude)[(count(*) + 1) // 2] AS home_latitude,
+        list(longitude ORDER BY longitude)[(count(*) + 1) // 2] AS home_longitude
+    FROM incident_events WHERE {LOCATED} GROUP BY source_id),
+seen AS (
+    SELECT source_id, false AS is_live, received_at, latitude, longitude FROM incident_events
+    UNION ALL SELECT source_id, true, log_time, latitude, longitude FROM objects)
+SELECT source_id, {FAMILY} AS family,
+    CASE WHEN bool_and(is_live) THEN 'new' WHEN bool_or(is_live) THEN 'heard'
+        ELSE 'unheard' END AS status,
+    count(*) FILTER (NOT is_live) AS archive_events, count(*) FILTER (is_live) AS live_messages,
+    max(received_at) AS last_seen, home_latitude, home_longitude,
+    count(*) FILTER (is_live AND {LOCATED} AND (abs(latitude - home_latitude) > 0.100000001
+        OR abs(longitude - home_longitude) > 0.100000001)) AS stray_messages
+FROM seen LEFT JOIN homes USING (source_id) WHERE source_id IS NOT NULL
+GROUP BY source_id, home_latitude, home_longitude
+"""

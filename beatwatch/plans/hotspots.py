@@ -121,7 +121,8 @@ def city_outbreak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's likeliest outbreak: the zone and recent days farthest above their usual share.
 
     One row per city with any excess in the last 1, 2, 3 or 7 of its last 28 days. The cell is the
-    middle of a zone of 3 by 3. The likelihood ratio ranks outbreaks; it is not a p-value.
+    middle of a zone of 3 by 3. Most cities have no real outbreak: only ``significant`` rows, whose
+    ``p_value`` allows for the search and is under 5%, stand out from chance.
     """
     events = read_events(spark, data_dir)
     return outbreaks.likeliest_outbreaks(events, last_archive_day(events))
@@ -137,14 +138,23 @@ cities AS (
     FROM studied GROUP BY ALL),
 zones AS (
     SELECT city, (cell_y + dy)::INT AS cell_y, (cell_x + dx)::INT AS cell_x, days,
-        count(*) FILTER (age < days) AS seen, count(*) * recent / total AS due, total
+        count(*) FILTER (age < days) AS seen, count(*) * recent / total AS due, total,
+        count(*) AS zone, recent, total - zone - recent AS neither,
+        count(*) OVER (PARTITION BY city) AS tried
     FROM studied JOIN cities USING (city, days),
         range(-1, 2) AS north(dy), range(-1, 2) AS east(dx)
-    GROUP BY 1, 2, 3, 4, recent, total)
+    GROUP BY 1, 2, 3, 4, recent, total),
+tested AS (
+    SELECT *, sqrt(greatest(1, 2 * list_sum([if(pair[1] > 0, pair[1] * ln(pair[1] / pair[2]), 0)
+        FOR pair IN [[seen, due], [zone - seen, zone - due], [recent - seen, recent - due],
+            [neither + seen, neither + due]]]))) AS z
+    FROM zones WHERE seen > due)
 SELECT city, cell_y, cell_x, days, seen AS observed_count, due AS expected_count,
     seen * ln(seen / due) + (total - seen) * ln(greatest(total - seen, 1) / (total - due))
-        AS log_likelihood_ratio
-FROM zones WHERE seen > due
+        AS log_likelihood_ratio,
+    1 - exp(-tried * exp(-z * z / 2) / sqrt(2 * pi()) * z / (1 + z * z)) AS p_value,
+    p_value < 0.05 AS significant
+FROM tested
 QUALIFY row_number() OVER (
     PARTITION BY city ORDER BY round(log_likelihood_ratio, 9) DESC, days, cell_y, cell_x) = 1
 """

@@ -33,7 +33,8 @@ def city_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each city's daily load most likely changed for good.
 
     One row per named city whose load is not perfectly even, with its events per day before and
-    since ``shift_date``. The greater the likelihood ratio, the clearer the change.
+    since ``shift_date``. Most loads did not really change: only ``significant`` rows, whose
+    ``p_value`` allows for the search and is under 5%, stand out from chance.
     """
     events = read_events(spark, data_dir)
     return outbreaks.load_shifts(events, trends.archive_days(events))
@@ -44,17 +45,25 @@ WITH span AS (
     SELECT min(received_at)::DATE AS opening, max(received_at)::DATE + 1 AS closing
     FROM incident_events),
 splits AS (SELECT *, opening + unnest(range(1, closing - opening))::INT AS shift_date FROM span),
+daily AS (SELECT city, event_time::DATE AS day, count(*) AS n FROM incident_events GROUP BY ALL),
 sides AS (
     SELECT city, shift_date, shift_date - opening AS s, closing - shift_date AS t,
-        count(*) FILTER (event_time < shift_date) AS a, count(*) - a AS b
-    FROM incident_events, splits
-    WHERE city IS NOT NULL AND event_time >= opening AND event_time < closing GROUP BY 1, 2, 3, 4)
-SELECT city, shift_date, a / s AS daily_before, b / t AS daily_after,
-    a * ln(greatest(a, 1) / s) + b * ln(greatest(b, 1) / t) - (a + b) * ln((a + b) / (s + t))
-        AS log_likelihood_ratio
-FROM sides WHERE a * t <> b * s
-QUALIFY row_number() OVER (
-    PARTITION BY city ORDER BY round(log_likelihood_ratio, 9) DESC, shift_date) = 1
+        sum(if(day < shift_date, n, 0)) AS a, sum(n) - a AS b,
+        sum(if(day < shift_date, n * n, 0)) AS aa, sum(n * n) - aa AS bb
+    FROM daily, splits
+    WHERE city IS NOT NULL AND day >= opening AND day < closing GROUP BY 1, 2, 3, 4),
+best AS (
+    SELECT *, aa * s / greatest(a, 1) + bb * t / greatest(b, 1) - a - b AS pearson,
+        a * ln(greatest(a, 1) / s) + b * ln(greatest(b, 1) / t) - (a + b) * ln((a + b) / (s + t))
+            AS ratio,
+        sqrt(greatest(1, 2 * ratio / greatest(1, pearson / greatest(s + t - 2, 1)))) AS z
+    FROM sides WHERE a * t <> b * s
+    QUALIFY row_number() OVER (PARTITION BY city ORDER BY round(ratio, 9) DESC, shift_date) = 1)
+SELECT city, shift_date, a / s AS daily_before, b / t AS daily_after, ratio AS log_likelihood_ratio,
+    1 - exp(-exp(-z * z / 2) / sqrt(2 * pi()) * (2 / z + z * list_sum([w * exp(-0.583 * z * sqrt(w))
+        FOR w IN [1 / k + 1 / (s + t - k) FOR k IN range(1, s + t)]]))) AS p_value,
+    p_value < 0.05 AS significant
+FROM best
 """
 
 

@@ -34,6 +34,23 @@ def test_position_filters_reach_the_files(plan_of):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(latitude,90", plan_of("heat_smooth"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "emerging_hotspots",
+        "hotspot_trends",
+        "city_outbreak_scan",
+        "city_load_shifts",
+        "forecast_city_load",
+        "predict_next_week_hotspots",
+    ],
+)
+def test_time_ranges_reach_the_files(plan_of, monkeypatch, name):
+    monkeypatch.setattr("beatwatch.operators.outbreaks.materialize", lambda rows: rows)
+    pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan_of(name)))
+    assert "GreaterThanOrEqual(event_time," in pushed and "LessThan(event_time," in pushed
+
+
 @pytest.mark.parametrize("name", ["armed_incidents", "marker_popups", "latest_incidents"])
 def test_events_are_not_shuffled_where_nothing_groups_them(plan_of, name):
     assert not re.search(r"\bExchange\b", plan_of(name))
