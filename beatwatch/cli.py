@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch import schemas
 from beatwatch.functions.draws import DEFAULT_SEED
-from beatwatch.jobs import archive, publisher, reports, threat_history
+from beatwatch.jobs import archive, publisher, reports, threat_history, upkeep
 from beatwatch.jobs.monitor import Monitor
+from beatwatch.jobs.replay import QuarantineReplay
 from beatwatch.operators.heat import OPENING_ZOOM
 from beatwatch.operators.reports import draw_with_replacement
 from beatwatch.plans.catalog import named_queries
+from beatwatch.scratch import scratch_folder
 from beatwatch.session import build_session
 from beatwatch.sources import geojson
 from beatwatch.sources.cities import built_in_centres
+from beatwatch.sources.event_archive import EventArchive
 from beatwatch.sources.fallback import NoSourceError
-from beatwatch.sources.topics import topic_at
+from beatwatch.sources.tables import follow_events, open_events
+from beatwatch.sources.topics import FolderTopic, topic_at
 from beatwatch.streaming import dashboard, sessions, threats
 from beatwatch.streaming.archive import ArchiveJob
 from beatwatch.streaming.job import StreamJob, wait_for
@@ -54,13 +58,17 @@ DERIVED_TABLES = {
     "first-arrivals": archive.store_first_arrivals,
     "marker-tiles": archive.store_tile_pyramid,
     "source-sketches": archive.store_source_sketches,
+    "source-register": archive.store_source_register,
 }
 
 _TOPIC = "kafka://host:port/name[?start=earliest], or a folder that stands in for a topic"
 _OPTIONS = {
     "--reports": {"required": True, "help": "the report table (Parquet)"},
     "--exports": {"required": True, "help": "the CSV exports of reports"},
-    "--events": {"required": True, "help": "the archive of decoded events (Parquet)"},
+    "--events": {"required": True, "help": "decoded events: Parquet, or the folder of an archive"},
+    "--archive": {"required": True, "help": "the folder of the archive that is kept up"},
+    "--start-from": {"help": "decoded events that a new archive begins with"},
+    "--quarantine": {"required": True, "help": "the folder of quarantine or of follow archive"},
     "--messages": {"required": True, "help": "a retained log of the topic (Parquet)"},
     "--cities": {"help": "city centres (Parquet); by default a built-in list"},
     "--topic": {"required": True, "help": _TOPIC},
@@ -73,12 +81,24 @@ _OPTIONS = {
     "--sample": {"type": int, "help": "send this many random draws instead of every report"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random choices"},
     "--before": {"type": date.fromisoformat, "help": "leave out the week of this day and later"},
+    "--progress": {"help": "keep progress in this folder, so that a restart resumes"},
+    "--batch-size": {"type": int, "default": publisher.BATCH_SIZE, "help": "reports sent at once"},
+    "--single-lines": {"action": "store_true", "help": "no field spans lines, so files may split"},
+    "--retention": {"type": int, "default": upkeep.RETENTION_DAYS, "help": "days kept in full"},
+    "--delay": {"help": "how late an event may be, such as '10 minutes', for jobs that wait"},
+    "--layer": {"choices": dashboard.LAYERS, "help": "a single layer of the dashboard"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if vars(options).get("layer") and options.job != "dashboard":
+        parser.error("only the dashboard has layers")
+    if vars(options).get("delay"):
+        if "delay" not in inspect.signature(LIVE_JOBS[options.job]).parameters:
+            parser.error(f"{options.job} takes no delay")
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -109,13 +129,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     feed = ("--reports", "--exports", "--cities", "--topic")
-    command("monitor", _monitor, *feed, "--folder", "--catch-up")
-    command("publish", _publish, *feed, "--sample", "--seed")
+    command("monitor", _monitor, *feed, "--folder", "--batch-size", "--catch-up")
+    command("publish", _publish, *feed, "--progress", "--batch-size", "--sample", "--seed")
+    command("publish-csv", _publish_csv, *feed[1:], "--folder", "--batch-size", "--single-lines")
     command("relay", _relay, "--reports", "--cities", "--topic", "--folder", "--catch-up")
     command("republish", _republish, "--events", "--topic")
-    follow = command("follow", _follow, "--source", "--folder", "--catch-up")
+    follow = command("follow", _follow, "--source", "--folder", "--delay", "--catch-up")
     follow.add_argument("job", choices=LIVE_JOBS)
-    show = command("show", _show, "--folder", "--output", "--geojson")
+    show = command("show", _show, "--folder", "--layer", "--output", "--geojson")
     show.add_argument("job", choices=STORING_JOBS)
     command("load-exports", _load_exports, "--exports", "--folder")
     command("merge-exports", _merge_exports, "--exports", "--reports", "--folder")
@@ -123,6 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     command("derive", _derive, "--events", "--folder").add_argument("table", choices=DERIVED_TABLES)
     command("repair", _repair, "--events", "--cities", "--folder")
     command("quarantine", _quarantine, "--messages", "--folder")
+    command("replay", _replay, "--quarantine", "--topic", "--folder")
+    command("extend", _extend, "--archive", "--start-from", "--messages")
+    command("maintain", _maintain, "--archive", "--start-from", "--retention")
+    command("retract", _retract, "--archive", "--start-from", "--reports", "--output")
     query = command("query", _query, "--data", "--output", "--geojson")
     commands.add_parser("list", help="Name all queries and say what each answers.")
     describe = commands.add_parser("describe", help="Say what the rows of a query mean.")
@@ -134,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run publisher, alert job and dashboard together."""
     _, rows = publisher.open_reports(spark, options.reports, options.exports)
-    monitor = Monitor(spark, topic_at(options.topic), options.folder)
+    monitor = Monitor(spark, topic_at(options.topic), options.folder, options.batch_size)
     if not options.catch_up:
         _stop_on_signal(spark)
     monitor.run(rows, _centres(spark, options), live=not options.catch_up)
@@ -145,8 +170,21 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     _, rows = publisher.open_reports(spark, options.reports, options.exports)
     if options.sample:
         rows = draw_with_replacement(rows, options.sample, options.seed).drop("draw_no")
-    topic = topic_at(options.topic)
-    publisher.publish_reports(rows, _centres(spark, options), topic, seed=options.seed)
+    folder = options.progress or scratch_folder(spark, "publisher")
+    paced = publisher.PacedPublisher(spark, folder, topic_at(options.topic), options.batch_size)
+    paced.run(rows, _centres(spark, options), options.seed)
+
+
+def _publish_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send CSV files of any layout to the topic, finding their columns by their headers."""
+    publisher.publish_csv_files(
+        options.exports,
+        _centres(spark, options),
+        topic_at(options.topic),
+        options.folder,
+        options.batch_size,
+        multi_line=not options.single_lines,
+    )
 
 
 def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,15 +202,17 @@ def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a live job until it is stopped. It resumes where it last left off."""
     if options.job in EVENT_JOBS:
-        stream = spark.readStream.schema(schemas.INCIDENT_EVENTS).parquet(options.source)
+        stream = follow_events(spark, options.source)
     else:
         stream = topic_at(options.source).stream(spark)
-    _run_live_job(LIVE_JOBS[options.job](spark, options.folder), stream, options)
+    settings = {"delay": options.delay} if options.delay else {}
+    _run_live_job(LIVE_JOBS[options.job](spark, options.folder, **settings), stream, options)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read what a live job has stored so far."""
-    _deliver(STORING_JOBS[options.job](spark, options.folder).result(), options)
+    job = STORING_JOBS[options.job](spark, options.folder)
+    _deliver(job.layers()[options.layer] if options.layer else job.result(), options)
 
 
 def _load_exports(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -187,7 +227,7 @@ def _merge_exports(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_history(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add the weeks that are not loaded yet to the stored threat history."""
+    """Add the events that are not loaded yet to the stored threat history."""
     history = threat_history.ThreatHistory(spark, options.folder)
     for monday in history.load(_events(spark, options), options.before):
         print(f"loaded the week of {monday}")
@@ -205,8 +245,35 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the messages of a retained log that the alert job cannot count."""
-    messages = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(options.messages)
-    archive.store_quarantine(messages, options.folder)
+    archive.store_quarantine(FolderTopic(options.messages).read(spark), options.folder)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mend the quarantined messages that were not tried before, and send them again."""
+    replay = QuarantineReplay(spark, options.folder, topic_at(options.topic))
+    replay.run(archive.open_quarantine(spark, options.quarantine))
+    replay.ledger().groupBy("outcome").count().show()
+
+
+def _extend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append to the archive what a retained log has gained since the last time."""
+    added = upkeep.extend(_archive(spark, options), FolderTopic(options.messages).read(spark))
+    print(f"added {added.count()} events")
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the archive's expired days into summaries and compact the others."""
+    kept = _archive(spark, options)
+    upkeep.maintain(kept, options.retention)
+    _name_leftovers(kept)
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete the events of withdrawn reports from the archive and correct its threat counts."""
+    kept = _archive(spark, options)
+    on_file = spark.read.schema(schemas.INCIDENT_REPORTS).parquet(options.reports)
+    _deliver(upkeep.retract(kept, on_file), options)
+    _name_leftovers(kept)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -215,7 +282,21 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(schemas.INCIDENT_EVENTS).parquet(options.events)
+    return open_events(spark, options.events)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> EventArchive:
+    kept = EventArchive(spark, options.archive)
+    if options.start_from:
+        upkeep.start(kept, open_events(spark, options.start_from))
+    elif options.command != "extend" and not kept.exists():
+        raise SystemExit(f"{options.archive} holds no archive; begin one with --start-from")
+    return kept
+
+
+def _name_leftovers(kept: EventArchive) -> None:
+    for path in kept.leftovers():
+        print(f"no longer read, and safe to delete: {path}")
 
 
 def _centres(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -234,9 +315,9 @@ def _run_live_job(job: StreamJob, stream: DataFrame, options: argparse.Namespace
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
-    if options.geojson:
-        geojson.write_points(result, options.geojson, OPENING_ZOOM)
-    if not (options.output or options.geojson):
+    if map_folder := vars(options).get("geojson"):
+        geojson.write_points(result, map_folder, OPENING_ZOOM)
+    if not (options.output or map_folder):
         result.show(truncate=False)
 
 

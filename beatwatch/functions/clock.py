@@ -51,6 +51,11 @@ def as_wall_clock(instant: Column) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 
 
+def minute_start(time: Column) -> Column:
+    """The start of the clock minute. Unlike a window, it keeps the rows that have no time."""
+    return from_epoch_micros(floor_div(epoch_micros(time), MICROS_PER_MINUTE) * MICROS_PER_MINUTE)
+
+
 def week_start(time: Column) -> Column:
     """The Monday of the calendar week."""
     return F.trunc(time.cast("date"), "week")

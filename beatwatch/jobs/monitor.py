@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.functions.incidents import CRITICAL_ABOVE
-from beatwatch.jobs.publisher import publish_reports
+from beatwatch.jobs.publisher import BATCH_SIZE, PacedPublisher
 from beatwatch.operators.joins import side_by_side
 from beatwatch.sources import wire
 from beatwatch.sources.topics import Topic
@@ -16,11 +16,14 @@ from beatwatch.streaming.threats import ThreatLevelJob
 
 
 class Monitor:
-    """Two independent consumers of a topic. Each has its own checkpoint and can restart alone."""
+    """A publisher and two consumers of a topic. Each keeps its own progress and resumes from it."""
 
-    def __init__(self, spark: SparkSession, topic: Topic, folder: str):
+    def __init__(
+        self, spark: SparkSession, topic: Topic, folder: str, batch_size: int = BATCH_SIZE
+    ):
         self.spark = spark
         self.topic = topic
+        self.publisher = PacedPublisher(spark, f"{folder}/publisher", topic, batch_size)
         self.threats = ThreatLevelJob(spark, f"{folder}/threats")
         self.dashboard = DashboardJob(spark, f"{folder}/dashboard")
 
@@ -33,8 +36,9 @@ class Monitor:
         Otherwise they start afterwards and end with the backlog, so a Kafka topic must then be
         read from its earliest offsets.
         """
+        batches = self.publisher.batches(reports, centres, clock)
         if not live:
-            publish_reports(reports, centres, self.topic, clock)
+            list(batches)
         with ExitStack() as running:
             queries = []
             for job in (self.threats, self.dashboard):
@@ -43,8 +47,9 @@ class Monitor:
             if live:
                 for query in queries:
                     query.processAllAvailable()
-                if all(query.isActive for query in queries):
-                    publish_reports(reports, centres, self.topic, clock)
+                while all(query.isActive for query in queries):
+                    if next(batches, None) is None:
+                        break
             wait_for(queries)
 
     def reconcile(self, messages: DataFrame) -> DataFrame:

@@ -1,14 +1,27 @@
 """The publisher: reports or archived events out to the topic."""
 
+import random
+import time
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatwatch.functions.draws import DEFAULT_SEED
 from beatwatch.operators import feed
 from beatwatch.schemas import INCIDENT_REPORTS, REPORT_CSV_LINES
-from beatwatch.sources import report_csv
-from beatwatch.sources.fallback import first_readable
+from beatwatch.scratch import materialize_with
+from beatwatch.sources import files, headed_csv, report_csv
+from beatwatch.sources.fallback import NoSourceError, first_readable
+from beatwatch.sources.stores import ROWS, Store, replace_table
 from beatwatch.sources.topics import Topic
 
+# The most reports that share one send time, and the shortest and longest pause between batches.
+BATCH_SIZE = 100_000
+PAUSE_SECONDS = (1.0, 3.0)
+
 # The position comes last, so that even the copies of one report can be split over tasks.
 _SEND_ORDER = ("log_time", "report_id", "city", "latitude")
 
@@ -23,14 +36,19 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 def open_reports(spark: SparkSession, primary: str, exports: str) -> tuple[str, DataFrame]:
     """The reports, and who serves them: the ``primary`` table or else the ``csv`` exports.
 
-    Raises :class:`~beatwatch.sources.fallback.NoSourceError` if neither can be read.
+    Raises :class:`~beatwatch.sources.fallback.NoSourceError` if neither can be read. Exports whose
+    lines are all rejected count as unreadable.
     """
 
     def from_table() -> DataFrame:
         return spark.read.schema(INCIDENT_REPORTS).parquet(primary)
 
     def from_exports() -> DataFrame:
-        return report_csv.records(read_exports(spark, exports)).select(*report_csv.REPORT_COLUMNS)
+        lines = read_exports(spark, exports)
+        records = report_csv.records(lines).select(*report_csv.REPORT_COLUMNS)
+        if records.isEmpty() and not report_csv.rejected(lines).isEmpty():
+            raise NoSourceError(f"no line of {exports} is a report in the usual layout")
+        return records
 
     return first_readable({"primary": from_table, "csv": from_exports})
 
@@ -42,14 +60,143 @@ def publish_reports(
     clock: Column | None = None,
     seed: int = DEFAULT_SEED,
 ) -> None:
-    """Send one message per report, with a source, a position and the time of sending.
+    """Send the :func:`report_feed` as a single batch, and keep no record of it."""
+    topic.publish(report_feed(reports, centres, clock, seed))
+
 
-    A ``clock`` gives each report a time of its own; the messages are then sent in that order.
+def report_feed(
+    reports: DataFrame, centres: DataFrame, clock: Column | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One message per report, with a source, a position and the time of sending.
+
+    A ``clock`` gives each report a time of its own; the messages are then in that order.
     """
     enriched = feed.enrich(reports, centres, clock, seed)
-    if clock is not None:
-        enriched = enriched.orderBy(*_SEND_ORDER)
-    topic.publish(feed.report_messages(enriched))
+    return feed.report_messages(enriched if clock is None else enriched.orderBy(*_SEND_ORDER))
+
+
+class Dispatch:
+    """Sends numbered batches to a topic, and keeps in ``folder`` how many have gone out.
+
+    A batch that a crash cuts off from its record is sent again. A folder topic knows it by its
+    label and ignores it; on Kafka its messages come twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic):
+        self.spark = spark
+        self.folder = folder
+        self.topic = topic
+
+    def sent(self) -> int:
+        """The number of the last batch that has gone out; 0 before the first."""
+        return max(map(int, files.list_names(self.spark, f"{self.folder}/sent")), default=0)
+
+    def send(self, messages: DataFrame) -> None:
+        """Send the next batch."""
+        number = self.sent() + 1
+        self.topic.publish(messages, self.label(number))
+        files.create_marker(self.spark, f"{self.folder}/sent/{number}")
+
+    def label(self, number: int) -> str:
+        """A batch's label: a name that this sender keeps across restarts, and the number."""
+        if not (names := files.list_names(self.spark, f"{self.folder}/sender")):
+            names = [uuid.uuid4().hex]
+            files.create_marker(self.spark, f"{self.folder}/sender/{names[0]}")
+        return f"{names[0]}.{number}"
+
+    @staticmethod
+    def number(label: Column) -> Column:
+        """The number in a :meth:`label`."""
+        return F.substring_index(label, ".", -1).cast("int")
+
+
+class PacedPublisher:
+    """Sends reports in bounded batches with pauses between them, so that the send time advances.
+
+    The first run queues the reports in ``folder``. Later runs go on with that queue, whatever has
+    become of the source, and send nothing once it is done. New reports are a matter for the relay.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, topic: Topic, batch_size: int = BATCH_SIZE
+    ):
+        if batch_size < 1:
+            raise ValueError("a batch needs room for a report")
+        self.spark = spark
+        self.folder = folder
+        self.batch_size = batch_size
+        self._dispatch = Dispatch(spark, folder, topic)
+        self._plan = Store(spark, f"{folder}/plan", {ROWS: "files array<string>, batch_no bigint"})
+
+    def batches(
+        self,
+        reports: DataFrame,
+        centres: DataFrame,
+        clock: Column | None = None,
+        seed: int = DEFAULT_SEED,
+    ) -> Iterator[int]:
+        """Send the batches that are left, one for each step, and yield their numbers.
+
+        Reports with a ``clock`` of their own need no pacing and go out as one batch.
+        """
+        queue = [None] if clock is not None else self._queue(reports)
+        for number in range(self._dispatch.sent() + 1, len(queue) + 1):
+            if number > 1:
+                time.sleep(random.uniform(*PAUSE_SECONDS))
+            paths = queue[number - 1]
+            batch = self.spark.read.schema(reports.schema).parquet(*paths) if paths else reports
+            self._dispatch.send(report_feed(batch, centres, clock, seed + number - 1))
+            yield number
+
+    def run(self, reports: DataFrame, centres: DataFrame, seed: int = DEFAULT_SEED) -> int:
+        """Send all batches that are left, and return how many those were."""
+        return len(list(self.batches(reports, centres, seed=seed)))
+
+    def _queue(self, reports: DataFrame) -> list[list[str]]:
+        """The files of each batch. They are cut to size as they are written, without a shuffle."""
+        if not self._plan.versions():
+            queue = f"queue-{uuid.uuid4().hex}"
+            writer = reports.write.option("maxRecordsPerFile", self.batch_size)
+            writer.parquet(f"{self.folder}/{queue}")
+            queued = self.spark.read.schema(reports.schema).parquet(f"{self.folder}/{queue}")
+            batches, room = [], 0
+            for name, rows in sorted(queued.groupBy("_metadata.file_name").count().collect()):
+                if rows > room:
+                    batches.append([])
+                    room = self.batch_size
+                batches[-1].append(f"{queue}/{name}")
+                room -= rows
+            plan = {
+                "files": pa.array(batches, pa.list_(pa.string())),
+                "batch_no": pa.array(range(len(batches)), pa.int64()),
+            }
+            self._plan.write({ROWS: self.spark.createDataFrame(pa.table(plan)).coalesce(1)})
+        planned = sorted(self._plan.latest().collect(), key=lambda batch: batch.batch_no)
+        return [[f"{self.folder}/{name}" for name in batch.files] for batch in planned]
+
+
+def publish_csv_files(
+    path: str,
+    centres: DataFrame,
+    topic: Topic,
+    folder: str,
+    batch_size: int = BATCH_SIZE,
+    multi_line: bool = True,
+) -> None:
+    """Publish CSV files of any layout by their headers, with unknown columns passed on.
+
+    Records that do not fit their header are stored in the table ``rejected`` of ``folder``. If all
+    are, :class:`~beatwatch.sources.fallback.NoSourceError` is raised and nothing is sent.
+    """
+    spark, fits = centres.sparkSession, F.isnull("rejected_text")
+    records, found = materialize_with(
+        headed_csv.read_records(spark, path, multi_line), fit=F.count_if(fits), all=F.count("*")
+    )
+    replace_table(records.where(~fits).select("file_name", "rejected_text"), f"{folder}/rejected")
+    if found.all and not found.fit:
+        raise NoSourceError(f"all {found.all} records of {path} were rejected")
+    reports = records.where(fits).drop("file_name", "rejected_text")
+    PacedPublisher(spark, folder, topic, batch_size).run(reports, centres)
 
 
 def republish_events(events: DataFrame, topic: Topic) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatwatch.functions.clock import as_wall_clock, format_time, parse_time
 from beatwatch.functions.draws import DEFAULT_SEED, pick, uniform
 from beatwatch.functions.geo import DEFAULT_CENTRE, JITTER_DEGREES
 from beatwatch.operators.gazetteer import with_centre
 from beatwatch.operators.joins import measured_lookup
+from beatwatch.schemas import INCIDENT_EVENTS
 from beatwatch.sources import wire
 
 # The sources that a published report is attributed to.
@@ -48,9 +50,14 @@ def enrich(
 
 
 def report_messages(enriched: DataFrame) -> DataFrame:
-    """``log_time`` and a ``payload`` that carries every column of the enriched reports."""
+    """``log_time`` and a ``payload`` that carries every column of the enriched reports.
+
+    The entries of a map named ``extras`` become fields of their own.
+    """
     stamped = enriched.withColumn("time_text", format_time(F.col("log_time")))
-    payload = wire.encode(stamped, stamped.drop("log_time").columns)
+    payload = wire.encode(stamped, stamped.drop("log_time", "extras").columns)
+    if "extras" in stamped.columns:
+        payload = wire.with_fields(payload, F.col("extras"))
     return stamped.withColumn("payload", payload)
 
 
@@ -61,28 +68,31 @@ def event_messages(events: DataFrame) -> DataFrame:
     return timed.select("event_id", F.col("received_at").alias("log_time"), payload)
 
 
-def log_events(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    """The JSON objects of a retained log as the next rows of ``archive``.
+def id_ranges(messages: DataFrame, last_id: int) -> DataFrame:
+    """Per log partition, its ``last_offset`` and the ``last_event_id`` that goes with it.
 
-    Each log partition gets a range of ids after the archive's last, as long as its range of
-    offsets. An id thus follows from a message's offset, and no message is sorted or shuffled.
+    Each partition gets a range of ids after ``last_id``, as long as its range of offsets. An id
+    thus follows from a message's offset, and no message is sorted or shuffled.
     """
-    last_id = archive.agg(F.max("event_id")).first()[0] or 0
     offsets = F.max("log_offset") - F.min("log_offset") + 1
     range_end = last_id + F.sum("offsets").over(Window.orderBy("log_partition"))
-    shifts = (
+    return (
         messages.groupBy("log_partition")
         .agg(offsets.alias("offsets"), F.max("log_offset").alias("last_offset"))
-        .select("log_partition", (range_end - F.col("last_offset")).alias("shift"))
+        .select("log_partition", "last_offset", range_end.alias("last_event_id"))
     )
+
+
+def log_events(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The JSON objects of a retained log as rows of the archive, numbered by :func:`id_ranges`."""
     archived = {
-        "event_id": F.col("log_offset") + F.col("shift"),
+        "event_id": F.col("last_event_id") - (F.col("last_offset") - F.col("log_offset")),
         "received_at": F.col("log_time"),
         "event_time": parse_time(F.col("time_text")),
     }
     return (
         wire.objects(messages, ["report_id", *wire.EVENT_COLUMNS])
-        .join(measured_lookup(shifts), "log_partition")
+        .join(measured_lookup(ranges), "log_partition")
         .withColumns(archived)
-        .select(*archive.columns)
+        .select(*StructType.fromDDL(INCIDENT_EVENTS).names)
     )

@@ -15,11 +15,12 @@ from beatwatch.plans import (
     streams,
     threats,
     trends,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (feed, streams, threats, dashboard, maps, hotspots, audits, trends, estimates)
+MODULES = (feed, streams, threats, dashboard, maps, hotspots, audits, trends, estimates, upkeep)
 
 
 def named_queries() -> dict[str, Query]:

@@ -1,6 +1,8 @@
 """Queries that load the reports and publish them."""
 
+import math
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +10,11 @@ from pyspark.sql import functions as F
 from beatwatch.jobs import publisher
 from beatwatch.jobs.monitor import Monitor
 from beatwatch.jobs.reports import load_exports, merge_exports
-from beatwatch.operators.feed import log_events
 from beatwatch.operators.reports import draw_with_replacement
-from beatwatch.plans.sql_terms import CSV_RECORDS, MESSAGES, number_field
+from beatwatch.plans.sql_terms import CSV_RECORDS
 from beatwatch.scratch import scratch_folder
 from beatwatch.sources import wire
-from beatwatch.sources.tables import (
-    messages_to_decode,
-    read_centres,
-    read_events,
-    read_export_lines,
-    read_reports,
-)
+from beatwatch.sources.tables import read_centres, read_events, read_export_lines, read_reports
 from beatwatch.sources.topics import FolderTopic
 
 _REPORT = ("report_id", "city", "crime_description", "weapon_used", "original_date")
@@ -43,6 +38,26 @@ def publish_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.select(*_REPORT, sent_time, *_ENRICHMENT, F.col("payload").cast("string"))
 
 
+def publish_paced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports in four batches, with a stop and a restart after the second.
+
+    One row per message on the topic, with the number of its batch. Batches lie one to three seconds
+    apart, and ``sent_time`` is the real clock. The restart neither loses nor repeats a report.
+    """
+    reports, centres = read_reports(spark, data_dir), read_centres(spark, data_dir)
+    folder = scratch_folder(spark, "paced-feed")
+    topic = FolderTopic(f"{folder}/topic")
+    batch_size = max(math.ceil(reports.count() / 4), 1)
+    for stop_after in (2, None):
+        started = publisher.PacedPublisher(spark, f"{folder}/publisher", topic, batch_size)
+        list(islice(started.batches(reports, centres), stop_after))
+
+    fields = [*_REPORT[:-1], *_ENRICHMENT]
+    sent = wire.decode(topic.read_labelled(spark), ["time_text", *fields])
+    batch_no = publisher.Dispatch.number(F.col("label")).alias("batch_no")
+    return sent.select(batch_no, F.col("time_text").alias("sent_time"), *fields)
+
+
 def publish_feed_from_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed while the report table is out of reach, so that the CSV exports serve.
 
@@ -71,33 +86,6 @@ def republish_archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.withColumnRenamed("log_time", "send_at")
 
 
-def extend_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the retained log into the next rows of the archive, before the topic forgets it.
-
-    One row per message that is a JSON object, with the columns of the archive and a new
-    ``event_id``. Like the archive, it is not cleaned: an unreadable time becomes null.
-    """
-    return log_events(messages_to_decode(spark, data_dir), read_events(spark, data_dir))
-
-
-EXTEND_EVENT_ARCHIVE_SQL = f"""
-WITH {MESSAGES},
-ranges AS (
-    SELECT log_partition, min(log_offset) AS first_offset, max(log_offset) - first_offset + 1 AS n
-    FROM topic_messages GROUP BY log_partition),
-starts AS (
-    SELECT *, (SELECT coalesce(max(event_id), 0) + 1 FROM incident_events)
-        + sum(n) OVER (ORDER BY log_partition) - n AS first_id
-    FROM ranges)
-SELECT (first_id + log_offset - first_offset)::BIGINT AS event_id, log_time AS received_at,
-    event_time, source_id, city, latitude, longitude, crime_description, weapon_used,
-    if({number_field("Report Id")} % 1 = 0, TRY_CAST(body ->> 'Report Id' AS BIGINT), NULL)
-        AS report_id,
-    original_date
-FROM objects JOIN starts USING (log_partition)
-"""
-
-
 def sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of a thousand reports, drawn with replacement.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwatch.operators.joins import stack
 from beatwatch.plans.sql_terms import (
     ARMED,
     ARMED_COUNT,
@@ -16,7 +17,7 @@ from beatwatch.plans.sql_terms import (
     batched_messages,
 )
 from beatwatch.scratch import scratch_folder
-from beatwatch.sources.tables import messages_to_decode, read_messages, stream_table
+from beatwatch.sources.tables import messages_to_decode, read_messages, stream_events, stream_table
 from beatwatch.streaming import replay
 from beatwatch.streaming.archive import ArchiveJob
 from beatwatch.streaming.dashboard import (
@@ -219,6 +220,47 @@ FROM shown, (SELECT {HEADER_FIGURES} FROM shown) AS header
 """
 
 
+def live_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city totals, heat points and marker clusters that the live map stored last.
+
+    One row per ``layer`` and ``item``: a city, a message as partition/offset, or a map tile as
+    zoom/x/y. Heat points and clusters have the mean position of their incidents.
+    """
+    job = DashboardJob(spark, scratch_folder(spark, "map-layers"))
+    layers = job.catch_up(stream_table(spark, data_dir, "topic_messages")).layers()
+
+    def items(layer: str, stored: str, *keys: str) -> DataFrame:
+        return layers[stored].withColumns({"layer": F.lit(layer), "item": F.concat_ws("/", *keys)})
+
+    return stack(
+        items("city", "city_totals", "city"),
+        items("heat", "heat_points", "log_partition", "log_offset"),
+        items("cluster", "clusters", "zoom", "tile_x", "tile_y"),
+    ).select(
+        "layer",
+        "item",
+        F.coalesce("city_total", "marker_count", F.lit(1)).alias("incident_count"),
+        *[F.coalesce(axis, f"centre_{axis}").alias(axis) for axis in ("latitude", "longitude")],
+    )
+
+
+LIVE_MAP_LAYERS_SQL = f"""
+WITH {MESSAGES}, shown AS (SELECT * FROM objects ORDER BY {_NEWEST_FIRST} LIMIT 100)
+SELECT 'city' AS layer, city AS item, count(*) AS incident_count, NULL::DOUBLE AS latitude,
+    NULL::DOUBLE AS longitude
+FROM shown WHERE city IS NOT NULL GROUP BY city
+UNION ALL
+SELECT 'heat', concat(log_partition, '/', log_offset), 1, latitude, longitude
+FROM shown WHERE {LOCATED}
+UNION ALL
+SELECT 'cluster', concat_ws('/', zoom, least(floor((longitude + 180) / 360 * n), n - 1)::INT,
+        floor((1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2 * n)::INT),
+    count(*), avg(latitude), avg(longitude)
+FROM shown, (SELECT zoom, 2 ** zoom AS n FROM range(5, 15) AS zooms(zoom))
+WHERE {LOCATED} AND abs(latitude) <= 85 GROUP BY 2
+"""
+
+
 def dashboard_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's refreshes when it catches up on the partitions of the log in four runs.
 
@@ -333,7 +375,7 @@ def incident_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run of more than three events in which each follows the one before within two
     minutes. Runs that may still grow are included.
     """
-    return _run(BurstJob, stream_table(spark, data_dir, "incident_events"))
+    return _run(BurstJob, stream_events(spark, data_dir))
 
 
 INCIDENT_BURST_STREAM_SQL = f"""
@@ -359,7 +401,7 @@ def sos_police_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per SOS event with a place and a time. Its match lies within 200 metres and the next ten
     minutes; without one, ``police_event_id`` and ``response_seconds`` are null.
     """
-    return _run(ResponseJob, stream_table(spark, data_dir, "incident_events"))
+    return _run(ResponseJob, stream_events(spark, data_dir))
 
 
 SOS_POLICE_MATCH_STREAM_SQL = f"WITH {MATCHED_CALLS} SELECT * FROM calls"

@@ -17,6 +17,12 @@ INCIDENT_EVENTS = """
     report_id bigint, original_date string
 """
 
+# What the live archive job stores: events with their place in the log, and the quarantine.
+ARCHIVED_MESSAGES = f"""
+    {INCIDENT_EVENTS}, log_partition bigint, log_offset bigint, bad_field boolean, reason string,
+    payload binary, outcome string, event_date date
+"""
+
 TABLES = {
     "city_centres": CITY_CENTRES,
     "incident_reports": INCIDENT_REPORTS,

@@ -1,24 +1,68 @@
 """The Parquet tables of a data folder. Each ``<name>.parquet`` is a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from beatwatch.schemas import TABLES
+from beatwatch.schemas import ARCHIVED_MESSAGES, INCIDENT_EVENTS, TABLES
+from beatwatch.sources import files
+from beatwatch.sources.event_archive import EventArchive
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet", **_options(name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
     # The braces make the path a glob; the file source refuses a plain path to a single file.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(TABLES[name]).parquet(path, **_options(name))
+
+
+def _options(name: str) -> dict[str, bool]:
+    """A folder topic can serve as the retained log, and it has a subfolder for each batch."""
+    return {"recursiveFileLookup": name == "topic_messages"}
+
+
+def open_events(spark: SparkSession, path: str) -> DataFrame:
+    """The events at ``path``: plain Parquet, the live archive job's folder, or a kept archive."""
+    if _is_live_archive(spark, path):
+        return _stored_events(spark.read.schema(ARCHIVED_MESSAGES).parquet(f"{path}/messages"))
+    if (archive := EventArchive(spark, path)).exists():
+        return archive.events()
+    return spark.read.schema(INCIDENT_EVENTS).parquet(path)
+
+
+def follow_events(spark: SparkSession, path: str) -> DataFrame:
+    """The events at ``path`` as a stream: plain Parquet, or the live archive job's folder."""
+    if _is_live_archive(spark, path):
+        reader = spark.readStream.schema(ARCHIVED_MESSAGES)
+        return _stored_events(reader.parquet(f"{path}/messages"))
+    if EventArchive(spark, path).exists():
+        raise ValueError(f"upkeep rewrites the files of {path}, so a stream would see events twice")
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(INCIDENT_EVENTS).parquet(f"{folder}{slash}{{{name}}}")
+
+
+def _is_live_archive(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/messages/_spark_metadata")
+
+
+def _stored_events(messages: DataFrame) -> DataFrame:
+    stored = messages.where(F.col("outcome") == "stored")
+    return stored.select(*StructType.fromDDL(INCIDENT_EVENTS).names)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of decoded events."""
-    return read_table(spark, data_dir, "incident_events")
+    return open_events(spark, f"{data_dir}/incident_events.parquet")
+
+
+def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as a stream."""
+    return follow_events(spark, f"{data_dir}/incident_events.parquet")
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Both kinds take rows of ``payload`` text and ``log_time``, and both are read as
 columns of the retained log, so no job needs to know which of them it talks to.
 """
 
+import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -26,12 +28,19 @@ _MESSAGES_PER_TASK = 250_000
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
+# The folder of one batch in a folder topic: its number, its first offset and its label.
+_BATCH = r"batch-(\d+)-(\d+)-([\w.]+)"
+
 
 class Topic(Protocol):
     """An append-only log of keyless messages."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append one message per row."""
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        """Append one message per row.
+
+        A ``label`` of letters, digits and dots names the batch. A folder does not take a batch of
+        the same label again; Kafka cannot tell.
+        """
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the log."""
@@ -78,7 +87,7 @@ class KafkaTopic:
             F.col("value").alias("payload"),
         )
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
         self.to_records(messages).write.save(format="kafka", **self.writer_options())
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -89,20 +98,29 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet files as a topic for one publisher at a time.
 
-    Every writing task is a log partition. Files appear only when their job commits, so a
-    publisher that is stopped leaves no partial message.
+    Every writing task is a log partition. A batch is written out of sight and then appears by one
+    rename, so a publisher that is stopped has sent all of it or nothing.
     """
 
     folder: str
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        spark, label = messages.sparkSession, label or uuid.uuid4().hex
+        names = files.list_names(spark, self.folder)
+        batches = [batch for name in names if (batch := re.fullmatch(_BATCH, name))]
+        if any(batch[3] == label for batch in batches):
+            return
+        first = self._next_offset(spark, batches) if names else 0
+        pending = f"{self.folder}/_pending-{uuid.uuid4().hex}"
         row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
         messages.select(
             F.spark_partition_id().cast("bigint").alias("log_partition"),
-            (row_no + self._next_offset(messages.sparkSession)).alias("log_offset"),
+            (row_no + first).alias("log_offset"),
             "log_time",
             F.col("payload").cast("binary"),
-        ).write.parquet(self.folder, mode="append")
+        ).write.parquet(pending)
+        number = int(batches[-1][1]) + 1 if batches else 0
+        files.move(spark, pending, f"{self.folder}/batch-{number:09d}-{first}-{label}")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.folder)
@@ -114,10 +132,16 @@ class FolderTopic:
         """All messages published so far."""
         return spark.read.schema(TOPIC_MESSAGES).parquet(self.folder, recursiveFileLookup=True)
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not files.list_names(spark, self.folder):
-            return 0
-        return self.read(spark).agg(F.max("log_offset") + 1).first()[0] or 0
+    def read_labelled(self, spark: SparkSession) -> DataFrame:
+        """The same with the ``label`` of each message's batch."""
+        label = F.regexp_extract("_metadata.file_path", f"{_BATCH}/[^/]+$", 3)
+        return self.read(spark).withColumn("label", label)
+
+    def _next_offset(self, spark: SparkSession, batches: list[re.Match]) -> int:
+        """Found in the last batch alone. A log that began as plain files is read whole, once."""
+        newest = FolderTopic(f"{self.folder}/{batches[-1][0]}") if batches else self
+        following = newest.read(spark).agg(F.max("log_offset") + 1).first()[0] or 0
+        return max(following, int(batches[-1][2]) if batches else 0)
 
 
 def topic_at(address: str) -> Topic:

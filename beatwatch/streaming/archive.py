@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from beatwatch.schemas import ARCHIVED_MESSAGES
 from beatwatch.sources import wire
 from beatwatch.streaming.job import StreamJob
 
-_SCHEMA = """
-    log_partition bigint, log_offset bigint, log_time timestamp_ntz, event_time timestamp_ntz,
-    source_id string, city string, latitude double, longitude double, crime_description string,
-    weapon_used string, original_date string, bad_field boolean, reason string, payload binary,
-    outcome string, event_date date
-"""
 _PLACE_IN_LOG = ("log_partition", "log_offset", "log_time")
 _FIELDS = (*(name for name in wire.EVENT_COLUMNS if name != "time_text"), "bad_field")
 
+# An event's id is its log partition followed by this many bits of its offset.
+_OFFSET_BITS = 48
+
 
 class ArchiveJob(StreamJob):
     """Append every message exactly once, either as an event or to the quarantine.
@@ -23,6 +21,9 @@ class ArchiveJob(StreamJob):
     Both are partitions of one table, ``messages/outcome=.../event_date=...``, so a batch is
     decoded once and its two halves are committed together. The table only grows and uses Spark's
     own file sink, whose commit log makes a replayed batch harmless.
+
+    The events have all columns of the archive, so the job's folder can be given to any query,
+    command or live job that reads events.
     """
 
     output_mode = "append"
@@ -30,8 +31,13 @@ class ArchiveJob(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_usable = F.isnull("reason")
-        return wire.triage(stream).select(
-            *_PLACE_IN_LOG,
+        event_id = F.shiftleft("log_partition", _OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
+        return wire.triage(stream, ["report_id", *wire.EVENT_COLUMNS]).select(
+            event_id.alias("event_id"),
+            F.col("log_time").alias("received_at"),
+            "report_id",
+            "log_partition",
+            "log_offset",
             "event_time",
             *_FIELDS,
             "reason",
@@ -53,5 +59,6 @@ class ArchiveJob(StreamJob):
         return self._read("quarantined").select(*_PLACE_IN_LOG, "reason", "payload")
 
     def _read(self, outcome: str) -> DataFrame:
-        messages = self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/messages")
-        return messages.where(F.col("outcome") == outcome)
+        messages = self.spark.read.schema(ARCHIVED_MESSAGES).parquet(f"{self.folder}/messages")
+        chosen = messages.where(F.col("outcome") == outcome)
+        return chosen.withColumnRenamed("received_at", "log_time")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from beatwatch.functions.draws import DEFAULT_SEED
-from beatwatch.jobs.publisher import publish_reports
+from beatwatch.jobs.publisher import Dispatch, report_feed
 from beatwatch.sources.topics import Topic
 from beatwatch.streaming.job import StreamJob
 
@@ -12,7 +12,7 @@ from beatwatch.streaming.job import StreamJob
 class RelayJob(StreamJob):
     """Publish reports as they are filed, and remember which have been sent.
 
-    Delivery is at least once: a batch that was cut short by a crash is sent again.
+    A batch that was cut short by a crash is sent again, which only a folder topic can ignore.
     """
 
     output_mode = "append"
@@ -21,10 +21,11 @@ class RelayJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, centres: DataFrame, topic: Topic):
         super().__init__(spark, folder)
         self.centres = centres
-        self.topic = topic
+        self.dispatch = Dispatch(spark, folder, topic)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._publish)
 
     def _publish(self, reports: DataFrame, batch_id: int) -> None:
-        publish_reports(reports, self.centres, self.topic, seed=DEFAULT_SEED + batch_id)
+        messages = report_feed(reports, self.centres, seed=DEFAULT_SEED + batch_id)
+        self.dispatch.topic.publish(messages, self.dispatch.label(batch_id))

@@ -11,7 +11,8 @@ from beatwatch.jobs.monitor import Monitor
 from beatwatch.plans.catalog import named_queries
 from beatwatch.sources import geojson
 from beatwatch.sources.topics import FolderTopic
-from tests.builders import CSV_HEADER, Inbox, centres, report, reports
+from beatwatch.streaming.sessions import BurstJob
+from tests.builders import CSV_HEADER, Inbox, centres, event, events, report, reports
 from tests.compare import assert_same_rows
 
 
@@ -52,6 +53,65 @@ def test_publish_then_follow_then_show(spark, tmp_path, feed):
     assert run("follow", "console", "--catch-up", source=feed["topic"], folder=tmp_path / "c") == 0
 
 
+def test_each_layer_of_the_dashboard_can_be_shown(spark, tmp_path, feed, capsys):
+    assert run("monitor", "--catch-up", folder=tmp_path, **feed) == 0
+    for layer, column in [("city_totals", "city_total"), ("clusters", "marker_count")]:
+        assert run("show", "dashboard", folder=tmp_path / "dashboard", layer=layer) == 0
+        shown = capsys.readouterr().out
+        assert column in shown and "|5 " in shown and "popup" not in shown
+
+
+@pytest.mark.parametrize(
+    "words", ["show archive --layer=header", "follow archive --source=x --delay=1"]
+)
+def test_an_option_that_a_job_lacks_is_refused(words):
+    with pytest.raises(SystemExit):
+        run(*words.split(), folder="unused")
+
+
+def test_what_is_archived_from_the_topic_can_be_queried_and_followed(spark, tmp_path, feed):
+    archived, filed = tmp_path / "incident_events.parquet", tmp_path / "incident_reports.parquet"
+    reports(spark, [report(1), report(2)]).write.parquet(str(filed))
+    history = [event(no, no, report_id=1) for no in range(4)] + [event(9, event_time=None)]
+    events(spark, history).write.parquet(str(tmp_path / "history"))
+    assert run("republish", events=tmp_path / "history", topic=feed["topic"]) == 0
+    assert run("publish", **feed | {"reports": filed}) == 0
+    assert run("follow", "archive", "--catch-up", source=feed["topic"], folder=archived) == 0
+
+    def answer(name):
+        return named_queries()[name](spark, str(tmp_path)).collect()
+
+    latest = answer("latest_incidents")
+    assert len({row.event_id for row in latest}) == 6 and all(row.received_at for row in latest)
+    counts = {row.report_id: row.event_count for row in answer("reconcile_reports_with_events")}
+    assert counts == {1: 5, 2: 1}
+
+    bursts = {"source": archived, "folder": tmp_path / "bursts", "delay": "10 minutes"}
+    assert run("follow", "bursts", "--catch-up", **bursts) == 0
+    assert BurstJob(spark, str(bursts["folder"])).closed.read().first().event_count == 4
+
+    assert run("replay", quarantine=archived, topic=feed["topic"], folder=tmp_path / "replay") == 0
+    assert run("follow", "archive", "--catch-up", source=feed["topic"], folder=archived) == 0
+    assert len(answer("latest_incidents")) == 7
+
+
+def test_an_archive_is_kept_up_from_the_command_line(spark, tmp_path, feed, capsys):
+    kept, filed = tmp_path / "incident_events.parquet", tmp_path / "filed"
+    with pytest.raises(SystemExit, match="holds no archive"):
+        run("maintain", archive=kept)
+    events(spark, [event(1, -(10**9))]).write.parquet(str(tmp_path / "old"))
+    reports(spark, [report(0), report(1)]).write.parquet(str(filed))
+    assert run("publish", **feed) == 0
+    sources = {"start-from": tmp_path / "old", "messages": feed["topic"]}
+    for added in (5, 0):
+        assert run("extend", archive=kept, **sources) == 0
+        assert f"added {added} events" in capsys.readouterr().out
+    assert run("maintain", archive=kept, retention=7) == 0
+    assert run("retract", archive=kept, reports=filed) == 0
+    assert "safe to delete" in capsys.readouterr().out
+    assert named_queries()["city_totals"](spark, str(tmp_path)).collect() == [("Pune", 2, 1, 1.0)]
+
+
 def test_the_relay_sends_only_what_is_new(spark, tmp_path):
     paths = {name: tmp_path / name for name in ("reports", "topic", "folder")}
     filed = Inbox(spark, paths["reports"], "incident_reports")

@@ -68,7 +68,9 @@ def test_every_report_column_survives_publishing(runner, tables):
         assert all(body.get(field) == row[name] for field, name in REPORT_FIELDS.items())
 
 
-@pytest.mark.parametrize("query", ["publish_incident_feed", "publish_feed_from_csv_fallback"])
+@pytest.mark.parametrize(
+    "query", ["publish_incident_feed", "publish_paced_feed", "publish_feed_from_csv_fallback"]
+)
 def test_sources_and_positions_are_drawn_evenly_and_independently(runner, tables, query):
     sent = runner.rows(query, tables)
     listed = {c["city"]: (c["latitude"], c["longitude"]) for c in read_rows(tables, "city_centres")}
