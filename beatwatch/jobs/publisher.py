@@ -137,14 +137,15 @@ class PacedPublisher:
     ) -> Iterator[int]:
         """Send the batches that are left, one for each step, and yield their numbers.
 
-        Reports with a ``clock`` of their own need no pacing and go out as one batch.
+        Reports with a ``clock`` of their own need no pacing and go out as one batch, as does an
+        empty table.
         """
-        queue = [None] if clock is not None else self._queue(reports)
-        for number in range(self._dispatch.sent() + 1, len(queue) + 1):
+        queue = self._queue(reports) if clock is None else []
+        for number in range(self._dispatch.sent() + 1, max(len(queue), 1) + 1):
             if number > 1:
                 time.sleep(random.uniform(*PAUSE_SECONDS))
-            paths = queue[number - 1]
-            batch = self.spark.read.schema(reports.schema).parquet(*paths) if paths else reports
+            reader = self.spark.read.schema(reports.schema)
+            batch = reader.parquet(*queue[number - 1]) if queue else reports
             self._dispatch.send(report_feed(batch, centres, clock, seed + number - 1))
             yield number
 
