@@ -4,8 +4,10 @@ Members meet in tiles of bounded size. A tile tests only members that it has not
 emits one link per member, so a group of near copies costs time in proportion to its size.
 
 A group too large for a tile is dealt into tiles twice, by two different hashes, which connects the
-bulk of it. The members left outside its largest component are then tested against all others,
-block by block. No link that would join two components is missed.
+bulk of it. The strays, those left outside its largest component, are then tested against all
+others, block by block. Where strays are many, as among pages made from one template, those that
+provably have no link are set aside first, and the others meet the group's most typical member.
+No link that would join two components is missed.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,50 +30,63 @@ TILE_WEIGHT = 128 * LEAST_WEIGHT
 BLOCK_WEIGHT = 1024 * LEAST_WEIGHT
 
 
-def link_within_groups(members: DataFrame, test_of: Callable[[pa.Array], PairTest]) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    test_of: Callable[[pa.Array], PairTest],
+    triage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Every ``node`` that is linked to another, with the smallest node of its ``component``.
 
     ``members`` has a row per ``group`` and ``node``, with the node's ``payload``. Two members of a
     group are linked if they pass the test that ``test_of`` makes from a column of payloads.
+
+    ``triage`` is given members and returns those that can have a link in their group at all, each
+    with an ``oddity``: the lower it is, the likelier the member is linked to many.
     """
     weight = F.greatest(F.octet_length("payload"), F.lit(LEAST_WEIGHT))
     members = materialize(members.select("group", "node", "payload")).withColumn("weight", weight)
-    weights = members.groupBy("group").agg(F.sum("weight").alias("group_weight"))
-    crowded = lookup(weights.where(F.col("group_weight") > TILE_WEIGHT))
+    sizes = members.groupBy("group").agg(_n_tiles())
+    crowded = lookup(sizes.where(F.col("n_tiles") > 1))
 
-    n_tiles = F.ceil(F.col("group_weight") / TILE_WEIGHT)
-    deals = [F.xxhash64("group", F.lit(deal), _lot(deal, n_tiles)) for deal in (1, 2)]
-    tiles = F.when(n_tiles.isNull(), F.array("group")).otherwise(F.array(*deals))
+    deals = [F.xxhash64("group", F.lit(deal), _lot(deal, F.col("n_tiles"))) for deal in (1, 2)]
+    tiles = F.when(F.isnull("n_tiles"), F.array("group")).otherwise(F.array(*deals))
     tiled = members.join(crowded, "group", "left").withColumn("tile", F.explode(tiles))
     components = materialize(connected_components(_links(tiled, test_of)))
     if crowded.isEmpty():
         return components
 
-    crowds = (
-        members.join(crowded, "group")
-        .join(lookup(components), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    divided = lookup(_divided_groups(crowds))
-    if divided.isEmpty():
-        return components
-    further = _links(_stray_tiles(crowds.join(divided, "group")), test_of)
-    return materialize(connected_components(further.union(components)))
+    def joined_in(more_tiles: DataFrame) -> DataFrame:
+        return materialize(connected_components(_links(more_tiles, test_of).union(components)))
+
+    crowds, stray_blocks = _still_divided(members.join(crowded, "group", "semi"), components)
+    if stray_blocks > 1 and triage:
+        hopefuls = materialize(triage(crowds.select(*members.columns)))
+        components = joined_in(_hub_tiles(hopefuls))
+        crowds, stray_blocks = _still_divided(hopefuls, components)
+    return joined_in(_stray_tiles(crowds)) if stray_blocks else components
+
+
+def _n_tiles() -> Column:
+    return F.ceil(F.sum("weight") / TILE_WEIGHT).alias("n_tiles")
 
 
 def _lot(deal: int, choices: Column) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(deal)), choices)
 
 
-def _divided_groups(crowds: DataFrame) -> DataFrame:
-    """The groups with several components: the heaviest, and the blocks for it and for the rest."""
-    heaviest = F.max(F.struct("weight", "component")).alias("main")
-    stray_weight = F.col("group_weight") - F.col("main.weight")
-    return (
-        crowds.groupBy("group", "group_weight", "component")
+def _still_divided(members: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
+    """The members of the groups with several components, and the most blocks of strays in any.
+
+    Each has its ``component``, its group's heaviest one, and the blocks for that and for the rest.
+    """
+    members = members.join(lookup(components), "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    stray_weight = F.col("weight") - F.col("main.weight")
+    divided = lookup(
+        members.groupBy("group", "component")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("group", "group_weight")
-        .agg(heaviest)
+        .groupBy("group")
+        .agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"))
         .where(stray_weight > 0)
         .select(
             "group",
@@ -80,6 +95,17 @@ def _divided_groups(crowds: DataFrame) -> DataFrame:
             F.ceil(stray_weight / BLOCK_WEIGHT).alias("stray_blocks"),
         )
     )
+    return members.join(divided, "group"), divided.agg(F.max("stray_blocks")).first()[0] or 0
+
+
+def _hub_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every member meets the least odd one of its group."""
+    least_odd = F.min(F.struct("oddity", "node"))["node"].alias("hub")
+    hubs = lookup(members.groupBy("group").agg(least_odd, _n_tiles()))
+    all_lots, own_lot = F.sequence(F.lit(0), F.col("n_tiles") - 1), _lot(4, F.col("n_tiles"))
+    lots = F.when(F.col("node") == F.col("hub"), all_lots).otherwise(F.array(own_lot))
+    dealt = members.join(hubs, "group").withColumn("lot", F.explode(lots))
+    return dealt.withColumn("tile", F.xxhash64("group", "lot"))
 
 
 def _stray_tiles(crowds: DataFrame) -> DataFrame:

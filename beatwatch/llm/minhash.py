@@ -69,6 +69,11 @@ class MinHasher:
             as_binaries(sketches.tobytes(), rows * _SKETCH_BITS // 8).cast(pa.binary()),
         ]
 
+    def shingles(self, texts: pa.Array) -> list[pa.Array]:
+        """One column: the whole shingle set of each text."""
+        shingles, offsets = shingle_sets(texts, self.shingle_words)
+        return [as_lists(shingles.view(np.int64), offsets)]
+
     def sketch_test(self, sketches: pa.Array) -> PairTest:
         """Tells which pairs of rows may reach the threshold, by their odd sketches."""
         words = flat_bytes(sketches)[0].copy().view(np.uint64).reshape(len(sketches), -1)

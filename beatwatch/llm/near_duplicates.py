@@ -69,12 +69,18 @@ def similarity_classes(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     representative = F.coalesce("original", "node")
     distinct_sets = signed.where(has_words & (representative == F.col("node")))
 
-    neighbourhoods = link_within_groups(_bucket_members(distinct_sets), hasher.sketch_test)
-    suspects = distinct_sets.join(lookup(neighbourhoods), "node")
-    suspects = suspects.select(*DOCUMENT_KEY, "node", F.col("component").alias("group"))
-    fetched = attach(texts.select("doc_id", "text"), suspects).where(F.isnotnull("node"))
-    fetched = fetched.select("group", "node", F.col("text").alias("payload")).distinct()
-    confirmed = link_within_groups(fetched, hasher.exact_test)
+    def with_texts(nodes: DataFrame) -> DataFrame:
+        wanted = distinct_sets.select(*DOCUMENT_KEY, "node").join(lookup(nodes), "node")
+        found = attach(texts.select("doc_id", "text"), wanted).where(F.isnotnull("node"))
+        return found.drop("doc_id").distinct()
+
+    def triage(members: DataFrame) -> DataFrame:
+        return _linkable(members, with_texts(members.select("node").distinct()), hasher)
+
+    neighbourhoods = link_within_groups(_bucket_members(distinct_sets), hasher.sketch_test, triage)
+    suspects = with_texts(neighbourhoods)
+    suspects = suspects.withColumnsRenamed({"component": "group", "text": "payload"})
+    confirmed = link_within_groups(suspects, hasher.exact_test, triage)
 
     classed = signed.withColumn("node", representative).join(lookup(confirmed), "node", "left")
     passed_on = texts.drop("text").columns
@@ -87,6 +93,29 @@ def similarity_classes(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return alone.unionByName(linked.join(names, "class")).drop("class")
 
 
+def _linkable(members: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The members that may reach the threshold in their group, with their ``oddity``.
+
+    That is the number of a member's shingles which no other of ``texts`` has. Its own such shingles
+    are in no intersection, and a partner adds at least the group's fewest to the union.
+    """
+    sets = extend(texts, "text", hasher.shingles, "shingles array<bigint>", keep_column=False)
+    oddities = (
+        sets.withColumn("size", F.size("shingles"))
+        .select("node", "size", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *[F.min(name).alias(name) for name in ("node", "size")])
+        .where(F.col("holders") == 1)
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("oddity"))
+    )
+    members = members.join(lookup(oddities), "node", "left").fillna(0, ["size", "oddity"])
+    fewest = lookup(members.groupBy("group").agg(F.min("oddity").alias("fewest")))
+    most_shared, least_union = F.col("size") - F.col("oddity"), F.col("size") + F.col("fewest")
+    share, whole = hasher.threshold.as_integer_ratio()
+    return members.join(fewest, "group").where(most_shared * whole >= least_union * share)
+
+
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The sketches in every band bucket that holds more than one.
 

@@ -91,6 +91,24 @@ def test_a_group_of_near_copies_costs_one_test_per_member(spark):
     assert tested.value < 2 * 20_000
 
 
+@pytest.mark.parametrize(("own_words", "groups"), [(15, 1), (20, 1501)])
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch, own_words, groups):
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 2 * linking.LEAST_WEIGHT)
+    stray_tiles, sizes = linking._stray_tiles, []
+
+    def measured(crowds):
+        sizes.append(stray_tiles(crowds).count())
+        return stray_tiles(crowds)
+
+    monkeypatch.setattr(linking, "_stray_tiles", measured)
+    template = prose(0, 100)
+    texts = [" ".join(template + prose(seed, own_words)) for seed in range(1, 1501)]
+    docs = documents(spark, [*texts, " ".join(template)])
+    found = find_near_duplicates(docs, shingle_words=3, threshold=0.85)
+    assert len(set(by_id(found, "component_id"))) == groups
+    assert sum(sizes) < len(texts)
+
+
 def test_too_few_samples_are_refused():
     with pytest.raises(ValueError, match="too few"):
         MinHasher.tuned(5, 0.5, 4, 1e-6)
