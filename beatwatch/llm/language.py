@@ -18,8 +18,8 @@ from beatwatch.llm.batches import extend, flat_bytes, offsets_of, run_positions,
 
 UNDETERMINED = "und"
 
-# A model takes 256 KiB for each language, so this bounds what is collected and broadcast.
-MAX_LANGUAGES = 512
+# At most 1 MiB of counts is collected for a language, and 256 KiB broadcast. This bounds both.
+MAX_LANGUAGES = 256
 
 _ORDERS = (2, 4)
 _BUCKET_BITS = 16
