@@ -61,7 +61,10 @@ def time_from(text: str) -> str:
 
 
 def _text_field(name: str) -> str:
-    return f"""CASE WHEN (body -> '{name}')::VARCHAR <> 'NaN' THEN body ->> '{name}' END"""
+    # DuckDB would drop the spaces of an array or object, so a flat one is cut from the payload.
+    return rf"""CASE WHEN json_type(body -> '{name}') IN ('ARRAY', 'OBJECT')
+        THEN regexp_extract(body, '"{name}"\s*:\s*(\[.*?\]|\{{.*?\}})', 1)
+        WHEN (body -> '{name}')::VARCHAR <> 'NaN' THEN body ->> '{name}' END"""
 
 
 def number_field(name: str) -> str:
