@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions import geo
 from beatwatch.functions.clock import epoch_micros
-from beatwatch.operators.joins import size_in_bytes, with_join_hint
+from beatwatch.operators.joins import measured_lookup, size_in_bytes, with_join_hint
 from beatwatch.operators.proximity.reach import AXES, Reach
 from beatwatch.scratch import materialize, materialize_with
 
