@@ -44,6 +44,12 @@ def as_binaries(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.LargeBinary
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def packed_ids(ids: pa.ListArray) -> pa.BinaryArray:
+    """Lists of token ids as binaries of little-endian unsigned 32-bit integers."""
+    ends = 4 * offsets_of(ids.value_lengths().to_numpy())
+    return as_binaries(ids.flatten().to_numpy().astype("<u4"), ends).cast(pa.binary())
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts or binaries, and the offsets of each in them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -54,19 +60,21 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slice_bounds(values: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of a text, binary or list column, each of about ``SLICE_SIZE``."""
+def slice_bounds(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Consecutive slices of a text, binary or list column, each of about ``size``."""
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     # Every row costs some working memory, however short it is.
     ends = np.cumsum(length(values).fill_null(0).to_numpy() + 64, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_SIZE, prepend=-1))
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(values)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` is of bounded size. None of them is empty."""
     for batch in batches:
-        for bounds in slice_bounds(batch.column(column)):
+        for bounds in slice_bounds(batch.column(column), size):
             yield batch[bounds]
 
 
@@ -76,6 +84,7 @@ def extend(
     function: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
     added: str,
     keep_column: bool = True,
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """``rows`` with the ``added`` columns, given as DDL, that ``function`` makes of ``column``."""
     fields = StructType.fromDDL(added)
@@ -88,7 +97,7 @@ def extend(
     source = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, source):
+        for batch in sliced(batches, source, slice_size):
             yield pa.record_batch([*batch.columns[:source], *function(batch.column(source))], names)
 
     return sent.mapInArrow(run, StructType([*kept, *fields]))

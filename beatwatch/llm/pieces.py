@@ -1,25 +1,30 @@
 """Tokenising each distinct piece of text only once.
 
-Byte-level BPE never lets a token run from a visible character into the white space after it. Texts
-are cut at such places, and since most pieces come again and again, their ids are remembered.
+Byte-level BPE never lets a token run from a visible character into the white space after it, or
+from a letter into a full stop or comma. Texts are cut at such places, and since most pieces come
+again and again, their ids are remembered.
 """
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from beatwatch.llm.batches import as_binaries, as_lists, flat_bytes
+from beatwatch.llm.batches import as_binaries, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# What a worker may spend on remembered pieces, and what one costs beside its text and ids.
-_MEMORY_BYTES = 96 * 2**20
-_ENTRY_BYTES = 130
+# What a worker may spend on remembered pieces. All are gone through for each slice of text, so
+# slices are larger than usual.
+_MEMORY_BYTES = 48 * 2**20
+TEXT_SLICE_BYTES = 4 * 2**20
+
+_ID_LISTS = pa.list_(pa.int32())
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _INSIDE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -49,43 +54,60 @@ def read_tokenizer(path: str | None = None) -> str:
 
 def _stands_alone(added_token: dict) -> bool:
     takes_neighbours = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-    return not takes_neighbours and added_token["content"].split() == [added_token["content"]]
+    return not takes_neighbours and set(added_token["content"]).isdisjoint(" \n.,")
 
 
 class PieceEncoder:
     """Encodes columns of texts, asking ``encode_pieces`` only for pieces that it does not know."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]] | pa.Array]):
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
-        self._memory = 0
+        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+        self._came_again = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of every text; none for null."""
         data, offsets = flat_bytes(texts)
         cuts = _cuts(data, offsets)
         pieces = as_binaries(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        packed = pa.array([self._known[piece] for piece in distinct], pa.large_binary())
-        ids, id_offsets = flat_bytes(packed.take(pieces.indices))
-        return as_lists(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        if self._memory > _MEMORY_BYTES:
-            self._known, self._memory = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        for piece, ids in zip(new, self._encode_pieces([p.decode(errors="replace") for p in new])):
-            self._known[piece] = array("i", ids).tobytes()
-            self._memory += _ENTRY_BYTES + len(piece) + 4 * len(ids)
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        self._forget_rare()
+        first_pieces = np.searchsorted(cuts, offsets)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # The many known pieces are looked up among the few asked for, which keeps the table small.
+        asked = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+
+        texts = (piece.decode(errors="replace") for piece in new.to_numpy(zero_copy_only=False))
+        ids = [pa.array(self._encode_pieces(list(some)), _ID_LISTS) for some in batched(texts, 256)]
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        self._came_again = np.append(self._came_again | (asked >= 0), np.zeros(len(new), bool))
+        return self._ids.take(places)
+
+    def _forget_rare(self) -> None:
+        """While memory is short, keep only the pieces that came again since the last time."""
+        while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._pieces = self._pieces.filter(self._came_again)
+            self._ids = self._ids.filter(self._came_again)
+            self._came_again = np.zeros(len(self._pieces), bool)
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space or line break after a surely visible character."""
+    """The ends of the texts, and the places in them that no token can span."""
     is_gap = (data == ord(" ")) | (data == ord("\n"))
-    gaps = np.flatnonzero(is_gap[2:] & (data[1:-1] > ord(" "))) + 2
-    unsure = (data[gaps - 1] >= 0x80) & _INSIDE_WIDE_SPACE[data[gaps - 2]]
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_visible = data > ord(" ")
+    wide = np.flatnonzero(data >= 0x80)
+    is_visible[wide] = ~_INSIDE_WIDE_SPACE[data[wide - 1]]
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~unsure]] = True
+    is_cut[1:-1] = (is_visible[:-1] & is_gap[1:]) | (is_letter[:-1] & is_stop[1:])
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -1,7 +1,6 @@
 """The text operators as named queries over a data folder, some with SQL that cross-checks them."""
 
 import hashlib
-import zlib
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -78,8 +77,8 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shards = TokenShards(spark, scratch_folder(spark, "token-shards"))
     shards.write(read_table(spark, data_dir, "documents"), END_OF_DOCUMENT)
-    checksum = _digest_of_ids(zlib.crc32, pa.int64(), "bigint")
-    return shards.documents().select("doc_id", "start", _n_tokens(), checksum.alias("ids_crc32"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return shards.documents(packed=True).select("doc_id", "start", _n_packed_ids(), checksum)
 
 
 def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,3 +217,7 @@ def _digest_of_ids(digest: Callable[[bytes], object], arrow_type: pa.DataType, d
         return pa.array([digest(ids) for ids in packed], arrow_type)
 
     return F.arrow_udf(digest_all, ddl)("token_ids")
+
+
+def _n_packed_ids() -> Column:
+    return (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens")

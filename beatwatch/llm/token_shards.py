@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatwatch.llm.batches import as_lists, offsets_of, per_worker, sliced
+from beatwatch.llm.batches import as_lists, offsets_of, packed_ids, per_worker, sliced
 from beatwatch.llm.findings import lookup
-from beatwatch.llm.pieces import PieceEncoder, read_tokenizer
+from beatwatch.llm.pieces import TEXT_SLICE_BYTES, PieceEncoder, read_tokenizer
 from beatwatch.llm.wavelet import BitPlane, WaveletMatrix, plane_bytes
 from beatwatch.sources import files
 
@@ -102,7 +102,7 @@ class TokenShards:
             part, start = TaskContext.get().partitionId(), 0
             encoded = (
                 pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder().encode(batch["text"])})
-                for batch in sliced(batches, "text")
+                for batch in sliced(batches, "text", TEXT_SLICE_BYTES)
             )
             for number, rows in enumerate(_fill_shards(encoded, shard_tokens)):
                 shard, name = _build_shard(rows, end_id), f"{part:06d}-{number:05d}.wm"
@@ -127,14 +127,18 @@ class TokenShards:
         shards = shards.join(starts, "part")
         return shards.withColumn("start", F.col("start") + F.col("start_in_part"))
 
-    def documents(self) -> DataFrame:
-        """Every stored document: ``doc_id``, its ``start`` in the corpus and its ``token_ids``."""
+    def documents(self, packed: bool = False) -> DataFrame:
+        """Every stored document: ``doc_id``, its ``start`` in the corpus and its ``token_ids``.
+
+        The ids are an array or, if ``packed``, a binary of little-endian unsigned 32-bit integers.
+        """
 
         def unpack(shard: Shard, start: int) -> dict:
             ids = as_lists(shard.matrix.all_ids(), shard.offsets)
+            ids = packed_ids(ids) if packed else ids
             return {"doc_id": shard.doc_ids, "start": start + shard.offsets[:-1], "token_ids": ids}
 
-        schema = "doc_id bigint, start bigint, token_ids array<int>"
+        schema = f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}"
         return self._ask(self.manifest(), unpack, schema)
 
     def tokens_between(self, first: int, end: int) -> DataFrame:
@@ -196,9 +200,20 @@ def _library_encoder(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceEncoder(
-        lambda pieces: (tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
-    )
+    vocabulary = tokenizer.get_vocab()
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        n_bytes[token_id] = len(added.content.encode())
+
+    def encode_pieces(pieces: list[str]) -> pa.ListArray:
+        """One call encodes them all, each on its own. The tokens' lengths tell where each ends."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        ids = np.int32(tokenizer.encode_batch_fast([pieces], **options)[0].ids)
+        ends = offsets_of([len(piece.encode()) for piece in pieces])
+        return as_lists(ids, np.searchsorted(offsets_of(n_bytes[ids]), ends))
+
+    return PieceEncoder(encode_pieces)
 
 
 def _fill_shards(encoded: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
