@@ -6,6 +6,7 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from beatwatch.jobs.replay import QuarantineReplay
 from beatwatch.operators.heat import OPENING_ZOOM
 from beatwatch.operators.reports import draw_with_replacement
 from beatwatch.plans.catalog import named_queries
-from beatwatch.scratch import scratch_folder
+from beatwatch.scratch import staging_folder
 from beatwatch.session import build_session
 from beatwatch.sources import geojson
 from beatwatch.sources.cities import built_in_centres
@@ -170,9 +171,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     _, rows = publisher.open_reports(spark, options.reports, options.exports)
     if options.sample:
         rows = draw_with_replacement(rows, options.sample, options.seed).drop("draw_no")
-    folder = options.progress or scratch_folder(spark, "publisher")
-    paced = publisher.PacedPublisher(spark, folder, topic_at(options.topic), options.batch_size)
-    paced.run(rows, _centres(spark, options), options.seed)
+    kept = options.progress
+    with nullcontext(kept) if kept else staging_folder(spark, "publisher") as folder:
+        paced = publisher.PacedPublisher(spark, folder, topic_at(options.topic), options.batch_size)
+        paced.run(rows, _centres(spark, options), options.seed)
 
 
 def _publish_csv(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -50,7 +50,7 @@ class EventArchive:
 
     def exists(self) -> bool:
         """Whether any events, or an empty table of them, have been committed."""
-        return bool(self._commits("events"))
+        return files.is_folder(self.spark, self.folder) and bool(self._commits("events"))
 
     def folders(self, table: str, commits: list[Commit] | None = None) -> list[DayFolder]:
         """The folders that make up a dated table now, or after the given commits."""

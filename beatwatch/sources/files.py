@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``. HDFS refuses questions about paths below a file."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or below ``path``."""
     system, location = _resolve(spark, path)

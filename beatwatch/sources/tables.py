@@ -47,7 +47,7 @@ def follow_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _is_live_archive(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, f"{path}/messages/_spark_metadata")
+    return files.is_folder(spark, path) and files.exists(spark, f"{path}/messages/_spark_metadata")
 
 
 def _stored_events(messages: DataFrame) -> DataFrame:
