@@ -17,8 +17,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from beatwatch.llm.batches import as_binaries, extend, flat_bytes, offsets_of, per_worker
-from beatwatch.llm.pieces import PieceEncoder, read_tokenizer
+from beatwatch.llm.batches import (
+    as_binaries,
+    extend,
+    flat_bytes,
+    offsets_of,
+    packed_ids,
+    per_worker,
+)
+from beatwatch.llm.pieces import TEXT_SLICE_BYTES, PieceEncoder, read_tokenizer
 
 # How byte-level tokenizers split a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -30,20 +37,36 @@ _UNESCAPE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256)
 _REMEMBERED_PAIRS = 2**18
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def encode_documents(
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    packed: bool = False,
+    decode_again: bool = False,
+) -> DataFrame:
     """``documents`` with the ``token_ids`` of their whole ``text``.
 
     The ids equal those of the tokenizers library without added start or end tokens; a special
     token that is spelt out in a text gets its id. Null and empty texts have none. Each row is
     encoded alone, so ids and repeats play no part.
+
+    The ids are an array or, if ``packed``, a binary of little-endian unsigned 32-bit integers.
+    ``decode_again`` also adds what :func:`decode_documents` would, without a second pass.
     """
-    encoder = per_worker(
-        documents.sparkSession,
-        lambda definition: PieceEncoder(BacktrackingEncoder(definition).encode_all),
-        read_tokenizer(tokenizer_file),
-    )
-    added = "token_ids array<int>"
-    return extend(documents, "text", lambda texts: [encoder().encode(texts)], added)
+
+    def build(definition: str) -> tuple[PieceEncoder, OffsetDecoder]:
+        return PieceEncoder(BacktrackingEncoder(definition).encode_all), OffsetDecoder(definition)
+
+    codec = per_worker(documents.sparkSession, build, read_tokenizer(tokenizer_file))
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        encoder, decoder = codec()
+        ids = encoder.encode(texts)
+        columns = [packed_ids(ids) if packed else ids]
+        return [*columns, decoder.decode(ids)] if decode_again else columns
+
+    added = f"token_ids {'binary' if packed else 'array<int>'}"
+    added += ", decoded string" if decode_again else ""
+    return extend(documents, "text", encode, added, slice_size=TEXT_SLICE_BYTES)
 
 
 def decode_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

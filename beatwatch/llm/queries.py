@@ -1,14 +1,11 @@
 """The text operators as named queries over a data folder, some with SQL that cross-checks them."""
 
-import hashlib
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.llm.bpe import decode_documents, encode_documents
+from beatwatch.llm.bpe import encode_documents
 from beatwatch.llm.decontamination import find_contamination
 from beatwatch.llm.language import fit_language_model, identify_languages
 from beatwatch.llm.line_dedup import remove_repeated_lines
@@ -111,11 +108,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: the number and SHA-256 of its ids, and the SHA-256 of the decoded text.
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    digest = _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), pa.string(), "string")
-    return decode_documents(encode_documents(documents).drop("text")).select(
+    return encode_documents(documents, packed=True, decode_again=True).select(
         "doc_id",
-        _n_tokens(),
-        digest.alias("ids_sha256"),
+        _n_packed_ids(),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -205,19 +201,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _n_tokens() -> Column:
-    return F.size("token_ids").cast("bigint").alias("n_tokens")
-
-
-def _digest_of_ids(digest: Callable[[bytes], object], arrow_type: pa.DataType, ddl: str) -> Column:
-    """``digest`` of each row's ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digest_all(token_ids: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4").tobytes() for ids in token_ids)
-        return pa.array([digest(ids) for ids in packed], arrow_type)
-
-    return F.arrow_udf(digest_all, ddl)("token_ids")
-
-
 def _n_packed_ids() -> Column:
     return (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens")

@@ -6,7 +6,7 @@ Every stage takes ``(spark, docs, data_dir)``. All but the last return the colum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.llm.bpe import decode_documents, encode_documents
+from beatwatch.llm.bpe import encode_documents
 from beatwatch.llm.decontamination import drop_contaminated
 from beatwatch.llm.line_dedup import remove_repeated_lines
 from beatwatch.llm.near_duplicates import drop_near_duplicates
@@ -49,16 +49,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``; ``round_trips`` says that they decode to it again."""
-    text_digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = encode_documents(docs.select(*COLUMNS)).withColumn("text_sha256", text_digest)
-    return decode_documents(encoded.drop("text")).select(
+    return encode_documents(docs.select(*COLUMNS), decode_again=True).select(
         "doc_id",
         "lang",
         "source",
         "n_chars",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trips"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
