@@ -13,6 +13,30 @@ from pyspark.sql.types import StructType
 # Bytes of text or elements of lists that are worked on at a time. A longer value is never cut.
 SLICE_SIZE = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    Spark would send 64 MiB at a time and hold several copies outside its heap. Unless the session
+    has a limit of its own, it gets a smaller one, which stays set because the plan runs later.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given sizes begin, followed by the end of the last."""
@@ -100,7 +124,7 @@ def extend(
         for batch in sliced(batches, source, slice_size):
             yield pa.record_batch([*batch.columns[:source], *function(batch.column(source))], names)
 
-    return sent.mapInArrow(run, StructType([*kept, *fields]))
+    return map_batches(sent, run, StructType([*kept, *fields]))
 
 
 def summed(
@@ -121,7 +145,7 @@ def summed(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
-    by_task = rows.mapInArrow(run, "cell bigint, value double")
+    by_task = map_batches(rows, run, "cell bigint, value double")
     sums = by_task.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.ravel()[sums["cell"].to_numpy()] = sums["value"].to_numpy()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.llm.batches import sliced
+from beatwatch.llm.batches import map_batches, sliced
 from beatwatch.llm.findings import lookup
 from beatwatch.llm.minhash import PairTest
 from beatwatch.operators.components import connected_components, lowest_connected
@@ -131,7 +131,7 @@ def _links(tiled: DataFrame, test_of: Callable[[pa.Array], PairTest]) -> DataFra
 
     ordered = tiled.select("tile", "node", "payload").repartition("tile")
     ordered = ordered.sortWithinPartitions("tile", "node")
-    return ordered.mapInArrow(run, "node bigint, other bigint").distinct()
+    return map_batches(ordered, run, "node bigint, other bigint").distinct()
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

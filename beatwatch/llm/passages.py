@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.llm.batches import offsets_of, run_positions, sliced
+from beatwatch.llm.batches import map_batches, offsets_of, run_positions, sliced
 from beatwatch.llm.findings import DOCUMENT_KEY, attach, keyed_texts, lookup
 from beatwatch.llm.minhash import MinHasher
 from beatwatch.llm.near_duplicates import similarity_classes
@@ -102,7 +102,7 @@ def _later_runs(texts: DataFrame, min_words: int) -> DataFrame:
             yield pa.record_batch(keys | {"start": starts, "band": bands})
 
     schema = texts.select(*DOCUMENT_KEY).schema.add("start", "integer").add("band", "long")
-    runs = texts.mapInArrow(run, schema)
+    runs = map_batches(texts, run, schema)
     order = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max))
     shared = (
         runs.groupBy("band")

@@ -22,7 +22,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # What a worker may spend on remembered pieces. All are gone through for each slice of text, so
 # slices are larger than usual.
 _MEMORY_BYTES = 48 * 2**20
-TEXT_SLICE_BYTES = 4 * 2**20
+TEXT_SLICE_BYTES = 5 * 2**20
 
 _ID_LISTS = pa.list_(pa.int32())
 

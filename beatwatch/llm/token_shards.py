@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatwatch.llm.batches import as_lists, offsets_of, packed_ids, per_worker, sliced
+from beatwatch.llm.batches import as_lists, map_batches, offsets_of, packed_ids, per_worker, sliced
 from beatwatch.llm.findings import lookup
 from beatwatch.llm.pieces import TEXT_SLICE_BYTES, PieceEncoder, read_tokenizer
 from beatwatch.llm.wavelet import BitPlane, WaveletMatrix, plane_bytes
@@ -115,7 +115,7 @@ class TokenShards:
         order = F.col("doc_id"), F.xxhash64("text")
         texts = documents.select(F.col("doc_id").cast("bigint"), "text")
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.mapInArrow(store, MANIFEST).write.parquet(f"{self.folder}/manifest")
+        map_batches(ordered, store, MANIFEST).write.parquet(f"{self.folder}/manifest")
 
     def manifest(self) -> DataFrame:
         """One row per shard, with the number of ids in all shards before it as ``start``."""
