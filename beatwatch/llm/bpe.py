@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from beatwatch.llm.batches import (
     as_binaries,
@@ -116,6 +117,7 @@ class BacktrackingEncoder:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._split_pattern = regex.compile(SPLIT_PATTERN)
+        self._library_split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text."""
@@ -128,10 +130,16 @@ class BacktrackingEncoder:
             if part in self._special:
                 ids.append(self._special[part])
                 continue
-            for word in self._split_pattern.findall(part):
+            for word in self._words(part):
                 ids += [self._ids[rank] for rank in self._tokens(word.encode().decode("latin-1"))]
         return ids
 
+    def _words(self, text: str) -> list[str]:
+        if text.strip().isprintable():
+            return self._split_pattern.findall(text)
+        # Whether a very new character is a letter depends on the engine's version of Unicode.
+        return [word for word, _ in self._library_split.pre_tokenize_str(text)]
+
     def _tokens(self, word: str) -> list[int]:
         length, shorter = self._length, self._shorter
         longest = [None] * (len(word) + 1)

@@ -2,7 +2,6 @@
 
 import json
 import random
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -29,19 +28,15 @@ def ids_of(library, texts):
     return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-def is_assigned(character):
-    return unicodedata.category(character) not in ("Cn", "Cs", "Co")
-
-
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(TEXTS.filter(lambda text: all(map(is_assigned, text))), min_size=1))
+@given(texts=st.lists(TEXTS, min_size=1))
 def test_any_text_gets_the_ids_of_the_library(encoder, library, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
 
 
 def test_characters_of_all_kinds_are_split_as_the_library_does(encoder, library):
-    codes = [*range(0x3100), *range(0x3100, 0x20000, 13)]
-    texts = [f"a{char}'s {char}1{char} \n" for char in filter(is_assigned, map(chr, codes))]
+    codes = [*range(0x3100), *range(0x3100, 0xD800, 13), *range(0xE000, 0x40000, 13)]
+    texts = [f"a{char}'s {char}1{char} \n" for char in map(chr, codes)]
     assert encoder.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
 
 
