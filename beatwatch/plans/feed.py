@@ -33,7 +33,7 @@ def publish_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = FolderTopic(scratch_folder(spark, "feed"))
     publisher.publish_reports(read_reports(spark, data_dir), read_centres(spark, data_dir), topic)
-    sent = wire.decode(topic.read(spark), [*_REPORT, "time_text", *_ENRICHMENT])
+    sent = wire.read_back(topic.read(spark), [*_REPORT, "time_text", *_ENRICHMENT])
     sent_time = F.col("time_text").alias("sent_time")
     return sent.select(*_REPORT, sent_time, *_ENRICHMENT, F.col("payload").cast("string"))
 
@@ -53,7 +53,7 @@ def publish_paced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         list(islice(started.batches(reports, centres), stop_after))
 
     fields = [*_REPORT[:-1], *_ENRICHMENT]
-    sent = wire.decode(topic.read_labelled(spark), ["time_text", *fields])
+    sent = wire.read_back(topic.read_labelled(spark), ["time_text", *fields])
     batch_no = publisher.Dispatch.number(F.col("label")).alias("batch_no")
     return sent.select(batch_no, F.col("time_text").alias("sent_time"), *fields)
 
@@ -71,7 +71,7 @@ def publish_feed_from_csv_fallback(spark: SparkSession, data_dir: str) -> DataFr
     )
     topic = FolderTopic(scratch_folder(spark, "feed"))
     publisher.publish_reports(reports, read_centres(spark, data_dir), topic)
-    sent = wire.decode(topic.read(spark), [*_REPORT, *_ENRICHMENT])
+    sent = wire.read_back(topic.read(spark), [*_REPORT, *_ENRICHMENT])
     return sent.select(F.lit(served_by).alias("served_by"), *_REPORT, *_ENRICHMENT)
 
 

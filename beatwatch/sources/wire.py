@@ -6,8 +6,6 @@ strict about everything else. The encoder writes standard JSON only.
 
 import secrets
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +51,6 @@ _JSON_NUMBER = r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"
 _ESCAPED_PART_OF_NUMBER = r"\\u00(3\d|2[bdeBDE]|[46]5)"
 
 # What from_json may have spelt anew: arrays, objects, fractions, -0, and numbers beyond a double.
-_OVERFLOWED = ('"Infinity"', '"-Infinity"')
 _RESPELT = r'\A([\[{]|(-?\d+\.\d+(E-?\d+)?|0|"-?Infinity")\z)'
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
@@ -82,6 +79,13 @@ def with_fields(payload: Column, fields: Column) -> Column:
     return F.when(more != "{}", joined).otherwise(payload)
 
 
+def read_back(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Messages that :func:`encode` wrote, with ``columns``. They need no checking."""
+    types = [f"`{FIELD_NAMES[name]}` {NUMBER_TYPES.get(name, 'string')}" for name in columns]
+    body = F.from_json(F.col("payload").cast("string"), ", ".join(types))
+    return messages.select("*", F.inline(F.array(body)).alias(*columns))
+
+
 def decode(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Every message with ``columns`` read from its ``payload``, on a table or a stream.
 
@@ -99,11 +103,11 @@ def decode(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataF
             is_number = text.rlike(_JSON_NUMBER)
             values[name] = F.when(is_given & is_number, _number(text, NUMBER_TYPES[name]))
             if name in ("latitude", "longitude"):
-                bad_field |= is_given & ~is_number
+                bad_field |= is_given & F.isnull(name)
         else:
             values[name] = F.when(is_given, F.when(~raw.startswith('"'), raw).otherwise(field))
-    parsed = _parse(messages, columns)
-    return parsed.withColumns({**values, "bad_field": bad_field}).drop("body", "raw", "spells_nan")
+    decoded = _parse(messages, columns).withColumns(values).withColumn("bad_field", bad_field)
+    return decoded.drop("body", "raw", "spells_nan")
 
 
 def objects(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
@@ -157,28 +161,41 @@ def _parse(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Only a payload whose text may itself spell "NaN" in quotes pays for rewriting the tokens.
     text = F.col("payload").cast("string")
     without_nan = F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
-    flagged = messages.withColumn("spells_nan", text.contains("NaN\\"))
+    flagged = messages.withColumn("has_escapes", text.contains("\\"))
+    flagged = flagged.withColumn("spells_nan", F.col("has_escapes") & text.contains("NaN\\"))
     marked = _with_end_mark(flagged, F.when(F.col("spells_nan"), without_nan).otherwise(text))
 
     fields = [FIELD_NAMES[name] for name in columns]
     schema = ", ".join(f"`{field}` string" for field in (*fields, _END_FIELD, _FAULT_FIELD))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _FAULT_FIELD}
+    parsed = F.col("parsed")
+    is_object = parsed[_END_FIELD].isNotNull() & parsed[_FAULT_FIELD].isNull()
+    raw = F.when(is_object & F.col("is_doubtful"), _raw_values(fields))
+    examined = F.struct(is_object.alias("is_object"), parsed.alias("body"), raw.alias("raw"))
+    return (
+        marked.withColumn("parsed", F.from_json("marked", schema, options))
+        .withColumn("is_doubtful", _is_doubtful(columns))
+        .select("*", F.inline(F.array(examined)))
+        .drop("has_escapes", "marked", "parsed", "is_doubtful")
+    )
 
-    def is_doubtful(value: Column, name: str) -> Column:
-        if name not in NUMBER_TYPES:
-            return value.rlike(_RESPELT)
-        return value.isin(*_OVERFLOWED) | text.contains(F.concat(F.lit('"'), value, F.lit('"')))
-
-    def examined(body: Column) -> Column:
-        is_object = body[_END_FIELD].isNotNull() & body[_FAULT_FIELD].isNull()
-        doubts = [is_doubtful(body[FIELD_NAMES[name]], name) for name in columns]
-        if NUMBER_TYPES.keys() & set(columns):
-            doubts.append(text.contains("\\u00") & text.rlike(_ESCAPED_PART_OF_NUMBER))
-        raw = F.when(is_object & reduce(or_, doubts, F.lit(False)), _raw_values(fields))
-        return F.struct(is_object.alias("is_object"), body.alias("body"), raw.alias("raw"))
-
-    parsed = F.transform(F.array(F.from_json("marked", schema, options)), examined)
-    return marked.select("*", F.inline(parsed)).drop("marked")
+
+def _is_doubtful(columns: Sequence[str]) -> Column:
+    """Whether a ``parsed`` text may be spelt anew, or a number may have been sent as a string."""
+    doubts = []
+    for name in columns:
+        value = f"parsed.`{FIELD_NAMES[name]}`"
+        if name in NUMBER_TYPES:
+            doubts.append(f"""contains(string(payload), concat('"', {value}, '"'))""")
+            doubts.append(f"""endswith({value}, 'Infinity"')""")
+        else:
+            # Words and times are ruled out by comparisons, which cost far less than the pattern.
+            may_be = f"{value} < ':' AND NOT contains({value}, ' ') OR {value} >= '['"
+            doubts.append(f"({may_be}) AND {value} RLIKE r'{_RESPELT}'")
+    if NUMBER_TYPES.keys() & set(columns):
+        escapes = f"string(payload) RLIKE r'{_ESCAPED_PART_OF_NUMBER}'"
+        doubts.append(f"has_escapes AND {escapes}")
+    return F.expr(" OR ".join(doubts) or "false")
 
 
 def _raw_values(fields: Sequence[str]) -> Column:
