@@ -19,9 +19,10 @@ from beatwatch.functions.clock import (
     micros_between,
 )
 from beatwatch.functions.incidents import CRITICAL_ABOVE
-from beatwatch.operators.joins import side_by_side, stack
+from beatwatch.operators.joins import join_by_load, side_by_side, stack
 from beatwatch.operators.ranking import top_per_group
 from beatwatch.operators.threats import ALERT_WINDOW, window_counts
+from beatwatch.scratch import materialize
 
 SWEEP_MINUTES = (1, 5, 15, 60, 360)
 SWEEP_THRESHOLDS = (1, 3, 5, 10, 30, 100)
@@ -94,11 +95,18 @@ def trailing_alerts(events: DataFrame, threshold: int = CRITICAL_ABOVE) -> DataF
 
 
 def latencies(events: DataFrame, threshold: int = CRITICAL_ABOVE) -> DataFrame:
-    """For each critical window, when it became critical and when that could first be seen."""
+    """For each critical window, when it became critical and when that could first be seen.
+
+    Only the events of critical windows are ranked.
+    """
     keys = ["window_start", "city"]
     start = F.window("event_time", ALERT_WINDOW).start.alias("window_start")
     both_clocks = F.posexplode(F.array("event_time", "received_at")).alias("clock", "time")
-    times = events.select(start, "city", "event_time", "received_at").select(*keys, both_clocks)
+    critical = window_counts(events).where(F.col("crime_count") > threshold).drop("window_end")
+    critical, key = materialize(critical), F.struct(*keys).alias("key")
+    keyed = events.select(start, "city", "event_time", "received_at").select("*", key)
+    inside = join_by_load(keyed, critical.select(key, "crime_count"), ["key"], "crime_count")
+    times = inside.select(*keys, both_clocks)
     tipping_points = (
         top_per_group(times, [*keys, "clock"], ["time"], threshold + 1)
         .where(F.col("rank") > threshold)
@@ -108,7 +116,6 @@ def latencies(events: DataFrame, threshold: int = CRITICAL_ABOVE) -> DataFrame:
             F.when(F.col("clock") == 1, F.col("time")).alias("raised_at"),
         )
     )
-    critical = window_counts(events).where(F.col("crime_count") > threshold).drop("window_end")
     latency = micros_between(F.col("due_at"), F.col("raised_at")) / MICROS_PER_SECOND
     return side_by_side(keys, critical, tipping_points).withColumn("latency_seconds", latency)
 
