@@ -15,7 +15,7 @@ from tests.runner import QueryRunner
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A strict session: its clock changes for the summer, and it refuses cartesian products."""
-    folder = tmp_path_factory.mktemp("spark")
+    folder = tmp_path_factory.getbasetemp() / "spark"
     session = local_session(
         "tests",
         settings={
