@@ -3,6 +3,8 @@
 Every stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from beatwatch.llm.near_duplicates import drop_near_duplicates
 from beatwatch.llm.quality import fit_quality_model, score_quality
 from beatwatch.llm.tables import read_table, trusted_documents
 from beatwatch.scratch import scratch_folder
+from beatwatch.session import build_session
+from beatwatch.sources.files import OwnPaths
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -72,12 +76,28 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``: one row of token ids per document kept.
 
-    What a stage keeps is stored as Parquet under ``spark.checkpoint.dir`` and read by the next.
+    What a stage keeps is stored as Parquet under ``spark.checkpoint.dir`` and read by the next,
+    after which it is removed.
     """
     docs = read_table(spark, data_dir, "documents")
-    folder = scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        kept = stage(spark, docs, data_dir)
-        kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+    written = OwnPaths(spark)
+    for number, (name, stage) in enumerate(STAGES):
+        kept, folder = stage(spark, docs, data_dir), scratch_folder(spark, name)
+        kept.write.parquet(folder)
+        written.add(number, [folder])
+        written.remove_all_but({number})
+        docs = spark.read.schema(kept.schema).parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
