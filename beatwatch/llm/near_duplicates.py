@@ -25,9 +25,10 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Group the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    One row per input row, with its ``doc_id``, the size ``n_shingles`` of its set, the smallest
-    ``doc_id`` that it is linked to through any chain as ``component_id``, and whether that is its
-    own as ``kept``. No link is false; one at the very threshold is lost with chance ``miss_rate``.
+    One row per input row, with its ``doc_id`` and ``text_hash``, the size ``n_shingles`` of its
+    set, the smallest ``doc_id`` that it is linked to through any chain as ``component_id``, and
+    whether that is its own as ``kept``. No link is false; one at the very threshold is lost with
+    chance ``miss_rate``.
 
     A text of fewer words than a shingle is one shingle. A null or wordless text has none and is
     linked to nothing. A null ``doc_id`` counts as the greatest. Rows that share the smallest id of
