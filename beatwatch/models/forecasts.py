@@ -22,7 +22,7 @@ HOTSPOT_HALF_LIFE_DAYS = 14
 
 def _study_period(events: DataFrame, centres: DataFrame, last_day: date | None) -> DataFrame:
     """Events of listed cities with their ``age`` in days; ages 0 to 6 are the forecast week."""
-    recent = events.where(in_last_days(7 * (TRAINING_WEEKS + 1), last_day))
+    recent = in_last_days(events, 7 * (TRAINING_WEEKS + 1), last_day)
     return recent.withColumn("age", days_before(last_day)).join(centres, "city", "semi")
 
 

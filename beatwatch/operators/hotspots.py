@@ -81,7 +81,8 @@ def emerging(events: DataFrame, baseline_weeks: int = 4, min_growth: int = 2) ->
     age = days_before(last_day)
     recent, baseline = F.col("recent_count"), F.col("baseline_count")
     return (
-        events.where(geo.is_located() & in_last_days(7 * (baseline_weeks + 1), last_day))
+        in_last_days(events, 7 * (baseline_weeks + 1), last_day)
+        .where(geo.is_located())
         .groupBy(*geo.grid_cell(geo.HEAT_CELLS))
         .agg(
             F.count_if(age < 7).alias("recent_count"), F.count_if(age >= 7).alias("baseline_count")

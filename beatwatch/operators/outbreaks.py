@@ -12,7 +12,7 @@ from beatwatch.functions import geo
 from beatwatch.functions.sums import sum_where
 from beatwatch.operators.heat import cell_counts
 from beatwatch.operators.ranking import top_per_group
-from beatwatch.operators.trends import dated_within, days_before, in_last_days
+from beatwatch.operators.trends import days_before, in_days, in_last_days
 from beatwatch.scratch import materialize
 
 # A finding is significant if it would come about by chance in less than one case of twenty.
@@ -34,7 +34,8 @@ def cell_trends(events: DataFrame, last_day: date | None, weeks: int = 8) -> Dat
     week = weeks - 1 - F.floor(days_before(last_day) / 7)
     counts = [F.col(f"week_{number}") for number in range(weeks)]
     cells = (
-        events.where(geo.is_located() & in_last_days(7 * weeks, last_day))
+        in_last_days(events, 7 * weeks, last_day)
+        .where(geo.is_located())
         .groupBy(*geo.grid_cell(geo.HEAT_CELLS))
         .agg(*[F.count_if(week == number).alias(f"week_{number}") for number in range(weeks)])
     )
@@ -73,7 +74,7 @@ def likeliest_outbreaks(
     accident. It comes from the G-test of zone against days, and errs on the cautious side.
     """
     age = days_before(last_day)
-    studied = events.where(F.col("city").isNotNull() & in_last_days(study_days, last_day))
+    studied = in_last_days(events, study_days, last_day).dropna(subset="city")
     cells = materialize(
         cell_counts(studied, "city", F.least(age, F.lit(max(outbreak_days))).alias("age"))
         .withColumn("days", F.explode(F.lit(list(outbreak_days))))
@@ -147,7 +148,8 @@ def load_shifts(events: DataFrame, days: range) -> DataFrame:
     after_split = F.col("count") * (F.col("day") + 1 - F.col("split"))
     total, earlier, split = map(F.col, ("total", "earlier", "split"))
     midnights = (
-        events.where(F.col("city").isNotNull() & dated_within(days))
+        in_days(events, days)
+        .dropna(subset="city")
         .groupBy("city", day.alias("day"))
         .count()
         .withColumns(running)

@@ -38,10 +38,17 @@ def dated_within(days: range) -> Column:
     return (F.col("event_time") >= start) & (F.col("event_time") < end)
 
 
-def in_last_days(days: int, last_day: date | None) -> Column:
-    """:func:`dated_within` that many days through ``last_day``; false if there is no such day."""
+def in_days(events: DataFrame, days: range) -> DataFrame:
+    """The events :func:`dated_within` these days. A layout by ``event_date`` spares the others."""
+    if "event_date" in events.columns:
+        events = events.where(F.unix_date("event_date").between(days.start, days.stop - 1))
+    return events.where(dated_within(days))
+
+
+def in_last_days(events: DataFrame, days: int, last_day: date | None) -> DataFrame:
+    """The events of that many days through ``last_day``; none if there is no such day."""
     end = (last_day - date(1970, 1, 1)).days + 1 if last_day else 0
-    return dated_within(range(end - days if last_day else 0, end))
+    return in_days(events, range(end - days if last_day else 0, end))
 
 
 def surge_scores(events: DataFrame, baseline_days: int = 14) -> DataFrame:

@@ -62,7 +62,7 @@ def forecast_city_load(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per city and day, with the real count beside the forecast. The model learns a level and
     a weekly rhythm from seven weeks and never sees the week it forecasts.
     """
-    events = read_events(spark, data_dir)
+    events = read_events(spark, data_dir, dated=True)
     return forecasts.daily_load(events, read_centres(spark, data_dir), last_archive_day(events))
 
 
@@ -72,7 +72,7 @@ def predict_next_week_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per city and pick, with the events that the cell then had. Picks favour cells that were
     busy on many days, and on recent ones.
     """
-    events = read_events(spark, data_dir)
+    events = read_events(spark, data_dir, dated=True)
     return forecasts.patrol_cells(events, read_centres(spark, data_dir), last_archive_day(events))
 
 

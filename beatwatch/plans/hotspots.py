@@ -69,7 +69,7 @@ def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such cell with more than three recent events. Usual is the mean of the four weeks
     before; ``growth`` is null where they were empty.
     """
-    return hotspots.emerging(read_events(spark, data_dir))
+    return hotspots.emerging(read_events(spark, data_dir, dated=True))
 
 
 EMERGING_HOTSPOTS_SQL = f"""
@@ -90,7 +90,7 @@ def hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per cell with an event in those weeks, with the score of a Mann-Kendall test. ``trend``
     is rising or fading at the 5% level, else steady.
     """
-    events = read_events(spark, data_dir)
+    events = read_events(spark, data_dir, dated=True)
     return outbreaks.cell_trends(events, last_archive_day(events))
 
 
@@ -124,7 +124,7 @@ def city_outbreak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     middle of a zone of 3 by 3. Most cities have no real outbreak: only ``significant`` rows, whose
     ``p_value`` allows for the search and is under 5%, stand out from chance.
     """
-    events = read_events(spark, data_dir)
+    events = read_events(spark, data_dir, dated=True)
     return outbreaks.likeliest_outbreaks(events, last_archive_day(events))
 
 

@@ -36,7 +36,7 @@ def city_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     since ``shift_date``. Most loads did not really change: only ``significant`` rows, whose
     ``p_value`` allows for the search and is under 5%, stand out from chance.
     """
-    events = read_events(spark, data_dir)
+    events = read_events(spark, data_dir, dated=True)
     return outbreaks.load_shifts(events, trends.archive_days(events))
 
 

@@ -26,10 +26,14 @@ def _options(name: str) -> dict[str, bool]:
     return {"recursiveFileLookup": name == "topic_messages"}
 
 
-def open_events(spark: SparkSession, path: str) -> DataFrame:
-    """The events at ``path``: plain Parquet, the live archive job's folder, or a kept archive."""
+def open_events(spark: SparkSession, path: str, dated: bool = False) -> DataFrame:
+    """The events at ``path``: plain Parquet, the live archive job's folder, or a kept archive.
+
+    With ``dated``, the live archive also gives ``event_date``, by which it is laid out.
+    """
     if _is_live_archive(spark, path):
-        return _stored_events(spark.read.schema(ARCHIVED_MESSAGES).parquet(f"{path}/messages"))
+        messages = spark.read.schema(ARCHIVED_MESSAGES).parquet(f"{path}/messages")
+        return _stored_events(messages, ["event_date"] if dated else [])
     if (archive := EventArchive(spark, path)).exists():
         return archive.events()
     return spark.read.schema(INCIDENT_EVENTS).parquet(path)
@@ -39,7 +43,7 @@ def follow_events(spark: SparkSession, path: str) -> DataFrame:
     """The events at ``path`` as a stream: plain Parquet, or the live archive job's folder."""
     if _is_live_archive(spark, path):
         reader = spark.readStream.schema(ARCHIVED_MESSAGES)
-        return _stored_events(reader.parquet(f"{path}/messages"))
+        return _stored_events(reader.parquet(f"{path}/messages"), [])
     if EventArchive(spark, path).exists():
         raise ValueError(f"upkeep rewrites the files of {path}, so a stream would see events twice")
     folder, slash, name = path.rstrip("/").rpartition("/")
@@ -50,14 +54,14 @@ def _is_live_archive(spark: SparkSession, path: str) -> bool:
     return files.is_folder(spark, path) and files.exists(spark, f"{path}/messages/_spark_metadata")
 
 
-def _stored_events(messages: DataFrame) -> DataFrame:
+def _stored_events(messages: DataFrame, further: list[str]) -> DataFrame:
     stored = messages.where(F.col("outcome") == "stored")
-    return stored.select(*StructType.fromDDL(INCIDENT_EVENTS).names)
+    return stored.select(*StructType.fromDDL(INCIDENT_EVENTS).names, *further)
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of decoded events."""
-    return open_events(spark, f"{data_dir}/incident_events.parquet")
+def read_events(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
+    """The archive of decoded events; ``dated`` for a query about a range of days."""
+    return open_events(spark, f"{data_dir}/incident_events.parquet", dated)
 
 
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from beatwatch.plans.catalog import named_queries
+from beatwatch.streaming.archive import ArchiveJob
+from tests.builders import Inbox, message, payload
 
 
 @pytest.fixture
@@ -51,6 +53,17 @@ def test_time_ranges_reach_the_files(plan_of, monkeypatch, name):
     assert "GreaterThanOrEqual(event_time," in pushed and "LessThan(event_time," in pushed
 
 
+def test_old_days_of_the_live_archive_are_not_opened(spark, tmp_path):
+    log = [message(no, payload(-86_400 * days)) for no, days in enumerate([0] * 4 + [35])]
+    folder = tmp_path / "incident_events.parquet"
+    ArchiveJob(spark, str(folder)).catch_up(Inbox(spark, tmp_path / "in").send(log))
+    emerging = named_queries()["emerging_hotspots"](spark, str(tmp_path))
+    # The old day is corrupted on purpose, so that opening it would fail.
+    (old,) = folder.rglob("event_date=2025-01-27/*.parquet")
+    old.write_bytes(bytes(old.stat().st_size))
+    assert [row.recent_count for row in emerging.collect()] == [4]
+
+
 @pytest.mark.parametrize("name", ["armed_incidents", "marker_popups", "latest_incidents"])
 def test_events_are_not_shuffled_where_nothing_groups_them(plan_of, name):
     assert not re.search(r"\bExchange\b", plan_of(name))
