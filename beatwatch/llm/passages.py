@@ -6,7 +6,7 @@ similarity and clustered into components, and a component stays only in its firs
 A passage that was pasted into the middle of a paragraph, or that consists of short ones, makes no
 two paragraphs alike. To catch it, every run of words as long as the least paragraph is treated as
 one too, with a single band: the least hash of its long shingles. Neighbouring runs mostly share
-that shingle, so only a sixth of all positions are shuffled.
+that shingle, so only about a fifth of all positions are shuffled.
 """
 
 import re
@@ -44,7 +44,7 @@ def remove_repeated_passages(
     A paragraph is a line of ``min_words`` or more. It goes if a chain of paragraphs with a Jaccard
     similarity of ``threshold`` or more leads to an earlier document; a link at the very threshold
     is lost with chance ``miss_rate``. A verbatim run of ``min_words`` goes wherever it lies, but
-    for at most a fifth of that many words at either end. Runs under four fifths always stay.
+    for at most a fifth of that many words at an end in mid-line. Runs under four fifths stay.
 
     ``text`` is replaced, and ``n_removed_words`` and ``n_removed_paragraphs`` say what went. Every
     row stays, even if no text is left. Null stays null, and repeats within one ``doc_id`` stay, so
@@ -91,13 +91,13 @@ def _later_paragraphs(texts: DataFrame, min_words: int, hasher: MinHasher) -> Da
 
 
 def _later_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """The word ranges of the least shingles that an earlier document has as well."""
+    """The word ranges of the :func:`_anchors` that an earlier document has as well."""
     slack = min_words // 5
     size = min_words - slack
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            rows, starts, bands = _least_shingles(batch["text"], size, slack + 1)
+            rows, starts, bands = _anchors(batch["text"], size, slack + 1)
             keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
             yield pa.record_batch(keys | {"start": starts, "band": bands})
 
@@ -114,17 +114,28 @@ def _later_runs(texts: DataFrame, min_words: int) -> DataFrame:
     return later.select(*DOCUMENT_KEY, "start", (F.col("start") + size).alias("end"))
 
 
-def _least_shingles(texts: pa.Array, size: int, among: int) -> tuple[np.ndarray, ...]:
-    """Row, word position and hash of each shingle that is the least of ``among`` in a row."""
-    words, word_offsets = split_words(texts)
+def _anchors(texts: pa.Array, size: int, among: int) -> tuple[np.ndarray, ...]:
+    """Row, word position and hash of the shingles that stand for their surroundings.
+
+    They are the least of ``among`` in a row, and those that begin or end a line.
+    """
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    words, line_offsets = split_words(lines.flatten())
+    word_offsets = line_offsets[lines.offsets.to_numpy()]
     hashes, offsets = shingle_hashes(hash_words(words), word_offsets, size)
+    first_words = run_positions(word_offsets[:-1], np.diff(offsets))
+    is_break = np.zeros(len(words) + size, bool)
+    is_break[line_offsets] = True
+    is_anchor = is_break[first_words] | is_break[first_words + size]
+
     n_runs = np.maximum(np.diff(word_offsets) - size - among + 2, 0)
     run_starts = run_positions(offsets[:-1], n_runs)
     padded = np.append(hashes, np.zeros(among, np.uint64))
-    least = run_starts + sliding_window_view(padded, among).argmin(axis=1)[run_starts]
-    least = least[np.diff(least, prepend=-1) > 0]
-    rows = np.searchsorted(offsets, least, "right") - 1
-    return rows, (least - offsets[rows]).astype(np.int32), hashes[least].view(np.int64)
+    is_anchor[run_starts + sliding_window_view(padded, among).argmin(axis=1)[run_starts]] = True
+
+    anchors = np.flatnonzero(is_anchor & np.repeat(n_runs > 0, np.diff(offsets)))
+    rows = np.searchsorted(offsets, anchors, "right") - 1
+    return rows, (anchors - offsets[rows]).astype(np.int32), hashes[anchors].view(np.int64)
 
 
 def _cut_all(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:

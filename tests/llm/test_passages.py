@@ -37,6 +37,13 @@ def test_a_pasted_passage_goes_wherever_it_lies_and_a_short_one_stays(spark):
         assert [word for word in left if word not in passage] == before + after + short
 
 
+def test_a_passage_of_whole_short_lines_goes_to_its_last_word(spark):
+    lines = [" ".join(prose(seed, 7)) for seed in range(12)]
+    texts = ["\n".join(lines), "\n".join(["own start", *lines[2:10], "own end"]), "\n".join(lines)]
+    results = by_id(remove_repeated_passages(documents(spark, texts)), "text", "n_removed_words")
+    assert results == [(texts[0], 0), ("own start\nown end", 56), ("", 84)]
+
+
 def test_odd_texts_and_repeats_within_one_id_are_left_alone(spark):
     paragraph = " ".join(prose(3, 60))
     twice = f"{paragraph}\n{paragraph}"
