@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.llm.bloom import BlockedBloom
 from beatwatch.llm.findings import lookup
+from beatwatch.llm.spans import let
 from beatwatch.scratch import materialize_with
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -115,11 +116,14 @@ def _entries(blocked: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _keys(url: Column, shapes: list[list[int]]) -> Column:
     """The URL's own key, and the URL cut to each shape: a number of labels and a path length."""
-    host, path = url_host(url), url_path(url)
+    all_shapes = F.lit([list(shape) for shape in shapes]).cast("array<array<int>>")
 
-    def cut(shape: Column) -> Column:
-        labels = F.call_function("substring_index", host, F.lit("."), -shape[0])
-        return F.concat(labels, F.left(path, shape[1]))
+    def rule_keys(parts: Column) -> Column:
+        def cut(shape: Column) -> Column:
+            labels = F.call_function("substring_index", parts["host"], F.lit("."), -shape[0])
+            return F.concat(labels, F.left(parts["path"], shape[1]))
 
-    shapes = F.lit([list(shape) for shape in shapes]).cast("array<array<int>>")
-    return F.array_compact(F.array_append(F.transform(shapes, cut), _address_key(url)))
+        return F.array_distinct(F.transform(all_shapes, cut))
+
+    keys = let(F.struct(url_host(url).alias("host"), url_path(url).alias("path")), rule_keys)
+    return F.array_compact(F.array_append(keys, _address_key(url)))
