@@ -4,27 +4,24 @@ Paragraphs are signed with MinHash. Those that collide in a band are verified by
 similarity and clustered into components, and a component stays only in its first document.
 
 A passage that was pasted into the middle of a paragraph, or that consists of short ones, makes no
-two paragraphs alike. To catch it, every run of words as long as the least paragraph is treated as
-one too, with a single band: the least hash of its long shingles. Neighbouring runs mostly share
-that shingle, so only about a fifth of all positions are shuffled.
+two paragraphs alike. To catch it, every run of words as long as the least paragraph is banded and
+verified too, in :mod:`beatwatch.llm.pasted_runs`.
 """
 
 import re
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.llm.batches import map_batches, offsets_of, run_positions, sliced
+from beatwatch.llm.batches import offsets_of
 from beatwatch.llm.findings import DOCUMENT_KEY, attach, keyed_texts, lookup
 from beatwatch.llm.minhash import MinHasher
 from beatwatch.llm.near_duplicates import similarity_classes
-from beatwatch.llm.shingles import hash_words, shingle_hashes, split_words
+from beatwatch.llm.pasted_runs import later_runs
 from beatwatch.llm.spans import merged_spans
 
 _WORD = re.compile(r"(\S+)", re.ASCII)
@@ -43,8 +40,8 @@ def remove_repeated_passages(
 
     A paragraph is a line of ``min_words`` or more. It goes if a chain of paragraphs with a Jaccard
     similarity of ``threshold`` or more leads to an earlier document; a link at the very threshold
-    is lost with chance ``miss_rate``. A verbatim run of ``min_words`` goes wherever it lies, but
-    for at most a fifth of that many words at an end in mid-line. Runs under four fifths stay.
+    is lost with chance ``miss_rate``. A verbatim run of ``min_words`` or more goes from its first
+    word to its last, wherever it lies and however its lines are broken. Shorter runs stay.
 
     ``text`` is replaced, and ``n_removed_words`` and ``n_removed_paragraphs`` say what went. Every
     row stays, even if no text is left. Null stays null, and repeats within one ``doc_id`` stay, so
@@ -55,7 +52,7 @@ def remove_repeated_passages(
     texts = keyed_texts(documents)
     hasher = MinHasher.tuned(shingle_words, threshold, samples, miss_rate)
     removals = _later_paragraphs(texts, min_words, hasher).unionByName(
-        _later_runs(texts, min_words), allowMissingColumns=True
+        later_runs(texts, min_words), allowMissingColumns=True
     )
     cuts = removals.groupBy(*DOCUMENT_KEY).agg(
         F.collect_set("line").alias("_lines"), merged_spans("start", "end").alias("_spans")
@@ -90,54 +87,6 @@ def _later_paragraphs(texts: DataFrame, min_words: int, hasher: MinHasher) -> Da
     return later.select("doc_id", F.col("document_hash").alias("text_hash"), "line")
 
 
-def _later_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """The word ranges of the :func:`_anchors` that an earlier document has as well."""
-    slack = min_words // 5
-    size = min_words - slack
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            rows, starts, bands = _anchors(batch["text"], size, slack + 1)
-            keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
-            yield pa.record_batch(keys | {"start": starts, "band": bands})
-
-    schema = texts.select(*DOCUMENT_KEY).schema.add("start", "integer").add("band", "long")
-    runs = map_batches(texts, run, schema)
-    order = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max))
-    shared = (
-        runs.groupBy("band")
-        .agg(F.min(order).alias("first"), F.max(order).alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
-    )
-    later = runs.join(lookup(shared), "band").where(order > F.col("first"))
-    return later.select(*DOCUMENT_KEY, "start", (F.col("start") + size).alias("end"))
-
-
-def _anchors(texts: pa.Array, size: int, among: int) -> tuple[np.ndarray, ...]:
-    """Row, word position and hash of the shingles that stand for their surroundings.
-
-    They are the least of ``among`` in a row, and those that begin or end a line.
-    """
-    lines = pc.split_pattern(texts.fill_null(""), "\n")
-    words, line_offsets = split_words(lines.flatten())
-    word_offsets = line_offsets[lines.offsets.to_numpy()]
-    hashes, offsets = shingle_hashes(hash_words(words), word_offsets, size)
-    first_words = run_positions(word_offsets[:-1], np.diff(offsets))
-    is_break = np.zeros(len(words) + size, bool)
-    is_break[line_offsets] = True
-    is_anchor = is_break[first_words] | is_break[first_words + size]
-
-    n_runs = np.maximum(np.diff(word_offsets) - size - among + 2, 0)
-    run_starts = run_positions(offsets[:-1], n_runs)
-    padded = np.append(hashes, np.zeros(among, np.uint64))
-    is_anchor[run_starts + sliding_window_view(padded, among).argmin(axis=1)[run_starts]] = True
-
-    anchors = np.flatnonzero(is_anchor & np.repeat(n_runs > 0, np.diff(offsets)))
-    rows = np.searchsorted(offsets, anchors, "right") - 1
-    return rows, (anchors - offsets[rows]).astype(np.int32), hashes[anchors].view(np.int64)
-
-
 def _cut_all(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
     results = [(None, 0)] * len(texts)
     for row in np.flatnonzero(pc.is_valid(texts)).tolist():

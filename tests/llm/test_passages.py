@@ -1,6 +1,12 @@
 """Repeated paragraphs and pasted passages in made-up documents."""
 
+import random
+
+import pytest
+
+from beatwatch.llm import findings
 from beatwatch.llm.passages import remove_repeated_passages
+from beatwatch.llm.pasted_runs import later_runs
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -24,7 +30,7 @@ def test_paragraphs_go_as_a_comparison_of_all_pairs_says(spark):
 
 
 def test_a_pasted_passage_goes_wherever_it_lies_and_a_short_one_stays(spark):
-    passage, short = prose(1, 50), prose(2, 39)
+    passage, short = prose(1, 50), prose(2, 49)
     broken = "\n".join(" ".join(passage[at : at + 10]) for at in range(0, 50, 10))
     around = [(prose(10 + own, 20 * own), prose(50 + own, 300)) for own in range(12)]
     around.append((prose(98, 40_000), prose(99, 40_000)))
@@ -32,9 +38,30 @@ def test_a_pasted_passage_goes_wherever_it_lies_and_a_short_one_stays(spark):
     results = by_id(remove_repeated_passages(documents(spark, texts)), "text", "n_removed_words")
     assert results[0] == (texts[0], 0)
     for (before, after), (text, removed) in zip(around[1:], results[1:]):
-        left = corpus.words_of(text)
-        assert 40 <= removed <= 50 and len(left) == len(before + passage + after + short) - removed
-        assert [word for word in left if word not in passage] == before + after + short
+        assert (corpus.words_of(text), removed) == (before + after + short, 50)
+
+
+@pytest.mark.parametrize("run_words, broadcast_limit", [(1, 2**20), (7, 0), (50, 2**20)])
+def test_runs_go_as_a_search_of_every_position_says(spark, monkeypatch, run_words, broadcast_limit):
+    monkeypatch.setattr(findings, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    chance, stock = random.Random(run_words), prose(1, 400) + ["ha", "ho"] * 60 + ["la"] * 90
+
+    def patchwork(seed):
+        cuts = [(chance.randrange(len(stock)), chance.randrange(130)) for _ in range(seed % 5)]
+        return [word for at, size in cuts for word in stock[at : at + size] + prose(seed, size % 3)]
+
+    texts = [patchwork(seed) for seed in range(2, 80)]
+    texts += texts[::7]
+    seen, expected = set(), set()
+    for own, words in enumerate(texts):
+        runs = [tuple(words[at : at + run_words]) for at in range(len(words) - run_words + 1)]
+        repeats = [at for at, run in enumerate(runs) if run in seen]
+        expected |= {(own, at + step) for at in repeats for step in range(run_words)}
+        seen.update(runs)
+
+    found = later_runs(findings.keyed_texts(documents(spark, map(" ".join, texts))), run_words)
+    covered = {(row.doc_id, at) for row in found.collect() for at in range(row.start, row.end)}
+    assert expected and covered == expected
 
 
 def test_a_passage_of_whole_short_lines_goes_to_its_last_word(spark):
