@@ -11,12 +11,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def merged_spans(start: Column | str, end: Column | str) -> Column:
+def merged_spans(start: str, end: str) -> Column:
     """Aggregate: the union of a group's spans as an ordered array of spans that do not touch.
 
-    With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
+    Equal spans become one before the shuffle, so a row that is repeated many times costs no more
+    memory than one. With starts and ends sorted apart, a gap lies wherever a start exceeds the end
+    before it.
     """
 
+    def unpack(spans: Column) -> Column:
+        starts = F.transform(spans, lambda span: F.shiftright(span, 32).cast("int"))
+        ends = F.transform(spans, lambda span: (F.shiftright(span, 32) + span % 2**32).cast("int"))
+        return let(F.struct(starts.alias("starts"), F.sort_array(ends).alias("ends")), merge)
+
     def merge(edges: Column) -> Column:
         starts, ends = edges["starts"], edges["ends"]
 
@@ -29,8 +36,8 @@ def merged_spans(start: Column | str, end: Column | str) -> Column:
             lambda first, last: F.struct(first.alias("start"), last.alias("end")),
         )
 
-    starts, ends = (F.sort_array(F.collect_list(edge)) for edge in (start, end))
-    return let(F.struct(starts.alias("starts"), ends.alias("ends")), merge)
+    start_and_size = F.col(start) * 2**32 + (F.col(end) - F.col(start))
+    return let(F.sort_array(F.collect_set(start_and_size)), unpack)
 
 
 def covered(spans: Column | str) -> Column:
