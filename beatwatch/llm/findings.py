@@ -7,8 +7,9 @@ and different texts are kept apart even where their ids are equal or null.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatwatch.llm.bloom import BlockedBloom
 from beatwatch.operators.joins import size_in_bytes
-from beatwatch.scratch import materialize_with
+from beatwatch.scratch import materialize, materialize_with
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -31,6 +32,21 @@ def lookup(rows: DataFrame, if_large: str = "merge") -> DataFrame:
     return rows.hint("broadcast" if measured.size <= BROADCAST_LIMIT_BYTES else if_large)
 
 
+def sparse_join(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """An inner join in which few of ``rows`` have a partner. Null is a key like any other.
+
+    A Bloom filter of bounded size stops the others before the shuffle, so ``wanted`` may grow with
+    the corpus. Adaptive execution splits a hot key over many tasks.
+    """
+    wanted, key_hash = materialize(wanted), F.xxhash64(*keys).alias("key_hash")
+    bloom = BlockedBloom.of(wanted.select(key_hash), "key_hash")
+    hits = bloom.probe(rows.select("*", key_hash), "key_hash").where("possible_hit")
+    names = {key: f"wanted_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    partners = wanted.withColumnsRenamed(names).hint("merge")
+    return hits.select(*rows.columns).join(partners, same).drop(*names.values())
+
+
 def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Every row of ``documents`` with the other columns of ``findings``, null where it has none."""
     findings = lookup(findings).withColumnsRenamed({key: f"found_{key}" for key in DOCUMENT_KEY})

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.llm.batches import as_lists, extend, map_batches, offsets_of, run_positions, sliced
-from beatwatch.llm.findings import DOCUMENT_KEY, attach, lookup
+from beatwatch.llm.findings import DOCUMENT_KEY, sparse_join
 from beatwatch.llm.shingles import GOLDEN, hash_words, scramble, shingle_hashes, split_words
 from beatwatch.llm.spans import merged_spans
 from beatwatch.scratch import materialize
@@ -33,9 +33,9 @@ def later_runs(texts: DataFrame, run_words: int) -> DataFrame:
     """
     colliding = materialize(_colliding_stretches(texts, run_words))
     copied = colliding.where("is_copy").select(*DOCUMENT_KEY, F.inline("runs"))
-    doubtful = attach(texts, colliding.where(~F.col("is_copy")).drop("is_copy"))
-    runs = _single_runs(doubtful.where(F.isnotnull("runs")), run_words)
-    later = runs.join(_shared(runs, "content"), "content").where(_order() > F.col("first"))
+    doubtful = colliding.where(~F.col("is_copy")).drop("is_copy")
+    runs = _single_runs(sparse_join(texts, doubtful, *DOCUMENT_KEY), run_words)
+    later = _shared(runs, "content").where(_order() > F.col("first"))
     single = later.select(*DOCUMENT_KEY, "start", (F.col("start") + 1).alias("end"))
     return copied.unionByName(single).withColumn("end", F.col("end") + run_words - 1)
 
@@ -45,10 +45,10 @@ def _order() -> Column:
 
 
 def _shared(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
-    """The values of ``key`` that several documents have, each with the ``first`` of them."""
+    """The rows whose ``key`` several documents have, with the ``first`` and the key's figures."""
     bounds = F.min(_order()).alias("first"), F.max(_order()).alias("last")
     holders = rows.groupBy(key).agg(*bounds, *figures)
-    return lookup(holders.where(F.col("first") < F.col("last")).drop("last"))
+    return sparse_join(rows, holders.where(F.col("first") < F.col("last")).drop("last"), key)
 
 
 def _colliding_stretches(texts: DataFrame, run_words: int) -> DataFrame:
@@ -57,7 +57,7 @@ def _colliding_stretches(texts: DataFrame, run_words: int) -> DataFrame:
         texts, "text", lambda some: [_stretches(some, run_words)], _STRETCHES, keep_column=False
     )
     stretches = materialize(signed).select(*DOCUMENT_KEY, F.inline("stretches"))
-    bands = _shared(
+    colliding = _shared(
         stretches,
         "band",
         F.min_by("content", _order()).alias("original"),
@@ -65,8 +65,7 @@ def _colliding_stretches(texts: DataFrame, run_words: int) -> DataFrame:
     )
     is_copy = (_order() > F.col("first")) & (F.col("content") == F.col("original"))
     return (
-        stretches.join(bands, "band")
-        .where(is_copy | F.col("varies"))
+        colliding.where(is_copy | F.col("varies"))
         .groupBy(*DOCUMENT_KEY, is_copy.alias("is_copy"))
         .agg(merged_spans("start", "end").alias("runs"))
     )

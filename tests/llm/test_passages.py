@@ -1,10 +1,11 @@
 """Repeated paragraphs and pasted passages in made-up documents."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from beatwatch.llm import findings
+from beatwatch.llm.findings import keyed_texts
 from beatwatch.llm.passages import remove_repeated_passages
 from beatwatch.llm.pasted_runs import later_runs
 from tests.llm import corpus
@@ -41,9 +42,8 @@ def test_a_pasted_passage_goes_wherever_it_lies_and_a_short_one_stays(spark):
         assert (corpus.words_of(text), removed) == (before + after + short, 50)
 
 
-@pytest.mark.parametrize("run_words, broadcast_limit", [(1, 2**20), (7, 0), (50, 2**20)])
-def test_runs_go_as_a_search_of_every_position_says(spark, monkeypatch, run_words, broadcast_limit):
-    monkeypatch.setattr(findings, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+@pytest.mark.parametrize("run_words", [1, 7, 50])
+def test_runs_go_as_a_search_of_every_position_says(spark, run_words):
     chance, stock = random.Random(run_words), prose(1, 400) + ["ha", "ho"] * 60 + ["la"] * 90
 
     def patchwork(seed):
@@ -59,11 +59,22 @@ def test_runs_go_as_a_search_of_every_position_says(spark, monkeypatch, run_word
         expected |= {(own, at + step) for at in repeats for step in range(run_words)}
         seen.update(runs)
 
-    found = later_runs(findings.keyed_texts(documents(spark, map(" ".join, texts))), run_words)
+    found = later_runs(keyed_texts(documents(spark, map(" ".join, texts))), run_words)
     covered = {(row.doc_id, at) for row in found.collect() for at in range(row.start, row.end)}
     assert expected and covered == expected
 
 
+def test_a_pasted_passage_goes_from_repeated_rows_and_those_without_id(spark):
+    passage = prose(1, 60)
+    first, second, third = (" ".join([own, *passage, own]) for own in ("a", "b", "c"))
+    docs = corpus.with_ids(spark, [(None, third), (2, second), (2, second), (1, first)])
+    assert Counter(remove_repeated_passages(docs).select("doc_id", "text").collect()) == {
+        (1, first): 1,
+        (2, "b b"): 2,
+        (None, "c c"): 1,
+    }
+
+
 def test_a_passage_of_whole_short_lines_goes_to_its_last_word(spark):
     lines = [" ".join(prose(seed, 7)) for seed in range(12)]
     texts = ["\n".join(lines), "\n".join(["own start", *lines[2:10], "own end"]), "\n".join(lines)]
