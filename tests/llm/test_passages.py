@@ -65,13 +65,13 @@ def test_runs_go_as_a_search_of_every_position_says(spark, run_words):
 
 
 def test_a_pasted_passage_goes_from_repeated_rows_and_those_without_id(spark):
-    passage = prose(1, 60)
-    first, second, third = (" ".join([own, *passage, own]) for own in ("a", "b", "c"))
+    passage, around = prose(1, 60), [prose(seed, 40) for seed in (2, 3, 4)]
+    first, second, third = (" ".join(own[:20] + passage + own[20:]) for own in around)
     docs = corpus.with_ids(spark, [(None, third), (2, second), (2, second), (1, first)])
     assert Counter(remove_repeated_passages(docs).select("doc_id", "text").collect()) == {
         (1, first): 1,
-        (2, "b b"): 2,
-        (None, "c c"): 1,
+        (2, " ".join(around[1])): 2,
+        (None, " ".join(around[2])): 1,
     }
 
 
