@@ -3,11 +3,13 @@
 import random
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from beatwatch.functions.draws import DEFAULT_SEED
 from beatwatch.operators import feed
@@ -22,6 +24,13 @@ from beatwatch.sources.topics import Topic
 BATCH_SIZE = 100_000
 PAUSE_SECONDS = (1.0, 3.0)
 
+# A batch is queued as many files, so that many tasks can send it, unless they would be tiny.
+_FILES_PER_BATCH = 20
+_LEAST_ROWS_PER_FILE = 5_000
+
+# A batch runs from row ``start`` of its first file to just before row ``stop`` of its last.
+_PLAN = "files array<string>, batch_no bigint, start bigint, stop bigint"
+
 # The position comes last, so that even the copies of one report can be split over tasks.
 _SEND_ORDER = ("log_time", "report_id", "city", "latitude")
 
@@ -126,7 +135,7 @@ class PacedPublisher:
         self.folder = folder
         self.batch_size = batch_size
         self._dispatch = Dispatch(spark, folder, topic)
-        self._plan = Store(spark, f"{folder}/plan", {ROWS: "files array<string>, batch_no bigint"})
+        self._plan = Store(spark, f"{folder}/plan", {ROWS: _PLAN})
 
     def batches(
         self,
@@ -137,43 +146,71 @@ class PacedPublisher:
     ) -> Iterator[int]:
         """Send the batches that are left, one for each step, and yield their numbers.
 
-        Reports with a ``clock`` of their own need no pacing and go out as one batch, as does an
-        empty table.
+        Every batch but the last is full. The time spent sending one is taken off the pause that
+        follows, down to the shortest pause. Reports with a ``clock`` of their own need no pacing
+        and go out as one batch, as does an empty table.
         """
         queue = self._queue(reports) if clock is None else []
+        spent = 0.0
         for number in range(self._dispatch.sent() + 1, max(len(queue), 1) + 1):
+            pause = max(random.uniform(*PAUSE_SECONDS) - spent, min(PAUSE_SECONDS))
+            pause_end = time.monotonic() + pause
+            # The batch is set up during the pause. Spark reads the clock only when it is sent.
+            batch = self._read(queue[number - 1], reports.schema) if queue else reports
+            messages = report_feed(batch, centres, clock, seed + number - 1)
             if number > 1:
-                time.sleep(random.uniform(*PAUSE_SECONDS))
-            reader = self.spark.read.schema(reports.schema)
-            batch = reader.parquet(*queue[number - 1]) if queue else reports
-            self._dispatch.send(report_feed(batch, centres, clock, seed + number - 1))
+                time.sleep(max(pause_end - time.monotonic(), 0))
+            began = time.monotonic()
+            self._dispatch.send(messages)
+            spent = time.monotonic() - began
             yield number
 
     def run(self, reports: DataFrame, centres: DataFrame, seed: int = DEFAULT_SEED) -> int:
         """Send all batches that are left, and return how many those were."""
         return len(list(self.batches(reports, centres, seed=seed)))
 
-    def _queue(self, reports: DataFrame) -> list[list[str]]:
-        """The files of each batch. They are cut to size as they are written, without a shuffle."""
+    def _queue(self, reports: DataFrame) -> list[Row]:
+        """The plan of each batch. Files are cut to size as they are written, without a shuffle."""
         if not self._plan.versions():
             queue = f"queue-{uuid.uuid4().hex}"
-            writer = reports.write.option("maxRecordsPerFile", self.batch_size)
+            file_rows = max(self.batch_size // _FILES_PER_BATCH, _LEAST_ROWS_PER_FILE)
+            writer = reports.write.option("maxRecordsPerFile", min(file_rows, self.batch_size))
             writer.parquet(f"{self.folder}/{queue}")
             queued = self.spark.read.schema(reports.schema).parquet(f"{self.folder}/{queue}")
-            batches, room = [], 0
-            for name, rows in sorted(queued.groupBy("_metadata.file_name").count().collect()):
-                if rows > room:
-                    batches.append([])
-                    room = self.batch_size
-                batches[-1].append(f"{queue}/{name}")
-                room -= rows
-            plan = {
-                "files": pa.array(batches, pa.list_(pa.string())),
-                "batch_no": pa.array(range(len(batches)), pa.int64()),
-            }
-            self._plan.write({ROWS: self.spark.createDataFrame(pa.table(plan)).coalesce(1)})
-        planned = sorted(self._plan.latest().collect(), key=lambda batch: batch.batch_no)
-        return [[f"{self.folder}/{name}" for name in batch.files] for batch in planned]
+            counts = sorted(queued.groupBy("_metadata.file_name").count().collect())
+            sizes = [(f"{queue}/{name}", rows) for name, rows in counts]
+            schema = to_arrow_schema(self._plan.schemas[ROWS])
+            plan = pa.Table.from_pylist(_fill_batches(sizes, self.batch_size), schema)
+            self._plan.write({ROWS: self.spark.createDataFrame(plan).coalesce(1)})
+        return sorted(self._plan.latest().collect(), key=lambda batch: batch.batch_no)
+
+    def _read(self, batch: Row, schema: StructType) -> DataFrame:
+        """The reports of a planned batch. One that was stored without bounds has whole files."""
+        paths = [f"{self.folder}/{name}" for name in batch.files]
+        reports = self.spark.read.schema(schema).parquet(*paths)
+        if batch.stop is None:
+            return reports
+        first, last = (path.rpartition("/")[2] for path in (paths[0], paths[-1]))
+        file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        return reports.where(
+            ((file != first) | (row >= batch.start)) & ((file != last) | (row < batch.stop))
+        )
+
+
+def _fill_batches(sizes: Iterable[tuple[str, int]], batch_size: int) -> list[dict]:
+    """The plan for files of so many rows. What overflows a batch begins the next one."""
+    batches, room = [], 0
+    for name, rows in sizes:
+        placed = 0
+        while placed < rows:
+            if not room:
+                batches.append({"files": [], "batch_no": len(batches), "start": placed})
+                room = batch_size
+            taken = min(room, rows - placed)
+            placed, room = placed + taken, room - taken
+            batches[-1]["files"].append(name)
+            batches[-1]["stop"] = placed
+    return batches
 
 
 def publish_csv_files(

@@ -75,8 +75,9 @@ def encode(rows: DataFrame, columns: Sequence[str]) -> Column:
 def with_fields(payload: Column, fields: Column) -> Column:
     """The JSON text of an object that is not empty, with the entries of a map as further fields."""
     more = F.to_json(F.map_filter(fields, lambda _, value: value.isNotNull()))
-    joined = F.concat(F.left(payload, F.length(payload) - 1), F.lit(","), F.substr(more, F.lit(2)))
-    return F.when(more != "{}", joined).otherwise(payload)
+    # Each text is used only once, as Spark would encode it anew for every use.
+    ending = F.regexp_replace(F.substr(more, F.lit(2)), r'\A"', ',"')
+    return F.concat(F.regexp_replace(payload, r"\}\z", ""), F.coalesce(ending, F.lit("}")))
 
 
 def read_back(messages: DataFrame, columns: Sequence[str]) -> DataFrame:

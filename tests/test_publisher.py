@@ -2,14 +2,21 @@
 
 import json
 import math
+import time
 from collections import Counter
+from datetime import UTC
+from itertools import islice
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatwatch.jobs import publisher
 from beatwatch.jobs.monitor import Monitor
-from beatwatch.sources import files
+from beatwatch.session import overriding
+from beatwatch.sources import files, wire
 from beatwatch.sources.fallback import NoSourceError
+from beatwatch.sources.stores import replace_table
 from beatwatch.sources.topics import FolderTopic
 from tests.builders import centres, messages, read_rows, report, reports
 from tests.plain import grouped
@@ -61,6 +68,51 @@ def test_a_crash_between_sending_and_noting_it_doubles_nothing(spark, topic, tmp
     assert [body["Report Id"] for body in bodies(spark, topic)] == list(range(5))
 
 
+def test_batches_are_full_however_the_reports_are_split(spark, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(publisher, "PAUSE_SECONDS", (0, 0))
+    filed = spark.range(21, numPartitions=3).select(
+        F.col("id").alias("report_id"),
+        F.lit("Alder").alias("city"),
+        F.lit(None).cast("timestamp_ntz").alias("date_reported"),
+    )
+    for stop_after in (2, None):
+        paced = publisher.PacedPublisher(spark, str(tmp_path / "progress"), topic, batch_size=5)
+        list(islice(paced.batches(filed, centres(spark)), stop_after))
+    sizes = topic.read_labelled(spark).groupBy("label").count().collect()
+    assert [size for _, size in sorted(sizes)] == [5, 5, 5, 5, 1]
+    assert [body["Report Id"] for body in bodies(spark, topic)] == list(range(21))
+
+
+def test_a_batch_is_stamped_after_the_whole_pause(spark, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(publisher, "PAUSE_SECONDS", (2, 2))
+    paced = publisher.PacedPublisher(spark, str(tmp_path / "progress"), topic, batch_size=1)
+    steps = paced.batches(reports(spark, map(report, range(2))), centres(spark))
+    first_sent, _ = [time.time() for _ in steps]
+    stamped = max(row.log_time for row in topic.read(spark).collect())
+    assert stamped.replace(tzinfo=UTC).timestamp() >= first_sent + 2
+
+
+def test_sending_counts_towards_the_pause_but_leaves_the_shortest(spark, tmp_path, monkeypatch):
+    passed, sending = [], iter([0.5, 10, 0.25])
+    clock = SimpleNamespace(monotonic=lambda: sum(passed), sleep=passed.append)
+    slow_topic = SimpleNamespace(publish=lambda *_: passed.append(next(sending)))
+    monkeypatch.setattr(publisher, "time", clock)
+    monkeypatch.setattr(publisher, "random", SimpleNamespace(uniform=max))
+    paced = publisher.PacedPublisher(spark, str(tmp_path), slow_topic, batch_size=1)
+    paced.run(reports(spark, map(report, range(3))), centres(spark))
+    assert passed == [0.5, 2.5, 10, 1, 0.25]
+
+
+def test_a_stored_plan_of_whole_files_is_resumed(spark, topic, tmp_path):
+    folder, filed = tmp_path / "progress", reports(spark, map(report, range(3)))
+    filed.write.parquet(str(folder / "queue"))
+    names = [f"queue/{file.name}" for file in folder.glob("queue/*.parquet")]
+    plan = spark.range(1).select(F.lit(names).alias("files"), F.col("id").alias("batch_no"))
+    replace_table(plan, str(folder / "plan"))
+    publisher.PacedPublisher(spark, str(folder), topic).run(filed.limit(0), centres(spark))
+    assert [body["Report Id"] for body in bodies(spark, topic)] == list(range(3))
+
+
 def test_a_restarted_monitor_sends_nothing_twice(spark, topic, tmp_path):
     for _ in range(2):
         monitor = Monitor(spark, topic, str(tmp_path))
@@ -112,6 +164,34 @@ def test_columns_are_found_by_header_and_unknown_ones_passed_on(spark, topic, tm
     assert starts == ["4", "Elm", "old", "x"]
 
 
+def test_several_tasks_share_the_sending_of_one_batch(spark, topic, tmp_path):
+    lines = ["Report Id,Case Ref", *(f"{no},C-{no}" for no in range(20_000))]
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        publish_files(spark, topic, tmp_path, {"a.csv": "\n".join(lines)})
+    shares = topic.read_labelled(spark).groupBy("label", "log_partition").count().collect()
+    assert len({share.label for share in shares}) == 1
+    assert [share["count"] for share in shares] == [5_000] * 4
+
+
+@pytest.mark.parametrize(
+    ("extras", "ending"),
+    [
+        ("NULL", "}"),
+        ("map()", "}"),
+        ("map('b', NULL)", "}"),
+        ("""map('', '$1}', 'b', NULL, '"', '{}')""", r',"":"$1}","\"":"{}"}'),
+    ],
+)
+def test_extra_fields_are_added_without_encoding_anything_twice(spark, capsys, extras, ending):
+    payload = F.expr("to_json(named_struct('a', named_struct('}', id)))")
+    fields = F.when(F.col("id") == 0, F.expr(extras).cast("map<string, string>"))
+    joined = spark.range(1).select(wire.with_fields(payload, fields).alias("text"))
+    assert joined.first().text == '{"a":{"}":0}' + ending
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("named_struct(a,") == plan.count("map_filter(") == 1
+
+
 def test_line_by_line_an_open_quote_costs_only_its_own_record(spark, topic, tmp_path):
     contents = {"a.csv": 'Report Id,City,Remarks\n1,"Al\n2,Elm,\n'}
     assert len(publish_files(spark, topic, tmp_path, contents, multi_line=False)) == 1
