repeat_location_rates: shuffle ordinary blocks only once

Symptom: repeat_location_rates shuffled 170 MB to read 72 MB of events.
Evidence: Most blocks see one event in an hour, so grouping by moment and by hour shrank nothing, and nearly every event went through five shuffles and a checkpoint.
Fix: Events are shuffled once by crime and block and judged by one window. A count over a fixed number of hash lots first finds the crowded blocks, which keep the hour-by-hour method so that no task sorts one whole. Nothing is broadcast.
Effect: at 1 GB of input CPU 501 -> 237 s, shuffle 1.83 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.73 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 269 -> 134 MB; at 6 GB of input CPU 1640 -> 921 s, shuffle 10.81 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 6.56 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 523 -> 261 s, shuffle 1.83 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.73 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 269 -> 134 MB.

@@ -14,6 +14,10 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 1_000_000
 _MOST_HOT_KEYS = 10_000
 
+# Crowded keys are found by counting rows in this many lots. A lot of that many rows is never one.
+_LOTS = 10_000
+CROWDED_ROWS = 10_000
+
 
 def measured_lookup(lookup: DataFrame) -> DataFrame:
     """A derived table, computed once and measured, ready to be joined to a much larger one.
@@ -58,6 +62,19 @@ def join_by_load(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("shares", "salt")
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that marks the keys with too many of the ``rows`` to sort them in one task.
+
+    Keys are hashed into a fixed number of lots, and a lot with over twice the mean count is
+    crowded, together with the small keys that share it. This reads the key columns at once, but
+    shuffles and collects only one count per lot.
+    """
+    lot = F.pmod(F.xxhash64(*keys), F.lit(_LOTS))
+    counts = dict(rows.groupBy(lot).count().collect())
+    most = max(CROWDED_ROWS, 2 * sum(counts.values()) // _LOTS)
+    return lot.isin([number for number, count in counts.items() if count > most])
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, with null in the columns that a part lacks."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
