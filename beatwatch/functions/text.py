@@ -29,3 +29,14 @@ def fill_template(template: str, values: dict[str, Column]) -> Column:
 def folded(text: Column) -> Column:
     """``text`` in lower case and without outer spaces. Accents stay."""
     return F.lower(F.trim(text))
+
+
+def joint_key(*names: str) -> Column:
+    """One text that is equal in two rows exactly if all the named texts are. Null equals null.
+
+    Each part is led by its length, so nothing in a part can pass for a separator.
+    """
+    parts = []
+    for name in names:
+        parts += [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string"), F.col(name)]
+    return F.concat_ws(":", *parts)

@@ -7,6 +7,7 @@ from beatwatch.functions.clock import MICROS_PER_SECOND
 from beatwatch.functions.geo import is_located
 from beatwatch.functions.incidents import arrival_lag_micros
 from beatwatch.functions.sums import sum_where
+from beatwatch.functions.text import joint_key
 from beatwatch.operators.joins import side_by_side, stack
 from beatwatch.operators.ranking import exact_medians
 from beatwatch.sources import wire
@@ -138,13 +139,14 @@ def reconcile(reports: DataFrame, events: DataFrame) -> DataFrame:
     """Per report number: how often it is on file, how often it was sent, and what differs.
 
     The two tables are stacked and grouped instead of joined, so repeats cannot multiply and a
-    report that was sent very often is summed up before the shuffle.
+    report that was sent very often is summed up before the shuffle. City, crime and weapon are
+    only compared, so they travel as one text, which takes far less room than three short ones.
     """
-    version = ["report_id", "city", "crime_description", "weapon_used"]
+    version = ["report_id", joint_key("city", "crime_description", "weapon_used").alias("details")]
     sent = events.where(F.col("report_id").isNotNull())
     versions = (
         stack(reports.select(*version), sent.select(*version, "received_at"))
-        .groupBy(*version)
+        .groupBy("report_id", "details")
         .agg(
             F.count_if(F.isnull("received_at")).alias("filed"),
             F.count("received_at").alias("sent"),
